@@ -1,0 +1,13 @@
+"""Clusters of duplicate companies."""
+
+from pyspark.sql import DataFrame
+
+from linkmill.functions.confidence import HIGH_CONFIDENCE
+from linkmill.operators.components import clusters
+from linkmill.operators.matcher import Candidates
+from linkmill.operators.rules import COMPANY_SPEC
+
+
+def duplicate_clusters(companies: DataFrame) -> DataFrame:
+    pairs = Candidates(companies, companies, COMPANY_SPEC, HIGH_CONFIDENCE).record_pairs()
+    return clusters(companies.select("id"), pairs.select("target_key", "source_key"))
