@@ -6,20 +6,13 @@ from pyspark.sql import functions as F
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _parse_with_end_marker(text: Column | str, data_type: str) -> Column:
-    # Spark stops reading after the first value and takes a lone object for an array of one. Parsing
-    # "[<text>,null]" exposes both: only a single well-typed value yields exactly [value, null].
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", STRICT)
-
-
-def _ends_at_marker(parsed: Column) -> Column:
-    return (F.size(parsed) == 2) & F.get(parsed, 1).isNull()
-
-
 def parse_json(text: Column | str, data_type: str) -> Column:
     """The text as a value of the given type; null unless it is exactly one JSON value of that shape."""
-    parsed = F.array(_parse_with_end_marker(text, data_type))
-    return F.get(F.get(F.filter(parsed, _ends_at_marker), 0), 0)
+    # Spark stops reading after the first value and takes a lone object for an array of one. Parsing
+    # "[<text>,null]" exposes both: only a single well-typed value is followed by just that marker.
+    marked = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", STRICT)
+    whole = F.filter(F.array(marked), lambda parsed: (F.size(parsed) == 2) & F.get(parsed, 1).isNull())
+    return F.get(F.get(whole, 0), 0)
 
 
 def parse_objects(text: Column | str, fields: str) -> Column:
@@ -30,7 +23,10 @@ def parse_objects(text: Column | str, fields: str) -> Column:
 
 def is_json(text: Column | str) -> Column:
     """Whether the text is one well-formed JSON value. Never null."""
-    return F.coalesce(_ends_at_marker(_parse_with_end_marker(text, "string")), F.lit(False))
+    # A text can end in a marker of its own, but not in its own digest.
+    marker = F.sha2(text, 256)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')), "array<string>", STRICT)
+    return F.coalesce(F.get(parsed, 1) == marker, F.lit(False))
 
 
 def json_object(*fields: Column | str) -> Column:

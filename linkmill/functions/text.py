@@ -48,11 +48,6 @@ def set_similarity(left: Column | str, right: Column | str) -> Column:
     return (shared / F.greatest(F.size(left) + F.size(right) - shared, F.lit(1))).cast("float")
 
 
-def similarity(left: Column | str, right: Column | str) -> Column:
-    """The trigram similarity of two texts, from 0 to 1. A text without words is similar to nothing."""
-    return set_similarity(trigrams(left), trigrams(right))
-
-
 def without_legal_forms(name: Column | str) -> Column:
     """The name's words less the legal forms. Full stops go first, so that 'L.L.C.' is one word."""
     unstopped = F.replace(name, F.lit("."), F.lit(""))
@@ -62,3 +57,9 @@ def without_legal_forms(name: Column | str) -> Column:
 def house_number(address: Column | str) -> Column:
     """The first run of digits in an address, or ''."""
     return F.regexp_extract(or_empty(address), "[0-9]+", 0)
+
+
+def leading_date(text: Column | str) -> Column:
+    """The calendar date with which a text starts, written yyyy-MM-dd, or null."""
+    # Spark's cast alone would also take partial dates and the year 0.
+    return F.regexp_extract(text, r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", 0).try_cast("date")

@@ -13,8 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkmill.operators.candidates import Candidates
 from linkmill.operators.components import connected_components
-from linkmill.operators.matcher import Candidates
 from linkmill.operators.ranking import top_per_group, with_position
 from linkmill.operators.skew import attach
 from linkmill.sources import scratch
@@ -30,10 +30,10 @@ SIDES = ("target", "source")
 
 def assign_one_to_one(candidates: Candidates) -> DataFrame:
     """The pairs taken, as ``target_key``, ``source_key`` and ``confidence``."""
-    edges = candidates.profile_pairs.select(
-        "target_profile", "source_profile", "confidence", "target_copies", "source_copies"
+    edges = candidates.profile_pairs.selectExpr(
+        "target_key AS target_profile", "source_key AS source_profile", "confidence", "target_copies", "source_copies"
     )
-    free = {side: candidates.keys(side) for side in SIDES}
+    free = {side: candidates.members(side) for side in SIDES}
     taken = []
     while True:
         edges, sizes = scratch.measure(_with_component(scratch.spill(edges)[0]), large=F.count_if("is_large"))

@@ -63,7 +63,7 @@ def _merge(table: DataFrame, latest: DataFrame, key: str, effects: dict[str, tup
         for name in table.columns
     ]
     return joined.where("is_stored OR NOT change.is_deleted").select(
-        *values, F.col("change.change_id").alias("last_change_id"), effect.alias("effect")
+        *values, F.col("change.change_id").alias("last_change_id"), effect.otherwise("none").alias("effect")
     )
 
 

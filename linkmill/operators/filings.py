@@ -54,10 +54,11 @@ def employers_as_companies(filings: DataFrame) -> DataFrame:
     return add_summary_columns(companies)
 
 
-def stand_in_permits(companies: DataFrame, tie_break: str = "id") -> DataFrame:
+def stand_in_permits(companies: DataFrame, tie_break: str = "id", limit: int | None = None) -> DataFrame:
     """A permit for every named company, with an altered name, receipts that reveal it, and ``company_id``.
 
     Since the right answer is known, these show how well the matcher does before real permits are at hand.
+    Companies are ranked by name; with ``limit``, only that many of the first get a permit.
     """
     named = companies.where(is_filled("company_name")).select(
         *dict.fromkeys(["id", "company_name", "city", "address_line_1", tie_break])
@@ -65,7 +66,7 @@ def stand_in_permits(companies: DataFrame, tie_break: str = "id") -> DataFrame:
     ranked = with_position(named, ["company_name", F.asc_nulls_last(tie_break)], "rank")
     rank = F.col("rank")
     name = F.concat(F.regexp_replace(F.upper("company_name"), STAND_IN_DELETED, ""), F.lit(STAND_IN_SUFFIX))
-    return ranked.select(
+    return (ranked if limit is None else ranked.where(rank <= limit)).select(
         sequence_key(STAND_IN_PREFIX, rank, STAND_IN_DIGITS).alias(PERMIT_KEY),
         name.alias("taxpayer_name"),
         F.upper("city").alias("taxpayer_city"),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from linkmill.functions.identifiers import stable_uuid
 from linkmill.functions.json import json_object
 from linkmill.functions.text import is_filled
-from linkmill.operators.matcher import Candidates
+from linkmill.operators.candidates import Candidates
+from linkmill.operators.matcher import find_candidates
 from linkmill.operators.rules import PERMIT_SPEC, MatchSpec
 from linkmill.sources.schemas import IN_SCOPE, PERMIT_SOURCE_ID, PERMIT_TABLE, SourceTable
 
@@ -34,7 +35,7 @@ def company_candidates(
     companies: DataFrame, sources: DataFrame, min_confidence: Decimal | None = None, spec: MatchSpec = PERMIT_SPEC
 ) -> Candidates:
     """The candidates of the matchable companies among the source records, by default permits."""
-    return Candidates(companies.where(is_matchable()), sources, spec, min_confidence)
+    return find_candidates(companies.where(is_matchable()), sources, spec, min_confidence)
 
 
 def best_matches(

@@ -1,232 +1,42 @@
-"""The matcher: every candidate pair of a target and a source record, with its confidence.
+"""The matcher's entry point: from two tables and their rules to scored candidate pairs."""
 
-Similar names are searched for once per distinct name. If few records share the names found, they are
-simply joined and scored. If the names are *crowded*, records that no rule can tell apart are first merged
-into one *profile*, so that any number of copies cost as much as one, and the joins are cut into tiles.
-"""
-
-from collections.abc import Callable
-from dataclasses import dataclass
 from decimal import Decimal
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkmill.functions.evaluation import computed_once
-from linkmill.functions.ordering import first_by
-from linkmill.functions.text import set_similarity, similarity, trigrams
-from linkmill.operators.ranking import top_per_group
-from linkmill.operators.rules import MatchSpec, Rule
+from linkmill.operators.candidates import Candidates
+from linkmill.operators.crowds import CrowdedCandidates
+from linkmill.operators.name_search import NameSearch
+from linkmill.operators.rules import MatchSpec
 from linkmill.operators.signatures import Signatures, prefix_signatures
-from linkmill.operators.similarity_join import similar_texts
-from linkmill.operators.skew import Tiling, attach, by_size, key_sizes, task_count
 from linkmill.sources import scratch
 
-TILE_ROWS = 256
-PAIRS_PER_TASK = 100_000
-
-# Names are crowded if a pair of them stands for more record pairs than a tile, or this many on average.
-CROWDED_MEAN_PAIRS = 4
-
-# A second search pays only if it raises the similarity needed by this much.
-MIN_THRESHOLD_GAIN = 0.1
-
-_PAIR_COLUMNS = (
-    "target_profile",
-    "source_profile",
-    "first_target",
-    "first_source",
-    "target_copies",
-    "source_copies",
-    "target_text",
-    "source_text",
-    "shared_trigrams",
-    "union_trigrams",
-)
-
-
-@dataclass(frozen=True)
-class Search:
-    """One search for similar names: among all records, or only where ``rule`` does or does not agree."""
-
-    threshold: float
-    rule: Rule | None = None
-    agrees: bool = False
-
-    @property
-    def block_value(self) -> str:
-        """The SQL expression in which two records must agree to be compared."""
-        return self.rule.score if self.agrees else "''"
+# Names are crowded if one pair of them stands for more than CROWD_PAIRS record pairs, or if all of them
+# together stand for that many more than USUAL_PAIRS each.
+CROWD_PAIRS = 1_000_000
+USUAL_PAIRS = 4
 
 
-def plan_searches(spec: MatchSpec, min_confidence: Decimal | None) -> list[Search]:
-    """Searches that together find every pair reaching the confidence, each pair once.
+def find_candidates(
+    targets: DataFrame,
+    sources: DataFrame,
+    spec: MatchSpec,
+    min_confidence: Decimal | None = None,
+    signatures: Signatures = prefix_signatures,
+) -> Candidates:
+    """Searches for similar names now, and returns the pairs behind them for ranking, counting or listing.
 
-    Pairs that fail the heaviest exact rule need very similar names, which are cheap to find. Pairs that
-    pass it may have less similar names, but lie in small blocks of equal values.
+    Keys must be unique. The inputs are read more than once, so checkpoint those that are costly to compute.
     """
-    if min_confidence is None:
-        return [Search(spec.gate)]
-    lenient = min(1.0, spec.similarity_needed(min_confidence))
-    exact = max((rule for rule in spec.rules if not rule.fuzzy), key=lambda rule: rule.weight, default=None)
-    strict = spec.similarity_needed(min_confidence, failed=exact)
-    if exact and strict > 1:
-        return [Search(lenient, exact, agrees=True)]
-    if exact and strict - lenient >= MIN_THRESHOLD_GAIN:
-        return [Search(lenient, exact, agrees=True), Search(strict, exact, agrees=False)]
-    return [Search(lenient)]
-
-
-class Candidates:
-    """The candidate pairs of two tables, or only those that reach ``min_confidence``.
-
-    Creating it runs the search for similar names; the methods score and rank the pairs lazily. The inputs
-    are read more than once, so checkpoint those that are costly to compute. Keys must be unique, and ties
-    go to the lowest source key.
-    """
-
-    def __init__(
-        self,
-        targets: DataFrame,
-        sources: DataFrame,
-        spec: MatchSpec,
-        min_confidence: Decimal | None = None,
-        signatures: Signatures = prefix_signatures,
-    ):
-        self.spec = spec
-        self.min_confidence = min_confidence
-        self._searches = plan_searches(spec, min_confidence)
-        self._records = {
-            "target": self._prepare(targets, spec.target_key, spec.target_value),
-            "source": self._prepare(sources, spec.source_key, spec.source_value),
-        }
-        names, sizes = scratch.measure(
-            similar_texts(*map(self._in_blocks, self._records.values()), signatures),
-            pairs=F.expr("coalesce(sum(double(left_rows) * right_rows), 0)"),
-            largest=F.expr("coalesce(max(double(left_rows) * right_rows), 0)"),
-            bytes=F.expr("sum(96 + octet_length(block) + octet_length(left_text) + octet_length(right_text))"),
-        )
-        self.name_pairs = names.withColumnsRenamed({"left_text": "target_text", "right_text": "source_text"})
-        self._name_bytes = sizes["bytes"]
-        self._tasks = task_count(targets.sparkSession, sizes["pairs"], PAIRS_PER_TASK)
-        self._crowded = max(sizes["largest"], sizes["pairs"] - CROWDED_MEAN_PAIRS * sizes["rows"]) > TILE_ROWS**2
-
-    @cached_property
-    def profile_pairs(self) -> DataFrame:
-        """A row per pair of profiles, with the score columns and ``confidence``.
-
-        Each side is described by its id (``target_profile``, ``source_profile``), its lowest key
-        (``first_target``, ``first_source``) and its number of records (``target_copies``, ``source_copies``).
-        ``target_text``, ``source_text``, ``shared_trigrams`` and ``union_trigrams`` describe the two names.
-        """
-        targets, sources = self._profiles("target"), self._profiles("source")
-        if self._crowded:
-            pairs = self._tiled(self.name_pairs, targets, ["block", "target_text"], "source_text", "first_target")
-            pairs = self._tiled(pairs, sources, ["block", "source_text"], "first_target", "first_source")
-        else:
-            pairs = targets.join(by_size(self.name_pairs, self._name_bytes), ["block", "target_text"])
-            pairs = pairs.join(sources, ["block", "source_text"]).repartition(self._tasks)
-        return self._score(pairs)
-
-    def record_pairs(self, profile_pairs: DataFrame | None = None) -> DataFrame:
-        """A row per ``target_key`` and ``source_key``, for all profile pairs or the given ones."""
-        pairs = self.profile_pairs if profile_pairs is None else profile_pairs
-        if not self._crowded:
-            return pairs.selectExpr("*", "target_profile AS target_key", "source_profile AS source_key")
-        pairs = self._tiled(pairs, self.keys("target"), ["target_profile"], "source_profile", "target_key")
-        return self._tiled(pairs, self.keys("source"), ["source_profile"], "target_key", "source_key")
-
-    def keys(self, side: str) -> DataFrame:
-        """Every record of the 'target' or the 'source' side, as ``<side>_key`` and ``<side>_profile``."""
-        return self._records[side].selectExpr(f"key AS {side}_key", f"{self._profile_id} AS {side}_profile")
-
-    def for_records(self, side: str, facts: DataFrame) -> DataFrame:
-        """Repeats a few rows of facts about each ``<side>_profile`` for every ``<side>_key`` in it."""
-        if not self._crowded:
-            return facts.withColumnRenamed(f"{side}_profile", f"{side}_key")
-        return attach(self.keys(side), facts, f"{side}_profile").drop(f"{side}_profile")
-
-    def per_record(self, side: str, *aggregates: Column) -> DataFrame:
-        """Aggregates of the profile pairs for each ``<side>_key`` that has any."""
-        return self.for_records(side, self.profile_pairs.groupBy(f"{side}_profile").agg(*aggregates))
-
-    def winners(self) -> DataFrame:
-        """Each target's best pair: ``target_key``, ``source_key``, ``confidence`` and the score columns."""
-        fields = (F.col("first_source").alias("source_key"), "confidence", *self.spec.scores)
-        best = first_by([-F.col("confidence"), "first_source"], *fields)
-        return self.per_record("target", best.alias("best")).select("target_key", "best.*")
-
-    def leaders(self, count: int) -> DataFrame:
-        """Each target's ``count`` best pairs: ``target_key``, ``rank``, ``source_key``, ``confidence``."""
-
-        def best(pairs: DataFrame, key: str) -> DataFrame:
-            return top_per_group(pairs, ["target_profile"], [F.desc("confidence"), key], count, "rank")
-
-        ranked = best(self.profile_pairs, "first_source")
-        if self._crowded:
-            keys = top_per_group(self.keys("source"), ["source_profile"], ["source_key"], count, "copy")
-            ranked = best(attach(ranked.drop("rank"), keys, "source_profile"), "source_key")
-        else:
-            ranked = self.for_records("source", ranked)
-        return self.for_records("target", ranked.select("target_profile", "rank", "source_key", "confidence"))
-
-    @property
-    def _profile_id(self) -> str:
-        return f"struct(partition, {', '.join(self.spec.scores)})" if self._crowded else "key"
-
-    def _prepare(self, table: DataFrame, key: str, value_of: Callable[[Rule], Column]) -> DataFrame:
-        """The table as the rules see it: ``key``, ``partition`` and a value under each rule's score name."""
-        partition = F.col(self.spec.partition).cast("string") if self.spec.partition else F.lit("")
-        values = [value_of(rule) for rule in self.spec.rules]
-        return table.select(key, partition, *values).toDF("key", "partition", *self.spec.scores)
-
-    def _in_blocks(self, records: DataFrame) -> DataFrame:
-        """Each record once per search, with the ``block``, ``threshold`` and ``text`` to search by."""
-        searches = ", ".join(
-            f"struct(concat('{number}:', length(partition), ':', partition, {search.block_value}) AS block, "
-            f"{search.threshold}D AS threshold)"
-            for number, search in enumerate(self._searches)
-        )
-        return records.selectExpr("*", f"{self.spec.scores[0]} AS text", f"inline(array({searches}))")
-
-    def _profiles(self, side: str) -> DataFrame:
-        """One side's profiles, once per search, with the values that the rules after the first compare."""
-        records, others = self._records[side], self.spec.rules[1:]
-        if self._crowded:
-            records = records.groupBy("partition", *self.spec.scores).agg(
-                F.min("key").alias("key"), F.count("*").alias("copies")
-            )
-        profiles = self._in_blocks(records).selectExpr(
-            "block",
-            f"text AS {side}_text",
-            f"{self._profile_id} AS {side}_profile",
-            f"key AS first_{side}",
-            f"{'copies' if self._crowded else '1L'} AS {side}_copies",
-            *(f"{rule.score} AS {side}_{rule.score}" for rule in others),
-        )
-        if not self._crowded:
-            return profiles
-        # A crowded profile is compared many times, so its trigrams are taken before the join.
-        texts = [f"{side}_{rule.score}" for rule in others if rule.fuzzy]
-        return profiles.withColumns({text: trigrams(text) for text in texts})
-
-    def _tiled(self, left: DataFrame, right: DataFrame, on: list[str], left_id: str, right_id: str) -> DataFrame:
-        tiling = Tiling(on, self._tasks, key_sizes(left, right, on), TILE_ROWS)
-        return tiling.left(left, left_id).join(tiling.right(right, right_id), tiling.keys).drop("tile")
-
-    def _score(self, pairs: DataFrame) -> DataFrame:
-        first, *others = self.spec.rules
-        for number, search in enumerate(self._searches):
-            if search.rule and not search.agrees:
-                score = search.rule.score
-                pairs = pairs.where(f"NOT startswith(block, '{number}:') OR target_{score} != source_{score}")
-        compare = set_similarity if self._crowded else similarity
-        scores = {first.score: F.col("similarity")}
-        for rule in others:
-            target, source = F.col(f"target_{rule.score}"), F.col(f"source_{rule.score}")
-            scores[rule.score] = compare(target, source) if rule.fuzzy else target == source
-        scored = pairs.withColumns(scores).withColumn("confidence", computed_once(self.spec.confidence))
-        if self.min_confidence is not None:
-            scored = scored.where(F.col("confidence") >= self.min_confidence)
-        return scored.selectExpr(*_PAIR_COLUMNS, *scores, "confidence")
+    min_confidence = Decimal(str(min_confidence or 0))
+    search = NameSearch.plan(targets, sources, spec, min_confidence, signatures)
+    name_pairs, sizes = scratch.measure(
+        search.run(),
+        pairs=F.expr("coalesce(sum(double(target_rows) * source_rows), 0)"),
+        largest=F.expr("coalesce(max(double(target_rows) * source_rows), 0)"),
+        bytes=F.expr("coalesce(sum(96 + octet_length(concat(block, target_text, source_text))), 0)"),
+    )
+    is_crowded = max(sizes["largest"], sizes["pairs"] - USUAL_PAIRS * sizes["rows"]) > CROWD_PAIRS
+    kind = CrowdedCandidates if is_crowded else Candidates
+    return kind(search, min_confidence, name_pairs, sizes["bytes"], sizes["pairs"])

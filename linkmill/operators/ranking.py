@@ -60,7 +60,7 @@ def with_running_total(rows: DataFrame, group: list[str], number: str, amount: s
     A task holds one stretch of a group's rows, or one row per stretch, but never the whole group.
     """
     stretch = [*group, "_stretch"]
-    stretched = rows.withColumn("_stretch", F.floor(F.col(number) / STRETCH))
+    stretched = rows.withColumn("_stretch", F.floor(F.col(number) / STRETCH)).repartition(*stretch)
     totals = stretched.groupBy(stretch).agg(F.sum(amount).alias("_total"))
     earlier = F.sum("_total").over(Window.partitionBy(*group).orderBy("_stretch")) - F.col("_total")
     within = F.sum(amount).over(Window.partitionBy(*stretch).orderBy(number))

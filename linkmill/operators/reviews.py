@@ -14,11 +14,13 @@ def is_held_out(company_id: str) -> Column:
     return F.substring(company_id, 1, 1).isin(*HELD_OUT_INITIALS)
 
 
+def latest_verdicts(reviews: DataFrame) -> DataFrame:
+    """Per reviewed ``company_id`` and permit number, the last ``is_match`` that was not left undecided."""
+    verdict = F.max_by("is_match", F.struct("reviewed_at", "review_id")).alias("is_match")
+    return reviews.where("is_match IS NOT NULL").groupBy("company_id", PERMIT_KEY).agg(verdict)
+
+
 def labelled_pairs(reviews: DataFrame, companies: DataFrame, permits: DataFrame) -> DataFrame:
-    """Each reviewed pair of a known company and permit, with the columns of both and its last ``is_match``."""
-    labels = (
-        reviews.where("is_match IS NOT NULL")
-        .groupBy(F.col("company_id").alias("id"), PERMIT_KEY)
-        .agg(F.max_by("is_match", F.struct("reviewed_at", "review_id")).alias("is_match"))
-    )
+    """Each judged pair of a known company and permit, with the columns of both and its verdict ``is_match``."""
+    labels = latest_verdicts(reviews).withColumnRenamed("company_id", "id")
     return labels.join(companies, "id").join(permits, PERMIT_KEY)

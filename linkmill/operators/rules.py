@@ -1,6 +1,6 @@
 """Match rules, and the confidence that they give a pair of records."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from decimal import Decimal
 from functools import reduce
@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkmill.functions.confidence import to_confidence
-from linkmill.functions.text import or_empty, similarity
-from linkmill.sources.schemas import PERMIT_FIELDS, PERMIT_KEY
+from linkmill.functions.evaluation import computed_once
+from linkmill.functions.text import or_empty, set_similarity, trigrams
+from linkmill.sources.schemas import COMPANY_FIELDS, PERMIT_FIELDS, PERMIT_KEY
 
 # Records are candidates for each other from this similarity under the first rule.
 NAME_GATE = 0.3
@@ -38,6 +39,16 @@ class Rule:
         """What the rule's score adds to the confidence."""
         return F.col(self.score).cast("double") * self.weight
 
+    def prepared(self, value: Column) -> Column:
+        """What the rule compares of a value: its trigrams, or the value itself."""
+        return trigrams(value) if self.fuzzy else value
+
+    @property
+    def outcome(self) -> Column:
+        """The score of a pair whose prepared values are in ``target_<score>`` and ``source_<score>``."""
+        target, source = F.col(f"target_{self.score}"), F.col(f"source_{self.score}")
+        return set_similarity(target, source) if self.fuzzy else target == source
+
 
 @dataclass(frozen=True)
 class MatchSpec:
@@ -75,6 +86,11 @@ class MatchSpec:
         """The rules' score columns, in order."""
         return [rule.score for rule in self.rules]
 
+    @property
+    def blocking_rule(self) -> Rule | None:
+        """The heaviest exact rule, by whose values records can be searched in blocks."""
+        return max((rule for rule in self.rules if not rule.fuzzy), key=lambda rule: rule.weight, default=None)
+
     @property
     def confidence(self) -> Column:
         """The confidence of a pair that has the score columns."""
@@ -103,26 +119,28 @@ class MatchSpec:
         return max(self.gate, (float(min_confidence) - ROUNDING_SLACK - elsewhere) / first.weight)
 
 
-def standard_rules(name: str, city: str, address: str) -> tuple[Rule, Rule, Rule]:
-    """A company against these source fields: 60% similar name, 25% equal city, 15% similar address."""
+def standard_rules(source_fields: Sequence[str], target_fields: Sequence[str] = COMPANY_FIELDS) -> tuple[Rule, ...]:
+    """60% for a similar name, 25% for an equal city and 15% for a similar address, given in that order."""
+    name, city, address = zip(target_fields, source_fields, strict=True)
     return (
-        Rule("name_similarity", "company_name", name, fuzzy=True, weight=0.6),
-        Rule("city_match", "city", city, fuzzy=False, weight=0.25),
-        Rule("address_similarity", "address_line_1", address, fuzzy=True, weight=0.15),
+        Rule("name_similarity", *name, fuzzy=True, weight=0.6),
+        Rule("city_match", *city, fuzzy=False, weight=0.25),
+        Rule("address_similarity", *address, fuzzy=True, weight=0.15),
     )
 
 
-PERMIT_SPEC = MatchSpec(standard_rules(*PERMIT_FIELDS), PERMIT_KEY)
-COMPANY_SPEC = MatchSpec(standard_rules("company_name", "city", "address_line_1"), "id", upper_source=True)
+PERMIT_SPEC = MatchSpec(standard_rules(PERMIT_FIELDS), PERMIT_KEY)
+COMPANY_SPEC = MatchSpec(standard_rules(COMPANY_FIELDS), "id", upper_source=True)
 
 
 def score_pairs(pairs: DataFrame, spec: MatchSpec) -> DataFrame:
     """Adds the score columns and ``confidence`` to rows that hold a target's and a source's fields."""
-    scores = {}
+    values = {}
     for rule in spec.rules:
-        target, source = spec.target_value(rule), spec.source_value(rule)
-        scores[rule.score] = similarity(target, source) if rule.fuzzy else target == source
-    return pairs.withColumns(scores).withColumn("confidence", spec.confidence)
+        values[f"target_{rule.score}"] = rule.prepared(spec.target_value(rule))
+        values[f"source_{rule.score}"] = rule.prepared(spec.source_value(rule))
+    scored = pairs.withColumns(values).withColumns({rule.score: rule.outcome for rule in spec.rules})
+    return scored.drop(*values).withColumn("confidence", computed_once(spec.confidence))
 
 
 def with_derived_rule(

@@ -14,7 +14,9 @@ Prefix filtering follows Bayardo, Ma and Srikant (WWW 2007), with the positional
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Signatures = Callable[[DataFrame, DataFrame], DataFrame]
@@ -33,13 +35,6 @@ MINHASH_RECALL = 0.99
 _CARRIED = ("id", "is_left", "xxhash64(block) AS block_hash", "threshold", "size(tokens) AS size")
 
 
-def _sketch_aggregates(window: str = "") -> list[str]:
-    return [
-        f"coalesce(bit_or(if((token >> 6) & 3 = {word}, 1L << int(token & 63), 0L)) {window}, 0L) AS {name}"
-        for word, name in enumerate(SKETCH)
-    ]
-
-
 def prefix_signatures(texts: DataFrame, sample: DataFrame) -> DataFrame:
     """Exact: texts that reach the threshold always share one of their rarest tokens.
 
@@ -48,11 +43,15 @@ def prefix_signatures(texts: DataFrame, sample: DataFrame) -> DataFrame:
     """
     slot = f"int((token >> 8) & {FREQUENCY_SLOTS - 1}) AS slot"
     frequencies = sample.selectExpr("explode(tokens) AS token").selectExpr(slot).groupBy("slot").count()
-    tokens = texts.selectExpr(*_CARRIED, "tokens").selectExpr("*", "explode(tokens) AS token").drop("tokens")
+    tokens = texts.selectExpr(*_CARRIED, "explode(tokens) AS token")
     common_first = (
         "OVER (PARTITION BY id ORDER BY count DESC NULLS LAST, token "
         "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
     )
+    sketch = [
+        f"coalesce(bit_or(if((token >> 6) & 3 = {word}, 1L << int(token & 63), 0L)) {common_first}, 0L) AS {name}"
+        for word, name in enumerate(SKETCH)
+    ]
     postings = (
         tokens.selectExpr("*", slot)
         .join(F.broadcast(frequencies), "slot", "left")
@@ -64,7 +63,7 @@ def prefix_signatures(texts: DataFrame, sample: DataFrame) -> DataFrame:
             "xxhash64(block_hash, token) AS bucket",
             f"row_number() {common_first} AS remaining",
             f"int(0.4D * threshold * greatest(size - {LONG_TEXT_TOKENS}, 0)) AS spare",
-            *_sketch_aggregates(common_first),
+            *sketch,
         )
     )
     return postings.where("remaining + spare >= threshold * size")
@@ -76,27 +75,46 @@ def _lowest_threshold(band_width: int) -> float:
     return (1 - miss_per_band) ** (1 / band_width)
 
 
+def _summary(tokens: str) -> Column:
+    """Per non-empty token array: the words of its sketch, then its minimum under each of the hash functions.
+
+    In NumPy this takes a tenth of the time that a hundred aggregates take in the JVM.
+    """
+    multipliers = np.random.RandomState(0).randint(1 << 62, size=MINHASHES, dtype=np.int64) * 2 + 1
+
+    @F.arrow_udf("array<bigint>")
+    def summarise(arrays: pa.Array) -> pa.Array:
+        flat, offsets = arrays.flatten().to_numpy(), arrays.offsets.to_numpy()
+        starts = offsets[:-1] - offsets[0]
+        bits, words = np.int64(1) << (flat & 63), (flat >> 6) & 3
+        sketch = [np.bitwise_or.reduceat(np.where(words == word, bits, 0), starts) for word in range(len(SKETCH))]
+        table = np.column_stack(sketch + [np.minimum.reduceat(flat * factor, starts) for factor in multipliers])
+        return pa.FixedSizeListArray.from_arrays(table.ravel(), table.shape[1]).cast(pa.list_(pa.int64()))
+
+    return summarise(tokens)
+
+
 def minhash_signatures(texts: DataFrame, _sample: DataFrame) -> DataFrame:
     """Approximate: a pair right at the threshold is found 99 times in 100, equal token sets always.
 
-    Unrelated texts meet far less often than under prefix filtering. Each threshold gets the widest bands,
-    and so the fewest chance meetings, that keep this recall. The hashes are fixed, so runs repeat exactly.
+    Unrelated texts meet far less often than under prefix filtering. All texts of a block must have one
+    threshold, which gets the widest bands that keep this recall. The hashes are fixed, so runs repeat exactly.
     """
     widths = " ".join(f"WHEN threshold >= {_lowest_threshold(width)}D THEN {width}" for width in range(9, 1, -1))
-    minima = ", ".join(f"min(hash(token, {seed}))" for seed in range(MINHASHES))
-    sketches = (
-        texts.selectExpr(*_CARRIED, "explode(tokens) AS token")
-        .groupBy("id", "is_left", "block_hash", "threshold", "size")
-        .agg(F.expr(f"array({minima}) AS minima"), *map(F.expr, _sketch_aggregates()))
-        .selectExpr("*", f"CASE {widths} ELSE 1 END AS width")
-    )
-    return sketches.selectExpr("*", f"explode(sequence(1, {MINHASHES} - width + 1, width)) AS band").selectExpr(
-        "id",
-        "is_left",
-        "threshold",
-        "size",
-        "xxhash64(block_hash, band, slice(minima, band, width)) AS bucket",
-        "size AS remaining",
-        "0 AS spare",
-        *SKETCH,
+    words = len(SKETCH)
+    return (
+        texts.where("size(tokens) > 0")
+        .withColumn("summary", _summary("tokens"))
+        .selectExpr(*_CARRIED, "summary", f"CASE {widths} ELSE 1 END AS width")
+        .selectExpr("*", f"explode(sequence({words} + 1, {words + MINHASHES} - width + 1, width)) AS band")
+        .selectExpr(
+            "id",
+            "is_left",
+            "threshold",
+            "size",
+            "xxhash64(block_hash, band, slice(summary, band, width)) AS bucket",
+            "size AS remaining",
+            "0 AS spare",
+            *(f"coalesce(summary[{word}], 0L) AS {name}" for word, name in enumerate(SKETCH)),
+        )
     )

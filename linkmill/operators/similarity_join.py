@@ -26,15 +26,15 @@ MAX_SAMPLE_STRIDE = 256
 
 
 def similar_texts(left: DataFrame, right: DataFrame, signatures: Signatures = prefix_signatures) -> DataFrame:
-    """Pairs of a left and a right text in the same block whose similarity reaches the block's threshold.
+    """Pairs of a left and a right text in the same block whose similarity reaches the left one's threshold.
 
-    Both inputs have non-null ``block``, ``threshold`` (above 0, one value per block) and ``text``, and may
-    repeat rows: each distinct text is compared once. The result has a row per pair of distinct texts, with
-    ``block``, ``left_text``, ``right_text``, how often each occurred (``left_rows``, ``right_rows``),
-    ``shared_trigrams``, ``union_trigrams`` and ``similarity``.
+    Both inputs have non-null ``block``, ``threshold`` (above 0) and ``text``, and may repeat rows: each
+    distinct row is compared once. A right text's threshold must not exceed any left one's in its block.
+    The result has ``block``, ``threshold``, ``left_text``, ``right_text``, how often each occurred
+    (``left_rows``, ``right_rows``), ``shared_trigrams``, ``union_trigrams`` and ``similarity``.
     """
     spark = left.sparkSession
-    columns = ("block", f"threshold - {TOLERANCE}D AS threshold", "text")
+    columns = ("block", "threshold AS asked", "text")
     sides = left.selectExpr("true AS is_left", *columns).union(right.selectExpr("false AS is_left", *columns))
     partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     distinct = sides.groupBy(sides.columns).agg(F.expr("count(*) AS copies")).repartition(partitions)
@@ -42,6 +42,7 @@ def similar_texts(left: DataFrame, right: DataFrame, signatures: Signatures = pr
         distinct.withColumn("tokens", trigrams("text")).selectExpr(
             "* EXCEPT (tokens)",
             "monotonically_increasing_id() AS id",
+            f"asked - {TOLERANCE}D AS threshold",
             "transform(tokens, trigram -> xxhash64(trigram)) AS tokens",
         ),
         larger_side=F.expr("greatest(count_if(is_left), count_if(NOT is_left))"),
@@ -95,7 +96,7 @@ def _verified(candidates: DataFrame, texts: DataFrame, text_bytes: int | None) -
     def described(side: str) -> list[str]:
         return [f"id AS {side}_id", f"text AS {side}_text", f"copies AS {side}_rows", f"tokens AS {side}_tokens"]
 
-    left = texts.where("is_left").selectExpr("block", "threshold", *described("left"))
+    left = texts.where("is_left").selectExpr("block", "asked", "threshold", *described("left"))
     right = texts.where("NOT is_left").selectExpr(*described("right"))
     return (
         candidates.join(by_size(left, text_bytes), "left_id")
@@ -108,6 +109,7 @@ def _verified(candidates: DataFrame, texts: DataFrame, text_bytes: int | None) -
         .where("shared_trigrams * (1 + threshold) >= threshold * both_sizes")
         .selectExpr(
             "block",
+            "asked AS threshold",
             "left_text",
             "right_text",
             "left_rows",

@@ -9,13 +9,22 @@ from linkmill.sources import scratch
 
 # Only this many of the largest keys are tiled, which bounds the broadcast. Others are joined whole.
 MAX_TILED_KEYS = 1_000_000
+
 MAX_BROADCAST_BYTES = 32 << 20
+JOINED_ROWS_PER_TASK = 2_000_000
 
 
 def task_count(spark: SparkSession, rows: float, rows_per_task: int) -> int:
-    """Tasks for a step that costs far more than its input bytes suggest: all cores, or more to fit."""
-    worth_a_task = math.ceil(rows / (rows_per_task / 100))
-    return max(1, min(spark.sparkContext.defaultParallelism, worth_a_task), math.ceil(rows / rows_per_task))
+    """Tasks for a step that costs far more than its input bytes suggest: whole waves over all cores."""
+    cores = spark.sparkContext.defaultParallelism
+    worth_starting = math.ceil(100 * rows / rows_per_task)
+    return max(1, min(worth_starting, cores * math.ceil(rows / rows_per_task / cores)))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deals a scan too small to keep every core busy out to all of them, ahead of costly work per row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
 def attach(rows: DataFrame, facts: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -84,3 +93,17 @@ class Tiling:
             with_grid = rows.join(self._grids, F.xxhash64(*self._on) == F.col("grid_key"), "left")
             rows = with_grid.selectExpr(*rows.columns, f"explode(coalesce({tiles}, array(0L))) AS tile")
         return rows.repartition(self._tasks, *self.keys).hint("merge")
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: list[str], left_id: str, right_id: str, tile_rows: int
+) -> DataFrame:
+    """An inner join that counts its keys first, to tile the hot ones and size its tasks by its output."""
+    sizes, total = scratch.measure(
+        key_sizes(left, right, on),
+        work=F.expr("coalesce(sum(double(left_rows) * right_rows + left_rows + right_rows), 0)"),
+        largest=F.expr("coalesce(max(greatest(left_rows, right_rows)), 0)"),
+    )
+    tasks = task_count(left.sparkSession, total["work"], JOINED_ROWS_PER_TASK)
+    tiling = Tiling(on, tasks, sizes if total["largest"] > tile_rows else None, tile_rows)
+    return tiling.left(left, left_id).join(tiling.right(right, right_id), tiling.keys).drop("tile")

@@ -1,12 +1,13 @@
 """What the employer jobs return, in DuckDB SQL."""
 
-from linkmill.plans.filings_sql import FILINGS_CSV_LOAD
+from linkmill.plans.entities_sql import duplicate_clusters
+from linkmill.plans.filings_sql import FILINGS_CSV_LOAD, RECEIVED_DATE
 from linkmill.plans.matching_sql import (
     ALL_PERMITS,
-    COMPANIES_AS_SOURCES,
     as_sources,
     as_targets,
     candidates,
+    companies_as_sources,
     winners,
     with_permit,
 )
@@ -49,7 +50,7 @@ FILINGS_MERGE_INTO_COMPANIES = f"""
 WITH employers AS {STAGED_EMPLOYERS}
 SELECT filing_id, company_name, source_key IS NULL AS is_new, source_key AS company_id, confidence
 FROM employers
-LEFT JOIN {winners(candidates(as_targets("employers"), COMPANIES_AS_SOURCES), "0.85")} ON id = target_key
+LEFT JOIN {winners(candidates(as_targets("employers"), companies_as_sources("companies")), "0.85")} ON id = target_key
 """
 
 FILING_LOCATION_REVENUE = f"""
@@ -68,6 +69,14 @@ FROM per_permit
 GROUP BY filing_id
 """
 
+EMPLOYER_FILING_HISTORY = f"""
+WITH employers AS (SELECT * REPLACE (filing_id AS id) FROM {STAGED_EMPLOYERS} WHERE filing_id != '')
+SELECT DISTINCT filing_id, cluster_id AS employer_id, cluster_size AS filing_count,
+       min({RECEIVED_DATE}) OVER employer AS first_filed, max({RECEIVED_DATE}) OVER employer AS last_filed
+FROM ({duplicate_clusters("employers")}) JOIN public_filing_records ON filing_id = company_id
+WINDOW employer AS (PARTITION BY cluster_id)
+"""
+
 VARIANT_PERMITS_DERIVE = _stand_ins("companies", "id")
 
 FILINGS_TO_MATCH_REPORT = f"""

@@ -9,9 +9,8 @@ from linkmill.functions.confidence import HIGH_CONFIDENCE, MIN_CONFIDENCE
 from linkmill.functions.ordering import first_by
 from linkmill.operators.components import clusters
 from linkmill.operators.constraints import LINK_IDENTITY
-from linkmill.operators.duplicates import duplicate_clusters
 from linkmill.operators.links import of_companies
-from linkmill.operators.matcher import Candidates
+from linkmill.operators.matcher import find_candidates
 from linkmill.operators.rules import COMPANY_SPEC
 from linkmill.operators.skew import attach
 from linkmill.operators.summaries import summarise_all_sources
@@ -27,12 +26,18 @@ def company_duplicate_pairs(
 ) -> DataFrame:
     """Find the pairs of company rows, in scope or not, that are very likely the same business."""
     companies = TableStore(spark, data_dir, store_dir).read(COMPANIES)
-    pairs = Candidates(companies, companies, COMPANY_SPEC, min_confidence).record_pairs()
+    pairs = find_candidates(companies, companies, COMPANY_SPEC, min_confidence).record_pairs()
     return pairs.where("target_key < source_key").selectExpr(
         "target_key AS company_id", "source_key AS other_id", "name_similarity", "address_similarity", "confidence"
     )
 
 
+def duplicate_clusters(companies: DataFrame, min_confidence: Decimal = HIGH_CONFIDENCE) -> DataFrame:
+    """Each company id (``node``) with the ``cluster_id`` and ``cluster_size`` of its chain of duplicates."""
+    duplicates = find_candidates(companies, companies, COMPANY_SPEC, min_confidence)
+    return clusters(companies.select("id"), duplicates.spanning_pairs())
+
+
 def company_duplicate_clusters(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Group company rows into businesses by following chains of likely duplicates."""
     companies = TableStore(spark, data_dir, store_dir).read(COMPANIES)

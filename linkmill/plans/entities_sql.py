@@ -1,8 +1,10 @@
 """What the entity jobs return, in DuckDB SQL."""
 
-from linkmill.plans.matching_sql import COMPANIES_AS_SOURCES, as_targets, candidates
+from linkmill.plans.matching_sql import as_targets, candidates, companies_as_sources
 
-_DUPLICATES = f"(SELECT * FROM {candidates(as_targets('companies'), COMPANIES_AS_SOURCES)} WHERE confidence >= 0.85)"
+
+def _duplicates(companies: str) -> str:
+    return f"(FROM {candidates(as_targets(companies), companies_as_sources(companies))} WHERE confidence >= 0.85)"
 
 
 def _components(nodes: str, edges: str) -> str:
@@ -14,12 +16,17 @@ def _components(nodes: str, edges: str) -> str:
         SELECT node AS company_id, min(other) AS cluster_id, count(*) AS cluster_size FROM reach GROUP BY node"""
 
 
+def duplicate_clusters(companies: str) -> str:
+    """Each company with the lowest id and the size of its cluster."""
+    return _components(f"SELECT id FROM {companies}", f"SELECT target_key, source_key FROM {_duplicates(companies)}")
+
+
 COMPANY_DUPLICATE_PAIRS = f"""
 SELECT target_key AS company_id, source_key AS other_id, name_similarity, address_similarity, confidence
-FROM {_DUPLICATES} WHERE target_key < source_key
+FROM {_duplicates("companies")} WHERE target_key < source_key
 """
 
-COMPANY_DUPLICATE_CLUSTERS = _components("SELECT id FROM companies", f"SELECT target_key, source_key FROM {_DUPLICATES}")
+COMPANY_DUPLICATE_CLUSTERS = duplicate_clusters("companies")
 
 DUPLICATE_COMPANIES_CONSOLIDATE = f"""
 WITH members AS ({COMPANY_DUPLICATE_CLUSTERS}),

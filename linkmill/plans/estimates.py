@@ -12,7 +12,7 @@ from linkmill.functions.evaluation import computed_once
 from linkmill.functions.evidence import evidence_receipts
 from linkmill.functions.text import city_key
 from linkmill.operators.links import company_candidates, is_matchable
-from linkmill.operators.matcher import Candidates
+from linkmill.operators.matcher import find_candidates
 from linkmill.operators.rules import PERMIT_SPEC, MatchSpec
 from linkmill.operators.signatures import minhash_signatures
 from linkmill.operators.thresholds import totals_by_threshold
@@ -38,7 +38,7 @@ def approx_name_join(
     store = TableStore(spark, data_dir, store_dir)
     by_name = MatchSpec(PERMIT_SPEC.rules[:1], PERMIT_KEY, gate=min_similarity)
     companies = store.read(COMPANIES).where(is_matchable())
-    pairs = Candidates(companies, store.read(PERMITS), by_name, signatures=minhash_signatures).record_pairs()
+    pairs = find_candidates(companies, store.read(PERMITS), by_name, signatures=minhash_signatures).record_pairs()
     return pairs.selectExpr(*PAIR_KEYS, "name_similarity")
 
 
@@ -48,7 +48,7 @@ def approx_best_permit(
     """Link companies to permits from hashed candidates, missing the best permit of under 1% of them."""
     store = TableStore(spark, data_dir, store_dir)
     companies = store.read(COMPANIES).where(is_matchable())
-    candidates = Candidates(companies, store.read(PERMITS), PERMIT_SPEC, min_confidence, minhash_signatures)
+    candidates = find_candidates(companies, store.read(PERMITS), PERMIT_SPEC, min_confidence, minhash_signatures)
     return candidates.winners().selectExpr(*PAIR_KEYS, "confidence")
 
 

@@ -5,10 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkmill.functions.text import city_key, is_filled
+from linkmill.functions.text import city_key, is_filled, leading_date
 from linkmill.operators.filings import PARENT
 from linkmill.operators.ranking import leading_rows, with_running_total
-from linkmill.operators.skew import attach
+from linkmill.operators.skew import attach, spread
 from linkmill.sources import filing_csv, filing_pages, scratch
 from linkmill.sources.schemas import FILING_COLUMNS, FILING_CSV_LINES, FILING_PAGES, FILINGS
 from linkmill.sources.store import Release, TableStore
@@ -23,10 +23,20 @@ FILINGS_CSV = "filings_csv"
 SAMPLE = "filing_sample"
 
 
-def filings_json_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Stage the records of each page's latest good response, and set bad responses aside with a reason."""
+def _parsed_responses(store: TableStore, pages_dir: str | None = None) -> DataFrame:
+    responses = filing_pages.read_page_files(store.spark, pages_dir) if pages_dir else store.read(FILING_PAGES)
+    return filing_pages.parse_responses(spread(responses))
+
+
+def filings_json_ingest(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, pages_dir: str | None = None
+) -> DataFrame:
+    """Stage the records of each page's latest good response, and set bad responses aside with a reason.
+
+    Reads the table of landed responses, or with ``pages_dir`` files named ``<download id>/<page number>.json``.
+    """
     store = TableStore(spark, data_dir, store_dir)
-    parsed = _parsed_once(store.read(FILING_PAGES))
+    parsed = scratch.checkpoint(_parsed_responses(store, pages_dir))
     with store.release() as release:
         records = filing_pages.page_records(parsed, filing_pages.counted_pages(parsed))
         release.set_note("staged_rows", release.overwrite(FILINGS, records))
@@ -34,14 +44,9 @@ def filings_json_ingest(spark: SparkSession, data_dir: str, store_dir: str | Non
     return store.read(FILINGS)
 
 
-def _parsed_once(responses: DataFrame) -> DataFrame:
-    parsed = filing_pages.parse_responses(responses)
-    return scratch.checkpoint(parsed.withColumn("body", F.expr("if(problem IS NULL, NULL, body)")))
-
-
 def download_completeness_audit(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Say for each paged download whether it is complete, and if not, why it must be fetched again."""
-    parsed = filing_pages.parse_responses(TableStore(spark, data_dir, store_dir).read(FILING_PAGES))
+    parsed = _parsed_responses(TableStore(spark, data_dir, store_dir))
     return filing_pages.download_outcomes(filing_pages.counted_pages(parsed))
 
 
@@ -51,7 +56,7 @@ def filings_download_to_csv(spark: SparkSession, data_dir: str, store_dir: str |
     A download gets a folder whose files, in name order, hold its records in order. Returns the lines.
     """
     store = TableStore(spark, data_dir, store_dir)
-    parsed = _parsed_once(store.read(FILING_PAGES))
+    parsed = scratch.checkpoint(_parsed_responses(store))
     pages = scratch.checkpoint(filing_pages.counted_pages(parsed))
     outcomes = filing_pages.download_outcomes(pages)
     complete = attach(pages, outcomes.where("outcome = 'complete'").select("download_id", "requested"), "download_id")
@@ -81,7 +86,7 @@ def filings_csv_export(spark: SparkSession, data_dir: str, store_dir: str | None
         folder = release.new_folder(FILINGS_CSV)
         filing_csv.write_filings(store.read(FILINGS), folder)
         release.set_note(FILINGS_CSV, folder)
-    return filing_csv.data_lines(filing_csv.read_lines(spark, folder)).select("csv_line")
+    return filing_csv.written_lines(spark, folder)
 
 
 def landed_lines(store: TableStore, csv_dir: str | None) -> DataFrame:
@@ -101,7 +106,10 @@ def stage_csv_lines(release: Release, lines: DataFrame) -> int:
 def filings_csv_load(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, csv_dir: str | None = None
 ) -> DataFrame:
-    """Load filing CSV files into the staging table, each file wholly or not at all."""
+    """Load filing CSV files into the staging table, each file wholly or not at all.
+
+    Reads the table of landed lines, or with ``csv_dir`` the files under that folder.
+    """
     store = TableStore(spark, data_dir, store_dir)
     with store.release() as release:
         stage_csv_lines(release, landed_lines(store, csv_dir))
@@ -141,14 +149,12 @@ def filings_ordered_sample(
 def filing_structure_audit(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Profile each filing's rows for repeats, missing or double parents, missing names and bad dates."""
     rows = TableStore(spark, data_dir, store_dir).read(FILINGS).groupBy(*FILING_COLUMNS).count()
-    # Spark's cast alone would also take partial dates and the year 0.
-    received = F.regexp_extract("filing_date_received", r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", 0).try_cast("date")
 
     def rows_where(condition):
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     return (
-        rows.withColumn("received", received)
+        rows.withColumn("received", leading_date("filing_date_received"))
         .groupBy("filing_id")
         .agg(
             F.sum("count").alias("row_count"),

@@ -73,13 +73,14 @@ FROM public_filing_records
 QUALIFY sample_rank <= 21875
 """
 
-FILING_STRUCTURE_AUDIT = rf"""
+RECEIVED_DATE = r"try_cast(regexp_extract(filing_date_received, '^\d\d\d\d-\d\d-\d\d') AS DATE)"
+
+FILING_STRUCTURE_AUDIT = f"""
 SELECT filing_id, count(*) AS row_count, count(DISTINCT [{_each_column("{name}")}]) AS distinct_rows,
        count(*) FILTER (record_type = 'Parent') AS parent_rows,
        count(*) FILTER (coalesce(company_name, '') = '') AS unnamed_rows,
        count(DISTINCT nullif(upper(trim(city, ' ')), '')) AS city_count,
        min(received) AS first_received, max(received) AS last_received, count(*) - count(received) AS bad_date_rows
-FROM (SELECT *, try_cast(regexp_extract(filing_date_received, '^\d\d\d\d-\d\d-\d\d') AS DATE) AS received
-      FROM public_filing_records)
+FROM (SELECT *, {RECEIVED_DATE} AS received FROM public_filing_records)
 GROUP BY filing_id
 """

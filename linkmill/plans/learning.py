@@ -26,12 +26,9 @@ BLOCKING_RULES = "blocking_rules"
 
 WEIGHT_PENALTY = 0.0005
 
-# When two records count as agreeing in a field, for the model that needs no labels.
-AGREEMENTS = {
-    "name_agrees": "name_similarity >= 0.75",
-    "city_agrees": "city_match",
-    "address_agrees": "address_similarity >= 0.5",
-}
+# The fields of the model that needs no labels, and from which similarity two records agree in them.
+AGREEMENTS = ("name_agrees", "city_agrees", "address_agrees")
+AGREEING_SIMILARITY = {"name_similarity": 0.75, "address_similarity": 0.5}
 
 
 def _scored_reviews(tables: Tables) -> DataFrame:
@@ -105,11 +102,11 @@ def learned_candidate_ranking(spark: SparkSession, data_dir: str, store_dir: str
     candidates = company_candidates(companies, permits, spec=spec)
     scored = scratch.checkpoint(
         candidates.profile_pairs.select(
-            "target_profile", "source_profile", "first_source", "confidence", probability.alias("match_probability")
+            "target_key", "source_key", "target_copies", "source_copies", "confidence", probability.alias("match_probability")
         )
     )
-    best = first_by([-F.col("match_probability"), "first_source"], "first_source")["first_source"]
-    marked = attach(scored, scored.groupBy("target_profile").agg(best.alias("best_source")), "target_profile")
+    best = first_by([-F.col("match_probability"), "source_key"], "source_key")["source_key"]
+    marked = attach(scored, scored.groupBy("target_key").agg(best.alias("best_source")), "target_key")
     return (
         candidates.record_pairs(marked)
         .withColumn("is_held_out", is_held_out("target_key"))
@@ -122,9 +119,8 @@ def learned_unlabelled_match_model(
 ) -> DataFrame:
     """Estimate, without any labels, the chance of a true match for each pattern of agreeing fields."""
     store = TableStore(spark, data_dir, store_dir)
-    pairs = company_candidates(store.read(COMPANIES), store.read(PERMITS)).profile_pairs
-    by_pattern = pairs.groupBy(*map(F.expr, AGREEMENTS.values())).agg(F.expr("sum(target_copies * source_copies)"))
-    counted = sorted(by_pattern.collect())
+    candidates = company_candidates(store.read(COMPANIES), store.read(PERMITS))
+    counted = sorted(candidates.agreement_counts(**AGREEING_SIMILARITY).collect())
     patterns = np.array([row[:-1] for row in counted], dtype=bool).reshape(-1, len(AGREEMENTS))
     model = fitting.AgreementModel.fit(patterns, np.array([row[-1] for row in counted]), updates, margin)
 

@@ -1,14 +1,10 @@
 """What the learning jobs with a closed form return, in DuckDB SQL."""
 
+from linkmill.plans.maintenance_sql import VERDICTS
 from linkmill.plans.match_quality_sql import THRESHOLDS
 from linkmill.plans.matching_sql import ALL_PERMITS, as_targets, scored
 
-_LABELS = """(
-    SELECT company_id AS target_key, tabc_permit_number AS source_key,
-           last(is_match ORDER BY reviewed_at, review_id) AS is_match
-    FROM match_reviews WHERE is_match IS NOT NULL GROUP BY company_id, tabc_permit_number)"""
-
-SCORED_REVIEWS = scored(_LABELS, as_targets("companies"), ALL_PERMITS)
+SCORED_REVIEWS = scored(VERDICTS, as_targets("companies"), ALL_PERMITS)
 
 REVIEW_ACCURACY_BY_THRESHOLD = f"""
 WITH pairs AS {SCORED_REVIEWS},

@@ -4,11 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkmill.operators import changes
+from linkmill.operators.constraints import LINK_IDENTITY
 from linkmill.operators.links import of_companies
+from linkmill.operators.reviews import latest_verdicts
 from linkmill.operators.summaries import add_summary_columns
 from linkmill.plans.refresh import summarise
 from linkmill.sources import scratch
-from linkmill.sources.schemas import COMPANIES, COMPANY_CHANGES, LINKS, PERMIT_CHANGES, PERMIT_KEY, PERMITS
+from linkmill.sources.schemas import (
+    COMPANIES,
+    COMPANY_CHANGES,
+    LINKS,
+    PERMIT_CHANGES,
+    PERMIT_KEY,
+    PERMIT_SOURCE_ID,
+    PERMITS,
+    REVIEWS,
+    SUMMARY_COLUMNS,
+)
 from linkmill.sources.store import TableStore
 
 REJECTED_COMPANIES = "rejected_companies"
@@ -70,11 +82,30 @@ def company_delete_cascade(spark: SparkSession, data_dir: str, store_dir: str |
     )
 
 
+def review_verdicts_apply(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Carry verdicts over to the permit links: mark confirmed ones verified, drop rejected ones, fix summaries.
+
+    Returns every link that has a verdict, with the ``action`` taken: 'verified', 'removed' or 'unchanged'.
+    """
+    store = TableStore(spark, data_dir, store_dir)
+    links = store.read(LINKS)
+    verdicts = latest_verdicts(store.read(REVIEWS)).selectExpr(
+        "company_id", f"'{PERMIT_SOURCE_ID}' AS source_id", f"{PERMIT_KEY} AS source_record_id", "is_match"
+    )
+    judged = links.join(verdicts, list(LINK_IDENTITY), "left")
+    with store.release() as release:
+        kept = judged.where("is_match IS NOT FALSE").withColumn("is_verified", F.coalesce("is_match", "is_verified"))
+        release.overwrite(LINKS, kept.select(links.columns))
+        summarise(release)
+    action = "CASE WHEN NOT is_match THEN 'removed' WHEN is_verified THEN 'unchanged' ELSE 'verified' END AS action"
+    return judged.where("is_match IS NOT NULL").selectExpr(
+        "id AS link_id", "company_id", "source_record_id AS permit_number", "match_confidence", action
+    )
+
+
 def summary_rebuild_from_links(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Reset and refill the companies' summaries from the stored permit links, without matching again."""
     store = TableStore(spark, data_dir, store_dir)
     with store.release() as release:
         summarise(release)
-    return store.read(COMPANIES).selectExpr(
-        "id AS company_id", "has_revenue_data", "total_annual_revenue", "enrichment_count", "best_match_confidence"
-    )
+    return store.read(COMPANIES).selectExpr("id AS company_id", *SUMMARY_COLUMNS)

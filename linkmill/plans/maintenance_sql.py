@@ -67,6 +67,17 @@ WHERE company_id IN (
     SELECT id FROM companies EXCEPT SELECT company_id FROM {LATEST_COMPANY_CHANGES} WHERE change_kind = 'delete')
 """
 
+VERDICTS = """(
+    SELECT company_id AS target_key, tabc_permit_number AS source_key,
+           last(is_match ORDER BY reviewed_at, review_id) AS is_match
+    FROM match_reviews WHERE is_match IS NOT NULL GROUP BY company_id, tabc_permit_number)"""
+
+REVIEW_VERDICTS_APPLY = f"""
+SELECT id AS link_id, company_id, source_key AS permit_number, match_confidence,
+       if(is_match, if(is_verified, 'unchanged', 'verified'), 'removed') AS action
+FROM {STORED_PERMIT_LINKS} JOIN {VERDICTS} ON target_key = company_id AND source_key = source_record_id
+"""
+
 SUMMARY_REBUILD_FROM_LINKS = f"""
 SELECT id AS company_id, {summary("is_non_subscriber_in_tx OR links IS NOT NULL", "1")}
 FROM companies LEFT JOIN {rollup(STORED_PERMIT_LINKS)} USING (id)

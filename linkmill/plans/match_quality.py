@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from linkmill.functions.confidence import HIGH_CONFIDENCE, MIN_CONFIDENCE
 from linkmill.functions.ordering import first_by
 from linkmill.functions.text import WORD, city_key, is_filled
+from linkmill.operators.candidates import Candidates
 from linkmill.operators.links import best_matches, company_candidates
 from linkmill.operators.rules import PERMIT_SPEC, with_derived_rule
 from linkmill.operators.thresholds import totals_by_threshold
@@ -16,18 +17,19 @@ from linkmill.sources.schemas import COMPANIES, CONFIDENCE, IN_SCOPE, MONEY_TOTA
 from linkmill.sources.store import TableStore
 
 
+def _receipts(permits: DataFrame) -> DataFrame:
+    return permits.selectExpr(f"{PERMIT_KEY} AS source_key", "total_receipts")
+
+
 def match_outcome_reasons(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, min_confidence: Decimal = MIN_CONFIDENCE
 ) -> DataFrame:
     """Say for every company why it does or does not get a permit link."""
     store = TableStore(spark, data_dir, store_dir)
     companies = store.read(COMPANIES)
-    counts = company_candidates(companies, store.read(PERMITS)).per_record(
-        "target",
-        F.sum("source_copies").alias("candidates"),
-        F.sum(F.when(F.col("confidence") >= min_confidence, F.col("source_copies"))).alias("acceptable"),
-        F.max("confidence").alias("best_confidence"),
-    )
+    candidates = company_candidates(companies, store.read(PERMITS))
+    best = candidates.winners().selectExpr("target_key", "confidence AS best_confidence")
+    counts = candidates.counts(candidates=Decimal(0), acceptable=min_confidence).join(best, "target_key")
     outcome = (
         F.when(~F.col(IN_SCOPE), "out_of_scope")
         .when(~is_filled("company_name"), "no_name")
@@ -51,7 +53,7 @@ def match_review_queue(
     """List the best candidates of each company whose link is of medium confidence or won by a tie."""
     store = TableStore(spark, data_dir, store_dir)
     candidates = company_candidates(store.read(COMPANIES), store.read(PERMITS))
-    counts = candidates.per_record("target", F.sum("source_copies").alias("candidate_count"))
+    counts = candidates.counts(candidate_count=Decimal(0))
     leaders = candidates.leaders(max(shown, 2)).selectExpr(
         "*",
         "max(confidence) OVER (PARTITION BY target_key) AS best",
@@ -76,8 +78,9 @@ def match_review_queue(
 def match_threshold_sweep(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Show how many links and how much revenue each minimum confidence from 0.00 to 1.00 would give."""
     store = TableStore(spark, data_dir, store_dir)
-    matches = best_matches(store.read(COMPANIES), store.read(PERMITS))
-    wins = matches.groupBy("source_key", "evidence.total_receipts", "confidence").count()
+    permits = store.read(PERMITS)
+    winners = company_candidates(store.read(COMPANIES), permits).winners()
+    wins = winners.groupBy("source_key", "confidence").count().join(_receipts(permits), "source_key")
     # A permit is counted once, at its best confidence. Here it has a row per confidence, not per company.
     is_best = F.col("confidence") == F.max("confidence").over(Window.partitionBy("source_key"))
     totals = totals_by_threshold(
@@ -102,20 +105,20 @@ def match_city_rule_impact(spark: SparkSession, data_dir: str, store_dir: str |
     companies, permits, spec = with_derived_rule(
         store.read(COMPANIES), store.read(PERMITS), PERMIT_SPEC, city, "same_city", city_key
     )
-    revised = replace(spec, rules=(name, replace(spec.rules[-1], weight=city.weight), address)).confidence
-    winners = company_candidates(companies, permits, spec=spec).per_record(
-        "target",
-        first_by([-F.col("confidence"), "first_source"], "first_source", "confidence").alias("standard"),
-        first_by([-revised, "first_source"], "first_source", revised.alias("confidence")).alias("revised"),
-    )
-    accepted = [f"({scoring}.confidence >= {MIN_CONFIDENCE})" for scoring in ("standard", "revised")]
-    return winners.where("standard != revised").selectExpr(
-        "target_key AS company_id",
-        "standard.first_source AS standard_permit",
-        "standard.confidence AS standard_confidence",
-        "revised.first_source AS revised_permit",
-        "revised.confidence AS revised_confidence",
-        f"{' != '.join(accepted)} AS acceptance_changes",
+    standard = company_candidates(companies, permits, spec=spec)
+    revised = standard.reweighted(replace(spec, rules=(name, replace(spec.rules[-1], weight=city.weight), address)))
+
+    def winners(candidates: Candidates, scoring: str) -> DataFrame:
+        return candidates.winners().selectExpr(
+            "target_key AS company_id", f"source_key AS {scoring}_permit", f"confidence AS {scoring}_confidence"
+        )
+
+    flips = f"(standard_confidence >= {MIN_CONFIDENCE}) != (revised_confidence >= {MIN_CONFIDENCE})"
+    return (
+        winners(standard, "standard")
+        .join(winners(revised, "revised"), "company_id")
+        .where("standard_permit != revised_permit OR standard_confidence != revised_confidence")
+        .selectExpr("*", f"{flips} AS acceptance_changes")
     )
 
 
@@ -124,16 +127,17 @@ def shared_permit_revenue(
 ) -> DataFrame:
     """Find permits that several companies win, and the revenue that is counted more than once through them."""
     store = TableStore(spark, data_dir, store_dir)
-    matches = best_matches(store.read(COMPANIES), store.read(PERMITS), min_confidence)
-    permits = matches.groupBy(F.col("source_key").alias("permit_number")).agg(
+    permits = store.read(PERMITS)
+    winners = company_candidates(store.read(COMPANIES), permits, min_confidence).winners()
+    wins = winners.groupBy("source_key").agg(
         F.count("*").alias("company_count"),
         first_by([-F.col("confidence"), "target_key"], "target_key")["target_key"].alias("best_company_id"),
         F.max("confidence").alias("best_confidence"),
         F.min("confidence").alias("lowest_confidence"),
-        F.max("evidence.total_receipts").alias("total_receipts"),
     )
     overcounted = f"CAST(total_receipts * (company_count - 1) AS {MONEY_TOTAL}) AS overcounted_revenue"
-    return permits.where("company_count > 1").selectExpr("*", overcounted)
+    shared = wins.where("company_count > 1").join(_receipts(permits), "source_key")
+    return shared.withColumnRenamed("source_key", "permit_number").selectExpr("*", overcounted)
 
 
 def unclaimed_permits(
@@ -144,12 +148,12 @@ def unclaimed_permits(
     permits = store.read(PERMITS)
     candidates = company_candidates(store.read(COMPANIES), permits)
     claimed = candidates.winners().where(F.col("confidence") >= min_confidence).select("source_key").distinct()
-    closest = candidates.per_record(
-        "source", first_by([-F.col("confidence"), "first_target"], "first_target", "confidence").alias("closest")
+    closest = candidates.mirrored().winners().selectExpr(
+        "target_key AS source_key", "source_key AS closest_company_id", "confidence"
     )
     reason = (
-        F.when(F.isnull("closest"), "no_candidate")
-        .when(F.col("closest.confidence") < min_confidence, "below_threshold")
+        F.when(F.isnull("confidence"), "no_candidate")
+        .when(F.col("confidence") < min_confidence, "below_threshold")
         .otherwise("outranked")
     )
     return (
@@ -160,8 +164,8 @@ def unclaimed_permits(
             F.col("source_key").alias("permit_number"),
             "taxpayer_name",
             "total_receipts",
-            F.col("closest.first_target").alias("closest_company_id"),
-            "closest.confidence",
+            "closest_company_id",
+            "confidence",
             reason.alias("reason"),
         )
     )

@@ -5,15 +5,25 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkmill.functions.confidence import MIN_CONFIDENCE
+from linkmill.functions.confidence import HIGH_CONFIDENCE, MIN_CONFIDENCE
 from linkmill.functions.text import without_legal_forms
 from linkmill.operators.assignment import assign_one_to_one
 from linkmill.operators.links import best_matches, company_candidates
+from linkmill.operators.matcher import find_candidates
 from linkmill.operators.ranking import top_per_group
-from linkmill.operators.rules import NAME_GATE, PERMIT_SPEC, MatchSpec
+from linkmill.operators.rules import NAME_GATE, PERMIT_SPEC, MatchSpec, standard_rules
 from linkmill.operators.similarity_join import similar_texts
 from linkmill.operators.skew import attach
-from linkmill.sources.schemas import COMPANIES, OUTLETS, PERMIT_KEY, PERMITS
+from linkmill.sources.schemas import (
+    COMPANIES,
+    MONEY_TOTAL,
+    OUTLET_FIELDS,
+    OUTLET_TABLE,
+    OUTLETS,
+    PERMIT_FIELDS,
+    PERMIT_KEY,
+    PERMITS,
+)
 from linkmill.sources.store import TableStore
 
 PAIR_KEYS = ("target_key AS company_id", "source_key AS permit_number")
@@ -67,6 +77,33 @@ def one_to_one_assignment(
     return taken.selectExpr(*PAIR_KEYS, "confidence", "source_key = first_choice AS is_first_choice")
 
 
+def permit_outlet_crosswalk(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, min_confidence: Decimal = HIGH_CONFIDENCE
+) -> DataFrame:
+    """Find the outlet that is the same business as each permit, and compare the receipts the two report.
+
+    Where both registers cover a business, adding up their receipts would count it twice.
+    """
+    store = TableStore(spark, data_dir, store_dir)
+    permits, outlets = store.read(PERMITS), store.read(OUTLETS)
+    rules = standard_rules(OUTLET_FIELDS, target_fields=PERMIT_FIELDS)
+    spec = MatchSpec(rules, OUTLET_TABLE.key, target_key=PERMIT_KEY, upper_source=True)
+    return (
+        find_candidates(permits, outlets, spec, min_confidence)
+        .winners()
+        .join(permits.selectExpr(f"{PERMIT_KEY} AS target_key", "total_receipts AS permit_receipts"), "target_key")
+        .join(outlets.selectExpr("outlet_number AS source_key", "total_receipts AS outlet_receipts"), "source_key")
+        .selectExpr(
+            "target_key AS permit_number",
+            "source_key AS outlet_number",
+            "confidence",
+            "permit_receipts",
+            "outlet_receipts",
+            f"CAST(permit_receipts - outlet_receipts AS {MONEY_TOTAL}) AS receipts_gap",
+        )
+    )
+
+
 def company_name_search(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, hits: int = 5
 ) -> DataFrame:

@@ -33,6 +33,11 @@ def as_sources(
         FROM {table})"""
 
 
+def companies_as_sources(table: str) -> str:
+    """A table of companies as source records, which are upper-cased like the targets."""
+    return as_sources(table, "id", "upper(company_name)", "upper(city)", "upper(address_line_1)")
+
+
 def similarity(left: str, right: str) -> str:
     """The similarity of two trigram lists."""
     shared = f"len(list_intersect({left}, {right}))"
@@ -85,7 +90,6 @@ def with_permit(pairs: str, permits: str = "tx_franchise_permits_raw") -> str:
 
 IN_SCOPE_COMPANIES = "(SELECT * FROM companies WHERE is_non_subscriber_in_tx)"
 ALL_PERMITS = as_sources("tx_franchise_permits_raw")
-COMPANIES_AS_SOURCES = as_sources("companies", "id", "upper(company_name)", "upper(city)", "upper(address_line_1)")
 CANDIDATES = candidates(as_targets(IN_SCOPE_COMPANIES), ALL_PERMITS)
 WINNERS = with_permit(winners(CANDIDATES))
 ACCEPTED = with_permit(winners(CANDIDATES, "0.60"))
@@ -119,6 +123,25 @@ SELECT id AS company_id, clean_name, source_key AS permit_number, name_similarit
 FROM {winners(_CLEAN_CANDIDATES, "0.60")} JOIN clean_companies ON id = target_key
 """
 
+_PERMITS_AS_TARGETS = as_targets(
+    "(SELECT *, taxpayer_city AS city FROM tx_franchise_permits_raw)",
+    "tabc_permit_number",
+    "taxpayer_name",
+    "taxpayer_address",
+)
+_OUTLETS = as_sources(
+    "sales_tax_permits_raw", "outlet_number", "upper(outlet_name)", "upper(outlet_city)", "upper(outlet_address)"
+)
+
+PERMIT_OUTLET_CROSSWALK = f"""
+SELECT target_key AS permit_number, outlet_number, confidence,
+       p.total_receipts AS permit_receipts, o.total_receipts AS outlet_receipts,
+       (p.total_receipts - o.total_receipts)::DECIMAL(25, 2) AS receipts_gap
+FROM {winners(candidates(_PERMITS_AS_TARGETS, _OUTLETS), "0.85")}
+JOIN tx_franchise_permits_raw p ON tabc_permit_number = target_key
+JOIN sales_tax_permits_raw o ON outlet_number = source_key
+"""
+
 _SEARCH_TERMS = as_sources("(SELECT DISTINCT outlet_name FROM sales_tax_permits_raw)", "outlet_name", "outlet_name", "''", "''")
 
 COMPANY_NAME_SEARCH = f"""

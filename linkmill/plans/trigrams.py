@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkmill.functions.evaluation import computed_once
 from linkmill.functions.text import trigrams
 from linkmill.operators.changes import latest_permit_changes
 from linkmill.operators.links import company_candidates
 from linkmill.operators.rules import PERMIT_SPEC, MatchSpec
-from linkmill.operators.skew import attach
+from linkmill.operators.skew import attach, by_size, spread, task_count
 from linkmill.sources import scratch
 from linkmill.sources.schemas import COMPANIES, IN_SCOPE, PERMIT_CHANGES, PERMIT_KEY, PERMITS
 from linkmill.sources.store import TableStore
@@ -16,6 +17,8 @@ POSTINGS = "trigram_postings"
 PERMIT_POSTINGS = "permit_trigram_postings"
 WEIGHTS = "trigram_weights"
 
+POSTINGS_PER_TASK = 2_000_000
+
 
 def _names(companies: DataFrame, permits: DataFrame) -> DataFrame:
     """``side``, ``record_key`` and ``name`` of all the records, as the matcher sees the name."""
@@ -25,23 +28,27 @@ def _names(companies: DataFrame, permits: DataFrame) -> DataFrame:
 
 
 def _occurrences(names: DataFrame) -> DataFrame:
-    return names.select("side", "record_key", F.explode(trigrams("name")).alias("trigram"))
+    sets = names.withColumn("trigrams", computed_once(trigrams("name")))
+    return sets.selectExpr("side", "record_key", "size(trigrams) AS set_size", "explode(trigrams) AS trigram")
 
 
 def trigram_postings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish an inverted table from name trigrams to companies and permits, each record's rarest first."""
     store = TableStore(spark, data_dir, store_dir)
-    occurrences = _occurrences(_names(store.read(COMPANIES), store.read(PERMITS)))
-    counts = occurrences.groupBy("trigram").agg(F.count("*").alias("record_count"))
+    names = _names(store.read(COMPANIES), store.read(PERMITS))
+    counts, sizes = scratch.measure(
+        _occurrences(spread(names)).groupBy("trigram").agg(F.count("*").alias("record_count")),
+        bytes=F.sum(F.octet_length("trigram") + 48),
+        postings=F.sum("record_count"),
+    )
+    # Partitioning by record while rows are still whole spares the ranking a shuffle of all postings.
+    records = names.repartition(task_count(spark, sizes["postings"] or 0, POSTINGS_PER_TASK), "record_key")
     rarest_first = Window.partitionBy("record_key", "side").orderBy("record_count", "trigram")
-    whole_record = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    postings = attach(occurrences, counts, "trigram").select(
-        "side",
-        "record_key",
-        "trigram",
-        F.count("*").over(whole_record).cast("int").alias("set_size"),
-        "record_count",
-        F.row_number().over(rarest_first).alias("rarity_rank"),
+    postings = (
+        _occurrences(records)
+        .join(by_size(counts, sizes["bytes"]), "trigram")
+        .select("side", "record_key", "trigram", "set_size", "record_count")
+        .withColumn("rarity_rank", F.row_number().over(rarest_first))
     )
     # Sorted files let a lookup by trigram skip most pages.
     return store.publish(POSTINGS, postings.sortWithinPartitions("trigram"))
@@ -77,7 +84,7 @@ def trigram_postings_update(spark: SparkSession, data_dir: str, store_dir: str |
 def trigram_frequencies(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Count the in-scope companies and the permits behind each trigram, and its share of all their pairings."""
     store = TableStore(spark, data_dir, store_dir)
-    occurrences = _occurrences(_names(store.read(COMPANIES).where(IN_SCOPE), store.read(PERMITS)))
+    occurrences = _occurrences(spread(_names(store.read(COMPANIES).where(IN_SCOPE), store.read(PERMITS))))
     counts, totals = scratch.measure(
         occurrences.groupBy("trigram")
         .agg(F.expr("count_if(side = 'company') AS company_count"), F.expr("count_if(side = 'permit') AS permit_count"))
@@ -93,7 +100,7 @@ def rarity_weighted_similarity(spark: SparkSession, data_dir: str, store_dir: st
     companies, permits = store.read(COMPANIES), store.read(PERMITS)
     names = _names(companies, permits)
     rarity = F.log1p(names.count() / F.count("*")).alias("weight")
-    weights = store.publish(WEIGHTS, _occurrences(names).groupBy("trigram").agg(rarity))
+    weights = store.publish(WEIGHTS, _occurrences(spread(names)).groupBy("trigram").agg(rarity))
 
     candidates = company_candidates(companies, permits, spec=MatchSpec(PERMIT_SPEC.rules[:1], PERMIT_KEY))
     name_pair = ["target_text", "source_text"]
@@ -106,7 +113,7 @@ def rarity_weighted_similarity(spark: SparkSession, data_dir: str, store_dir: st
         .groupBy(name_pair)
         .agg(F.expr("sum(if(place < shared, weight, 0)) / sum(weight) AS weighted_similarity"))
     )
-    pairs = candidates.record_pairs(candidates.profile_pairs.join(weighted, name_pair))
+    pairs = candidates.record_pairs(attach(candidates.profile_pairs, weighted, name_pair))
     return pairs.selectExpr(
         "target_key AS company_id", "source_key AS permit_number", "name_similarity", "weighted_similarity"
     )

@@ -7,7 +7,6 @@ reader repairs broken quoting, skips empty lines and cannot say in which line of
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkmill.functions.text import or_empty
 from linkmill.sources import scratch
 from linkmill.sources.schemas import FILING_COLUMNS
 
@@ -16,6 +15,8 @@ from linkmill.sources.schemas import FILING_COLUMNS
 CELL = r'(?:"[^"\r\n]*+(?:""[^"\r\n]*+)*+"|[^",\r\n]*+)'
 RECORD = rf"\A{CELL}(?:,{CELL}){{{len(FILING_COLUMNS) - 1}}}\z"
 
+HEADER = ",".join(f'"{name}"' for name in FILING_COLUMNS)
+
 WRITE_OPTIONS = {
     "header": True,
     "quoteAll": True,
@@ -28,7 +29,7 @@ WRITE_OPTIONS = {
 
 
 def _on_one_line(column: str) -> Column:
-    return F.translate(or_empty(column), "\r\n", "  ")
+    return F.expr(rf"replace(replace(coalesce({column}, ''), '\r', ' '), '\n', ' ')")
 
 
 def write_filings(filings: DataFrame, path: str, *folder_columns: str) -> None:
@@ -46,6 +47,15 @@ def csv_line() -> Column:
     return F.concat(F.lit('"'), F.concat_ws('","', *cells), F.lit('"'))
 
 
+def written_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The data lines (``csv_line``) of files from :func:`write_filings`, without the cost of numbering them."""
+    lines = spark.read.text(path, lineSep="\n").selectExpr("_metadata.file_path", "value AS csv_line")
+    is_header = F.col("csv_line") == HEADER
+    # A record can read just like the header, so only one such line per file is left out.
+    lookalikes = lines.where(is_header).exceptAll(lines.where(is_header).distinct())
+    return lines.where(~is_header).union(lookalikes).select("csv_line")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The text files under a path as ``file_name``, ``line_number`` (from 1) and ``csv_line``.
 

@@ -1,6 +1,6 @@
 """Landed responses of a paged filing service: which to trust, their records, and whether a download is whole."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkmill.functions.evaluation import computed_once
@@ -10,17 +10,34 @@ from linkmill.sources.schemas import FILINGS, SCHEMAS
 PAGE_KEY = ["download_id", "page_number"]
 
 
+def read_page_files(spark: SparkSession, path: str) -> DataFrame:
+    """Pages saved as ``<path>/<download id>/<page number>.json``, as responses that were all answered.
+
+    Such a download does not say how many records it asked for, so ``row_limit`` is null.
+    """
+    return spark.read.format("binaryFile").load(f"{path}/*/*.json").selectExpr(
+        "xxhash64(path) AS response_id",
+        "bigint(element_at(split(path, '/'), -2)) AS download_id",
+        "int(replace(element_at(split(path, '/'), -1), '.json')) AS page_number",
+        "int(NULL) AS row_limit",
+        "200 AS http_status",
+        "modificationTime AS fetched_at",
+        "string(content) AS body",
+    )
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Adds ``records``, the filings in the body, and ``problem``: 'http_error', 'bad_body' or null.
 
-    A good response has a 2xx status and a JSON array of objects, possibly empty, as its body.
+    A good response has a 2xx status and a JSON array of objects, possibly empty, as its body. Only bad
+    responses keep their ``body``.
     """
     parsed = responses.withColumn("records", computed_once(parse_objects("body", SCHEMAS[FILINGS])))
     return parsed.selectExpr(
         "*",
         "CASE WHEN http_status IS NULL OR http_status NOT BETWEEN 200 AND 299 THEN 'http_error' "
         "WHEN records IS NULL THEN 'bad_body' END AS problem",
-    )
+    ).withColumn("body", F.expr("if(problem IS NULL, NULL, body)"))
 
 
 def rejected_responses(parsed: DataFrame) -> DataFrame:

@@ -48,6 +48,10 @@ class Tables:
             return True
         return self.data_dir is not None and files.exists(self.spark, self.input_path(name))
 
+    def names(self) -> list[str]:
+        """The names of all tables that can be read."""
+        return sorted(name for name in {*SCHEMAS, *self._manifest["tables"]} if self.exists(name))
+
     def read(self, name: str) -> DataFrame:
         """The table's current rows."""
         table = self._describe(name)

@@ -67,10 +67,10 @@ def stream_company_link_upkeep(
     def relink(release: Release, latest: DataFrame) -> None:
         alive = latest.where("NOT is_deleted")
         decisions = latest.selectExpr("id AS company_id", "change_id AS last_change_id", "is_deleted")
-        stored = release.read_or_empty(LINKS).select("company_id", "source_id").join(decisions, "company_id")
-        outdated = stored.where(F.col("is_deleted") | (F.col("source_id") == PERMIT_SOURCE_ID))
+        stored = release.read_or_empty(LINKS).select("company_id", "source_id").distinct()
+        outdated = stored.join(decisions, "company_id").where(F.col("is_deleted") | (F.col("source_id") == PERMIT_SOURCE_ID))
         fresh = new_links(best_matches(alive, release.read(PERMITS), min_confidence))
-        release.upsert(LINKS, outdated.select("company_id", "source_id").distinct(), fresh)
+        release.upsert(LINKS, outdated.select(stored.columns), fresh)
         release.upsert(APPLIED_COMPANY_CHANGES, decisions.select("company_id"), decisions)
 
     latest_changes = changes.latest_company_changes(read_stream(store, COMPANY_CHANGES))
@@ -95,7 +95,10 @@ def stream_permit_rematch(
     min_confidence: Decimal = MIN_CONFIDENCE,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep every company's permit link current while permits are issued, changed and withdrawn."""
+    """Keep the permits and every company's permit link current while permits are issued, changed and withdrawn.
+
+    The company table is not rewritten per micro-batch; rebuild its summaries from the links when needed.
+    """
     store = TableStore(spark, data_dir, store_dir)
     refresh_unless_current(store, min_confidence)
 

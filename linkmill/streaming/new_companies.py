@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linkmill.functions.confidence import MIN_CONFIDENCE
 from linkmill.operators.changes import INSERT, company_inserts
 from linkmill.operators.links import best_matches, is_matchable, new_links
-from linkmill.operators.matcher import Candidates
+from linkmill.operators.matcher import find_candidates
 from linkmill.operators.rules import PERMIT_SPEC, MatchSpec, standard_rules
 from linkmill.sources import scratch
 from linkmill.sources.schemas import (
@@ -116,8 +116,8 @@ def _new_pairs(arrived: DataFrame, earlier: DataFrame, min_confidence: Decimal,
         .selectExpr("*", "explode(if(is_new, array(true, false), array(true))) AS wants_new")
         .selectExpr("*", "struct(period, wants_new) AS slot", "struct(insert, period, wants_new) AS visit")
     )
-    spec = MatchSpec(standard_rules(*COMPANY_FIELDS), source_key="insert", target_key="visit", partition="slot")
-    pairs = Candidates(companies, permits, spec, min_confidence).record_pairs()
+    spec = MatchSpec(standard_rules(COMPANY_FIELDS), source_key="insert", target_key="visit", partition="slot")
+    pairs = find_candidates(companies, permits, spec, min_confidence).record_pairs()
     return pairs.selectExpr(
         "target_key.insert.change_id AS company_change_id",
         "source_key.change_id AS permit_change_id",
