@@ -11,6 +11,7 @@ from linkmill.functions.text import is_filled
 from linkmill.operators.candidates import Candidates
 from linkmill.operators.matcher import find_candidates
 from linkmill.operators.rules import PERMIT_SPEC, MatchSpec
+from linkmill.operators.similarity_join import SimilarityJoin, similar_texts
 from linkmill.sources.schemas import IN_SCOPE, PERMIT_SOURCE_ID, PERMIT_TABLE, SourceTable
 
 
@@ -32,10 +33,14 @@ def of_companies(links: DataFrame, companies: DataFrame, *columns: str) -> DataF
 
 
 def company_candidates(
-    companies: DataFrame, sources: DataFrame, min_confidence: Decimal | None = None, spec: MatchSpec = PERMIT_SPEC
+    companies: DataFrame,
+    sources: DataFrame,
+    min_confidence: Decimal | None = None,
+    spec: MatchSpec = PERMIT_SPEC,
+    join: SimilarityJoin = similar_texts,
 ) -> Candidates:
     """The candidates of the matchable companies among the source records, by default permits."""
-    return find_candidates(companies.where(is_matchable()), sources, spec, min_confidence)
+    return find_candidates(companies.where(is_matchable()), sources, spec, min_confidence, join)
 
 
 def best_matches(
@@ -44,13 +49,14 @@ def best_matches(
     min_confidence: Decimal | None = None,
     spec: MatchSpec = PERMIT_SPEC,
     table: SourceTable = PERMIT_TABLE,
+    join: SimilarityJoin = similar_texts,
 ) -> DataFrame:
     """Each matchable company's best source record, by default permit, if it reaches ``min_confidence``.
 
     Returns ``target_key``, ``source_key``, ``confidence`` and the struct ``evidence``: the first rule's
     similarity, the outcome of each exact rule, and the record's raw name, city and receipts.
     """
-    winners = company_candidates(companies, sources, min_confidence, spec).winners()
+    winners = company_candidates(companies, sources, min_confidence, spec, join).winners()
     return with_evidence(winners, sources, spec, table)
 
 

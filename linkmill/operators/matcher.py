@@ -9,7 +9,7 @@ from linkmill.operators.candidates import Candidates
 from linkmill.operators.crowds import CrowdedCandidates
 from linkmill.operators.name_search import NameSearch
 from linkmill.operators.rules import MatchSpec
-from linkmill.operators.signatures import Signatures, prefix_signatures
+from linkmill.operators.similarity_join import SimilarityJoin, similar_texts
 from linkmill.sources import scratch
 
 # Names are crowded if one pair of them stands for more than CROWD_PAIRS record pairs, or if all of them
@@ -23,14 +23,14 @@ def find_candidates(
     sources: DataFrame,
     spec: MatchSpec,
     min_confidence: Decimal | None = None,
-    signatures: Signatures = prefix_signatures,
+    join: SimilarityJoin = similar_texts,
 ) -> Candidates:
     """Searches for similar names now, and returns the pairs behind them for ranking, counting or listing.
 
     Keys must be unique. The inputs are read more than once, so checkpoint those that are costly to compute.
     """
     min_confidence = Decimal(str(min_confidence or 0))
-    search = NameSearch.plan(targets, sources, spec, min_confidence, signatures)
+    search = NameSearch.plan(targets, sources, spec, min_confidence, join)
     name_pairs, sizes = scratch.measure(
         search.run(),
         pairs=F.expr("coalesce(sum(double(target_rows) * source_rows), 0)"),

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkmill.operators.rules import MatchSpec, Rule
-from linkmill.operators.signatures import Signatures
-from linkmill.operators.similarity_join import similar_texts
+from linkmill.operators.similarity_join import SimilarityJoin
 
 # Whether a row's block holds only records that agree in the blocking rule.
 IS_WITHIN = "startswith(block, '=')"
@@ -43,13 +42,13 @@ class NameSearch:
 
     spec: MatchSpec
     records: dict[str, DataFrame]
-    signatures: Signatures
+    join: SimilarityJoin
     within: float | None
     across: float | None
 
     @classmethod
     def plan(
-        cls, targets: DataFrame, sources: DataFrame, spec: MatchSpec, min_confidence: Decimal, signatures: Signatures
+        cls, targets: DataFrame, sources: DataFrame, spec: MatchSpec, min_confidence: Decimal, join: SimilarityJoin
     ) -> "NameSearch":
         """The cheapest search that finds the names of every pair reaching the confidence."""
 
@@ -61,7 +60,7 @@ class NameSearch:
             "target": prepared(targets, spec.target_key, spec.target_value),
             "source": prepared(sources, spec.source_key, spec.source_value),
         }
-        return cls(spec, records, signatures, *name_thresholds(spec, min_confidence))
+        return cls(spec, records, join, *name_thresholds(spec, min_confidence))
 
     def in_blocks(self, records: DataFrame) -> DataFrame:
         """Each record once per search, with the ``block``, ``threshold`` and ``text`` to search by."""
@@ -77,7 +76,7 @@ class NameSearch:
     def run(self) -> DataFrame:
         """The similar names of each ``block``, with the columns of a similarity join named for the two sides."""
         targets, sources = self.in_blocks(self.records["target"]), self.in_blocks(self.records["source"])
-        pairs = similar_texts(targets, sources, self.signatures)
+        pairs = self.join(targets, sources)
         return pairs.toDF(*(name.replace("left_", "target_").replace("right_", "source_") for name in pairs.columns))
 
     def mirrored(self) -> "NameSearch":

@@ -130,6 +130,7 @@ def standard_rules(source_fields: Sequence[str], target_fields: Sequence[str] =
 
 
 PERMIT_SPEC = MatchSpec(standard_rules(PERMIT_FIELDS), PERMIT_KEY)
+PERMIT_NAME_SPEC = replace(PERMIT_SPEC, rules=PERMIT_SPEC.rules[:1])
 COMPANY_SPEC = MatchSpec(standard_rules(COMPANY_FIELDS), "id", upper_source=True)
 
 

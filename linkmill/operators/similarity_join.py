@@ -1,26 +1,31 @@
 """The trigram similarity join, as equi-joins over signatures of distinct texts."""
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkmill.functions.text import trigrams
-from linkmill.operators.signatures import SKETCH, Signatures, prefix_signatures
-from linkmill.operators.skew import Tiling, by_size, key_sizes, task_count
+from linkmill.operators.signatures import SKETCH, Signatures, minhash_signatures, prefix_signatures
+from linkmill.operators.skew import MAX_BROADCAST_BYTES, Tiling, by_size, key_sizes, task_count
 from linkmill.sources import scratch
 
+SimilarityJoin = Callable[[DataFrame, DataFrame], DataFrame]
+
 # Thresholds are lowered by this much, so that floating point cannot lose a pair that lies exactly on one.
 TOLERANCE = 1e-12
 
 TEXTS_PER_TASK = 100_000
+POSTING_BYTES = 100
 
-# Buckets are cut into tiles of this many texts a side, once a side has enough texts to make one that large.
-BUCKET_TILE_ROWS = 25_000
-MIN_TEXTS_TO_TILE = 10 * BUCKET_TILE_ROWS
+# Buckets are cut into tiles of this many texts a side, once there are enough texts to be worth the look.
+BUCKET_TILE_ROWS = 5_000
+MIN_TEXTS_TO_TILE = 400_000
 
 # Token frequencies and bucket sizes are estimated from about SAMPLE_TEXTS texts, but never from fewer
-# than one in MAX_SAMPLE_STRIDE, so that no bucket larger than a tile goes unnoticed.
+# than one in MAX_SAMPLE_STRIDE, so that no bucket much larger than a tile goes unnoticed.
 SAMPLE_TEXTS = 30_000
 MAX_SAMPLE_STRIDE = 256
 
@@ -33,56 +38,129 @@ def similar_texts(left: DataFrame, right: DataFrame, signatures: Signatures = pr
     The result has ``block``, ``threshold``, ``left_text``, ``right_text``, how often each occurred
     (``left_rows``, ``right_rows``), ``shared_trigrams``, ``union_trigrams`` and ``similarity``.
     """
-    spark = left.sparkSession
-    columns = ("block", "threshold AS asked", "text")
-    sides = left.selectExpr("true AS is_left", *columns).union(right.selectExpr("false AS is_left", *columns))
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    distinct = sides.groupBy(sides.columns).agg(F.expr("count(*) AS copies")).repartition(partitions)
-    texts, sizes = scratch.measure(
-        distinct.withColumn("tokens", trigrams("text")).selectExpr(
-            "* EXCEPT (tokens)",
-            "monotonically_increasing_id() AS id",
-            f"asked - {TOLERANCE}D AS threshold",
-            "transform(tokens, trigram -> xxhash64(trigram)) AS tokens",
-        ),
-        larger_side=F.expr("greatest(count_if(is_left), count_if(NOT is_left))"),
-        bytes=F.expr("sum(128 + octet_length(text) + 8 * size(tokens))"),
-    )
-    tasks = task_count(spark, sizes["rows"], TEXTS_PER_TASK)
-    stride = min(max(1, math.ceil(sizes["rows"] / SAMPLE_TEXTS)), MAX_SAMPLE_STRIDE)
-    sample = texts.where(f"pmod(xxhash64(block, text), {stride}) = 0")
-
+    texts = _Texts.of(_side(left, is_left=True).union(_side(right, is_left=False)))
     bucket_sizes = None
-    if sizes["larger_side"] >= MIN_TEXTS_TO_TILE:
-        sampled = signatures(sample.repartition(tasks, "id"), sample)
-        bucket_sizes = key_sizes(sampled.where("is_left"), sampled.where("NOT is_left"), ["bucket"], stride)
-    tiling = Tiling(["bucket"], tasks, bucket_sizes, BUCKET_TILE_ROWS)
-    candidates = _candidates(signatures(texts.repartition(tasks, "id"), sample), tiling)
-    return _verified(candidates, texts, sizes["bytes"])
+    if texts.count >= MIN_TEXTS_TO_TILE:
+        sampled = signatures(texts.sample.repartition(texts.tasks, "id"), texts.sample)
+        bucket_sizes = key_sizes(sampled.where("is_left"), sampled.where("NOT is_left"), ["bucket"], texts.stride)
+    tiling = Tiling(["bucket"], texts.tasks, bucket_sizes, BUCKET_TILE_ROWS)
+    postings = texts.postings(signatures, texts.sample)
+    sides = tiling.left(postings.where("is_left"), "id"), tiling.right(postings.where("NOT is_left"), "id")
+    return _verified(_candidates(*sides, tiling.keys), texts, texts)
+
+
+def hashed_similar_texts(left: DataFrame, right: DataFrame) -> DataFrame:
+    """About 99% or more of :func:`similar_texts`, and no other pairs, for far fewer comparisons."""
+    return similar_texts(left, right, minhash_signatures)
 
 
-def _candidates(postings: DataFrame, tiling: Tiling) -> DataFrame:
+class RepeatedJoin:
+    """:func:`similar_texts` for a series of small left sides against one large right side, as in a stream.
+
+    When the same right side comes a second time, its postings are stored. From then on a join is one scan
+    of them against the left side's broadcast postings. A left side too large for that is joined in full.
+    """
+
+    def __init__(self) -> None:
+        self._right: DataFrame | None = None
+        self._index: _Index | None = None
+
+    def __call__(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        if self._right is None or not right.sameSemantics(self._right):
+            self._right, self._index = right, None
+            return similar_texts(left, right)
+        texts = _Texts.of(_side(left, is_left=True))
+        if texts.token_count * POSTING_BYTES > MAX_BROADCAST_BYTES:
+            return similar_texts(left, right)
+        index = self._index = self._index or _Index.of(right)
+        probes = F.broadcast(texts.postings(prefix_signatures, index.sample))
+        return _verified(_candidates(probes, index.postings, ["bucket"]), texts, index.texts)
+
+
+@dataclass(frozen=True)
+class _Texts:
+    """Distinct texts, checkpointed with an ``id`` and their hashed trigrams as ``tokens``."""
+
+    rows: DataFrame
+    count: int
+    token_count: int
+    byte_count: int
+
+    @classmethod
+    def of(cls, sides: DataFrame) -> "_Texts":
+        spark = sides.sparkSession
+        partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        distinct = sides.groupBy(sides.columns).agg(F.expr("count(*) AS copies")).repartition(partitions)
+        rows, sizes = scratch.measure(
+            distinct.withColumn("trigrams", trigrams("text")).selectExpr(
+                "* EXCEPT (trigrams)",
+                "monotonically_increasing_id() AS id",
+                f"asked - {TOLERANCE}D AS threshold",
+                "transform(trigrams, trigram -> xxhash64(trigram)) AS tokens",
+            ),
+            tokens=F.expr("coalesce(sum(size(tokens)), 0)"),
+            bytes=F.expr("coalesce(sum(96 + octet_length(concat(string(block), text)) + 8 * size(tokens)), 0)"),
+        )
+        return cls(rows, sizes["rows"], sizes["tokens"], sizes["bytes"])
+
+    @property
+    def tasks(self) -> int:
+        return task_count(self.rows.sparkSession, self.count, TEXTS_PER_TASK)
+
+    @property
+    def stride(self) -> int:
+        return min(max(1, math.ceil(self.count / SAMPLE_TEXTS)), MAX_SAMPLE_STRIDE)
+
+    @property
+    def sample(self) -> DataFrame:
+        return self.rows.where(f"pmod(xxhash64(block, text), {self.stride}) = 0")
+
+    def postings(self, signatures: Signatures, sample: DataFrame) -> DataFrame:
+        """The texts' signatures. Two texts reach the threshold only if they share the sum of their ``need``.
+
+        ``hidden`` counts the remaining tokens that the sketch lost to collisions.
+        """
+        set_bits = " + ".join(f"bit_count({word})" for word in SKETCH)
+        return signatures(self.rows.repartition(self.tasks, "id"), sample).selectExpr(
+            "* EXCEPT (size, threshold, remaining)",
+            "coalesce(size * threshold / (1 + threshold), 0) AS need",
+            f"remaining - ({set_bits}) AS hidden",
+        )
+
+
+@dataclass(frozen=True)
+class _Index:
+    """A right side's texts and postings, with the sample that fixed the order of their tokens."""
+
+    texts: _Texts
+    sample: DataFrame
+    postings: DataFrame
+
+    @classmethod
+    def of(cls, right: DataFrame) -> "_Index":
+        texts = _Texts.of(_side(right, is_left=False))
+        sample = scratch.checkpoint(texts.sample.select("tokens"))
+        postings, _ = scratch.spill(texts.postings(prefix_signatures, sample))
+        return cls(texts, sample, postings)
+
+
+def _side(texts: DataFrame, is_left: bool) -> DataFrame:
+    return texts.selectExpr(f"{is_left} AS is_left", "block", "threshold AS asked", "text")
+
+
+def _candidates(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """(``left_id``, ``right_id``) of texts that meet in enough buckets and whose sketches allow a match.
 
     The sketch test is part of the join condition, so texts that merely share a bucket yield no row.
     """
-    # Two texts reach the threshold if they share at least the sum of their ``need``. ``hidden`` counts
-    # the tokens that the sketch lost to collisions.
-    set_bits = " + ".join(f"bit_count({word})" for word in SKETCH)
-    postings = postings.selectExpr(
-        "* EXCEPT (size, threshold)",
-        "coalesce(size * threshold / (1 + threshold), 0) AS need",
-        f"remaining - ({set_bits}) AS hidden",
-    )
-    left = tiling.left(postings.where("is_left"), "id").alias("l")
-    right = tiling.right(postings.where("NOT is_left"), "id").alias("r")
     common_bits = " + ".join(f"bit_count(l.{word} & r.{word})" for word in SKETCH)
     may_match = [
-        *(f"l.{key} = r.{key}" for key in tiling.keys),
+        *(f"l.{key} = r.{key}" for key in keys),
         f"{common_bits} + least(l.hidden, r.hidden) + least(l.spare, r.spare) >= l.need + r.need",
     ]
     return (
-        left.join(right, F.expr(" AND ".join(may_match)))
+        left.alias("l")
+        .join(right.alias("r"), F.expr(" AND ".join(may_match)))
         .selectExpr("l.id AS left_id", "r.id AS right_id", "least(l.spare, r.spare) AS spare")
         .groupBy("left_id", "right_id", "spare")
         .count()
@@ -90,17 +168,17 @@ def _candidates(postings: DataFrame, tiling: Tiling) -> DataFrame:
     )
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, text_bytes: int | None) -> DataFrame:
+def _verified(candidates: DataFrame, left_texts: _Texts, right_texts: _Texts) -> DataFrame:
     """The candidates that really reach their threshold, with their texts and trigram counts."""
 
     def described(side: str) -> list[str]:
         return [f"id AS {side}_id", f"text AS {side}_text", f"copies AS {side}_rows", f"tokens AS {side}_tokens"]
 
-    left = texts.where("is_left").selectExpr("block", "asked", "threshold", *described("left"))
-    right = texts.where("NOT is_left").selectExpr(*described("right"))
+    left = left_texts.rows.where("is_left").selectExpr("block", "asked", "threshold", *described("left"))
+    right = right_texts.rows.where("NOT is_left").selectExpr(*described("right"))
     return (
-        candidates.join(by_size(left, text_bytes), "left_id")
-        .join(by_size(right, text_bytes), "right_id")
+        candidates.join(by_size(left, left_texts.byte_count), "left_id")
+        .join(by_size(right, right_texts.byte_count), "right_id")
         .selectExpr(
             "*",
             "size(array_intersect(left_tokens, right_tokens)) AS shared_trigrams",

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,13 @@ from linkmill.functions.confidence import HIGH_CONFIDENCE, MIN_CONFIDENCE
 from linkmill.functions.evaluation import computed_once
 from linkmill.functions.evidence import evidence_receipts
 from linkmill.functions.text import city_key
-from linkmill.operators.links import company_candidates, is_matchable
-from linkmill.operators.matcher import find_candidates
-from linkmill.operators.rules import PERMIT_SPEC, MatchSpec
-from linkmill.operators.signatures import minhash_signatures
+from linkmill.operators.links import company_candidates
+from linkmill.operators.rules import PERMIT_NAME_SPEC
+from linkmill.operators.similarity_join import hashed_similar_texts
 from linkmill.operators.thresholds import totals_by_threshold
 from linkmill.plans.matching import PAIR_KEYS
 from linkmill.sources import scratch
-from linkmill.sources.schemas import COMPANIES, FILINGS, IN_SCOPE, LINKS, MONEY, PERMIT_KEY, PERMITS
+from linkmill.sources.schemas import COMPANIES, FILINGS, IN_SCOPE, LINKS, MONEY, PERMITS
 from linkmill.sources.store import TableStore
 
 # The chance that any estimated match rate misses by more than the allowed error.
@@ -36,9 +36,9 @@ def approx_name_join(
 ) -> DataFrame:
     """Find about 99% of the company and permit pairs with clearly similar names, and no false ones."""
     store = TableStore(spark, data_dir, store_dir)
-    by_name = MatchSpec(PERMIT_SPEC.rules[:1], PERMIT_KEY, gate=min_similarity)
-    companies = store.read(COMPANIES).where(is_matchable())
-    pairs = find_candidates(companies, store.read(PERMITS), by_name, signatures=minhash_signatures).record_pairs()
+    by_name = replace(PERMIT_NAME_SPEC, gate=min_similarity)
+    companies, permits = store.read(COMPANIES), store.read(PERMITS)
+    pairs = company_candidates(companies, permits, spec=by_name, join=hashed_similar_texts).record_pairs()
     return pairs.selectExpr(*PAIR_KEYS, "name_similarity")
 
 
@@ -47,8 +47,8 @@ def approx_best_permit(
 ) -> DataFrame:
     """Link companies to permits from hashed candidates, missing the best permit of under 1% of them."""
     store = TableStore(spark, data_dir, store_dir)
-    companies = store.read(COMPANIES).where(is_matchable())
-    candidates = find_candidates(companies, store.read(PERMITS), PERMIT_SPEC, min_confidence, minhash_signatures)
+    companies, permits = store.read(COMPANIES), store.read(PERMITS)
+    candidates = company_candidates(companies, permits, min_confidence, join=hashed_similar_texts)
     return candidates.winners().selectExpr(*PAIR_KEYS, "confidence")
 
 

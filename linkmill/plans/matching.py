@@ -1,5 +1,6 @@
 """Jobs that match companies to source records and return the matches without storing them."""
 
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from linkmill.operators.assignment import assign_one_to_one
 from linkmill.operators.links import best_matches, company_candidates
 from linkmill.operators.matcher import find_candidates
 from linkmill.operators.ranking import top_per_group
-from linkmill.operators.rules import NAME_GATE, PERMIT_SPEC, MatchSpec, standard_rules
+from linkmill.operators.rules import NAME_GATE, PERMIT_NAME_SPEC, MatchSpec, standard_rules
 from linkmill.operators.similarity_join import similar_texts
 from linkmill.operators.skew import attach
 from linkmill.sources.schemas import (
@@ -44,7 +45,7 @@ def name_similarity_join(
 ) -> DataFrame:
     """List every pair of an in-scope company and a permit whose names are similar."""
     store = TableStore(spark, data_dir, store_dir)
-    by_name = MatchSpec(PERMIT_SPEC.rules[:1], PERMIT_KEY, gate=min_similarity)
+    by_name = replace(PERMIT_NAME_SPEC, gate=min_similarity)
     pairs = company_candidates(store.read(COMPANIES), store.read(PERMITS), spec=by_name).record_pairs()
     return pairs.selectExpr(*PAIR_KEYS, "shared_trigrams", "union_trigrams", "name_similarity")
 

@@ -7,7 +7,7 @@ from linkmill.functions.evaluation import computed_once
 from linkmill.functions.text import trigrams
 from linkmill.operators.changes import latest_permit_changes
 from linkmill.operators.links import company_candidates
-from linkmill.operators.rules import PERMIT_SPEC, MatchSpec
+from linkmill.operators.rules import PERMIT_NAME_SPEC
 from linkmill.operators.skew import attach, by_size, spread, task_count
 from linkmill.sources import scratch
 from linkmill.sources.schemas import COMPANIES, IN_SCOPE, PERMIT_CHANGES, PERMIT_KEY, PERMITS
@@ -102,7 +102,7 @@ def rarity_weighted_similarity(spark: SparkSession, data_dir: str, store_dir: st
     rarity = F.log1p(names.count() / F.count("*")).alias("weight")
     weights = store.publish(WEIGHTS, _occurrences(spread(names)).groupBy("trigram").agg(rarity))
 
-    candidates = company_candidates(companies, permits, spec=MatchSpec(PERMIT_SPEC.rules[:1], PERMIT_KEY))
+    candidates = company_candidates(companies, permits, spec=PERMIT_NAME_SPEC)
     name_pair = ["target_text", "source_text"]
     sets = candidates.name_pairs.select(*name_pair, trigrams("target_text").alias("a"), trigrams("source_text").alias("b"))
     weighted = (

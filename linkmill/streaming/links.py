@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkmill.functions.confidence import MIN_CONFIDENCE, band_counts
 from linkmill.operators import changes
 from linkmill.operators.links import best_matches, new_links
+from linkmill.operators.similarity_join import RepeatedJoin
 from linkmill.plans.refresh import mark_links_current, permit_links, refresh_unless_current, revise_permit_links
 from linkmill.sources import scratch
 from linkmill.sources.schemas import (
@@ -63,13 +64,14 @@ def stream_company_link_upkeep(
     Returns, for each company that has changed, its deciding change, its permit link and its number of links.
     """
     store = TableStore(spark, data_dir, store_dir)
+    permits, join = store.read(PERMITS), RepeatedJoin()
 
     def relink(release: Release, latest: DataFrame) -> None:
         alive = latest.where("NOT is_deleted")
         decisions = latest.selectExpr("id AS company_id", "change_id AS last_change_id", "is_deleted")
         stored = release.read_or_empty(LINKS).select("company_id", "source_id").distinct()
         outdated = stored.join(decisions, "company_id").where(F.col("is_deleted") | (F.col("source_id") == PERMIT_SOURCE_ID))
-        fresh = new_links(best_matches(alive, release.read(PERMITS), min_confidence))
+        fresh = new_links(best_matches(alive, permits, min_confidence, join=join))
         release.upsert(LINKS, outdated.select(stored.columns), fresh)
         release.upsert(APPLIED_COMPANY_CHANGES, decisions.select("company_id"), decisions)
 

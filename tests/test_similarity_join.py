@@ -8,7 +8,6 @@ from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from linkmill.operators import similarity_join
-from linkmill.operators.signatures import minhash_signatures, prefix_signatures
 from linkmill.sources.scratch import literal_table
 from tests.brute_force import trigrams
 from tests.comparison import rows_of
@@ -21,9 +20,8 @@ def in_every_block(texts):
     return [(block, threshold, text) for block, threshold in enumerate(THRESHOLDS) for text in texts]
 
 
-def joined(spark, left, right, signatures=prefix_signatures):
-    tables = literal_table(spark, left, SCHEMA), literal_table(spark, right, SCHEMA)
-    pairs = similarity_join.similar_texts(*tables, signatures)
+def joined(spark, left, right, join=similarity_join.similar_texts):
+    pairs = join(literal_table(spark, left, SCHEMA), literal_table(spark, right, SCHEMA))
     return rows_of(pairs, "block", "threshold", "left_text", "right_text", "shared_trigrams", "union_trigrams")
 
 
@@ -76,9 +74,20 @@ def test_sampling_and_tiling_change_nothing(spark, monkeypatch):
     assert joined(spark, left, right) == all_similar(left, right)
 
 
+def test_a_repeated_join_indexes_its_right_side_once_and_notices_another(spark, monkeypatch):
+    indexed, build = [], similarity_join._Index.of
+    monkeypatch.setattr(similarity_join._Index, "of", lambda right: indexed.append(right) or build(right))
+    join = similarity_join.RepeatedJoin()
+    for left_seed, right_seed in [(1, 8), (2, 8), (3, 8), (4, 9)]:
+        left, right = in_every_block(random_texts(left_seed, 30)), in_every_block(random_texts(right_seed, 120))
+        assert joined(spark, left, right, join) == all_similar(left, right)
+    assert len(indexed) == 1
+
+
 def test_minhash_finds_nearly_all_pairs_and_every_equal_one(spark):
     left, right = in_every_block(random_texts(7, 200)), in_every_block(random_texts(8, 200))
-    found, true = set(joined(spark, left, right, minhash_signatures)), set(all_similar(left, right))
+    found = set(joined(spark, left, right, similarity_join.hashed_similar_texts))
+    true = set(all_similar(left, right))
     assert found <= true
     assert all(shared < union for *_, shared, union in true - found)
     for block in range(len(THRESHOLDS)):

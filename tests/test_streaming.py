@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from linkmill import TableStore
+from linkmill.operators import similarity_join
 from linkmill.sources import files
-from linkmill.sources.schemas import COMPANY_CHANGES, FILING_PAGES, FILINGS, LINKS, PERMIT_CHANGES
+from linkmill.sources.schemas import COMPANY_CHANGES, FILING_PAGES, FILINGS, LINKS, PERMIT_CHANGES, PERMITS
 from linkmill.streaming import filings, links, new_companies, runner
 from tests import odd_tables
 from tests.comparison import assert_matches_sql, rows_of, sql_of
@@ -44,6 +45,19 @@ def test_a_stream_restarted_for_each_delivery_ends_like_one_batch(spark, data, s
         assert_matches_sql(job(spark, data.path, store_dir), sql_of(job), data.path)
 
 
+@pytest.mark.parametrize("job", [links.stream_company_link_upkeep, new_companies.stream_new_company_match])
+def test_later_batches_of_one_run_are_matched_against_the_indexed_permits(spark, data, monkeypatch, job):
+    monkeypatch.setattr(runner, "FILES_PER_BATCH", 1)
+    full_joins, join = [], similarity_join.similar_texts
+    monkeypatch.setattr(similarity_join, "similar_texts", lambda *sides: full_joins.append(sides) or join(*sides))
+    for name in (PERMITS, LINKS):
+        data.land(name, odd_tables.TABLES[name])
+    for delivery in thirds(odd_tables.COMPANY_CHANGES):
+        data.land(COMPANY_CHANGES, delivery)
+    assert_matches_sql(job(spark, data.path), sql_of(job), data.path)
+    assert len(full_joins) == 1
+
+
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
 def test_a_crash_neither_loses_nor_doubles_a_batch(spark, data, store_dir, monkeypatch, published):
     job, create = filings.stream_filing_pages_ingest, files.create_text
