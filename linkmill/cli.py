@@ -81,7 +81,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--data", required=True, help="folder of the input tables")
         command.add_argument("--store", required=True, help="folder of the published tables")
         command.add_argument("--output", help="new folder for the result as Parquet; without it, a few rows are shown")

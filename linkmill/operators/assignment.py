@@ -106,6 +106,15 @@ def _with_heads(edges: DataFrame, free: dict[str, DataFrame]) -> DataFrame:
     return edges
 
 
+def _best_choices(edges: DataFrame, side: str, other: str) -> DataFrame:
+    """Each of the side's profiles with its best edge, and as ``<other>_rival`` the head of one that ties with it."""
+    profile = f"{side}_profile"
+    two_best = top_per_group(edges, [profile], [F.desc("confidence"), f"{other}_head"], 2, "rank")
+    best = F.expr(f"min_by(struct({other}_profile, {other}_start, confidence), rank) AS best")
+    rival = F.expr(f"if(count(*) = 2 AND min(confidence) = max(confidence), max({other}_head), NULL) AS rival")
+    return two_best.groupBy(profile).agg(best, rival).selectExpr(profile, "best.*", f"rival AS {other}_rival")
+
+
 def _unopposed(edges: DataFrame, free: dict[str, DataFrame]) -> DataFrame:
     """The pairs that no other pair can precede.
 
@@ -113,18 +122,8 @@ def _unopposed(edges: DataFrame, free: dict[str, DataFrame]) -> DataFrame:
     as neither side reaches a key beyond the head of an equally confident runner-up.
     """
     edges = scratch.checkpoint(edges)
-    choices = []
-    for side, other in (SIDES, SIDES[::-1]):
-        two_best = top_per_group(edges, [f"{side}_profile"], [F.desc("confidence"), f"{other}_head"], 2, "rank")
-        choices.append(
-            two_best.groupBy(f"{side}_profile")
-            .agg(
-                F.expr(f"min_by(struct({other}_profile, {other}_start, confidence), rank) AS best"),
-                F.expr(f"if(count(*) = 2 AND min(confidence) = max(confidence), max({other}_head), NULL) AS {other}_rival"),
-            )
-            .select(f"{side}_profile", "best.*", f"{other}_rival")
-        )
-    mutual = scratch.checkpoint(choices[0].join(choices[1], ["target_profile", "source_profile", "confidence"]))
+    by_target, by_source = _best_choices(edges, "target", "source"), _best_choices(edges, "source", "target")
+    mutual = scratch.checkpoint(by_target.join(by_source, ["target_profile", "source_profile", "confidence"]))
     queues = [
         attach(free[side], mutual, f"{side}_profile")
         .where(f"{side}_rival IS NULL OR {side}_key < {side}_rival")

@@ -1,22 +1,32 @@
-"""Choosing blocking rules: cheap keys such that true matches agree in one, and few other pairs do.
+"""Learning blocking rules: cheap keys such that true matches agree in one, and few other pairs do.
 
-Rules are picked by greedy weighted set cover (Bilenko, Kamath and Mooney, ICDM 2006).
+Rules are picked by greedy weighted set cover (Bilenko, Kamath and Mooney, ICDM 2006). Spark counts each
+rule's pairs over the whole tables, and the true matches per set of agreeing keys; the choice needs no more.
 """
 
 from collections.abc import Callable, Mapping
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkmill.functions.text import city_key, house_number, or_empty, without_legal_forms
+from linkmill.operators.links import is_matchable
+from linkmill.operators.reviews import is_held_out, labelled_pairs
+from linkmill.operators.skew import spread
+from linkmill.sources import scratch
+from linkmill.sources.schemas import COMPANY_FIELDS, PERMIT_FIELDS, PERMIT_KEY
+
+BlockingRule = tuple[str, ...]
+MatchCounts = Mapping[frozenset[str], int]
 
 
 def _word(text: Column, place: int) -> Column:
     return F.get(F.split(text, " "), place)
 
 
-# The keys that rules are made of: the field each one reads, and how.
+# The keys that rules are made of: the field each one reads, and how. Names come without legal forms.
 KEYS: dict[str, tuple[str, Callable[[Column], Column]]] = {
     "name_words": ("name", lambda name: F.array_join(F.sort_array(F.split(name, " ")), " ")),
     "name_first_word": ("name", lambda name: _word(name, 0)),
@@ -31,7 +41,46 @@ KEYS: dict[str, tuple[str, Callable[[Column], Column]]] = {
 RULES = [(key,) for key in KEYS] + [(a, b) for a, b in combinations(KEYS, 2) if KEYS[a][0] != KEYS[b][0]]
 
 
-def blocking_keys(name: str, city: str, address: str) -> Column:
+class ChosenRule(NamedTuple):
+    """A rule and the pairs it lets through; then, for all rules up to it, what they let through and keep."""
+
+    rule_number: int
+    rule: str
+    rule_pairs: int
+    pair_share: float
+    training_recall: float
+    held_out_recall: float | None
+
+
+def learn_rules(
+    reviews: DataFrame, companies: DataFrame, permits: DataFrame, max_rules: int, recall: float
+) -> list[ChosenRule]:
+    """Adds the rule that keeps the most further matches for its cost, until ``recall`` or ``max_rules``."""
+    companies, company_counts = scratch.measure(
+        spread(companies).select("id", is_matchable().alias("is_matchable"), _keys(*COMPANY_FIELDS).alias("company")),
+        matchable=F.count_if("is_matchable"),
+    )
+    permits, permit_counts = scratch.measure(spread(permits).select(PERMIT_KEY, _keys(*PERMIT_FIELDS).alias("permit")))
+    pairs = _pairs_per_rule(companies.where("is_matchable").select("company.*"), permits.select("permit.*"))
+    training, held_out = _match_counts(labelled_pairs(reviews, companies, permits))
+    all_pairs = max(1, company_counts["matchable"] * permit_counts["rows"])
+    # Applying a rule costs a shuffle of both tables besides the pairs that it lets through.
+    shuffled = company_counts["rows"] + permit_counts["rows"]
+
+    rules, report = [], []
+    while training and len(rules) < max_rules and (kept := _recall(rules, training)) < recall:
+        gains = {rule: (_recall([*rules, rule], training) - kept) / (pairs[rule] + shuffled) for rule in RULES}
+        best = max(gains, key=gains.get)
+        if not gains[best]:
+            break
+        rules.append(best)
+        share = min(1.0, sum(pairs[rule] for rule in rules) / all_pairs)
+        recalls = _recall(rules, training), _recall(rules, held_out)
+        report.append(ChosenRule(len(rules), " & ".join(best), int(pairs[best]), share, *recalls))
+    return report
+
+
+def _keys(name: str, city: str, address: str) -> Column:
     """A struct of a record's keys, each null if the record has no value for it."""
 
     def keys(clean_name: Column) -> Column:
@@ -42,11 +91,8 @@ def blocking_keys(name: str, city: str, address: str) -> Column:
     return F.transform(F.array(without_legal_forms(name)), keys)[0]
 
 
-def pairs_per_rule(target_keys: DataFrame, source_keys: DataFrame) -> dict[tuple[str, ...], float]:
-    """How many pairs of the two tables agree under each rule, from block sizes and without forming a pair.
-
-    Each table has one column per key.
-    """
+def _pairs_per_rule(target_keys: DataFrame, source_keys: DataFrame) -> dict[BlockingRule, float]:
+    """How many pairs of the two tables agree under each rule, from block sizes and without forming a pair."""
     blocks = ", ".join(" || '|' || ".join(rule) for rule in RULES)
     sides = target_keys.withColumn("is_target", F.lit(True)).union(source_keys.withColumn("is_target", F.lit(False)))
     counted = (
@@ -60,20 +106,15 @@ def pairs_per_rule(target_keys: DataFrame, source_keys: DataFrame) -> dict[tuple
     return dict.fromkeys(RULES, 0.0) | {RULES[number]: pairs for number, pairs in counted.collect()}
 
 
-def covered(rules: list[tuple[str, ...]], matches: Mapping[frozenset[str], int]) -> int:
-    """How many true matches, counted by the set of keys they agree in, at least one of the rules keeps."""
-    return sum(count for agreed, count in matches.items() if any(agreed.issuperset(rule) for rule in rules))
+def _match_counts(labelled: DataFrame) -> tuple[MatchCounts, MatchCounts]:
+    """The true matches of the training and of the held-out companies, by the set of keys they agree in."""
+    agreed = F.array_compact(F.array(*(F.expr(f"if(company.{key} = permit.{key}, '{key}', NULL)") for key in KEYS)))
+    training, held_out = {}, {}
+    for is_held, keys, count in labelled.where("is_match").groupBy(is_held_out("id"), agreed).count().collect():
+        (held_out if is_held else training)[frozenset(keys)] = count
+    return training, held_out
 
 
-def choose_rules(
-    matches: Mapping[frozenset[str], int], costs: Mapping[tuple[str, ...], float], max_rules: int, recall: float
-) -> list[tuple[str, ...]]:
-    """Adds the rule that keeps the most further matches for its cost, until ``recall`` or ``max_rules``."""
-    chosen: list[tuple[str, ...]] = []
-    while len(chosen) < max_rules and (kept := covered(chosen, matches)) < recall * sum(matches.values()):
-        gains = {rule: (covered([*chosen, rule], matches) - kept) / costs[rule] for rule in RULES}
-        best = max(gains, key=gains.get)
-        if not gains[best]:
-            break
-        chosen.append(best)
-    return chosen
+def _recall(rules: list[BlockingRule], matches: MatchCounts) -> float | None:
+    kept = sum(count for agreed, count in matches.items() if any(agreed.issuperset(rule) for rule in rules))
+    return kept / sum(matches.values()) if matches else None

@@ -8,11 +8,10 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkmill.functions.evaluation import computed_once
 from linkmill.functions.ordering import first_by
-from linkmill.operators.name_search import IS_WITHIN, NameSearch
-from linkmill.operators.ranking import top_per_group
-from linkmill.operators.rules import MatchSpec, Rule
+from linkmill.operators.name_search import NameSearch
+from linkmill.operators.rules import MatchSpec
+from linkmill.operators.scoring import SOURCE_NAME, TARGET_NAME, as_side, best_pairs, prepared, scored
 from linkmill.operators.skew import by_size, task_count
 
 PAIRS_PER_TASK = 100_000
@@ -59,13 +58,14 @@ class Candidates:
         Each side has its key (``target_key``, ``source_key``) and size (``target_copies``, ``source_copies``).
         """
         targets, sources = (
-            self._in_blocks(side, self.search.records[side].selectExpr("*", "1L AS copies"), self.search)
+            as_side(side, self.search.records[side].selectExpr("*", "1L AS copies"), self.search)
             for side in ("target", "source")
         )
-        pairs = targets.join(by_size(self.name_pairs, self.name_bytes), ["block", "target_text"])
+        pairs = targets.join(by_size(self.name_pairs, self.name_bytes), TARGET_NAME)
         tasks = task_count(pairs.sparkSession, self.record_pair_count, PAIRS_PER_TASK)
-        pairs = pairs.join(sources, ["block", "source_text"]).repartition(tasks)
-        return self._scored(self._prepared("target", self._prepared("source", pairs)), self.search)
+        pairs = pairs.join(sources, SOURCE_NAME).repartition(tasks)
+        pairs = prepared("target", prepared("source", pairs, self.spec), self.spec)
+        return scored(pairs, self.search).where(f"confidence >= {self.min_confidence}")
 
     def members(self, side: str) -> DataFrame:
         """Every record of the 'target' or the 'source' side: ``<side>_key`` and its ``<side>_profile``."""
@@ -87,7 +87,7 @@ class Candidates:
 
     def leaders(self, count: int) -> DataFrame:
         """Each target's ``count`` best pairs: ``target_key``, ``rank``, ``source_key`` and ``confidence``."""
-        ranked = self._ranked(self._first_sources(self._contenders(count), count), count)
+        ranked = best_pairs(self._contenders(count), count)
         return self.for_targets(ranked.select("target_key", "rank", "source_key", "confidence"))
 
     def counts(self, **min_confidences: Decimal) -> DataFrame:
@@ -103,48 +103,17 @@ class Candidates:
 
         A fuzzy rule agrees from the similarity given under its score name.
         """
-        return self._by_agreement(self.profile_pairs, "target_copies * source_copies", min_similarities)
+        agreements = [
+            f"{rule.score} >= float({min_similarities[rule.score]}) AS {rule.score}" if rule.fuzzy else rule.score
+            for rule in self.spec.rules
+        ]
+        pairs = F.expr("sum(target_copies * source_copies) AS pairs")
+        return self.profile_pairs.groupBy(*map(F.expr, agreements)).agg(pairs)
 
     def spanning_pairs(self) -> DataFrame:
         """For a table matched against itself: enough (``target_key``, ``source_key``) to connect what all do."""
         return self.record_pairs().select("target_key", "source_key")
 
     def _contenders(self, count: int) -> DataFrame:
-        """Profile pairs among which are each target's ``count`` best."""
+        """Pairs of a target profile and a source record, among which are each target's ``count`` best."""
         return self.profile_pairs
-
-    def _first_sources(self, pairs: DataFrame, count: int) -> DataFrame:
-        """The pairs, repeated for the ``count`` lowest keys in their source profile."""
-        return pairs
-
-    def _ranked(self, pairs: DataFrame, count: int) -> DataFrame:
-        return top_per_group(pairs, ["target_key"], [F.desc("confidence"), "source_key"], count, "rank")
-
-    def _by_agreement(self, pairs: DataFrame, weight: str, min_similarities: dict[str, float]) -> DataFrame:
-        agreements = [
-            f"{rule.score} >= float({min_similarities[rule.score]}) AS {rule.score}" if rule.fuzzy else rule.score
-            for rule in self.spec.rules
-        ]
-        return pairs.groupBy(*map(F.expr, agreements)).agg(F.expr(f"sum({weight}) AS pairs"))
-
-    def _in_blocks(self, side: str, profiles: DataFrame, search: NameSearch) -> DataFrame:
-        """One side's profiles, once per block, with the values that the rules after the first compare."""
-        columns = ("key", "copies", "text", *self.spec.scores[1:])
-        return search.in_blocks(profiles).selectExpr("block", *(f"{name} AS {side}_{name}" for name in columns))
-
-    def _prepared(self, side: str, rows: DataFrame, *spared: Rule) -> DataFrame:
-        """Turns one side's values into what their rules compare."""
-        rules = {f"{side}_{rule.score}": rule for rule in self.spec.rules[1:] if rule not in spared}
-        return rows.withColumns({name: rule.prepared(F.col(name)) for name, rule in rules.items()})
-
-    def _scored(self, pairs: DataFrame, search: NameSearch) -> DataFrame:
-        """Replaces the prepared values by the scores that the pairs do not have yet, and the confidence."""
-        first, *others = self.spec.rules
-        if search.within and search.across:
-            blocked = self.spec.blocking_rule.score
-            pairs = pairs.where(f"{IS_WITHIN} OR target_{blocked} != source_{blocked}")
-        scores = {rule.score: rule.outcome for rule in others if rule.score not in pairs.columns}
-        scores[first.score] = F.col("similarity")
-        scored = pairs.withColumns(scores).withColumn("confidence", computed_once(self.spec.confidence))
-        compared = (f"{side}_{rule.score}" for side in ("target", "source") for rule in others)
-        return scored.where(f"confidence >= {self.min_confidence}").drop(*compared)

@@ -1,69 +1,37 @@
-"""Candidates when many records share a name, as the sites of a chain do.
+"""Candidates when many records on both sides share a name, as the sites of a chain do."""
 
-Scoring all pairs of such a crowd is quadratic. The answers here are exactly the same, but:
-
-* records that no rule can tell apart are merged, so any number of copies cost as much as one;
-* a *cell*, the records behind one pair of names in one block, has a lowest and a highest possible
-  confidence, and is counted or dropped whole wherever these settle the question;
-* in the other cells, a second similarity join, on the heaviest other fuzzy field, finds just the records
-  that can still reach what a target needs;
-* whatever is left to compare is cut into tiles.
-
-A *request* is one target profile's look into one cell.
-"""
-
-from dataclasses import replace
 from decimal import Decimal
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkmill.functions.confidence import to_confidence
-from linkmill.functions.text import WORD
 from linkmill.operators.candidates import Candidates
-from linkmill.operators.name_search import IS_WITHIN, NameSearch
+from linkmill.operators.cells import TILE_ROWS, Cells
+from linkmill.operators.name_search import IS_WITHIN
 from linkmill.operators.ranking import top_per_group
-from linkmill.operators.rules import ROUNDING_SLACK, Rule
-from linkmill.operators.similarity_join import similar_texts
+from linkmill.operators.scoring import SOURCE_NAME, TARGET_NAME
 from linkmill.operators.skew import attach, tiled_join
 from linkmill.sources import scratch
 
-TILE_ROWS = 512
-
-# Comparing beats searching for up to this many pairs in all, in cells with this few source records, and
-# where less than this similarity will do.
-MAX_COMPARED_PAIRS = 1_000_000
-MAX_COMPARED_SOURCES = 32
-MIN_SEARCHED_SIMILARITY = 0.1
-
-# To find its best pairs, a target searches down these similarities until it finds some. They tell how
-# similar a pair must be to matter, which leaves one last, narrow search.
-LEVELS = (0.5, 0.3, 0.2, MIN_SEARCHED_SIMILARITY)
 
-_TARGET_NAME = ["block", "target_text"]
-_SOURCE_NAME = ["block", "source_text"]
-
-
-def _searchable() -> Column:
-    return F.col("source_rows") > MAX_COMPARED_SOURCES
-
-
-def _weigh(requests: DataFrame, chosen: Column) -> tuple[DataFrame, bool]:
-    """Checkpoints the requests and tells whether the chosen ones stand for too many pairs to compare."""
-    requests, sizes = scratch.measure(requests, pairs=F.sum(F.when(chosen, F.col("source_rows").cast("double"))))
-    return requests, (sizes["pairs"] or 0) > MAX_COMPARED_PAIRS
+class CrowdedCandidates(Candidates):
+    """Gives exactly the answers of :class:`Candidates`, without the quadratic work of scoring every pair.
 
+    Copies of a record are merged into one profile, and each answer is put together from whole cells (see
+    :mod:`linkmill.operators.cells`) wherever their bounds settle it.
+    """
 
-class CrowdedCandidates(Candidates):
-    """:class:`Candidates` whose work follows the size of the answer rather than the size of the crowds."""
+    @cached_property
+    def _cells(self) -> Cells:
+        return Cells(self.search, self.name_pairs)
 
     @cached_property
     def profile_pairs(self) -> DataFrame:
-        return self._reaching(self._cells, self.min_confidence)
+        return self._cells.pairs_reaching(self.min_confidence)
 
     def members(self, side: str) -> DataFrame:
-        profiles = self._profiles[side].withColumnRenamed("key", "profile")
+        profiles = self._cells.profiles[side].withColumnRenamed("key", "profile")
         records = self.search.records[side].join(profiles.hint("merge"), ["partition", *self.spec.scores])
         return records.selectExpr(f"key AS {side}_key", f"profile AS {side}_profile")
 
@@ -72,191 +40,74 @@ class CrowdedCandidates(Candidates):
         return attach(self.members("target"), by_profile, "target_profile").drop("target_profile")
 
     def record_pairs(self, profile_pairs: DataFrame | None = None) -> DataFrame:
-        pairs, sizes = scratch.measure(
-            super().record_pairs(profile_pairs),
-            pairs=F.expr("coalesce(sum(double(target_copies) * source_copies), 0)"),
+        pairs, copies = scratch.measure(
+            super().record_pairs(profile_pairs), target=F.max("target_copies"), source=F.max("source_copies")
         )
-        for side, other in (("target", "source"), ("source", "target")) if sizes["pairs"] > sizes["rows"] else ():
-            profile = f"{side}_profile"
-            sides = pairs.withColumnRenamed(f"{side}_key", profile), self.members(side)
-            pairs = tiled_join(*sides, [profile], f"{other}_key", f"{side}_key", TILE_ROWS).drop(profile)
+        for side, other in (("target", "source"), ("source", "target")):
+            if (copies[side] or 0) > 1:
+                profile = f"{side}_profile"
+                sides = pairs.withColumnRenamed(f"{side}_key", profile), self.members(side)
+                pairs = tiled_join(*sides, [profile], f"{other}_key", f"{side}_key", TILE_ROWS).drop(profile)
         return pairs
 
     def counts(self, **min_confidences: Decimal) -> DataFrame:
         parts = []
-        for name, least in min_confidences.items():
-            least = max(least, self.min_confidence)
+        for name, asked in min_confidences.items():
+            least = max(asked, self.min_confidence)
             # A cell across blocks includes the records within them, which then must not count again.
-            whole = self._cells.where(f"lowest >= {least} AND NOT ({IS_WITHIN} AND by_name >= {least})")
-            per_name = whole.groupBy(_TARGET_NAME).agg(F.sum("source_rows").alias(name))
-            parts.append(attach(self._blocked("target"), per_name, _TARGET_NAME).select("target_key", name))
-            rest = self._reaching(self._cells.where(f"lowest < {least}"), least)
-            parts.append(rest.selectExpr("target_key", f"source_copies AS {name}"))
-        stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).fillna(0, list(min_confidences))
-        return self.for_targets(stacked.groupBy("target_key").agg(*(F.sum(name).alias(name) for name in min_confidences)))
+            whole = self._cells.rows.where(f"lowest >= {least} AND NOT ({IS_WITHIN} AND by_name >= {least})")
+            per_name = whole.groupBy(TARGET_NAME).agg(F.sum("source_rows").alias("source_copies"))
+            for pairs in (
+                attach(self._cells.side("target"), per_name, TARGET_NAME),
+                self._cells.pairs_reaching(least, where=f"lowest < {least}"),
+            ):
+                parts.append(pairs.selectExpr("target_key", f"'{name}' AS counted", "source_copies"))
+        sums = (F.expr(f"sum(if(counted = '{name}', source_copies, 0)) AS {name}") for name in min_confidences)
+        return self.for_targets(reduce(DataFrame.union, parts).groupBy("target_key").agg(*sums))
 
     def agreement_counts(self, **min_similarities: float) -> DataFrame:
-        blocking, second = self.spec.blocking_rule, self._second_rule
-        if self.min_confidence or set(self.spec.rules[1:]) != {blocking, second}:
+        first, *others = self.spec.rules
+        blocking, second = self.spec.blocking_rule, self._cells.second_rule
+        if self.min_confidence or set(others) != {blocking, second}:
             return super().agreement_counts(**min_similarities)
-        # Every pair starts out agreeing in neither rule. The cells within blocks then move their pairs to
-        # agreement in the blocking rule, and a search moves the pairs it finds to agreement in the second.
-        names = f"similarity AS {self.spec.scores[0]}"
-        size = "target_rows * source_rows"
-        cells = self._cells.selectExpr(
-            names,
-            f"float(-1) AS {second.score}",
-            f"inline(if({IS_WITHIN}, array((true, {size}), (false, -{size})), array((false, {size})))) "
-            f"AS ({blocking.score}, weight)",
-        )
-        requests = self._requests(self._cells).withColumn("needed", F.lit(min_similarities[second.score]))
-        copies = "target_copies * source_copies"
-        found = self._answered(requests).selectExpr(
-            names, blocking.score, f"stack(2, {second.score}, {copies}, float(-1), -{copies}) AS ({second.score}, weight)"
-        )
-        return self._by_agreement(cells.unionByName(found), "weight", min_similarities).where("pairs > 0")
 
-    def spanning_pairs(self) -> DataFrame:
-        # In a cell where every pair counts, each name's lowest key stands in for all its records.
-        hubs = self._blocked("source").groupBy(_SOURCE_NAME).agg(F.min("source_key").alias("source_key"))
-        whole = attach(self._cells.where(f"lowest >= {self.min_confidence}"), hubs, _SOURCE_NAME)
-        partners = whole.groupBy(_TARGET_NAME).agg(F.min("source_key").alias("source_key"))
-        parts = [
-            attach(whole, hubs.toDF(*_TARGET_NAME, "target_key"), _TARGET_NAME),
-            attach(self._blocked("target"), partners, _TARGET_NAME),
-            self._reaching(self._cells.where(f"lowest < {self.min_confidence}"), self.min_confidence),
+        def tally(rows: DataFrame, in_blocking: str, in_second: bool, pairs: str) -> DataFrame:
+            in_first = f"similarity >= float({min_similarities[first.score]})"
+            return rows.selectExpr(in_first, in_blocking, str(in_second), pairs).toDF(
+                first.score, blocking.score, second.score, "pairs"
+            )
+
+        # Every pair starts out agreeing in neither of the two rules. The cells within blocks then move
+        # their pairs to agreement in the blocking rule, and a search moves its finds to agreement in the second.
+        across, within = self._cells.rows.where(f"NOT {IS_WITHIN}"), self._cells.rows.where(IS_WITHIN)
+        least = min_similarities[second.score]
+        found = scratch.checkpoint(self._cells.pairs_alike(least).where(f"{second.score} >= float({least})"))
+        cell_pairs, found_pairs = "target_rows * source_rows", "target_copies * source_copies"
+        moves = [
+            tally(across, "false", False, cell_pairs),
+            tally(within, "false", False, f"-{cell_pairs}"),
+            tally(within, "true", False, cell_pairs),
+            tally(found, blocking.score, False, f"-{found_pairs}"),
+            tally(found, blocking.score, True, found_pairs),
         ]
+        totals = reduce(DataFrame.union, moves).groupBy(self.spec.scores).agg(F.sum("pairs").alias("pairs"))
+        return totals.where("pairs > 0")
+
+    def spanning_pairs(self) -> DataFrame:
+        # In a cell where every pair counts, each name's lowest key stands in for all its profiles.
+        cells, least = self._cells, self.min_confidence
+        hubs = cells.side("source").groupBy(SOURCE_NAME).agg(F.min("source_key").alias("source_key"))
+        whole = attach(cells.rows.where(f"lowest >= {least}"), hubs, SOURCE_NAME)
+        between_hubs = attach(whole, hubs.toDF(*TARGET_NAME, "target_key"), TARGET_NAME)
+        one_partner = whole.groupBy(TARGET_NAME).agg(F.min("source_key").alias("source_key"))
+        to_hubs = attach(cells.side("target"), one_partner, TARGET_NAME)
+        parts = between_hubs, to_hubs, cells.pairs_reaching(least, where=f"lowest < {least}")
         pairs = scratch.checkpoint(reduce(DataFrame.union, (part.select("target_key", "source_key") for part in parts)))
         return pairs.union(self.for_targets(pairs.groupBy("target_key").agg(F.min("source_key"))))
 
     def _contenders(self, count: int) -> DataFrame:
-        # A target's ``floor`` is a confidence that ``count`` of its pairs are known to reach.
-        assured = F.expr(f"max(if(source_rows >= {count}, lowest, NULL))")
-        cells = self._cells.withColumn("floor", F.lit(self.min_confidence))
-        requests = self._requests(self._raise_floors(cells, cells.groupBy(_TARGET_NAME).agg(assured)))
-        requests = self._raise_floors(requests, requests.groupBy("target_key").agg(assured))
-        found = None
-        if self._second_rule and not self._further_weight:
-            # Without words in the second field, a target ties with a whole cell, and the lowest keys win.
-            requests = scratch.checkpoint(requests)
-            has_words = F.col(f"target_{self._second_rule.score}").rlike(WORD)
-            firsts = top_per_group(self._blocked("source"), _SOURCE_NAME, ["source_key"], count, "place")
-            found = self._best_of(None, self._compared(requests.where(~has_words), firsts), count)
-            requests = requests.where(has_words)
-        for level in LEVELS if self._second_rule else ():
-            still_open = _searchable() & (F.col("needed") < MIN_SEARCHED_SIMILARITY)
-            requests, worth_searching = _weigh(requests, still_open)
-            if not worth_searching:
-                break
-            asked = requests.where(_searchable()).withColumn("needed", F.greatest("needed", F.lit(level)))
-            found = scratch.checkpoint(self._best_of(found, self._searched(asked), count))
-            reached = found.where(f"rank = {count}").select("target_key", "confidence")
-            requests = self._raise_floors(requests, reached).where(~_searchable() | (F.col("needed") < level))
-        return self._best_of(found, self._answered(requests), count).drop("rank")
-
-    def _best_of(self, found: DataFrame | None, pairs: DataFrame, count: int) -> DataFrame:
-        """Each target's best among new pairs and those found before, which a lower level finds again."""
-        columns = ["target_key", "source_key", "confidence", *self.spec.scores]
-        best = self._ranked(pairs.where("confidence >= floor").select(columns), count)
-        return best if found is None else self._ranked(best.union(found).select(columns).distinct(), count)
-
-    def _first_sources(self, pairs: DataFrame, count: int) -> DataFrame:
-        first = top_per_group(self.members("source"), ["source_profile"], ["source_key"], count, "copy")
-        return attach(pairs.withColumnRenamed("source_key", "source_profile"), first, "source_profile")
-
-    @cached_property
-    def _split_search(self) -> NameSearch:
-        """The search, with blocks even if the confidence did not call for them: they narrow a cell's range."""
-        if self.spec.blocking_rule and not self.search.within:
-            return replace(self.search, within=self.search.across)
-        return self.search
-
-    @cached_property
-    def _cells(self) -> DataFrame:
-        """The name pairs with the ``points`` that all their records earn, which round to ``lowest``."""
-        cells = self.name_pairs
-        if self._split_search is not self.search:
-            cells = cells.unionByName(scratch.checkpoint(replace(self._split_search, across=None).run()))
-        by_name = F.col("similarity").cast("double") * self.spec.rules[0].weight
-        blocking = self.spec.blocking_rule
-        points = by_name + F.expr(IS_WITHIN).cast("double") * (blocking.weight if blocking else 0)
-        return cells.withColumns({"points": points, "lowest": to_confidence(points), "by_name": to_confidence(by_name)})
-
-    @cached_property
-    def _profiles(self) -> dict[str, DataFrame]:
-        merged = F.min("key").alias("key"), F.count("*").alias("copies")
-        return {
-            side: scratch.checkpoint(records.groupBy("partition", *self.spec.scores).agg(*merged))
-            for side, records in self.search.records.items()
-        }
-
-    @property
-    def _second_rule(self) -> Rule | None:
-        fuzzy = [rule for rule in self.spec.rules[1:] if rule.fuzzy and rule.weight]
-        return max(fuzzy, key=lambda rule: rule.weight, default=None)
-
-    @property
-    def _further_weight(self) -> float:
-        """What the rules that no search looks at can add to a confidence."""
-        searched = (self._second_rule, self.spec.blocking_rule)
-        return sum(rule.weight for rule in self.spec.rules[1:] if rule not in searched)
-
-    def _blocked(self, side: str) -> DataFrame:
-        return self._in_blocks(side, self._profiles[side], self._split_search)
-
-    def _with_need(self, rows: DataFrame) -> DataFrame:
-        """The cells or requests that can reach their ``floor``, with the second rule's ``needed`` similarity."""
-        second = self._second_rule
-        missing = f"(double(floor) - points - {ROUNDING_SLACK + self._further_weight}D)"
-        needed = f"{missing} / {second.weight}D" if second else "0D"
-        return rows.where(f"{missing} <= {second.weight if second else 0}D").withColumn("needed", F.expr(needed))
-
-    def _raise_floors(self, rows: DataFrame, reached: DataFrame) -> DataFrame:
-        """Raises the floors of cells or requests to the last column of ``reached``, joined on its others."""
-        group = reached.columns[:-1]
-        raised = attach(rows, reached.toDF(*group, "reached"), group, "left")
-        return self._with_need(raised.withColumn("floor", F.greatest("floor", "reached")).drop("reached"))
-
-    def _requests(self, cells: DataFrame) -> DataFrame:
-        return tiled_join(cells, self._blocked("target"), _TARGET_NAME, "source_text", "target_key", TILE_ROWS)
-
-    def _reaching(self, cells: DataFrame, confidence: Decimal) -> DataFrame:
-        """The cells' scored profile pairs that reach the confidence."""
-        requests = self._requests(self._with_need(cells.withColumn("floor", F.lit(confidence))))
-        return self._answered(requests).where("confidence >= floor")
-
-    def _answered(self, requests: DataFrame) -> DataFrame:
-        """Scored pairs that include all those with the similarity ``needed``, found the cheaper way."""
-        selective = _searchable() & (F.col("needed") >= MIN_SEARCHED_SIMILARITY)
-        requests, worth_searching = _weigh(requests, selective)
-        if not worth_searching:
-            return self._compared(requests, self._blocked("source"))
-        compared = self._compared(requests.where(~selective), self._blocked("source"))
-        return compared.unionByName(self._searched(requests.where(selective)))
-
-    def _compared(self, requests: DataFrame, sources: DataFrame) -> DataFrame:
-        sides = self._prepared("target", requests), self._prepared("source", sources)
-        pairs = tiled_join(*sides, _SOURCE_NAME, "target_key", "source_key", TILE_ROWS)
-        return self._scored(pairs, self._split_search)
-
-    def _searched(self, requests: DataFrame) -> DataFrame:
-        """A similarity join on the second rule's field, with a block per source name."""
-        second = self._second_rule
-        least_needed = requests.groupBy(_SOURCE_NAME).agg(F.min("needed").alias("needed"))
-        sources = attach(self._blocked("source"), least_needed, _SOURCE_NAME)
-        left, right = (
-            rows.selectExpr("struct(block, source_text) AS block", "needed AS threshold", f"{side}_{second.score} AS text")
-            for side, rows in (("target", requests), ("source", sources))
-        )
-        target_field, source_field = f"target_{second.score}", f"source_{second.score}"
-        similar = similar_texts(left, right).selectExpr(
-            "block.*",
-            "threshold AS needed",
-            f"left_text AS {target_field}",
-            f"right_text AS {source_field}",
-            f"similarity AS {second.score}",
-        )
-        requests = self._prepared("target", requests, second).hint("merge")
-        sources = self._prepared("source", sources.drop("needed"), second).hint("merge")
-        pairs = similar.join(requests, [*_SOURCE_NAME, target_field, "needed"]).join(sources, [*_SOURCE_NAME, source_field])
-        return self._scored(pairs, self._split_search)
+        best = self._cells.best_pairs(count, self.min_confidence).drop("rank")
+        if count == 1:
+            return best
+        lowest_keys = top_per_group(self.members("source"), ["source_profile"], ["source_key"], count, "copy")
+        return attach(best.withColumnRenamed("source_key", "source_profile"), lowest_keys, "source_profile")

@@ -131,6 +131,7 @@ class AgreementModel:
         for _ in range(updates if len(counts) else 0):
             matches = counts * model.match_probability(patterns)
             others = counts - matches
-            estimates = matches.sum() / counts.sum(), matches @ patterns / matches.sum(), others @ patterns / others.sum()
+            chances = (weights @ patterns / weights.sum() for weights in (matches, others))
+            estimates = (matches.sum() / counts.sum(), *chances)
             model = cls(*(np.clip(estimate, margin, 1 - margin) for estimate in estimates))
         return model

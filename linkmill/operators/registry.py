@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 
 from linkmill.functions.json import is_json, parse_objects
 from linkmill.operators.rules import MatchSpec, Rule
-from linkmill.sources.schemas import SourceTable
-
-REQUIRED_FIELDS = ("source_id", "display_name", "source_table", "match_config")
+from linkmill.sources.schemas import REGISTRY_FIELDS, SourceTable
 
 # The company columns that a rule may compare, and what the evidence calls them.
 SCORE_STEMS = {"id": "id", "company_name": "name", "city": "city", "address_line_1": "address"}
@@ -18,7 +16,7 @@ SCORE_STEMS = {"id": "id", "company_name": "name", "city": "city", "address_line
 
 def with_rejection(registrations: DataFrame) -> DataFrame:
     """Adds ``rejection``: why the registration cannot be applied, or null."""
-    missing = [F.when(F.isnull(name), f"{name} is missing") for name in REQUIRED_FIELDS]
+    missing = [F.when(F.isnull(name), f"{name} is missing") for name in ("source_id", *REGISTRY_FIELDS)]
     malformed = F.when(~is_json("match_config"), "match_config is not valid JSON")
     return registrations.withColumn("rejection", F.coalesce(*missing, malformed))
 

@@ -26,6 +26,7 @@ from linkmill.sources.schemas import (
     PERMIT_TABLE,
     PERMITS,
     REGISTRY,
+    REGISTRY_FIELDS,
     SOURCE_TABLES,
 )
 from linkmill.sources.store import TableStore
@@ -49,7 +50,7 @@ def constraint_audit(
         "companies_required": constraints.required_violations(companies, "id", IN_SCOPE),
         "permits_key": constraints.key_violations(permits, PERMIT_KEY),
         "sources_key": constraints.key_violations(sources, "id"),
-        "sources_required": constraints.required_violations(sources, "id", "display_name", "source_table", "match_config"),
+        "sources_required": constraints.required_violations(sources, "id", *REGISTRY_FIELDS),
         **constraints.link_checks(links),
         "links_company": constraints.foreign_key_violations(links, "company_id", companies),
         "links_source": constraints.foreign_key_violations(links, "source_id", sources),

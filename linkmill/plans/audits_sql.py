@@ -2,6 +2,7 @@
 
 from linkmill.plans.matching_sql import ALL_PERMITS, as_targets, scored
 from linkmill.plans.reports_sql import STORED_LINKS, STORED_PERMIT_LINKS, evidence
+from linkmill.sources.schemas import COMPANIES, LINKS, PERMITS, REGISTRY
 
 
 def _bad_key(key: str) -> str:
@@ -9,17 +10,17 @@ def _bad_key(key: str) -> str:
 
 
 _BROKEN = {
-    "companies_key": ("companies", _bad_key("id")),
-    "companies_required": ("companies", "is_non_subscriber_in_tx IS NULL"),
-    "permits_key": ("tx_franchise_permits_raw", _bad_key("tabc_permit_number")),
-    "sources_key": ("enrichment_sources", _bad_key("id")),
-    "sources_required": ("enrichment_sources", "display_name || source_table || match_config IS NULL"),
-    "links_key": ("company_enrichments", _bad_key("id")),
-    "links_required": ("company_enrichments", "company_id || source_id || source_record_id || match_confidence IS NULL"),
-    "links_unique": ("company_enrichments", "count(*) OVER (PARTITION BY company_id, source_id, source_record_id) > 1"),
-    "links_company": ("company_enrichments", "(company_id IN (SELECT id FROM companies)) IS NOT TRUE"),
-    "links_source": ("company_enrichments", "(source_id IN (SELECT id FROM enrichment_sources)) IS NOT TRUE"),
-    "links_confidence": ("company_enrichments", "match_confidence < 0 OR match_confidence > 1"),
+    "companies_key": (COMPANIES, _bad_key("id")),
+    "companies_required": (COMPANIES, "is_non_subscriber_in_tx IS NULL"),
+    "permits_key": (PERMITS, _bad_key("tabc_permit_number")),
+    "sources_key": (REGISTRY, _bad_key("id")),
+    "sources_required": (REGISTRY, "display_name || source_table || match_config IS NULL"),
+    "links_key": (LINKS, _bad_key("id")),
+    "links_required": (LINKS, "company_id || source_id || source_record_id || match_confidence IS NULL"),
+    "links_unique": (LINKS, "count(*) OVER (PARTITION BY company_id, source_id, source_record_id) > 1"),
+    "links_company": (LINKS, "(company_id IN (SELECT id FROM companies)) IS NOT TRUE"),
+    "links_source": (LINKS, "(source_id IN (SELECT id FROM enrichment_sources)) IS NOT TRUE"),
+    "links_confidence": (LINKS, "match_confidence < 0 OR match_confidence > 1"),
 }
 
 CONSTRAINT_AUDIT = "\nUNION ALL\n".join(

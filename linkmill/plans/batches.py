@@ -6,8 +6,8 @@ distributed *pass*. Each pass adds its links to a draft table; readers see nothi
 
 import logging
 import math
-from dataclasses import dataclass
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,19 +23,21 @@ log = logging.getLogger(__name__)
 
 BATCHED_COMPANIES = "batched_companies"
 DRAFT_LINKS = "draft_links"
+
+# The notes that hold the last run's progress and, while it is unfinished, its inputs and settings.
 PROGRESS = "batched_refresh"
+UNFINISHED = "unfinished_batched_refresh"
 
 # Every pass reads all permits, so passes are large. This is the most work that a stop can lose.
 COMPANIES_PER_PASS = 100_000_000
 
 
-@dataclass(frozen=True)
-class BatchProgress:
+class BatchProgress(NamedTuple):
     """How far a batched refresh has come."""
 
-    batches_processed: int
-    total_matches: int
-    is_published: bool
+    batch_count: int
+    batches_processed: int = 0
+    total_matches: int = 0
 
 
 def assign_batches(companies: DataFrame, batch_size: int) -> DataFrame:
@@ -52,26 +54,24 @@ def assign_batches(companies: DataFrame, batch_size: int) -> DataFrame:
 def refresh_in_batches(
     store: TableStore, min_confidence: Decimal, batch_size: int, stop_after: int | None = None
 ) -> BatchProgress:
-    """Runs or continues a batched refresh, or with ``stop_after`` does only that many more batches.
+    """Runs or continues a batched refresh. With ``stop_after`` it does that many batches and publishes no links.
 
     An unfinished run is continued only if its settings and its input tables are still the same.
     """
     settings = [store.version(COMPANIES, PERMITS), float(min_confidence), batch_size]
-    if store.note(PROGRESS, {}).get("settings") != settings:
+    if store.note(UNFINISHED) != settings:
         _start(store, batch_size, settings)
-    progress = store.note(PROGRESS)
-    goal = progress["batches"] if stop_after is None else min(progress["batches"], progress["batches_processed"] + stop_after)
-    while progress["batches_processed"] < goal:
-        last = min(goal, progress["batches_processed"] + math.ceil(COMPANIES_PER_PASS / batch_size))
-        progress = _match_through(store, last, min_confidence)
+    progress = BatchProgress(**store.note(PROGRESS))
+    goal = progress.batch_count
+    if stop_after is not None:
+        goal = min(goal, progress.batches_processed + stop_after)
+    while progress.batches_processed < goal:
+        last = min(goal, progress.batches_processed + math.ceil(COMPANIES_PER_PASS / batch_size))
+        progress = _match_through(store, progress, last, min_confidence)
+        log.info("%s", progress)
     if stop_after is None:
-        with store.release() as release:
-            replace_links(release, [PERMIT_SOURCE_ID], store.read_or_empty(DRAFT_LINKS, SCHEMAS[LINKS]))
-            summarise(release)
-            mark_links_current(release, min_confidence)
-            release.withdraw(DRAFT_LINKS)
-            release.set_note(PROGRESS, {**progress, "settings": None})
-    return BatchProgress(progress["batches_processed"], progress["total_matches"], stop_after is None)
+        _finish(store, min_confidence)
+    return progress
 
 
 def _start(store: TableStore, batch_size: int, settings: list) -> None:
@@ -81,22 +81,28 @@ def _start(store: TableStore, batch_size: int, settings: list) -> None:
         release.overwrite(BATCHED_COMPANIES, assign_batches(companies, batch_size))
         release.withdraw(DRAFT_LINKS)
         # Unnamed companies count here though no batch holds them, so the last batches may be empty.
-        batches = math.ceil(companies.where(IN_SCOPE).count() / batch_size)
-        release.set_note(
-            PROGRESS, {"settings": settings, "batches": batches, "batches_processed": 0, "total_matches": 0}
-        )
+        batch_count = math.ceil(companies.where(IN_SCOPE).count() / batch_size)
+        release.set_note(PROGRESS, BatchProgress(batch_count)._asdict())
+        release.set_note(UNFINISHED, settings)
 
 
-def _match_through(store: TableStore, last: int, min_confidence: Decimal) -> dict:
-    progress = store.note(PROGRESS)
-    first = progress["batches_processed"] + 1
-    companies = store.read(BATCHED_COMPANIES).where(F.col("batch_number").between(first, last))
+def _match_through(store: TableStore, progress: BatchProgress, last: int, min_confidence: Decimal) -> BatchProgress:
+    """One pass: drafts the links of the next batches, up to ``last``, together with the new progress."""
+    companies = store.read(BATCHED_COMPANIES).where(F.col("batch_number").between(progress.batches_processed + 1, last))
     with store.release() as release:
         found = release.append(DRAFT_LINKS, new_links(best_matches(companies, store.read(PERMITS), min_confidence)))
-        total = progress["total_matches"] + found
-        release.set_note(PROGRESS, {**progress, "batches_processed": last, "total_matches": total})
-    log.info("Matched batches %d to %d of %d: %d links so far", first, last, progress["batches"], total)
-    return store.note(PROGRESS)
+        progress = BatchProgress(progress.batch_count, last, progress.total_matches + found)
+        release.set_note(PROGRESS, progress._asdict())
+    return progress
+
+
+def _finish(store: TableStore, min_confidence: Decimal) -> None:
+    with store.release() as release:
+        replace_links(release, [PERMIT_SOURCE_ID], store.read_or_empty(DRAFT_LINKS, SCHEMAS[LINKS]))
+        summarise(release)
+        mark_links_current(release, min_confidence)
+        release.withdraw(DRAFT_LINKS)
+        release.set_note(UNFINISHED, None)
 
 
 def company_batch_assign(

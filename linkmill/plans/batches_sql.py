@@ -3,7 +3,8 @@
 from linkmill.plans.matching_sql import ACCEPTED, IN_SCOPE_COMPANIES
 from linkmill.plans.refresh_sql import REFRESHED_LINKS
 
-_NUMBERED = f"(SELECT id, row_number() OVER (ORDER BY id) - 1 AS place FROM {IN_SCOPE_COMPANIES} WHERE company_name != '')"
+_NUMBERED = f"""(
+    SELECT id, row_number() OVER (ORDER BY id) - 1 AS place FROM {IN_SCOPE_COMPANIES} WHERE company_name != '')"""
 
 COMPANY_BATCH_ASSIGN = f"""
 SELECT id AS company_id, place // 2000 + 1 AS batch_number, (place % 2000 + 1)::INT AS batch_position

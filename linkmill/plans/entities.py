@@ -52,16 +52,16 @@ def duplicate_companies_consolidate(spark: SparkSession, data_dir: str, store_di
     store = TableStore(spark, data_dir, store_dir)
     companies, links = store.read(COMPANIES), store.read(LINKS)
     with store.release() as release:
-        release.overwrite(SURVIVORS, duplicate_clusters(companies).selectExpr("node AS id", "cluster_id AS survivor_id"))
+        release.overwrite(SURVIVORS, duplicate_clusters(companies).drop("cluster_size").toDF("id", "survivor_id"))
         survivors = release.read(SURVIVORS)
         release.overwrite(LINKS, _moved_links(links, survivors))
         merged = scratch.checkpoint(_merged_companies(companies, survivors))
         summarised = summarise_all_sources(merged, release.read(LINKS), only=F.col("member_count") > 1)
         release.overwrite(COMPANIES, summarised.drop("member_count"))
-    kept = store.read(LINKS).groupBy(F.col("company_id").alias("id"))
+    kept = store.read(LINKS).groupBy("company_id").agg(F.count("*"), F.max("match_confidence"))
     return (
         merged.select("id", "member_count", *COMPANY_FIELDS, IN_SCOPE)
-        .join(kept.agg(F.count("*").alias("link_count"), F.max("match_confidence").alias("best_confidence")), "id", "left")
+        .join(kept.toDF("id", "link_count", "best_confidence"), "id", "left")
         .fillna({"link_count": 0})
     )
 

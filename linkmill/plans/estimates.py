@@ -113,8 +113,9 @@ def approx_revenue_quantiles(
     """Estimate quantiles of the receipts that each source's links carry, from mergeable summaries."""
     links = TableStore(spark, data_dir, store_dir).read(LINKS)
     amounts = links.withColumn("amount", computed_once(evidence_receipts("match_details"))).where("amount IS NOT NULL")
+    shares = [level / 100 for level in percent_levels]
     # The summaries hold doubles, in which whole cents are exact.
-    cents = F.percentile_approx(F.expr("bigint(amount * 100)"), [level / 100 for level in percent_levels], QUANTILE_ACCURACY)
+    cents = F.percentile_approx(F.expr("bigint(amount * 100)"), shares, QUANTILE_ACCURACY)
     quantiles = amounts.groupBy("source_id").agg(
         F.count("*").alias("amount_count"), F.arrays_zip(F.lit(list(percent_levels)), cents).alias("quantiles")
     )

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from linkmill.functions.ordering import first_by
 from linkmill.functions.text import city_key, house_number
 from linkmill.operators import blocking, fitting
-from linkmill.operators.links import company_candidates, is_matchable
+from linkmill.operators.links import company_candidates
 from linkmill.operators.reviews import is_held_out, labelled_pairs
 from linkmill.operators.rules import PERMIT_SPEC, score_pairs, with_derived_rule
 from linkmill.operators.skew import attach
 from linkmill.operators.thresholds import totals_by_threshold
 from linkmill.plans.matching import PAIR_KEYS
 from linkmill.sources import scratch
-from linkmill.sources.schemas import COMPANIES, COMPANY_FIELDS, CONFIDENCE, PERMIT_FIELDS, PERMITS, REVIEWS
+from linkmill.sources.schemas import COMPANIES, CONFIDENCE, PERMITS, REVIEWS
 from linkmill.sources.store import Tables, TableStore
 
 MATCH_WEIGHTS = "match_weights"
@@ -36,6 +36,11 @@ def _scored_reviews(tables: Tables) -> DataFrame:
     return score_pairs(pairs, PERMIT_SPEC)
 
 
+def _publish_model(store: TableStore, name: str, model: fitting.LogisticModel) -> DataFrame:
+    rows = [(term, weight, model.pair_count) for term, weight in model.weights.items()]
+    return store.publish_values(name, rows, "term string, weight double, pair_count bigint")
+
+
 def review_accuracy_by_threshold(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Give the fixed score's precision, recall and F1 on reviewed pairs at every threshold, and mark the best."""
     pairs = _scored_reviews(TableStore(spark, data_dir, store_dir)).withColumn("passes", PERMIT_SPEC.is_candidate)
@@ -59,8 +64,7 @@ def learned_match_weights(spark: SparkSession, data_dir: str, store_dir: str | N
     """Learn and store logistic weights for name, city and address from the reviewed pairs."""
     store = TableStore(spark, data_dir, store_dir)
     model = fitting.fit_logistic(_scored_reviews(store), PERMIT_SPEC.scores, "is_match", WEIGHT_PENALTY)
-    rows = [(term, weight, model.pair_count) for term, weight in model.weights.items()]
-    return store.publish(MATCH_WEIGHTS, scratch.literal_table(spark, rows, "term string, weight double, pair_count bigint"))
+    return _publish_model(store, MATCH_WEIGHTS, model)
 
 
 def learned_confidence_calibration(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -71,7 +75,7 @@ def learned_confidence_calibration(spark: SparkSession, data_dir: str, store_dir
     rates = fitting.isotonic_rates([(pairs, matches) for _, pairs, matches in levels])
     rows = [(*level, rate) for level, rate in zip(levels, rates)]
     schema = f"confidence {CONFIDENCE}, pair_count bigint, match_count bigint, match_probability double"
-    return store.publish(CALIBRATION, scratch.literal_table(spark, rows, schema))
+    return store.publish_values(CALIBRATION, rows, schema)
 
 
 def learned_candidate_ranking(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -91,20 +95,14 @@ def learned_candidate_ranking(spark: SparkSession, data_dir: str, store_dir: str
         )
     )
     model = fitting.fit_logistic(reviewed.where("NOT is_held_out"), spec.scores, "is_match", WEIGHT_PENALTY)
-    with store.release() as release:
-        terms = scratch.literal_table(spark, list(model.weights.items()), "term string, weight double")
-        release.overwrite(RANKING_MODEL, terms)
-        weights = dict(release.read(RANKING_MODEL).collect())
-        probability = fitting.logistic_probability(weights) if weights else F.col("confidence").cast("double")
-        held_out = reviewed.where("is_held_out").withColumn("match_probability", probability)
-        release.overwrite(RANKING_QUALITY, fitting.roc_auc(held_out, "is_match", "match_probability", "confidence"))
+    weights = dict(_publish_model(store, RANKING_MODEL, model).select("term", "weight").collect())
+    probability = fitting.logistic_probability(weights) if weights else F.col("confidence").cast("double")
+    held_out = reviewed.where("is_held_out").withColumn("match_probability", probability)
+    store.publish(RANKING_QUALITY, fitting.roc_auc(held_out, "is_match", "match_probability", "confidence"))
 
     candidates = company_candidates(companies, permits, spec=spec)
-    scored = scratch.checkpoint(
-        candidates.profile_pairs.select(
-            "target_key", "source_key", "target_copies", "source_copies", "confidence", probability.alias("match_probability")
-        )
-    )
+    pair = ("target_key", "source_key", "target_copies", "source_copies", "confidence")
+    scored = scratch.checkpoint(candidates.profile_pairs.select(*pair, probability.alias("match_probability")))
     best = first_by([-F.col("match_probability"), "source_key"], "source_key")["source_key"]
     marked = attach(scored, scored.groupBy("target_key").agg(best.alias("best_source")), "target_key")
     return (
@@ -127,7 +125,7 @@ def learned_unlabelled_match_model(
     parameters = [("match_share", None, float(model.match_share))]
     for name, chances in (("agree_if_match", model.agree_if_match), ("agree_otherwise", model.agree_otherwise)):
         parameters += [(name, field, chance) for field, chance in zip(AGREEMENTS, chances.tolist())]
-    store.publish(AGREEMENT_MODEL, scratch.literal_table(spark, parameters, "parameter string, field string, value double"))
+    store.publish_values(AGREEMENT_MODEL, parameters, "parameter string, field string, value double")
     rows = [(*row, chance) for row, chance in zip(counted, model.match_probability(patterns).tolist())]
     fields = ", ".join(f"{name} boolean" for name in AGREEMENTS)
     return scratch.literal_table(spark, rows, f"{fields}, pair_count bigint, match_probability double")
@@ -143,34 +141,9 @@ def learned_blocking_rules(
     that they let through, and the share of true matches kept among training and among held-out companies.
     """
     store = TableStore(spark, data_dir, store_dir)
-    companies, permits = store.read(COMPANIES), store.read(PERMITS)
-    company_keys, company_count = scratch.measure(
-        companies.select("id", is_matchable().alias("is_matchable"), blocking.blocking_keys(*COMPANY_FIELDS).alias("a")),
-        matchable=F.count_if("is_matchable"),
-    )
-    permit_keys, permit_count = scratch.measure(
-        permits.select(PERMIT_SPEC.source_key, blocking.blocking_keys(*PERMIT_FIELDS).alias("b"))
-    )
-    pairs = blocking.pairs_per_rule(company_keys.where("is_matchable").select("a.*"), permit_keys.select("b.*"))
-
-    agreed = F.expr(f"array_compact(array({', '.join(f'if(a.{key} = b.{key}, {key!r}, NULL)' for key in blocking.KEYS)}))")
-    true_matches = labelled_pairs(store.read(REVIEWS), company_keys, permit_keys).where("is_match")
-    training, held_out = {}, {}
-    for is_held, keys, count in true_matches.groupBy(is_held_out("id"), agreed).count().collect():
-        (held_out if is_held else training)[frozenset(keys)] = count
-
-    # Applying a rule costs a shuffle of both tables besides the pairs that it lets through.
-    costs = {rule: count + company_count["rows"] + permit_count["rows"] for rule, count in pairs.items()}
-    chosen = blocking.choose_rules(training, costs, max_rules, recall)
-    all_pairs = max(1, company_count["matchable"] * permit_count["rows"])
-    rows = []
-    for number, rule in enumerate(chosen, start=1):
-        so_far = chosen[:number]
-        kept = [blocking.covered(so_far, group) / sum(group.values()) if group else None for group in (training, held_out)]
-        share = min(1.0, sum(pairs[earlier] for earlier in so_far) / all_pairs)
-        rows.append((number, " & ".join(rule), int(pairs[rule]), share, *kept))
+    rows = blocking.learn_rules(store.read(REVIEWS), store.read(COMPANIES), store.read(PERMITS), max_rules, recall)
     schema = (
         "rule_number int, rule string, rule_pairs bigint, pair_share double, "
         "training_recall double, held_out_recall double"
     )
-    return store.publish(BLOCKING_RULES, scratch.literal_table(spark, rows, schema))
+    return store.publish_values(BLOCKING_RULES, rows, schema)

@@ -38,7 +38,8 @@ def companies_append(spark: SparkSession, data_dir: str, store_dir: str | None =
     firsts = offered.groupBy("id").agg(F.min("change_id").alias("change_id")).join(stored, "id", "left_anti")
     decided = scratch.checkpoint(offered.join(firsts.selectExpr("change_id", "true AS is_first"), "change_id", "left"))
     with store.release() as release:
-        release.set_note("appended_companies", release.append(COMPANIES, add_summary_columns(decided.where("is_first"))))
+        appended = release.append(COMPANIES, add_summary_columns(decided.where("is_first")))
+        release.set_note("appended_companies", appended)
         rejected = decided.where("is_first IS NULL").drop("is_first")
         release.overwrite(REJECTED_COMPANIES, rejected.withColumnRenamed("id", "conflicting_id"))
     return store.read(COMPANIES).join(stored, "id", "left").fillna({"is_new": True})

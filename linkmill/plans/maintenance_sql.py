@@ -18,7 +18,8 @@ def summary(rewritten: str, count: str) -> str:
         if({rewritten}, best_confidence, best_match_confidence) AS best_match_confidence"""
 
 
-COMPANY_CHANGES = "(SELECT * REPLACE (is_non_subscriber_in_tx IS NOT FALSE AS is_non_subscriber_in_tx) FROM company_changes)"
+COMPANY_CHANGES = """(
+    SELECT * REPLACE (is_non_subscriber_in_tx IS NOT FALSE AS is_non_subscriber_in_tx) FROM company_changes)"""
 COMPANY_INSERTS = f"(SELECT DISTINCT * FROM {COMPANY_CHANGES} WHERE change_kind = 'insert')"
 LATEST_COMPANY_CHANGES = _latest(COMPANY_CHANGES, "company_id")
 LATEST_PERMIT_CHANGES = _latest("permit_changes", "tabc_permit_number")

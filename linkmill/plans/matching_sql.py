@@ -51,7 +51,8 @@ def rounded(score: str) -> str:
 
 def confidence(city_match: str = "city_match") -> str:
     """The standard confidence of a pair that has the score columns."""
-    return rounded(f"name_similarity::DOUBLE * 0.6 + if({city_match}, 0.25, 0)::DOUBLE + address_similarity::DOUBLE * 0.15")
+    city_points = f"if({city_match}, 0.25, 0)::DOUBLE"
+    return rounded(f"name_similarity::DOUBLE * 0.6 + {city_points} + address_similarity::DOUBLE * 0.15")
 
 
 def scored(pairs: str, targets: str, sources: str) -> str:
@@ -114,7 +115,9 @@ def _cleaned(name: str) -> str:
     return f"array_to_string(list_filter({words}, lambda word: word NOT IN ({legal})), ' ')"
 
 
-_CLEAN_CANDIDATES = candidates(as_targets("clean_companies", name="clean_name"), as_sources("clean_permits", name="clean_name"))
+_CLEAN_CANDIDATES = candidates(
+    as_targets("clean_companies", name="clean_name"), as_sources("clean_permits", name="clean_name")
+)
 
 MATCH_WITHOUT_LEGAL_SUFFIXES = f"""
 WITH clean_companies AS (SELECT *, {_cleaned("company_name")} AS clean_name FROM {IN_SCOPE_COMPANIES}),
@@ -142,7 +145,9 @@ JOIN tx_franchise_permits_raw p ON tabc_permit_number = target_key
 JOIN sales_tax_permits_raw o ON outlet_number = source_key
 """
 
-_SEARCH_TERMS = as_sources("(SELECT DISTINCT outlet_name FROM sales_tax_permits_raw)", "outlet_name", "outlet_name", "''", "''")
+_SEARCH_TERMS = as_sources(
+    "(SELECT DISTINCT outlet_name FROM sales_tax_permits_raw)", "outlet_name", "outlet_name", "''", "''"
+)
 
 COMPANY_NAME_SEARCH = f"""
 SELECT source_key AS search_name,

@@ -3,6 +3,7 @@
 from linkmill.plans.maintenance_sql import summary
 from linkmill.plans.matching_sql import IN_SCOPE_COMPANIES, rounded, similarity, trigrams
 from linkmill.plans.reports_sql import STORED_LINKS, rollup
+from linkmill.sources.schemas import OUTLET_TABLE, PERMIT_TABLE
 
 REGISTRY_UPSERT = """
 WITH history AS (
@@ -39,12 +40,13 @@ FROM elements
 def _cells(table: str, key: str, *fields: str) -> str:
     """A row per record and text field."""
     return " UNION ALL ".join(
-        f"SELECT {key} AS key, '{field}' AS field, coalesce({field}, '') AS text FROM {table}" for field in (key, *fields)
+        f"SELECT {key} AS key, '{field}' AS field, coalesce({field}, '') AS text FROM {table}"
+        for field in (key, *fields)
     )
 
 
-_PERMIT_CELLS = _cells("tx_franchise_permits_raw", "tabc_permit_number", "taxpayer_name", "taxpayer_city", "taxpayer_address")
-_OUTLET_CELLS = _cells("sales_tax_permits_raw", "outlet_number", "outlet_name", "outlet_city", "outlet_address")
+_PERMIT_CELLS = _cells(PERMIT_TABLE.name, PERMIT_TABLE.key, *PERMIT_TABLE.fields)
+_OUTLET_CELLS = _cells(OUTLET_TABLE.name, OUTLET_TABLE.key, *OUTLET_TABLE.fields)
 
 REFRESH_REGISTERED_SOURCES = f"""
 WITH targets AS (
@@ -74,7 +76,8 @@ pairs AS (
     HAVING 10 * count(*) >= 3 * (t.size + s.size - count(*))),
 points AS (
     SELECT pairs.*, rule_number,
-           weight * if(match_type = 'fuzzy', {similarity("t.grams", "s.grams")}::DOUBLE, (t.text = s.text)::INT) AS earned
+           weight * if(match_type = 'fuzzy', {similarity("t.grams", "s.grams")}::DOUBLE, (t.text = s.text)::INT)
+           AS earned
     FROM pairs JOIN rules USING (source_id)
     JOIN targets t ON t.key = company_id AND t.field = target_field
     JOIN records s ON s.source_table = rules.source_table AND s.key = source_record_id AND s.field = source_field),

@@ -104,11 +104,11 @@ def rarity_weighted_similarity(spark: SparkSession, data_dir: str, store_dir: st
 
     candidates = company_candidates(companies, permits, spec=PERMIT_NAME_SPEC)
     name_pair = ["target_text", "source_text"]
-    sets = candidates.name_pairs.select(*name_pair, trigrams("target_text").alias("a"), trigrams("source_text").alias("b"))
+    sets = candidates.name_pairs.withColumns({"a": trigrams("target_text"), "b": trigrams("source_text")})
     weighted = (
-        sets.selectExpr(*name_pair, "array_intersect(a, b) AS shared", "concat(a, b) AS all")
+        sets.selectExpr(*name_pair, "array_intersect(a, b) AS shared", "concat(a, b) AS either")
         # The union lists the shared trigrams first, so a trigram's place tells whether it is one of them.
-        .selectExpr(*name_pair, "size(shared) AS shared", "posexplode(array_union(shared, all)) AS (place, trigram)")
+        .selectExpr(*name_pair, "size(shared) AS shared", "posexplode(array_union(shared, either)) AS (place, trigram)")
         .join(weights, "trigram")
         .groupBy(name_pair)
         .agg(F.expr("sum(if(place < shared, weight, 0)) / sum(weight) AS weighted_similarity"))

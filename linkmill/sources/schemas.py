@@ -27,6 +27,7 @@ CONFIDENCE = "decimal(3,2)"
 COMPANY_FIELDS = ("company_name", "city", "address_line_1")
 PERMIT_FIELDS = ("taxpayer_name", "taxpayer_city", "taxpayer_address")
 OUTLET_FIELDS = ("outlet_name", "outlet_city", "outlet_address")
+REGISTRY_FIELDS = ("display_name", "source_table", "match_config")
 RECEIPTS = ("total_receipts", "liquor_receipts", "wine_receipts", "beer_receipts")
 FILING_COLUMNS = (
     "filing_id",
@@ -56,7 +57,7 @@ _COMPANY_VALUES = f"{_columns(COMPANY_FIELDS, 'string')}, {IN_SCOPE} boolean"
 _SUMMARY = ", ".join(f"{name} {data_type}" for name, (data_type, _) in SUMMARY_COLUMNS.items())
 _PERMIT = f"{PERMIT_KEY} string, {_columns(PERMIT_FIELDS, 'string')}, {_columns(RECEIPTS, MONEY)}"
 _CHANGE = "change_id bigint, change_kind string, changed_at timestamp, received_at timestamp"
-_REGISTRY_VALUES = "display_name string, source_table string, match_config string"
+_REGISTRY_VALUES = _columns(REGISTRY_FIELDS, "string")
 
 SCHEMAS = {
     COMPANIES: f"id string, {_COMPANY_VALUES}, {_SUMMARY}",

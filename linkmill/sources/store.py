@@ -9,7 +9,7 @@ import copy
 import hashlib
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -195,6 +195,10 @@ class TableStore(Tables):
             release.overwrite(name, rows)
         return self.read(name)
 
+    def publish_values(self, name: str, rows: Sequence[Sequence[Any]], ddl: str) -> DataFrame:
+        """Publishes a few rows of Python values, such as a model's parameters."""
+        return self.publish(name, scratch.literal_table(self.spark, rows, ddl).coalesce(1))
+
     def _manifest_path(self, number: int) -> str:
         return f"{self.store_dir}/_releases/{number:010}.json"
 

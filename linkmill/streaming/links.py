@@ -26,6 +26,8 @@ from linkmill.streaming.runner import keep_aggregate, read_stream, run_stream
 DAILY_QUALITY = "daily_link_quality"
 APPLIED_COMPANY_CHANGES = "applied_company_changes"
 
+_APPLIED_CHANGE = "company_id string, last_change_id bigint, is_deleted boolean"
+
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -65,12 +67,13 @@ def stream_company_link_upkeep(
     """
     store = TableStore(spark, data_dir, store_dir)
     permits, join = store.read(PERMITS), RepeatedJoin()
+    is_permit = f"source_id = '{PERMIT_SOURCE_ID}'"
 
     def relink(release: Release, latest: DataFrame) -> None:
         alive = latest.where("NOT is_deleted")
         decisions = latest.selectExpr("id AS company_id", "change_id AS last_change_id", "is_deleted")
         stored = release.read_or_empty(LINKS).select("company_id", "source_id").distinct()
-        outdated = stored.join(decisions, "company_id").where(F.col("is_deleted") | (F.col("source_id") == PERMIT_SOURCE_ID))
+        outdated = stored.join(decisions, "company_id").where(f"is_deleted OR {is_permit}")
         fresh = new_links(best_matches(alive, permits, min_confidence, join=join))
         release.upsert(LINKS, outdated.select(stored.columns), fresh)
         release.upsert(APPLIED_COMPANY_CHANGES, decisions.select("company_id"), decisions)
@@ -78,9 +81,9 @@ def stream_company_link_upkeep(
     latest_changes = changes.latest_company_changes(read_stream(store, COMPANY_CHANGES))
     run_stream(store, APPLIED_COMPANY_CHANGES, latest_changes, relink, interval)
 
-    permit = f"max(struct(source_record_id, match_confidence)) FILTER (WHERE source_id = '{PERMIT_SOURCE_ID}')"
-    links = store.read_or_empty(LINKS).groupBy("company_id").agg(F.expr(permit).alias("permit"), F.count("*").alias("links"))
-    applied = store.read_or_empty(APPLIED_COMPANY_CHANGES, "company_id string, last_change_id bigint, is_deleted boolean")
+    permit = F.expr(f"max(struct(source_record_id, match_confidence)) FILTER (WHERE {is_permit}) AS permit")
+    links = store.read_or_empty(LINKS).groupBy("company_id").agg(permit, F.count("*").alias("links"))
+    applied = store.read_or_empty(APPLIED_COMPANY_CHANGES, _APPLIED_CHANGE)
     return applied.join(links, "company_id", "left").selectExpr(
         *applied.columns,
         "permit.source_record_id AS permit_number",

@@ -56,12 +56,8 @@ def stream_new_company_match(
         registrations = inserts.selectExpr("change_id AS target_key", "company_id")
         outcomes = scratch.checkpoint(registrations.join(matches, "target_key", "left"))
         release.append(NEW_COMPANY_LINKS, new_links(outcomes.where("source_key IS NOT NULL"), company="company_id"))
-        release.append(
-            NEW_COMPANY_OUTCOMES,
-            outcomes.selectExpr(
-                "target_key AS change_id", "company_id", "source_key AS permit_number", "confidence", "evidence.total_receipts"
-            ),
-        )
+        keys = ("target_key AS change_id", "company_id", "source_key AS permit_number")
+        release.append(NEW_COMPANY_OUTCOMES, outcomes.selectExpr(*keys, "confidence", "evidence.total_receipts"))
 
     inserts = company_inserts(read_stream(store, COMPANY_CHANGES)).dropDuplicates(["change_id"])
     run_stream(store, NEW_COMPANY_OUTCOMES, inserts, match, interval)

@@ -13,8 +13,10 @@ SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp with time zone"
 
 def sql_of(job):
     """The SQL that states the job's result, or None."""
-    name = f"{job.__module__}_sql"
-    return getattr(importlib.import_module(name), job.__name__.upper(), None) if importlib.util.find_spec(name) else None
+    module = f"{job.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
 def run_sql(sql, data_dir):

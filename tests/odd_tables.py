@@ -102,7 +102,7 @@ REGISTRY = [
     source("undecided", schemas.OUTLETS, rules((*BY_NAME, 1)), active=None),
     source("exact_first", schemas.OUTLETS, rules((*BY_CITY, 0.5), (*BY_NAME, 0.5))),
     source("overweight", schemas.OUTLETS, rules((*BY_NAME, 0.7), (*BY_NAME, 0.7))),
-    source("odd_weights", schemas.OUTLETS, rules((*BY_NAME, "0.5"), (*BY_CITY, None), (*BY_CITY, True), (*BY_CITY, -1))),
+    source("odd_weights", schemas.OUTLETS, rules(*((*BY_NAME, weight) for weight in ("0.5", None, True, -1)))),
     source("not_text", schemas.OUTLETS, rules(("total_receipts", "company_name", "fuzzy", 1))),
     source("no_table", "elsewhere", rules((*BY_NAME, 1), ("", None, "Fuzzy", 0))),
     source("no_rules", schemas.OUTLETS, "[]"),
@@ -170,7 +170,12 @@ CSV_FILES = {
         '"10","","Parent","Twin Oaks Diner","5 Elm St","Waco","TX","007"',
         '"9",""",""","Parent","Twin Oaks Diner","5 Elm St","Waco","\\",""""',
     ],
-    "bare.csv": ["", ",,Parent,Río Café and Bakery of the Valley,1 A St,,,", ",,,,,,,", ' 2, a\\b ,"x,y",O\'Brien Bar,,,,'],
+    "bare.csv": [
+        "",
+        ",,Parent,Río Café and Bakery of the Valley,1 A St,,,",
+        ",,,,,,,",
+        ' 2, a\\b ,"x,y",O\'Brien Bar,,,,',
+    ],
     "header_only.csv": ["header"],
     "seven.csv": ["header", "1,2,3,4,5,6,7,8", "1,2,3,4,5,6,7"],
     "nine.csv": ["header", "1,2,3,4,5,6,7,8,"],

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from linkmill.operators import assignment, crowds, matcher
+from linkmill.operators import assignment, cells, crowds, matcher
 from linkmill.operators.links import company_candidates
 from linkmill.operators.name_search import name_thresholds
 from linkmill.operators.rules import PERMIT_SPEC
@@ -40,9 +40,9 @@ def mode(request, monkeypatch):
     """In the crowded mode, limits are so low that these few rows are searched at every level and tiled."""
     if request.param == "crowded":
         monkeypatch.setattr(matcher, "CROWD_PAIRS", 10)
-        monkeypatch.setattr(crowds, "MAX_COMPARED_PAIRS", 10)
-        monkeypatch.setattr(crowds, "MAX_COMPARED_SOURCES", 3)
-        monkeypatch.setattr(crowds, "TILE_ROWS", 16)
+        monkeypatch.setattr(cells, "MAX_COMPARED_PAIRS", 10)
+        monkeypatch.setattr(cells, "MAX_COMPARED_SOURCES", 3)
+        monkeypatch.setattr(cells, "TILE_ROWS", 16)
     return request.param
 
 
@@ -59,8 +59,8 @@ def chain(spark, mode):
 
 @pytest.mark.parametrize("min_confidence", [None, Decimal("0.66"), Decimal("0.90")])
 def test_pairs_are_those_of_a_full_comparison(chain, min_confidence):
-    pairs = chain(min_confidence).record_pairs()
-    assert rows_of(pairs, "target_key", "source_key", "confidence", *PERMIT_SPEC.scores) == sorted(expected(min_confidence))
+    pairs = chain(min_confidence).record_pairs().select("target_key", "source_key", "confidence", *PERMIT_SPEC.scores)
+    assert rows_of(pairs) == sorted(expected(min_confidence))
 
 
 def test_winners_are_the_most_confident_then_the_lowest_key(chain):

@@ -54,11 +54,12 @@ def test_distinct_counts_are_close(spark, any_dir):
 
 
 def test_quantiles_are_amounts_near_their_rank(spark, any_dir):
-    sorted_amounts = f"SELECT source_id, list_sort(list(receipts)) FROM {STORED_LINKS} WHERE receipts NOTNULL GROUP BY 1"
-    amounts = dict(run_sql(sorted_amounts, any_dir)[1])
+    sql = f"SELECT source_id, list_sort(list(receipts)) FROM {STORED_LINKS} WHERE receipts NOTNULL GROUP BY 1"
+    amounts = dict(run_sql(sql, any_dir)[1])
     quantiles = rows_of(estimates.approx_revenue_quantiles(spark, any_dir))
     assert len(quantiles) == 6 * len(amounts)
     for source_id, level, count, receipts in quantiles:
         ordered, slack = amounts[source_id], 0.001 * count + 1
         assert count == len(ordered) and receipts in ordered
-        assert bisect_left(ordered, receipts) + 1 - slack <= count * level / 100 <= bisect_right(ordered, receipts) + slack
+        first, last = bisect_left(ordered, receipts) + 1, bisect_right(ordered, receipts)
+        assert first - slack <= count * level / 100 <= last + slack

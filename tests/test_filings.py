@@ -106,8 +106,13 @@ def test_a_full_sample_is_published_in_text_order(spark, odd_dir, store_dir):
 
 
 def test_a_small_trial_finds_the_stand_in_of_each_company_that_has_one(spark, data, store_dir, tmp_path):
-    names = {1: "Zephyr Mountain Roofing Works", 10: "Amber Valley Creamery and Dairy", 11: "Marble Quarry Freight Lines"}
-    lines = [f"{number},,Parent,{name},1 Main St,Waco,TX," for number, name in {**names, 2: "Aardvark Left Out"}.items()]
+    names = {
+        1: "Zephyr Mountain Roofing Works",
+        10: "Amber Valley Creamery and Dairy",
+        11: "Marble Quarry Freight Lines",
+        2: "Aardvark Left Out",
+    }
+    lines = [f"{number},,Parent,{name},1 Main St,Waco,TX," for number, name in names.items()]
     folder = write_files(tmp_path / "csv", {"filings.csv": ["header", *lines]})
     report = employers.filings_to_match_report(
         spark, data.path, store_dir, csv_dir=folder, top=1, max_companies=3, max_permits=2

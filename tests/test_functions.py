@@ -52,10 +52,16 @@ def test_similarity_as_a_column_and_in_sql(spark, value_of, left, right, ratio):
 
 @pytest.mark.parametrize(
     ("name", "address", "confidence"),
-    [(9 / 20, 1 / 2, "0.59"), (9 / 16, 1 / 4, "0.63"), (23 / 30, 1, "0.86"), (42 / 49, 1, "0.91"), (44 / 53, 1, "0.90")],
+    [
+        (9 / 20, 1 / 2, "0.59"),
+        (9 / 16, 1 / 4, "0.63"),
+        (23 / 30, 1, "0.86"),
+        (42 / 49, 1, "0.91"),
+        (44 / 53, 1, "0.90"),
+    ],
 )
 def test_confidence_rounds_32_bit_similarities_half_up(spark, name, address, confidence):
-    pair = spark.sql(f"SELECT float({name}) AS name_similarity, true AS city_match, float({address}) AS address_similarity")
+    pair = spark.sql(f"SELECT float({name}), true, float({address})").toDF(*PERMIT_SPEC.scores)
     assert pair.select(PERMIT_SPEC.confidence).first()[0] == Decimal(confidence)
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from linkmill import TableStore
+from linkmill.operators.rules import PERMIT_SPEC
 from linkmill.plans import learning
 from linkmill.plans.learning_sql import SCORED_REVIEWS
 from linkmill.sources.schemas import COMPANIES, PERMITS, REVIEWS
@@ -27,7 +28,7 @@ def test_the_learned_weights_leave_no_slope_in_the_penalised_loss(spark, any_dir
     if not len(pairs):
         assert not terms
         return
-    weights = np.array([terms[term][0] for term in ("intercept", "name_similarity", "city_match", "address_similarity")])
+    weights = np.array([terms[term][0] for term in ("intercept", *PERMIT_SPEC.scores)])
     errors = 1 / (1 + np.exp(-pairs[:, :4] @ weights)) - pairs[:, 4]
     slope = errors @ pairs[:, :4] / len(pairs) + 0.001 * weights * [0, 1, 1, 1]
     assert np.abs(slope).max() < 1e-9

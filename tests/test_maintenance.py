@@ -73,7 +73,7 @@ def test_consolidation_moves_links_to_the_survivor(run):
     assert rows_of(merged, "id") == [("0-tie",), ("1-copy",), ("2-reordered",), ("h-outside",)]
     moved = store.read(LINKS).where("company_id = '0-tie'")
     assert rows_of(moved, "id") == [("l01",), ("l03",), ("l04",), ("l06",), ("l07",), ("l08",)]
-    assert rows_of(store.read(COMPANIES).join(merged, "id"), "id", "enrichment_count") == [("0-tie", 5)]
+    assert rows_of(store.read(COMPANIES).join(merged, "id"), "id", "enrichment_count") == [("0-tie", 6)]
 
 
 def test_updated_postings_equal_a_rebuild(run):

@@ -105,11 +105,11 @@ def test_a_stopped_batched_refresh_is_invisible_and_continues_without_redoing_wo
         return match(companies, *rest)
 
     monkeypatch.setattr(batches, "best_matches", recording)
-    assert refresh_in_batches(store, Decimal("0.60"), 2, stop_after=1) == batches.BatchProgress(1, 2, False)
+    assert refresh_in_batches(store, Decimal("0.60"), 2, stop_after=1) == batches.BatchProgress(2, 1, 2)
     restarted = reopened(store)
     assert rows_of(restarted.read(LINKS), "id") == [("old",), ("other",)]
     assert rows_of(restarted.read(COMPANIES).where("has_revenue_data"), "id") == [("c3",), ("c4",)]
-    assert refresh_in_batches(restarted, Decimal("0.60"), 2) == batches.BatchProgress(2, 2, True)
+    assert refresh_in_batches(restarted, Decimal("0.60"), 2) == batches.BatchProgress(2, 2, 2)
     assert matched == [["c1", "c2"], ["c3"]]
     assert rows_of(reopened(store).read(LINKS), *PAIRS) == LINKED
 

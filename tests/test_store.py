@@ -61,7 +61,8 @@ def test_upserts_and_appends_apply_in_order_and_survive_compaction(spark, store_
 
 
 def test_company_columns_that_the_library_does_not_know_are_kept(spark, data):
-    data.land_arrow(COMPANIES, arrow_table(COMPANIES, [company("c", "Name")]).append_column("owner", pa.array(["sales"])))
+    companies = arrow_table(COMPANIES, [company("c", "Name")])
+    data.land_arrow(COMPANIES, companies.append_column("owner", pa.array(["sales"])))
     store = TableStore(spark, data.path)
     create_views(store)
     assert rows_of(spark.sql("SELECT id, owner FROM companies")) == [("c", "sales")]

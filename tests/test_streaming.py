@@ -80,9 +80,11 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(spark, data, store_dir, monke
 
 def test_upkeep_leaves_the_links_of_unchanged_companies_alone(spark, odd_dir, store_dir):
     links.stream_company_link_upkeep(spark, odd_dir, store_dir)
-    before, after = TableStore(spark, odd_dir), TableStore(spark, odd_dir, store_dir)
-    unchanged = [store.read(LINKS).join(store.read(COMPANY_CHANGES), "company_id", "left_anti") for store in (before, after)]
-    assert rows_of(unchanged[0]) == rows_of(unchanged[1]) != []
+    before, after = (
+        rows_of(store.read(LINKS).join(store.read(COMPANY_CHANGES), "company_id", "left_anti"))
+        for store in (TableStore(spark, odd_dir), TableStore(spark, odd_dir, store_dir))
+    )
+    assert before == after != []
 
 
 def test_accepted_registrations_are_stored_as_links_with_evidence(spark, odd_dir, store_dir):
