@@ -89,7 +89,9 @@ class _Texts:
     @classmethod
     def of(cls, sides: DataFrame) -> "_Texts":
         spark = sides.sparkSession
-        partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        # Left to itself, Spark would size these tasks by the texts' few bytes, not by the cost of their trigrams.
+        configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+        partitions = max(spark.sparkContext.defaultParallelism, configured)
         distinct = sides.groupBy(sides.columns).agg(F.expr("count(*) AS copies")).repartition(partitions)
         rows, sizes = scratch.measure(
             distinct.withColumn("trigrams", trigrams("text")).selectExpr(

@@ -21,6 +21,7 @@ from tests.tables import company, frame, permit
 def unmerged(spark):
     """A session that neither merges small partitions nor broadcasts, as happens with large tables."""
     session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
