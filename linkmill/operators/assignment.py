@@ -2,8 +2,9 @@
 
 The result is that of going through all pairs by falling confidence, then target key, then source key, and
 taking a pair when both its records are free. Pairs influence each other only within a connected component,
-so components of bounded size are walked just like that, many at a time. In larger ones, each step takes
-all the pairs that nothing can precede, until what is left has fallen apart into small components too.
+so components are walked just like that, many at a time. Of a large component only the most confident pairs
+are walked; the records they take remove most of its other pairs, and the rest is tried again. Where too many
+pairs tie even for that, as among copies, distributed steps take all the pairs that nothing can precede.
 """
 
 from collections.abc import Iterator
@@ -16,14 +17,16 @@ from pyspark.sql import functions as F
 from linkmill.operators.candidates import Candidates
 from linkmill.operators.components import connected_components
 from linkmill.operators.ranking import top_per_group, with_position
-from linkmill.operators.skew import attach
+from linkmill.operators.skew import attach, task_count
 from linkmill.sources import scratch
 
 # The most record pairs of one component that a task walks through.
-MAX_WALKED_PAIRS = 5_000_000
+MAX_WALKED_PAIRS = 1_000_000
 
-# Steps over the large components before they are looked at again for small ones.
-STEPS_BETWEEN_SPLITS = 4
+# Distributed steps over tied pairs before the components are looked at again.
+STEPS_BETWEEN_WALKS = 4
+
+EDGES_PER_TASK = 2_000_000
 
 SIDES = ("target", "source")
 
@@ -35,30 +38,50 @@ def assign_one_to_one(candidates: Candidates) -> DataFrame:
     )
     free = {side: candidates.members(side) for side in SIDES}
     taken = []
+
+    def take(pairs: DataFrame) -> int:
+        pairs, count = scratch.spill(pairs)
+        taken.append(pairs)
+        for side in SIDES:
+            free[side], _ = scratch.spill(free[side].join(pairs, f"{side}_key", "left_anti"))
+        return count
+
     while True:
-        edges, sizes = scratch.measure(_with_component(scratch.spill(edges)[0]), large=F.count_if("is_large"))
-        taken.append(_walk(edges.where("NOT is_large"), free))
-        if not sizes["large"]:
-            return reduce(DataFrame.unionByName, taken)
-        edges = edges.where("is_large").select("target_profile", "source_profile", "confidence")
-        free = {side: _queued(keys, edges, side) for side, keys in free.items()}
-        for _ in range(STEPS_BETWEEN_SPLITS):
-            pairs, count = scratch.spill(_unopposed(_with_heads(edges, free), free))
-            if not count:
+        edges, left = scratch.measure(
+            _with_turns(*scratch.spill(edges)), waiting=F.count_if(~F.col("is_walked")), tied=F.count_if("is_tied")
+        )
+        walked = _walk(edges.where("is_walked"), free)
+        if not left["waiting"]:
+            return reduce(DataFrame.unionByName, taken, walked)
+        take(walked)
+        edges = edges.where("NOT is_walked").select("target_profile", "source_profile", "confidence")
+        free.update({side: _queued(keys, edges, side) for side, keys in free.items()})
+        for _ in range(STEPS_BETWEEN_WALKS if left["tied"] else 0):
+            if not take(_unopposed(_with_heads(edges, free), free)):
                 break
-            taken.append(pairs)
-            free = {side: scratch.spill(keys.join(pairs, f"{side}_key", "left_anti"))[0] for side, keys in free.items()}
         edges = _with_heads(edges, free)
 
 
-def _with_component(edges: DataFrame) -> DataFrame:
-    """Adds ``component`` and ``is_large``. Nodes are hashed; a collision only joins two components."""
+def _with_turns(edges: DataFrame, edge_count: int) -> DataFrame:
+    """Adds the ``component``, and whether the edge ``is_walked`` now or ``is_tied`` with too many at the top."""
+    # Nodes are hashed; a collision only joins two components.
     edges = edges.withColumn("node", F.xxhash64("target_profile"))
     hubs = edges.groupBy("source_profile").agg(F.min("node").alias("hub"))
     labels = connected_components(attach(edges, hubs, "source_profile").select("node", "hub"))
     edges = attach(edges, labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    is_large = F.expr(f"sum(double(target_copies) * source_copies) > {MAX_WALKED_PAIRS} AS is_large")
-    return attach(edges, edges.groupBy("component").agg(is_large), "component")
+    turns = (
+        edges.groupBy("component", "confidence")
+        .agg(F.expr("sum(double(target_copies) * source_copies) AS pairs"))
+        .selectExpr("*", "sum(pairs) OVER (PARTITION BY component ORDER BY confidence DESC) AS so_far")
+        .selectExpr(
+            "component",
+            "confidence",
+            f"so_far <= {MAX_WALKED_PAIRS} AS is_walked",
+            "NOT is_walked AND so_far = pairs AS is_tied",
+        )
+    )
+    tasks = task_count(edges.sparkSession, edge_count, EDGES_PER_TASK)
+    return attach(edges, turns, ["component", "confidence"]).repartition(tasks)
 
 
 def _walk(edges: DataFrame, free: dict[str, DataFrame]) -> DataFrame:

@@ -84,13 +84,16 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark):
 
 def test_large_components_are_assigned_in_steps_with_the_same_result(spark, monkeypatch):
     monkeypatch.setattr(assignment, "MAX_WALKED_PAIRS", 40)
-    monkeypatch.setattr(assignment, "STEPS_BETWEEN_SPLITS", 2)
+    monkeypatch.setattr(assignment, "STEPS_BETWEEN_WALKS", 2)
     monkeypatch.setattr(matcher, "CROWD_PAIRS", 10)
-    # Two hundred copies a side pair off in one step. The others tie across profiles whose keys alternate.
+    # Two hundred copies a side pair off in one step. The taverns tie across profiles whose keys alternate.
     companies = [company(f"c{number}", "Copy Shop", "Waco", "1 A St") for number in range(200)]
     permits = [permit(f"p{number}", "COPY SHOP", "WACO", "1 A ST") for number in range(180)]
     companies += [company(f"t{number}", "Tied Tavern", "Waco", "xxyxyyxxy"[number]) for number in range(9)]
     permits += [permit(f"u{number}", "TIED TAVERN", "WACO", "kkkzkzzx"[number]) for number in range(8)]
+    # These differ in confidence, so their most confident pairs can be walked first.
+    companies += [company(f"v{number}", "Graded Grocer", "Waco", f"{number * 7} Elm St") for number in range(9)]
+    permits += [permit(f"w{number}", "GRADED GROCER", "WACO", f"{number * 4} ELM ST") for number in range(9)]
     tables = frame(spark, COMPANIES, companies), frame(spark, PERMITS, permits)
     taken = assignment.assign_one_to_one(company_candidates(*tables, Decimal("0.60")))
     expected = brute_force.one_to_one(brute_force.candidates(companies, permits, Decimal("0.60")))
