@@ -6,24 +6,28 @@ from pyspark.sql import functions as F
 from linkmill.operators.skew import attach
 from linkmill.sources import scratch
 
+# At this many levels the lowest node leads, which folds any star at once. Later ones draw lots.
+ORDERED_LEVELS = 2
+
 
 def _leaders(edges: DataFrame, level: int) -> DataFrame:
-    """Per ``node``, its ``leader``: itself or a neighbour, whichever hashes lowest at this level."""
+    """Per ``node``, its ``leader``: itself or a neighbour, whichever comes first at this level."""
     ends = edges.selectExpr("explode(array(a, b)) AS node", "a", "b")
     lowest = F.expr(f"min(least({_drawn('a', level)}, {_drawn('b', level)})).node AS leader")
     return ends.groupBy("node").agg(lowest)
 
 
 def _drawn(node: str, level: int) -> str:
-    return f"struct(xxhash64({level}, {node}) AS lot, {node} AS node)"
+    lot = "0" if level < ORDERED_LEVELS else f"xxhash64({level}, {node})"
+    return f"struct({lot} AS lot, {node} AS node)"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label, one of its members, for every ``node`` that an edge joins to another node.
 
     ``edges`` has two columns of one type. Each level merges every node into its leader and keeps the edges
-    between different leaders. That removes a constant share of the nodes whatever the graph's shape, so
-    long chains take a logarithmic number of levels. No step gathers a node's neighbours in one place.
+    between different leaders. Drawing lots removes a constant share of the nodes whatever the graph's
+    shape, so long chains take a logarithmic number of levels. No step gathers a node's neighbours.
     """
     levels = []
     edges = edges.toDF("a", "b")

@@ -77,7 +77,7 @@ def trigram_postings_update(spark: SparkSession, data_dir: str, store_dir: str |
         .drop("sides")
     )
     with store.release() as release:
-        release.upsert(PERMIT_POSTINGS, difference.drop("is_added"), difference.where("is_added"))
+        release.upsert(PERMIT_POSTINGS, difference.where("is_added"), difference.drop("is_added"))
     return difference
 
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from linkmill.sources import files, scratch
 from linkmill.sources.schemas import COMPANIES, SCHEMAS
 
-# A table is rewritten as one folder once it has this many upserts, or this many folders of any kind.
+# This many upserts are merged into one, and a table of this many folders is rewritten as one.
 MAX_UPSERTS = 8
 MAX_FOLDERS = 256
 
@@ -55,16 +55,7 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         """The table's current rows."""
         table = self._describe(name)
-        schema = StructType.fromJson(table["schema"])
-        base, *upserts = table["layers"]
-        rows = self.spark.read.schema(schema).parquet(*base["paths"])
-        for upsert in upserts:
-            key = upsert["key"]
-            replaced = self.spark.read.schema(StructType([schema[k] for k in key])).parquet(upsert["replaces"])
-            same_key = [F.col(f"stored.{k}").eqNullSafe(F.col(f"replaced.{k}")) for k in key]
-            rows = rows.alias("stored").join(replaced.alias("replaced"), same_key, "left_anti")
-            rows = rows.unionByName(self.spark.read.schema(schema).parquet(*upsert["paths"]))
-        return rows
+        return self._read_layers(StructType.fromJson(table["schema"]), table["layers"])
 
     def read_or_empty(self, name: str, ddl: str | None = None) -> DataFrame:
         """The table's rows, or none with the given (by default the declared) schema if it does not exist."""
@@ -89,6 +80,20 @@ class Tables:
         ]
         return hashlib.sha256(json.dumps(states, sort_keys=True).encode()).hexdigest()
 
+    def _read_layers(self, schema: StructType, layers: list[dict[str, Any]]) -> DataFrame:
+        """Stacks layers of rows, each of which first removes the rows below it that have one of its keys."""
+        rows = self.spark.read.schema(schema).parquet(*layers[0]["paths"])
+        for layer in layers[1:]:
+            for key, path in layer["replaces"].items():
+                keys = self._read_keys(schema, key, path)
+                same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"replaced.{name}")) for name in keys.columns]
+                rows = rows.alias("stored").join(keys.alias("replaced"), same_key, "left_anti")
+            rows = rows.unionByName(self.spark.read.schema(schema).parquet(*layer["paths"]))
+        return rows
+
+    def _read_keys(self, schema: StructType, key: str, *paths: str) -> DataFrame:
+        return self.spark.read.schema(StructType([schema[name] for name in key.split(",")])).parquet(*paths)
+
     def _describe(self, name: str) -> dict[str, Any]:
         if name in self._manifest["tables"]:
             return self._manifest["tables"][name]
@@ -124,22 +129,22 @@ class Release(Tables):
         table = self._describe(name)
         path, count = self._write(name, rows.to(StructType.fromJson(table["schema"]).toNullable()))
         table["layers"][-1]["paths"].append(path)
-        self._extend(name, table)
+        self._manifest["tables"][name] = table
+        self._compact(name, table)
         return count
 
-    def upsert(self, name: str, keys: DataFrame, rows: DataFrame) -> int:
-        """Replaces all stored rows that agree with a row of ``keys`` by ``rows``, and returns their number.
+    def upsert(self, name: str, rows: DataFrame, *replaced: DataFrame) -> int:
+        """Adds rows in place of all stored ones that agree with a row of a ``replaced`` table in its columns.
 
         Only the keys and the new rows are written, so the cost follows the change and not the table.
         """
         if not self.exists(name):
             return self.overwrite(name, rows)
         table = self._describe(name)
-        replaced, _ = self._write(name, keys)
-        path, count = self._write(name, rows.to(StructType.fromJson(table["schema"]).toNullable()))
-        table["layers"].append({"key": keys.columns, "replaces": replaced, "paths": [path]})
-        self._extend(name, table)
-        return count
+        replaces = {",".join(keys.columns): self._write(name, keys)[0] for keys in replaced}
+        table["layers"].append({"replaces": replaces, "paths": []})
+        self._manifest["tables"][name] = table
+        return self.append(name, rows)
 
     def withdraw(self, name: str) -> None:
         """Stops publishing the table. Its files stay for readers of earlier releases."""
@@ -155,11 +160,17 @@ class Release(Tables):
         watched.write.parquet(path)
         return path, observation.get["rows"]
 
-    def _extend(self, name: str, table: dict[str, Any]) -> None:
-        self._manifest["tables"][name] = table
-        layers = table["layers"]
-        if len(layers) > MAX_UPSERTS or sum(len(layer["paths"]) for layer in layers) >= MAX_FOLDERS:
+    def _compact(self, name: str, table: dict[str, Any]) -> None:
+        base, *upserts = table["layers"]
+        if sum(len(layer["paths"]) for layer in table["layers"]) >= MAX_FOLDERS:
             self.overwrite(name, self.read(name))
+        elif len(upserts) >= MAX_UPSERTS:
+            schema, replaces = StructType.fromJson(table["schema"]), {}
+            for key in {key for layer in upserts for key in layer["replaces"]}:
+                paths = [layer["replaces"][key] for layer in upserts if key in layer["replaces"]]
+                replaces[key], _ = self._write(name, self._read_keys(schema, key, *paths).distinct())
+            path, _ = self._write(name, self._read_layers(schema, upserts))
+            table["layers"] = [base, {"replaces": replaces, "paths": [path]}]
 
 
 class TableStore(Tables):

@@ -49,6 +49,6 @@ def _stage(release: Release, parsed: DataFrame) -> None:
         .join(staged, PAGE_KEY, "left")
         .where("staged_response IS NULL OR response_id > staged_response")
     )
-    replaced = newer.select(PAGE_KEY)
-    release.upsert(STAGED_RECORDS, replaced, filing_pages.page_records(parsed, newer, "response_id", "fetched_at"))
-    release.upsert(STAGED_PAGES, replaced, newer.selectExpr(*PAGE_KEY, "response_id AS staged_response"))
+    replaced = newer.where("staged_response IS NOT NULL").select(PAGE_KEY)
+    release.upsert(STAGED_RECORDS, filing_pages.page_records(parsed, newer, "response_id", "fetched_at"), replaced)
+    release.upsert(STAGED_PAGES, newer.selectExpr(*PAGE_KEY, "response_id AS staged_response"), replaced)

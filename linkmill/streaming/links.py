@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkmill.functions.confidence import MIN_CONFIDENCE, band_counts
+from linkmill.functions.time import utc_day
 from linkmill.operators import changes
 from linkmill.operators.links import best_matches, new_links
 from linkmill.operators.similarity_join import RepeatedJoin
@@ -28,20 +29,17 @@ APPLIED_COMPANY_CHANGES = "applied_company_changes"
 
 _APPLIED_CHANGE = "company_id string, last_change_id bigint, is_deleted boolean"
 
-MICROS_PER_DAY = 86_400_000_000
-
 
 def stream_daily_link_quality(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, interval: str | None = None
 ) -> DataFrame:
     """Keep link volume and confidence bands per UTC day and source; a late link counts toward its own day."""
     store = TableStore(spark, data_dir, store_dir)
-    utc_day = F.expr(f"date_from_unix_date(int(floor(unix_micros(matched_at) / {MICROS_PER_DAY})))")
     high, medium, total = band_counts("match_confidence")
     figures = (
         read_stream(store, LINKS)
         .where("matched_at IS NOT NULL")
-        .groupBy(utc_day.alias("match_day"), "source_id")
+        .groupBy(utc_day("matched_at").alias("match_day"), "source_id")
         .agg(
             total,
             high,
@@ -67,20 +65,18 @@ def stream_company_link_upkeep(
     """
     store = TableStore(spark, data_dir, store_dir)
     permits, join = store.read(PERMITS), RepeatedJoin()
-    is_permit = f"source_id = '{PERMIT_SOURCE_ID}'"
 
     def relink(release: Release, latest: DataFrame) -> None:
-        alive = latest.where("NOT is_deleted")
         decisions = latest.selectExpr("id AS company_id", "change_id AS last_change_id", "is_deleted")
-        stored = release.read_or_empty(LINKS).select("company_id", "source_id").distinct()
-        outdated = stored.join(decisions, "company_id").where(f"is_deleted OR {is_permit}")
-        fresh = new_links(best_matches(alive, permits, min_confidence, join=join))
-        release.upsert(LINKS, outdated.select(stored.columns), fresh)
-        release.upsert(APPLIED_COMPANY_CHANGES, decisions.select("company_id"), decisions)
+        changed, deleted = decisions.select("company_id"), decisions.where("is_deleted").select("company_id")
+        fresh = new_links(best_matches(latest.where("NOT is_deleted"), permits, min_confidence, join=join))
+        release.upsert(LINKS, fresh, deleted, changed.withColumn("source_id", F.lit(PERMIT_SOURCE_ID)))
+        release.upsert(APPLIED_COMPANY_CHANGES, decisions, changed)
 
     latest_changes = changes.latest_company_changes(read_stream(store, COMPANY_CHANGES))
     run_stream(store, APPLIED_COMPANY_CHANGES, latest_changes, relink, interval)
 
+    is_permit = f"source_id = '{PERMIT_SOURCE_ID}'"
     permit = F.expr(f"max(struct(source_record_id, match_confidence)) FILTER (WHERE {is_permit}) AS permit")
     links = store.read_or_empty(LINKS).groupBy("company_id").agg(permit, F.count("*").alias("links"))
     applied = store.read_or_empty(APPLIED_COMPANY_CHANGES, _APPLIED_CHANGE)
@@ -111,7 +107,7 @@ def stream_permit_rematch(
         permits = scratch.checkpoint(changes.merge_permits(release.read(PERMITS), latest))
         unchanged = release.read(COMPANIES).withColumn("effect", F.lit("none"))
         revise_permit_links(release, unchanged, permits, min_confidence)
-        release.upsert(PERMITS, latest.select(PERMIT_KEY), latest.where("NOT is_deleted"))
+        release.upsert(PERMITS, latest.where("NOT is_deleted"), latest.select(PERMIT_KEY))
         mark_links_current(release, min_confidence)
 
     latest_changes = changes.latest_permit_changes(read_stream(store, PERMIT_CHANGES))

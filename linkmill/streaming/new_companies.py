@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkmill.functions.confidence import MIN_CONFIDENCE
+from linkmill.functions.time import MICROS_PER_DAY, utc_day
 from linkmill.operators.changes import INSERT, company_inserts
 from linkmill.operators.links import best_matches, is_matchable, new_links
 from linkmill.operators.matcher import find_candidates
@@ -88,9 +89,11 @@ def stream_new_company_permit_pairs(
     ).union(permits.selectExpr("false", "change_id", "changed_at", PERMIT_KEY, *PERMIT_FIELDS))
 
     def pair_up(release: Release, arrived: DataFrame) -> None:
-        earlier = release.read_or_empty(SEEN_INSERTS, arrived.schema.toDDL())
+        arrived = arrived.withColumn("day", utc_day("changed_at"))
+        reach = arrived.selectExpr(f"min(day) - {max_days_apart}", f"max(day) + {max_days_apart}").first()
+        earlier = release.read_or_empty(SEEN_INSERTS, arrived.schema.toDDL()).where(F.col("day").between(*reach))
         release.append(NEW_BUSINESS_PAIRS, _new_pairs(arrived, earlier, min_confidence, max_days_apart))
-        release.append(SEEN_INSERTS, arrived.sortWithinPartitions("changed_at"))
+        release.append(SEEN_INSERTS, arrived.sortWithinPartitions("day"))
 
     run_stream(store, NEW_BUSINESS_PAIRS, inserts.dropDuplicates(["is_company", "change_id"]), pair_up, interval)
     return store.read_or_empty(NEW_BUSINESS_PAIRS, _PAIR)
@@ -98,11 +101,10 @@ def stream_new_company_permit_pairs(
 
 def _new_pairs(arrived: DataFrame, earlier: DataFrame, min_confidence: Decimal, days: int) -> DataFrame:
     """The pairs close in time of which at least one side has just arrived."""
-    span = f"{days * 86_400_000_000}L"
+    span = f"{days * MICROS_PER_DAY}L"
     period = f"floor(unix_micros(changed_at) / {span})"
     around = f"explode(sequence({period} - 1, {period} + 1)) AS period"
-    nearby = earlier.join(arrived.selectExpr(around).distinct(), F.expr(f"period = {period}"), "left_semi")
-    rows = arrived.withColumn("is_new", F.lit(True)).unionByName(nearby.withColumn("is_new", F.lit(False)))
+    rows = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
     rows = rows.withColumn("insert", F.struct("change_id", "record_key", "changed_at"))
 
     # A permit lies in one partition: its period, and whether it is new. A company looks into the periods

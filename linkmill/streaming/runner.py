@@ -56,5 +56,5 @@ def keep_aggregate(
     store: TableStore, table: str, aggregate: DataFrame, key: list[str], interval: str | None = None
 ) -> DataFrame:
     """Mirrors a streaming aggregate in a stored table, rewriting only the groups that change, and returns it."""
-    run_stream(store, table, aggregate, lambda release, rows: release.upsert(table, rows.select(key), rows), interval)
+    run_stream(store, table, aggregate, lambda release, rows: release.upsert(table, rows, rows.select(key)), interval)
     return store.read_or_empty(table, aggregate.schema.toDDL())

@@ -46,18 +46,21 @@ def test_the_last_release_is_found_whatever_its_number(spark, store_dir):
         assert TableStore(spark, None, store_dir).note("number") == number
 
 
-def test_upserts_and_appends_apply_in_order_and_survive_compaction(spark, store_dir, table, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERTS", 2)
+@pytest.mark.parametrize(("max_upserts", "max_folders", "folders"), [(9, 9, 7), (2, 9, 4), (9, 4, 1)])
+def test_upserts_and_appends_apply_in_order_however_they_are_compacted(
+    spark, store_dir, table, monkeypatch, max_upserts, max_folders, folders
+):
+    monkeypatch.setattr(store_module, "MAX_UPSERTS", max_upserts)
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", max_folders)
     store = TableStore(spark, None, store_dir)
     with store.release() as release:
-        release.append("t", table(("a", 1), ("a", 2), ("b", 1), (None, 1)))
-        release.upsert("t", table(("a", 0), (None, 0)).select("key"), table((None, 2)))
+        release.append("t", table(("a", 1), ("a", 2), ("b", 1), ("c", 1), ("d", 2), (None, 1)))
+        release.upsert("t", table((None, 5), ("e", 2)), table(("a", 0), (None, 0)).select("key"))
         release.append("t", table(("a", 3)))
-    assert rows_of(store.read("t")) == [(None, 2), ("a", 3), ("b", 1)]
     with store.release() as release:
-        release.upsert("t", table(("b", 0)).select("key"), table(("b", 4)))
-    assert rows_of(store.read("t")) == [(None, 2), ("a", 3), ("b", 4)]
-    assert len({path.rpartition("/")[0] for path in store.read("t").inputFiles()}) == 1
+        release.upsert("t", table(("b", 4)), table(("b", 0)).select("key"), table(("", 2)).select("value"))
+    assert rows_of(store.read("t")) == [(None, 5), ("a", 3), ("b", 4), ("c", 1)]
+    assert len({path.rpartition("/")[0] for path in store.read("t").inputFiles()}) == folders
 
 
 def test_company_columns_that_the_library_does_not_know_are_kept(spark, data):
