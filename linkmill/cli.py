@@ -9,6 +9,7 @@ import json
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import DataFrame
 
@@ -65,14 +66,22 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _decimal(text: str) -> Decimal:
+    try:
+        return Decimal(text)
+    except InvalidOperation:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a number") from None
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = f"--{parameter.name.replace('_', '-')}"
     if parameter.annotation is bool:
         command.add_argument(flag, action="store_true")
         return
     value_type = (typing.get_args(parameter.annotation) or (parameter.annotation,))[0]
+    parse = _decimal if value_type is Decimal else value_type
     count = "+" if typing.get_origin(parameter.annotation) is Sequence else None
-    command.add_argument(flag, type=value_type, nargs=count, default=parameter.default, help="default: %(default)s")
+    command.add_argument(flag, type=parse, nargs=count, default=parameter.default, help="default: %(default)s")
 
 
 def build_parser() -> argparse.ArgumentParser:

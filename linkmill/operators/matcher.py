@@ -30,6 +30,8 @@ def find_candidates(
     Keys must be unique. The inputs are read more than once, so checkpoint those that are costly to compute.
     """
     min_confidence = Decimal(str(min_confidence or 0))
+    if not 0 <= min_confidence <= 1:
+        raise ValueError(f"the minimum confidence must lie from 0 to 1, not at {min_confidence}")
     search = NameSearch.plan(targets, sources, spec, min_confidence, join)
     name_pairs, sizes = scratch.measure(
         search.run(),

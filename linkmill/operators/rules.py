@@ -1,5 +1,6 @@
 """Match rules, and the confidence that they give a pair of records."""
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from decimal import Decimal
@@ -74,6 +75,8 @@ class MatchSpec:
             raise ValueError("the first rule must be fuzzy")
         if len(set(self.scores)) < len(self.rules):
             raise ValueError("every rule needs a score column of its own")
+        if not all(re.fullmatch(r"[a-z]\w*_\w+", score) for score in self.scores):
+            raise ValueError("score columns must be named like 'name_similarity'; single words are the matcher's own")
         if any(rule.weight < 0 for rule in self.rules):
             raise ValueError("weights must not be negative")
         if sum(Decimal(str(rule.weight)) for rule in self.rules) > 1:
@@ -103,11 +106,11 @@ class MatchSpec:
 
     def target_value(self, rule: Rule) -> Column:
         """The target's field as the rule compares it."""
-        return F.upper(or_empty(rule.target_field))
+        return F.upper(or_empty(F.col(rule.target_field).cast("string")))
 
     def source_value(self, rule: Rule) -> Column:
         """The source's field as the rule compares it."""
-        value = or_empty(rule.source_field)
+        value = or_empty(F.col(rule.source_field).cast("string"))
         return F.upper(value) if self.upper_source else value
 
     def similarity_needed(self, min_confidence: Decimal, failed: Rule | None = None) -> float:

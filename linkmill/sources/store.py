@@ -180,8 +180,9 @@ class TableStore(Tables):
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None, store_dir: str | None = None):
-        folder = store_dir or scratch.new_folder(spark, "store")
-        super().__init__(spark, data_dir, folder, {"tables": {}, "notes": {}})
+        folder = files.absolute(spark, str(store_dir)) if store_dir else scratch.new_folder(spark, "store")
+        inputs = files.absolute(spark, str(data_dir)) if data_dir else None
+        super().__init__(spark, inputs, folder, {"tables": {}, "notes": {}})
         self.release_number = self._last_release_number() if store_dir else 0
         if self.release_number:
             self._manifest = json.loads(files.read_text(spark, self._manifest_path(self.release_number)))

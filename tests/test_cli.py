@@ -5,6 +5,8 @@ import re
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
+
 from linkmill import cli
 
 
@@ -16,6 +18,8 @@ def test_keyword_parameters_become_typed_options():
     assert (batched.min_confidence, batched.batch_size) == (Decimal("0.75"), 5000)
     assert parsed("approx_revenue_quantiles", "--percent-levels", "5", "95").percent_levels == [5, 95]
     assert parsed("constraint_audit", "--strict").strict is True
+    with pytest.raises(SystemExit):
+        parsed("refresh_standard", "--min-confidence", "high")
     assert "refresh_standard" in cli.build_parser().format_help()
 
 

@@ -69,10 +69,11 @@ def test_confidence_rounds_32_bit_similarities_half_up(spark, name, address, con
     ("rules", "message"),
     [
         ([], "at least one rule"),
-        ([("a", False, 0.5)], "must be fuzzy"),
-        ([("a", True, 0.5), ("a", False, 0.5)], "of its own"),
-        ([("a", True, 0.5), ("b", False, -0.1)], "negative"),
-        ([("a", True, 0.7), ("b", False, 0.31)], "at most 1"),
+        ([("a_b", False, 0.5)], "must be fuzzy"),
+        ([("key", True, 0.5)], "must be named like"),
+        ([("a_b", True, 0.5), ("a_b", False, 0.5)], "of its own"),
+        ([("a_b", True, 0.5), ("c_d", False, -0.1)], "negative"),
+        ([("a_b", True, 0.7), ("c_d", False, 0.31)], "at most 1"),
     ],
 )
 def test_unusable_rules_are_refused(rules, message):

@@ -133,6 +133,11 @@ def test_a_batch_size_below_one_is_refused(store):
         refresh_in_batches(store, Decimal("0.60"), 0)
 
 
+def test_a_confidence_given_in_percent_is_refused_instead_of_removing_every_link(store):
+    with pytest.raises(ValueError, match="from 0 to 1"):
+        refresh(store, Decimal(60))
+
+
 def test_a_verified_link_keeps_its_id_time_and_evidence(spark, store):
     refresh_keep_verified(spark, store.data_dir, store.store_dir)
     assert rows_of(reopened(store).read(LINKS).where("company_id != 'c2'")) == rows_of(store.read(LINKS))
