@@ -41,7 +41,7 @@ class Cells:
     """The cells of a name search, and both sides' profiles.
 
     ``rows`` are the name pairs with ``points``, their rounded value ``lowest``, and ``by_name``, the
-    confidence that the name alone earns. ``profiles`` are each side's records merged, with their ``copies``.
+    confidence that the name alone earns.
     """
 
     def __init__(self, search: NameSearch, name_pairs: DataFrame):
@@ -64,14 +64,25 @@ class Cells:
             {"points": points, "lowest": to_confidence(points), "by_name": to_confidence(by_name)}
         )
         merged = F.min("key").alias("key"), F.count("*").alias("copies")
-        self.profiles = {
+        self._profiles = {
             side: scratch.checkpoint(records.groupBy("partition", *spec.scores).agg(*merged))
             for side, records in search.records.items()
         }
+        self._members: dict[str, DataFrame] = {}
+
+    def members(self, side: str) -> DataFrame:
+        """Every ``<side>_key`` with its ``<side>_profile``."""
+        if side not in self._members:
+            profiles = self._profiles[side].withColumnRenamed("key", "profile").hint("merge")
+            records = attach(self._search.records[side], profiles, ["partition", *self._search.spec.scores])
+            # As part of a larger plan, adaptive execution may leave this join's hot profiles unsplit.
+            members = records.selectExpr(f"key AS {side}_key", f"profile AS {side}_profile")
+            self._members[side] = scratch.checkpoint(members)
+        return self._members[side]
 
     def side(self, side: str) -> DataFrame:
         """The 'target' or 'source' profiles, ready to be joined to cells."""
-        return as_side(side, self.profiles[side], self._search)
+        return as_side(side, self._profiles[side], self._search)
 
     def pairs_reaching(self, confidence: Decimal, where: str = "true") -> DataFrame:
         """The scored profile pairs that reach the confidence, in the cells that meet the condition."""

@@ -31,9 +31,7 @@ class CrowdedCandidates(Candidates):
         return self._cells.pairs_reaching(self.min_confidence)
 
     def members(self, side: str) -> DataFrame:
-        profiles = self._cells.profiles[side].withColumnRenamed("key", "profile")
-        records = self.search.records[side].join(profiles.hint("merge"), ["partition", *self.spec.scores])
-        return records.selectExpr(f"key AS {side}_key", f"profile AS {side}_profile")
+        return self._cells.members(side)
 
     def for_targets(self, facts: DataFrame) -> DataFrame:
         by_profile = facts.withColumnRenamed("target_key", "target_profile")

@@ -99,7 +99,7 @@ def cross_source_entities(
         clusters(links.select("company_id").distinct(), edges).toDF("company_id", "entity_id", "company_count")
     )
     counts = (
-        links.join(members, "company_id")
+        attach(links, members, "company_id")
         .groupBy("entity_id", "source_id")
         .agg(F.count_distinct("source_record_id").alias("records"))
         .groupBy("entity_id")

@@ -7,6 +7,7 @@ from linkmill.operators import changes
 from linkmill.operators.constraints import LINK_IDENTITY
 from linkmill.operators.links import of_companies
 from linkmill.operators.reviews import latest_verdicts
+from linkmill.operators.skew import attach
 from linkmill.operators.summaries import add_summary_columns
 from linkmill.plans.refresh import summarise
 from linkmill.sources import scratch
@@ -93,7 +94,7 @@ def review_verdicts_apply(spark: SparkSession, data_dir: str, store_dir: str | N
     verdicts = latest_verdicts(store.read(REVIEWS)).selectExpr(
         "company_id", f"'{PERMIT_SOURCE_ID}' AS source_id", f"{PERMIT_KEY} AS source_record_id", "is_match"
     )
-    judged = links.join(verdicts, list(LINK_IDENTITY), "left")
+    judged = attach(links, verdicts, list(LINK_IDENTITY), "left")
     with store.release() as release:
         kept = judged.where("is_match IS NOT FALSE").withColumn("is_verified", F.coalesce("is_match", "is_verified"))
         release.overwrite(LINKS, kept.select(links.columns))

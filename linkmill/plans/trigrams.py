@@ -45,8 +45,7 @@ def trigram_postings(spark: SparkSession, data_dir: str, store_dir: str | None =
     records = names.repartition(task_count(spark, sizes["postings"] or 0, POSTINGS_PER_TASK), "record_key")
     rarest_first = Window.partitionBy("record_key", "side").orderBy("record_count", "trigram")
     postings = (
-        _occurrences(records)
-        .join(by_size(counts, sizes["bytes"]), "trigram")
+        attach(_occurrences(records), by_size(counts, sizes["bytes"]), "trigram")
         .select("side", "record_key", "trigram", "set_size", "record_count")
         .withColumn("rarity_rank", F.row_number().over(rarest_first))
     )
