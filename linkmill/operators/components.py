@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linkmill.operators.skew import attach
 from linkmill.sources import scratch
 
-# At this many levels the lowest node leads, which folds any star at once. Later ones draw lots.
+# In the first levels the lowest node leads, and two of those fold any star. Later levels draw lots.
 ORDERED_LEVELS = 2
 
 

@@ -26,8 +26,10 @@ SKETCH = tuple(f"bits{word}" for word in range(4))
 # Token frequencies are counted in this many hash slots, which bounds their broadcast.
 FREQUENCY_SLOTS = 1 << 19
 
-# Beyond this many tokens a text fills the sketch, and has to meet its partners in several buckets instead.
+# Beyond LONG_TEXT_TOKENS a text fills the sketch, and has to meet its partners in several buckets instead.
+# SPARE_SHARE, below 1, is how much of the further overlap that such partners must have is asked for there.
 LONG_TEXT_TOKENS = 64
+SPARE_SHARE = 0.4
 
 MINHASHES = 108
 MINHASH_RECALL = 0.99
@@ -62,7 +64,7 @@ def prefix_signatures(texts: DataFrame, sample: DataFrame) -> DataFrame:
             "size",
             "xxhash64(block_hash, token) AS bucket",
             f"row_number() {common_first} AS remaining",
-            f"int(0.4D * threshold * greatest(size - {LONG_TEXT_TOKENS}, 0)) AS spare",
+            f"int({SPARE_SHARE}D * threshold * greatest(size - {LONG_TEXT_TOKENS}, 0)) AS spare",
             *sketch,
         )
     )
@@ -78,7 +80,7 @@ def _lowest_threshold(band_width: int) -> float:
 def _summary(tokens: str) -> Column:
     """Per non-empty token array: the words of its sketch, then its minimum under each of the hash functions.
 
-    In NumPy this takes a tenth of the time that a hundred aggregates take in the JVM.
+    NumPy does this several times faster than a hundred aggregates do in the JVM.
     """
     multipliers = np.random.RandomState(0).randint(1 << 62, size=MINHASHES, dtype=np.int64) * 2 + 1
 

@@ -128,6 +128,9 @@ class Release(Tables):
             return self.overwrite(name, rows)
         table = self._describe(name)
         path, count = self._write(name, rows.to(StructType.fromJson(table["schema"]).toNullable()))
+        if name not in self._manifest["tables"]:
+            # An input may be partitioned into subfolders, and then cannot be read together with other paths.
+            table["layers"].append({"replaces": {}, "paths": []})
         table["layers"][-1]["paths"].append(path)
         self._manifest["tables"][name] = table
         self._compact(name, table)

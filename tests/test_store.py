@@ -10,7 +10,7 @@ from linkmill.sources import scratch
 from linkmill.sources import store as store_module
 from linkmill.sources.schemas import COMPANIES, LINKS
 from tests.comparison import rows_of
-from tests.tables import arrow_table, company
+from tests.tables import arrow_table, company, frame
 
 
 @pytest.fixture
@@ -72,6 +72,15 @@ def test_company_columns_that_the_library_does_not_know_are_kept(spark, data):
     assert store.read_or_empty(LINKS).isEmpty()
 
 
+def test_rows_can_be_appended_to_a_partitioned_input(spark, data):
+    stored = frame(spark, COMPANIES, [company("a", "A", "Waco")])
+    stored.write.partitionBy("city").parquet(f"{data.path}/{COMPANIES}.parquet")
+    store = TableStore(spark, data.path)
+    with store.release() as release:
+        release.append(COMPANIES, frame(spark, COMPANIES, [company("b", "B", "Tyler")]))
+    assert rows_of(store.read(COMPANIES), "id", "city") == [("a", "Waco"), ("b", "Tyler")]
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
