@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from linkmill.operators import assignment, cells, crowds, matcher
 from linkmill.operators.links import company_candidates
 from linkmill.operators.name_search import name_thresholds
-from linkmill.operators.rules import PERMIT_SPEC
+from linkmill.operators.rules import PERMIT_SPEC, Rule, score_pairs
 from linkmill.plans.entities import duplicate_clusters
 from linkmill.sources.schemas import COMPANIES, PERMITS
 from tests import brute_force
@@ -85,6 +86,19 @@ def test_counts_and_agreement_patterns(chain):
     assert rows_of(counted) == sorted((*pattern, count) for pattern, count in patterns.items())
 
 
+@pytest.mark.parametrize("weights", [(1,), (0.7, 0.3), (0, 0.5, 0.5), (0.3, 0.1, 0.3, 0.3)])
+def test_other_rules_give_the_winners_of_scoring_every_pair(spark, weights):
+    available = (*PERMIT_SPEC.rules, Rule("city_similarity", "city", "taxpayer_city", fuzzy=True, weight=0))
+    spec = replace(PERMIT_SPEC, rules=tuple(replace(rule, weight=weight) for rule, weight in zip(available, weights)))
+    companies, permits = frame(spark, COMPANIES, CHAIN_COMPANIES), frame(spark, PERMITS, CHAIN_PERMITS)
+    every_pair = score_pairs(companies.join(permits), spec).where(spec.is_candidate).where("confidence >= 0.60")
+    ranked = sorted(rows_of(every_pair, "id", spec.source_key, "confidence"), key=lambda pair: -pair[2])
+    best = sorted({pair[0]: pair for pair in reversed(ranked)}.values())
+    plain = company_candidates(companies, permits, Decimal("0.60"), spec)
+    for candidates in (crowds.CrowdedCandidates(**vars(plain)), plain):
+        assert rows_of(candidates.winners(), "target_key", "source_key", "confidence") == best
+
+
 def test_duplicate_clusters_follow_all_pairs(spark, mode):
     fields = ("company_name", "city", "address_line_1")
     mirror = [permit(row["id"], *((row[name] or "").upper() for name in fields)) for row in CHAIN_COMPANIES]
