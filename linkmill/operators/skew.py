@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from linkmill.sources import scratch
 
-# Only this many of the largest keys are tiled, which bounds the broadcast. Others are joined whole.
-MAX_TILED_KEYS = 1_000_000
-
 MAX_BROADCAST_BYTES = 32 << 20
 JOINED_ROWS_PER_TASK = 2_000_000
+GRID_BYTES = 32
+
+# A salted key is cut into parts of SALTED_ROWS rows, or of one in SALTED_PARTS of all rows if that is more.
+SALTED_ROWS = 256
+SALTED_PARTS = 1_000_000
 
 
 def task_count(spark: SparkSession, rows: float, rows_per_task: int) -> int:
@@ -36,6 +38,31 @@ def attach(rows: DataFrame, facts: DataFrame, on: str | list[str], how: str = "i
     return rows.join(facts.hint("rebalance"), on, how)
 
 
+def salted_join(rows: DataFrame, facts: DataFrame, key: str, row_id: str, how: str = "inner") -> DataFrame:
+    """Joins rows to a few facts per key, dealing the rows of each hot key out to several tasks.
+
+    ``facts`` is computed now. Its column ``key_rows`` says how many rows have the key, and ``row_id`` is a
+    column of the rows that varies within a key. Only the hot keys are broadcast, and fewer than SALTED_PARTS
+    keys can each hold more than one in SALTED_PARTS of the rows.
+    """
+    facts, found = scratch.store(facts, total=F.sum("key_rows"), largest=F.max("key_rows"))
+    part_rows = max(SALTED_ROWS, math.ceil((found["total"] or 0) / SALTED_PARTS))
+    if (found["largest"] or 0) <= part_rows:
+        return rows.join(facts, key, how)
+    parts = F.ceil(F.col("key_rows") / part_rows)
+    hot = facts.where(F.col("key_rows") > part_rows).select(key, parts.alias("_parts")).distinct()
+    salt = F.pmod(F.xxhash64(row_id), F.coalesce("_parts", F.lit(1)))
+    salted = rows.join(F.broadcast(hot), key, "left").withColumn("_salt", salt)
+    copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return salted.join(copies, [key, "_salt"], how).drop("_parts", "_salt")
+
+
+def salted_lookup(rows: DataFrame, facts: DataFrame, key: str, row_id: str) -> DataFrame:
+    """:func:`salted_join` for facts that lack ``key_rows``. The rows are read twice, first to count their keys."""
+    counts = rows.groupBy(key).agg(F.count("*").alias("key_rows"))
+    return salted_join(rows, counts.join(facts, key), key, row_id).drop("key_rows")
+
+
 def by_size(rows: DataFrame, measured_bytes: float | None) -> DataFrame:
     """Marks one side of a join for broadcast if its measured size allows, and for a merge join if not."""
     return rows.hint("broadcast" if (measured_bytes or 0) <= MAX_BROADCAST_BYTES else "merge")
@@ -66,33 +93,39 @@ class Tiling:
         self._tasks = tasks
         self._grids = None
         if sizes is not None:
-            largest = F.greatest("left_rows", "right_rows")
-            hot = sizes.where(largest > tile_rows).orderBy(largest.desc(), "key").limit(MAX_TILED_KEYS)
             grids, found = scratch.measure(
-                hot.selectExpr(
+                sizes.where(F.greatest("left_rows", "right_rows") > tile_rows).selectExpr(
                     "key AS grid_key",
                     f"greatest(ceil(left_rows / {tile_rows}), 1) AS grid_rows",
                     f"greatest(ceil(right_rows / {tile_rows}), 1) AS grid_columns",
                 )
             )
             if found["rows"]:
-                self._grids, self.keys = F.broadcast(grids), [*on, "tile"]
+                self._grids, self.keys = by_size(grids, found["rows"] * GRID_BYTES), [*on, "tile"]
 
     def left(self, rows: DataFrame, row_id: str) -> DataFrame:
         """The left side, partitioned for the join. ``row_id`` is a column that varies within a key."""
-        first = f"pmod(xxhash64({row_id}), grid_rows) * grid_columns"
-        return self._spread(rows, f"sequence({first}, {first} + grid_columns - 1)")
+        return self.left_tiles(rows, row_id).repartition(self._tasks, *self.keys).hint("merge")
 
     def right(self, rows: DataFrame, row_id: str) -> DataFrame:
         """The right side, partitioned for the join. ``row_id`` is a column that varies within a key."""
+        return self.right_tiles(rows, row_id).repartition(self._tasks, *self.keys).hint("merge")
+
+    def left_tiles(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """The left rows, once per tile that they belong to."""
+        first = f"pmod(xxhash64({row_id}), grid_rows) * grid_columns"
+        return self._tiled(rows, f"sequence({first}, {first} + grid_columns - 1)")
+
+    def right_tiles(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """The right rows, once per tile that they belong to."""
         first = f"pmod(xxhash64({row_id}), grid_columns)"
-        return self._spread(rows, f"sequence({first}, grid_rows * grid_columns - 1, grid_columns)")
+        return self._tiled(rows, f"sequence({first}, grid_rows * grid_columns - 1, grid_columns)")
 
-    def _spread(self, rows: DataFrame, tiles: str) -> DataFrame:
-        if self._grids is not None:
-            with_grid = rows.join(self._grids, F.xxhash64(*self._on) == F.col("grid_key"), "left")
-            rows = with_grid.selectExpr(*rows.columns, f"explode(coalesce({tiles}, array(0L))) AS tile")
-        return rows.repartition(self._tasks, *self.keys).hint("merge")
+    def _tiled(self, rows: DataFrame, tiles: str) -> DataFrame:
+        if self._grids is None:
+            return rows
+        with_grid = rows.join(self._grids, F.xxhash64(*self._on) == F.col("grid_key"), "left")
+        return with_grid.selectExpr(*rows.columns, f"explode(coalesce({tiles}, array(0L))) AS tile")
 
 
 def tiled_join(

@@ -46,13 +46,29 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """:func:`create` for a UTF-8 file."""
+    create(spark, path, text.encode())
+
+
+def create(spark: SparkSession, path: str, content: bytes) -> None:
     """Creates a file that appears whole or not at all. Raises FileExistsError if the path is taken."""
     file_system, location = _resolve(spark, path)
     draft = location.suffix(f".draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(path)
+
+
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Gives the files that Spark has just written to a folder the suffix of their real format."""
+    file_system, location = _resolve(spark, folder)
+    for status in file_system.listStatus(location):
+        name = status.getPath().getName()
+        if name.endswith(old):
+            renamed = spark._jvm.org.apache.hadoop.fs.Path(location, name.removesuffix(old) + new)
+            if not file_system.rename(status.getPath(), renamed):
+                raise OSError(f"{name} in {folder} could not be renamed")

@@ -47,17 +47,23 @@ def measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, An
     return checkpoint(watched), observation.get
 
 
-def spill(rows: DataFrame, spark: SparkSession | None = None) -> tuple[DataFrame, int]:
-    """Writes the rows as a table and returns them as read back, in ``spark`` if given, with their number.
+def store(rows: DataFrame, spark: SparkSession | None = None, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`measure`, but writes the rows as a compressed table and reads it back, in ``spark`` if given.
 
     Loops use this in place of a checkpoint: a table has its true size, whereas a checkpoint inherits the
     optimiser's estimate, which every join of every iteration multiplies.
     """
     spark = spark or rows.sparkSession
     path = new_folder(spark, "table")
-    watched, observation = observed(rows)
-    watched.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), observation.get["rows"]
+    watched, observation = observed(rows, **metrics)
+    watched.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path), observation.get
+
+
+def spill(rows: DataFrame, spark: SparkSession | None = None) -> tuple[DataFrame, int]:
+    """The rows as a written table (see :func:`store`), and their number."""
+    table, found = store(rows, spark)
+    return table, found["rows"]
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence[Any]], ddl: str) -> DataFrame:
