@@ -1,0 +1,32 @@
+"""Lists of non-negative integers as LEB128 byte strings, in which small numbers take little room in a shuffle."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from linkmill.llm.arrays import bounds_of
+
+
+def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One byte string for each list of the values."""
+    width = max(1, -(-int(values.max(initial=0)).bit_length() // 7))
+    digits, is_used = np.empty((len(values), width), np.uint8), np.ones((len(values), width + 1), bool)
+    lengths = np.ones(len(values), np.int64)
+    for place in range(width):
+        is_used[:, place + 1] = goes_on = values > 0x7F
+        digits[:, place] = values.astype(np.uint8) | (goes_on.view(np.uint8) << 7)
+        lengths += goes_on
+        values = values >> 7
+    buffers = [None, pa.py_buffer(bounds_of(lengths)[bounds]), pa.py_buffer(digits[is_used[:, :width]])]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def unpack(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds from which :func:`pack` made the byte strings."""
+    content = np.frombuffer(b"".join(strings.to_pylist()), np.uint8)
+    ends = np.flatnonzero(content < 0x80)
+    lengths = np.diff(ends, prepend=-1)
+    values = content[ends].astype(np.int64)
+    for place in range(1, lengths.max(initial=0)):
+        values = np.where(lengths > place, (values << 7) | (content[ends - place] & 0x7F), values)
+    return values, np.searchsorted(ends, bounds_of(pc.binary_length(strings).to_numpy()))
