@@ -79,8 +79,8 @@ def findings_in(text: str) -> list[Finding]:
 
 
 def _scan_batch(docs: pa.RecordBatch) -> list:
-    suspects = pc.if_else(pc.match_substring_regex(docs["text"], _SUSPECT), docs["text"], None)
-    return [docs["doc_id"], [findings_in(text) if text else [] for text in suspects.to_pylist()]]
+    suspects = zip(docs["text"], pc.match_substring_regex(docs["text"], _SUSPECT).to_pylist())
+    return [docs["doc_id"], [findings_in(text.as_py()) if is_suspect else [] for text, is_suspect in suspects]]
 
 
 def _confirmed(text: str, nesting: int) -> Iterator[Finding]:
