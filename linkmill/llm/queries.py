@@ -30,7 +30,7 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch.new_folder(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), folder)
     return warc.read_archives(spark, folder).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 
 
