@@ -1,10 +1,11 @@
 """Fuzzy record linkage and enrichment on Spark."""
 
 from linkmill.operators.links import best_matches
-from linkmill.operators.matcher import find_candidates
+from linkmill.operators.matcher import find_candidates, find_leaders, find_winners
 from linkmill.operators.rules import MatchSpec, Rule
 from linkmill.plans.batches import refresh_in_batches
-from linkmill.plans.refresh import refresh
+from linkmill.plans.matching import match_against_index
+from linkmill.plans.refresh import refresh, refresh_without_rejected, replace_links, source_links
 from linkmill.plans.registry import install
 from linkmill.session import build_session
 from linkmill.sources.store import TableStore
@@ -19,7 +20,13 @@ __all__ = [
     "create_functions",
     "create_views",
     "find_candidates",
+    "find_leaders",
+    "find_winners",
     "install",
+    "match_against_index",
     "refresh",
     "refresh_in_batches",
+    "refresh_without_rejected",
+    "replace_links",
+    "source_links",
 ]

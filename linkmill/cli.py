@@ -20,6 +20,7 @@ from linkmill.plans import (
     entities,
     estimates,
     filings,
+    history,
     learning,
     maintenance,
     match_quality,
@@ -42,6 +43,7 @@ JOB_MODULES = (
     matching,
     refresh,
     batches,
+    history,
     maintenance,
     entities,
     trigrams,

@@ -86,9 +86,9 @@ class Candidates:
         return self.for_targets(winners).select("target_key", "best.*")
 
     def leaders(self, count: int) -> DataFrame:
-        """Each target's ``count`` best pairs: ``target_key``, ``rank``, ``source_key`` and ``confidence``."""
+        """Each target's ``count`` best pairs: ``target_key``, ``rank``, ``source_key``, ``confidence``, scores."""
         ranked = best_pairs(self._contenders(count), count)
-        return self.for_targets(ranked.select("target_key", "rank", "source_key", "confidence"))
+        return self.for_targets(ranked.select("target_key", "rank", "source_key", "confidence", *self.spec.scores))
 
     def counts(self, **min_confidences: Decimal) -> DataFrame:
         """Per ``target_key``, its number of pairs that reach each named confidence. No row means none."""

@@ -20,6 +20,7 @@ from linkmill.operators.name_search import IS_WITHIN, NameSearch
 from linkmill.operators.ranking import top_per_group
 from linkmill.operators.rules import ROUNDING_SLACK
 from linkmill.operators.scoring import SOURCE_NAME, TARGET_NAME, as_side, best_pairs, prepared, scored
+from linkmill.operators.signatures import prefix_signatures
 from linkmill.operators.similarity_join import similar_texts
 from linkmill.operators.skew import attach, tiled_join
 from linkmill.sources import scratch
@@ -167,7 +168,8 @@ class Cells:
         similar = similar_texts(
             requests.selectExpr(*search, f"{target_field} AS text"),
             sources.selectExpr(*search, f"{source_field} AS text"),
-        )
+            prefix_signatures,
+        ).rows
         pairs = (
             similar.select("block.*", "threshold", "left_text", "right_text", "similarity")
             .toDF(*SOURCE_NAME, "needed", target_field, source_field, second.score)

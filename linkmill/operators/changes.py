@@ -87,3 +87,8 @@ def merge_permits(permits: DataFrame, latest: DataFrame) -> DataFrame:
 def surviving(merged: DataFrame) -> DataFrame:
     """The table that results from a merge: without deleted rows and without the bookkeeping columns."""
     return merged.where("effect != 'deleted'").drop("last_change_id", "effect")
+
+
+def deleted_companies(merged: DataFrame) -> DataFrame:
+    """The ``company_id`` of the companies that a merge deletes, whose links must go with them."""
+    return merged.where("effect = 'deleted'").selectExpr("id AS company_id")

@@ -1,57 +1,72 @@
 """Bringing permit links up to date after changes, at a cost that follows the changes."""
 
-from dataclasses import replace
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from linkmill.operators.links import company_candidates, new_links, with_evidence
+from linkmill.functions.evidence import read_evidence
+from linkmill.operators.links import company_candidates, company_winners, new_links, with_evidence
+from linkmill.operators.name_index import NameIndex
 from linkmill.operators.rules import PERMIT_SPEC
 from linkmill.sources import scratch
-from linkmill.sources.schemas import COMPANY_FIELDS, IN_SCOPE, PERMIT_KEY, PERMIT_TABLE
+from linkmill.sources.schemas import COMPANIES, LINKS, PERMIT_KEY, PERMIT_SOURCE_ID, PERMIT_TABLE, PERMITS
+from linkmill.sources.store import Release
 
+_SCORES = ("name_similarity", "city_match")
 
-def revise_links(
-    links: DataFrame, companies: DataFrame, permits: DataFrame, min_confidence: Decimal
-) -> tuple[DataFrame, DataFrame]:
-    """The companies (``company_id``) whose permit link is outdated, and the links that they now have.
 
-    ``links`` must be the result of a full refresh at ``min_confidence`` before the changes. ``companies``
-    and ``permits`` are the tables after them, with the ``effect`` column of a merge.
+def revise_links(release: Release, companies: DataFrame, permits: DataFrame, min_confidence: Decimal) -> None:
+    """Revises the permit links for the changed ``companies`` (``id``) and ``permits`` (with their ``effect``).
 
-    A company that changed, or whose permit did, is matched against all permits. Any other company has
-    already seen every unchanged permit, so it is compared only with new and renamed ones, and keeps its
-    link unless one of them beats it. Both kinds of search run as two partitions of one match.
+    The release must hold the tables after the changes, and the links of a full refresh before them.
+
+    - A company that changed, or whose permit was renamed, moved or withdrawn, is looked up in the permit index.
+    - Any other company has already seen every unchanged permit. So new and renamed permits are looked up in the
+      company index, and take the place of the links that they beat.
+    - A link whose permit only has new receipts gets new evidence, and nothing is scored for it.
     """
-    touched = permits.where("effect != 'none'").selectExpr(f"{PERMIT_KEY} AS source_record_id", "true AS touched")
-    held = links.join(touched, "source_record_id", "left").selectExpr(
-        "company_id AS id", "source_record_id AS held_permit", "match_confidence AS held_confidence", "touched"
-    )
-    targets = scratch.checkpoint(
-        companies.join(held, "id", "left").selectExpr(
-            "id",
-            *COMPANY_FIELDS,
-            f"{IN_SCOPE} AND effect != 'deleted' AS {IN_SCOPE}",
-            "held_permit",
-            "held_confidence",
-            "effect != 'none' OR touched IS NOT NULL AS from_scratch",
-        )
+    held = release.read_parts(LINKS, [PERMIT_SOURCE_ID]).selectExpr(
+        "company_id AS target_key", "source_record_id AS source_key", "match_confidence AS confidence", "match_details"
     )
-    current = permits.where("effect != 'deleted'")
-    sources = current.selectExpr(
-        "*", "explode(if(effect IN ('new', 'rematch'), array(true, false), array(true))) AS from_scratch"
+    affected = scratch.checkpoint(held.join(permits.selectExpr(f"{PERMIT_KEY} AS source_key", "effect"), "source_key"))
+    unsettled, count = scratch.spill(
+        affected.where("effect != 'receipts'").select("target_key").union(companies.select("id")).distinct()
     )
-    spec = replace(PERMIT_SPEC, partition="from_scratch")
-    standing = targets.selectExpr("id AS target_key", "held_permit", "held_confidence", "from_scratch")
-    winners = (
-        company_candidates(targets, sources, min_confidence, spec)
-        .winners()
-        .join(standing, "target_key")
-        .where(
-            "from_scratch OR held_permit IS NULL OR confidence > held_confidence "
-            "OR (confidence = held_confidence AND source_key < held_permit)"
-        )
+    found = []
+    if count:
+        found.append(_rematched(release, unsettled, min_confidence))
+    arrivals = permits.where("effect IN ('new', 'rematch')")
+    if not arrivals.isEmpty():
+        found.append(_challenges(release, arrivals, held, min_confidence).join(unsettled, "target_key", "left_anti"))
+
+    standing = affected.where("effect = 'receipts'")
+    found = [scratch.checkpoint(winners) for winners in found]
+    for moved in (unsettled, *found):
+        standing = standing.join(moved, "target_key", "left_anti")
+    standing = standing.withColumn("scores", read_evidence("match_details", *_SCORES)).select("*", "scores.*")
+    columns = ("target_key", "source_key", "confidence", *_SCORES)
+    winners, _ = scratch.spill(reduce(DataFrame.union, (rows.select(*columns) for rows in (standing, *found))))
+    outdated = unsettled.union(winners.select("target_key")).select("target_key", F.lit(PERMIT_SOURCE_ID))
+    fresh = new_links(with_evidence(winners, release.read(PERMITS), PERMIT_SPEC, PERMIT_TABLE))
+    release.upsert(LINKS, fresh, outdated.toDF("company_id", "source_id"))
+
+
+def _rematched(release: Release, keys: DataFrame, min_confidence: Decimal) -> DataFrame:
+    index = NameIndex(PERMITS, min_confidence)
+    index.sync(release)
+    companies = scratch.checkpoint(release.read(COMPANIES).join(keys.toDF("id"), "id", "left_semi"))
+    return company_winners(companies, release.read(PERMITS), min_confidence, join=index.join(release))
+
+
+def _challenges(release: Release, permits: DataFrame, held: DataFrame, min_confidence: Decimal) -> DataFrame:
+    """Each company's best among the permits, where that beats the link that it holds."""
+    index = NameIndex(COMPANIES, min_confidence)
+    index.sync(release)
+    winners = company_candidates(release.read(COMPANIES), permits, min_confidence, join=index.join(release)).winners()
+    holders = held.selectExpr("target_key", "source_key AS held_permit", "confidence AS held_confidence")
+    return winners.join(holders, "target_key", "left").where(
+        "held_permit IS NULL OR confidence > held_confidence "
+        "OR (confidence = held_confidence AND source_key < held_permit)"
     )
-    fresh = scratch.checkpoint(new_links(with_evidence(winners, current, spec, PERMIT_TABLE)))
-    dropped = targets.where("from_scratch AND held_permit IS NOT NULL").selectExpr("id AS company_id")
-    return dropped.union(fresh.select("company_id")), fresh

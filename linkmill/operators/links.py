@@ -9,7 +9,7 @@ from linkmill.functions.identifiers import stable_uuid
 from linkmill.functions.json import json_object
 from linkmill.functions.text import is_filled
 from linkmill.operators.candidates import Candidates
-from linkmill.operators.matcher import find_candidates
+from linkmill.operators.matcher import find_candidates, find_winners
 from linkmill.operators.rules import PERMIT_SPEC, MatchSpec
 from linkmill.operators.similarity_join import SimilarityJoin, similar_texts
 from linkmill.sources.schemas import IN_SCOPE, PERMIT_SOURCE_ID, PERMIT_TABLE, SourceTable
@@ -43,6 +43,17 @@ def company_candidates(
     return find_candidates(companies.where(is_matchable()), sources, spec, min_confidence, join)
 
 
+def company_winners(
+    companies: DataFrame,
+    sources: DataFrame,
+    min_confidence: Decimal | None = None,
+    spec: MatchSpec = PERMIT_SPEC,
+    join: SimilarityJoin = similar_texts,
+) -> DataFrame:
+    """Just the best of :func:`company_candidates` for each company."""
+    return find_winners(companies.where(is_matchable()), sources, spec, min_confidence, join)
+
+
 def best_matches(
     companies: DataFrame,
     sources: DataFrame,
@@ -56,8 +67,7 @@ def best_matches(
     Returns ``target_key``, ``source_key``, ``confidence`` and the struct ``evidence``: the first rule's
     similarity, the outcome of each exact rule, and the record's raw name, city and receipts.
     """
-    winners = company_candidates(companies, sources, min_confidence, spec, join).winners()
-    return with_evidence(winners, sources, spec, table)
+    return with_evidence(company_winners(companies, sources, min_confidence, spec, join), sources, spec, table)
 
 
 def with_evidence(winners: DataFrame, sources: DataFrame, spec: MatchSpec, table: SourceTable) -> DataFrame:

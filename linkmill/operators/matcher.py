@@ -1,6 +1,8 @@
-"""The matcher's entry point: from two tables and their rules to scored candidate pairs."""
+"""The matcher's entry points: from two tables and their rules to all candidate pairs, or to just the best ones."""
 
+from collections.abc import Callable
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,9 @@ from linkmill.operators.rules import MatchSpec
 from linkmill.operators.similarity_join import SimilarityJoin, similar_texts
 from linkmill.sources import scratch
 
+# The shares of the highest possible confidence at which the best pairs are looked for, one after the other.
+LEVELS = (0.95, 0.85, 0.76, 0.68, 0.60, 0.50)
+
 # Names are crowded if one pair of them stands for more than CROWD_PAIRS record pairs, or if all of them
 # together stand for that many more than USUAL_PAIRS each.
 CROWD_PAIRS = 1_000_000
@@ -29,10 +34,101 @@ def find_candidates(
 
     Keys must be unique. The inputs are read more than once, so checkpoint those that are costly to compute.
     """
+    min_confidence = _checked(min_confidence)
+    return _listed(NameSearch.plan(targets, sources, spec, min_confidence, join), min_confidence)
+
+
+def find_winners(
+    targets: DataFrame,
+    sources: DataFrame,
+    spec: MatchSpec,
+    min_confidence: Decimal | None = None,
+    join: SimilarityJoin = similar_texts,
+) -> DataFrame:
+    """:meth:`Candidates.winners`, without listing all similar names where these are many."""
+    return best_first(targets, sources, spec, min_confidence, lambda found, _: found.winners(), join)
+
+
+def find_leaders(
+    targets: DataFrame, sources: DataFrame, spec: MatchSpec, count: int, min_confidence: Decimal | None = None
+) -> DataFrame:
+    """:meth:`Candidates.leaders`, without listing all similar names where these are many."""
+
+    def settled(candidates: Candidates, is_last: bool) -> DataFrame:
+        leaders = candidates.leaders(count)
+        return leaders if is_last else leaders.join(leaders.where(F.col("rank") == count), "target_key", "left_semi")
+
+    return best_first(targets, sources, spec, min_confidence, settled)
+
+
+def find_enough_leaders(
+    targets: DataFrame,
+    sources: DataFrame,
+    spec: MatchSpec,
+    min_confidence: Decimal,
+    satisfied: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """As many of each target's leaders as it takes, where something other than the rules may rule the best out.
+
+    ``satisfied`` is shown the leaders so far and returns the ``target_key`` of those that need no more.
+    """
+    finished, count = [], 8
+    while True:
+        leaders, _ = scratch.spill(find_leaders(targets, sources, spec, count, min_confidence))
+        cut_short = leaders.where(F.col("rank") == count).select("target_key")
+        wanting, left = scratch.spill(cut_short.join(satisfied(leaders), "target_key", "left_anti"))
+        finished.append(leaders.join(wanting, "target_key", "left_anti"))
+        if not left:
+            return reduce(DataFrame.union, finished)
+        targets, count = targets.join(wanting.toDF(spec.target_key), spec.target_key, "left_semi"), 8 * count
+
+
+def best_first(
+    targets: DataFrame,
+    sources: DataFrame,
+    spec: MatchSpec,
+    min_confidence: Decimal | None,
+    settle: Callable[[Candidates, bool], DataFrame],
+    join: SimilarityJoin = similar_texts,
+    *,
+    exclusive: bool = False,
+) -> DataFrame:
+    """The pairs that ``settle`` picks from the candidates, if the less confident never affect the more confident.
+
+    Where names have many similar ones each, the candidates are searched at falling confidences. A high one needs
+    nearly equal names, of which there are few. The targets of the pairs picked there leave the search, and with
+    ``exclusive`` their sources too. ``settle`` is also told whether this is the last search.
+    """
+    min_confidence = _checked(min_confidence)
+    search = NameSearch.plan(targets, sources, spec, min_confidence, join)
+    if not search.pairs.is_dense():
+        return settle(_listed(search, min_confidence), True)
+    highest = sum(rule.weight for rule in spec.rules)
+    levels = [level for share in LEVELS if (level := Decimal(f"{share * highest:.2f}")) > min_confidence]
+    picked = []
+    for level in (*levels, min_confidence):
+        pairs, _ = scratch.spill(settle(find_candidates(targets, sources, spec, level, join), level == min_confidence))
+        picked.append(pairs)
+        targets, left = scratch.spill(_without(targets, spec.target_key, pairs.select("target_key")))
+        if exclusive:
+            sources, _ = scratch.spill(_without(sources, spec.source_key, pairs.select("source_key")))
+        if not left:
+            break
+    return reduce(DataFrame.unionByName, picked)
+
+
+def _without(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    return rows.join(keys.toDF(key), key, "left_anti")
+
+
+def _checked(min_confidence: Decimal | None) -> Decimal:
     min_confidence = Decimal(str(min_confidence or 0))
     if not 0 <= min_confidence <= 1:
         raise ValueError(f"the minimum confidence must lie from 0 to 1, not at {min_confidence}")
-    search = NameSearch.plan(targets, sources, spec, min_confidence, join)
+    return min_confidence
+
+
+def _listed(search: NameSearch, min_confidence: Decimal) -> Candidates:
     name_pairs, sizes = scratch.measure(
         search.run(),
         pairs=F.expr("coalesce(sum(double(target_rows) * source_rows), 0)"),

@@ -1,14 +1,14 @@
 """The first half of a match: which distinct names are similar enough for their records to be compared."""
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from decimal import Decimal
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkmill.operators.rules import MatchSpec, Rule
-from linkmill.operators.similarity_join import SimilarityJoin
+from linkmill.operators.rules import MatchSpec
+from linkmill.operators.similarity_join import SimilarityJoin, TextPairs
 
 # Whether a row's block holds only records that agree in the blocking rule.
 IS_WITHIN = "startswith(block, '=')"
@@ -32,12 +32,30 @@ def name_thresholds(spec: MatchSpec, min_confidence: Decimal) -> tuple[float | N
     return None, lenient
 
 
+def records_of(table: DataFrame, spec: MatchSpec, side: str) -> DataFrame:
+    """The 'target' or 'source' rows as ``key``, ``partition`` and, under each score's name, the value compared."""
+    key, value_of = (spec.target_key, spec.target_value) if side == "target" else (spec.source_key, spec.source_value)
+    partition = F.col(spec.partition).cast("string") if spec.partition else F.lit("")
+    return table.select(key, partition, *map(value_of, spec.rules)).toDF("key", "partition", *spec.scores)
+
+
+def in_blocks(records: DataFrame, spec: MatchSpec, within: float | None, across: float | None) -> DataFrame:
+    """Each record once per search, with the ``block``, ``threshold`` and ``text`` to search by."""
+    partition = "length(partition), ':', partition"
+    blocks = []
+    if within:
+        blocks.append((f"concat('=', {partition}, {spec.blocking_rule.score})", within))
+    if across:
+        blocks.append((f"concat('*', {partition})", across))
+    structs = ", ".join(f"struct({block} AS block, {threshold}D AS threshold)" for block, threshold in blocks)
+    return records.selectExpr("*", f"{spec.scores[0]} AS text", f"inline(array({structs}))")
+
+
 @dataclass(frozen=True)
 class NameSearch:
     """Two tables as the rules see them, and the thresholds at which their names are searched.
 
-    ``records`` maps 'target' and 'source' to rows of ``key``, ``partition`` and, under each rule's score
-    name, the value that the rule compares.
+    ``records`` maps 'target' and 'source' to rows from :func:`records_of`.
     """
 
     spec: MatchSpec
@@ -51,32 +69,21 @@ class NameSearch:
         cls, targets: DataFrame, sources: DataFrame, spec: MatchSpec, min_confidence: Decimal, join: SimilarityJoin
     ) -> "NameSearch":
         """The cheapest search that finds the names of every pair reaching the confidence."""
-
-        def prepared(table: DataFrame, key: str, value_of: Callable[[Rule], Column]) -> DataFrame:
-            partition = F.col(spec.partition).cast("string") if spec.partition else F.lit("")
-            return table.select(key, partition, *map(value_of, spec.rules)).toDF("key", "partition", *spec.scores)
-
-        records = {
-            "target": prepared(targets, spec.target_key, spec.target_value),
-            "source": prepared(sources, spec.source_key, spec.source_value),
-        }
+        records = {"target": records_of(targets, spec, "target"), "source": records_of(sources, spec, "source")}
         return cls(spec, records, join, *name_thresholds(spec, min_confidence))
 
     def in_blocks(self, records: DataFrame) -> DataFrame:
-        """Each record once per search, with the ``block``, ``threshold`` and ``text`` to search by."""
-        partition = "length(partition), ':', partition"
-        blocks = []
-        if self.within:
-            blocks.append((f"concat('=', {partition}, {self.spec.blocking_rule.score})", self.within))
-        if self.across:
-            blocks.append((f"concat('*', {partition})", self.across))
-        structs = ", ".join(f"struct({block} AS block, {threshold}D AS threshold)" for block, threshold in blocks)
-        return records.selectExpr("*", f"{self.spec.scores[0]} AS text", f"inline(array({structs}))")
+        """:func:`in_blocks` for this search."""
+        return in_blocks(records, self.spec, self.within, self.across)
+
+    @cached_property
+    def pairs(self) -> TextPairs:
+        """The similarity join of the targets' and the sources' names, sized but not yet run."""
+        return self.join(self.in_blocks(self.records["target"]), self.in_blocks(self.records["source"]))
 
     def run(self) -> DataFrame:
         """The similar names of each ``block``, with the columns of a similarity join named for the two sides."""
-        targets, sources = self.in_blocks(self.records["target"]), self.in_blocks(self.records["source"])
-        pairs = self.join(targets, sources)
+        pairs = self.pairs.rows
         return pairs.toDF(*(name.replace("left_", "target_").replace("right_", "source_") for name in pairs.columns))
 
     def mirrored(self) -> "NameSearch":

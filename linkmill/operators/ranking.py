@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from linkmill.sources import scratch
 
-# Up to this many leading rows are merged in one task; more are numbered where they lie.
-MAX_MERGED_ROWS = 100_000
+# Up to this many leading rows of each partition are merged in one task. For more, a cut-off is taken from a
+# sample of one row in CUT_OFF_STRIDE, and only the rows up to it are sorted.
+MAX_MERGED_ROWS = 100
+CUT_OFF_STRIDE = 100
 
 # Running totals are summed within stretches of this many consecutive numbers.
 STRETCH = 65_536
@@ -34,13 +36,18 @@ def with_position(rows: DataFrame, order: list[Column | str], name: str) -> Data
 
 
 def leading_rows(rows: DataFrame, order: list[Column | str], count: int, name: str) -> DataFrame:
-    """The first ``count`` rows in ``order``, numbered from 1 as the bigint column ``name``."""
+    """The first ``count`` rows in ascending ``order``, nulls first, numbered from 1 as the bigint column ``name``."""
     if count < 1:
         raise ValueError(f"the number of rows must be at least 1, not {count}")
-    if count > MAX_MERGED_ROWS:
-        return with_position(rows, order, name).where(F.col(name) <= count)
-    position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    return rows.orderBy(*order).limit(count).withColumn(name, position)
+    if count <= MAX_MERGED_ROWS:
+        position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+        return rows.orderBy(*order).limit(count).withColumn(name, position)
+    # The key in place ``count`` of any sample is no smaller than the one in that place of the whole.
+    key = F.struct(*order)
+    sample = rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(CUT_OFF_STRIDE)) == 0).select(key.alias("key"))
+    cut_off, found = scratch.measure(with_position(sample, ["key"], name).where(F.col(name) == count).select("key"))
+    contenders = rows.where(key <= cut_off.scalar()) if found["rows"] else rows
+    return with_position(contenders, order, name).where(F.col(name) <= count)
 
 
 def top_per_group(

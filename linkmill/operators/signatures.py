@@ -1,15 +1,16 @@
 """Signatures: the buckets in which a similarity join looks for a text's partners.
 
-A signature scheme turns texts (``id``, ``is_left``, ``block``, ``threshold``, ``tokens``) into postings:
+A signature scheme turns texts (``id``, ``is_left``, ``block``, ``asked``, ``threshold``, ``tokens``) into postings:
 
 ``bucket``        texts are compared only where they share one
 ``size``          the text's number of tokens
-``remaining``     the tokens that can still be shared if this is the first bucket in which two texts meet
-``bits0..3``      a 256-bit sketch of those tokens, which bounds the overlap without touching the texts
+``reach``         the largest overlap for which this posting is needed to find a partner
+``bits0..3``      a 256-bit sketch of the tokens, which bounds the overlap without touching the texts
 ``spare``         further buckets in which a true partner is sure to turn up
 
-Prefix filtering follows Bayardo, Ma and Srikant (WWW 2007), with the positional bound of Xiao et al.
-(WWW 2008) and the longer prefixes of Wang, Li and Feng (SIGMOD 2012). MinHash follows Broder (1997).
+Prefix filtering follows Bayardo, Ma and Srikant (WWW 2007), with the positional bound of Xiao et al. (WWW 2008)
+and the longer prefixes of Wang, Li and Feng (SIGMOD 2012). Pairs of tokens within groups follow Wang et al.
+(SIGMOD 2016), and MinHash follows Broder (1997).
 """
 
 from collections.abc import Callable
@@ -19,56 +20,104 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# From texts and their token frequencies to postings.
 Signatures = Callable[[DataFrame, DataFrame], DataFrame]
 
 SKETCH = tuple(f"bits{word}" for word in range(4))
 
-# Token frequencies are counted in this many hash slots, which bounds their broadcast.
+# Tokens are counted in this many hash slots overall, and as many by block, which bounds their broadcast.
+# Slots with fewer sampled texts than MIN_SAMPLED all count as rare.
 FREQUENCY_SLOTS = 1 << 19
+MIN_SAMPLED = 4
 
 # Beyond LONG_TEXT_TOKENS a text fills the sketch, and has to meet its partners in several buckets instead.
 # SPARE_SHARE, below 1, is how much of the further overlap that such partners must have is asked for there.
 LONG_TEXT_TOKENS = 64
 SPARE_SHARE = 0.4
 
+# A token is heavy in a block if more than HEAVY_TEXTS / threshold² texts there have it. Heavy tokens are dealt
+# into a group for about every three tokens of a prefix; more groups mean fewer pairs, but longer prefixes.
+HEAVY_TEXTS = 6
+GROUPS_PER_TOKEN = 0.3
+
 MINHASHES = 108
 MINHASH_RECALL = 0.99
 
-_CARRIED = ("id", "is_left", "xxhash64(block) AS block_hash", "threshold", "size(tokens) AS size")
+_CARRIED = ("id", "is_left", "asked", "xxhash64(block) AS block_hash", "threshold", "size(tokens) AS size")
+_POSTING = ("id", "is_left", "asked", "size")
+_SLOTS = {
+    "in_block": f"int(xxhash64(block_hash, token) & {FREQUENCY_SLOTS - 1}) + {FREQUENCY_SLOTS}",
+    "overall": f"int(token & {FREQUENCY_SLOTS - 1})",
+}
 
 
-def prefix_signatures(texts: DataFrame, sample: DataFrame) -> DataFrame:
-    """Exact: texts that reach the threshold always share one of their rarest tokens.
+def token_frequencies(sample: DataFrame, stride: int) -> DataFrame:
+    """The estimated number of ``texts`` per ``slot``, from a sample of one text in ``stride``.
 
-    Any order of the tokens gives the same pairs as long as all texts use the same one, so the frequencies
-    behind it can come from a ``sample`` of the texts.
+    Any frequencies give the same pairs, as long as all the texts are listed under the same ones.
     """
-    slot = f"int((token >> 8) & {FREQUENCY_SLOTS - 1}) AS slot"
-    frequencies = sample.selectExpr("explode(tokens) AS token").selectExpr(slot).groupBy("slot").count()
-    tokens = texts.selectExpr(*_CARRIED, "explode(tokens) AS token")
-    common_first = (
-        "OVER (PARTITION BY id ORDER BY count DESC NULLS LAST, token "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    tokens = sample.selectExpr(*_CARRIED, "explode(tokens) AS token")
+    counts = tokens.selectExpr(f"explode(array({', '.join(_SLOTS.values())})) AS slot").groupBy("slot").count()
+    return counts.where(f"count >= {MIN_SAMPLED}").selectExpr("slot", f"count * {stride} AS texts")
+
+
+def prefix_signatures(texts: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Exact: texts that reach the threshold always share one of their rarest tokens."""
+    return (
+        _ranked_tokens(texts, frequencies)
+        .where("rank + spare >= threshold * size")
+        .selectExpr(*_POSTING, "xxhash64(block_hash, token) AS bucket", "rank + spare AS reach", "spare", *SKETCH)
+    )
+
+
+def paired_signatures(texts: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Exact too, with far smaller buckets for common tokens. All texts of a block must have one threshold.
+
+    Light tokens are buckets as in :func:`prefix_signatures`. Texts that share none of them must share many heavy
+    ones, and so two from the same group; such pairs are the other buckets. These are kept apart by the size
+    classes of both texts, since a partner of a known size needs more overlap than the smallest possible one.
+    """
+    overlap_per_token, smallest_sizes = "threshold / (1 + threshold)", "(exp(own_class) + exp(other_class))"
+    classes = "sequence(int(ln(greatest(threshold * size, 1))), int(ln(size / threshold)))"
+    # The groups and the spare buckets together must leave one token of the overlap over.
+    most_groups = f"{1 - SPARE_SHARE}D * {overlap_per_token} * {smallest_sizes}"
+    wanted_groups = f"1 + {GROUPS_PER_TOKEN}D * (1 - threshold) * {smallest_sizes} / 2"
+    lane = "if(is_left, 100 * own_class + other_class, 100 * other_class + own_class)"
+    return (
+        _ranked_tokens(texts, frequencies)
+        .selectExpr("*", "int(ln(size)) AS own_class")
+        .selectExpr("*", f"explode(if(rank <= heavy, {classes}, array(NULL))) AS other_class")
+        .selectExpr("*", f"coalesce(int(least({most_groups}, {wanted_groups})), 0) AS groups")
+        .selectExpr("*", "rank + spare + groups AS reach")
+        .where(f"reach >= {overlap_per_token} * (size + greatest(exp(other_class), threshold * size))")
+        .selectExpr("*", "explode(if(groups > 0, slice(ranked, rank + 1, heavy - rank), array(NULL))) AS rarer")
+        .where("if(rarer IS NULL, true, pmod(rarer, groups) = pmod(token, groups))")
+        .selectExpr(*_POSTING, f"xxhash64(block_hash, token, {lane}, rarer) AS bucket", "reach", "spare", *SKETCH)
     )
+
+
+def _ranked_tokens(texts: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Each ``token`` with its ``rank`` among the text's ``ranked`` ones, of which the first ``heavy`` are that."""
+    tokens = texts.selectExpr(*_CARRIED, "explode(tokens) AS token")
+    text_columns = tokens.columns[:-1]
+    for name, slot in _SLOTS.items():
+        counts = F.broadcast(frequencies.withColumnRenamed("texts", name))
+        tokens = tokens.withColumn("slot", F.expr(slot)).join(counts, "slot", "left")
     sketch = [
-        f"coalesce(bit_or(if((token >> 6) & 3 = {word}, 1L << int(token & 63), 0L)) {common_first}, 0L) AS {name}"
+        F.expr(f"coalesce(bit_or(if((token >> 6) & 3 = {word}, 1L << int(token & 63), 0L)), 0L) AS {name}")
         for word, name in enumerate(SKETCH)
     ]
-    postings = (
-        tokens.selectExpr("*", slot)
-        .join(F.broadcast(frequencies), "slot", "left")
-        .selectExpr(
-            "id",
-            "is_left",
-            "threshold",
-            "size",
-            "xxhash64(block_hash, token) AS bucket",
-            f"row_number() {common_first} AS remaining",
-            f"int({SPARE_SHARE}D * threshold * greatest(size - {LONG_TEXT_TOKENS}, 0)) AS spare",
+    return (
+        tokens.groupBy(text_columns)
+        .agg(
+            F.expr("sort_array(collect_list(struct(in_block, overall, token)), false).token AS ranked"),
+            F.expr(f"int(count_if(in_block * threshold * threshold > {HEAVY_TEXTS})) AS heavy"),
             *sketch,
         )
+        .selectExpr("*", f"int({SPARE_SHARE}D * threshold * greatest(size - {LONG_TEXT_TOKENS}, 0)) AS spare")
+        .selectExpr("*", "posexplode(ranked) AS (position, token)")
+        .selectExpr("*", "position + 1 AS rank")
     )
-    return postings.where("remaining + spare >= threshold * size")
 
 
 def _lowest_threshold(band_width: int) -> float:
@@ -96,7 +145,7 @@ def _summary(tokens: str) -> Column:
     return summarise(tokens)
 
 
-def minhash_signatures(texts: DataFrame, _sample: DataFrame) -> DataFrame:
+def minhash_signatures(texts: DataFrame, _frequencies: DataFrame) -> DataFrame:
     """Approximate: a pair right at the threshold is found 99 times in 100, equal token sets always.
 
     Unrelated texts meet far less often than under prefix filtering. All texts of a block must have one
@@ -110,12 +159,9 @@ def minhash_signatures(texts: DataFrame, _sample: DataFrame) -> DataFrame:
         .selectExpr(*_CARRIED, "summary", f"CASE {widths} ELSE 1 END AS width")
         .selectExpr("*", f"explode(sequence({words} + 1, {words + MINHASHES} - width + 1, width)) AS band")
         .selectExpr(
-            "id",
-            "is_left",
-            "threshold",
-            "size",
+            *_POSTING,
             "xxhash64(block_hash, band, slice(summary, band, width)) AS bucket",
-            "size AS remaining",
+            "size AS reach",
             "0 AS spare",
             *(f"coalesce(summary[{word}], 0L) AS {name}" for word, name in enumerate(SKETCH)),
         )

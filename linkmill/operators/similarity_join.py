@@ -4,150 +4,148 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkmill.functions.text import trigrams
-from linkmill.operators.signatures import SKETCH, Signatures, minhash_signatures, prefix_signatures
-from linkmill.operators.skew import MAX_BROADCAST_BYTES, Tiling, by_size, key_sizes, task_count
+from linkmill.operators import signatures as schemes
+from linkmill.operators.signatures import SKETCH, Signatures
+from linkmill.operators.skew import Tiling, by_size, key_sizes, task_count
 from linkmill.sources import scratch
 
-SimilarityJoin = Callable[[DataFrame, DataFrame], DataFrame]
-
 # Thresholds are lowered by this much, so that floating point cannot lose a pair that lies exactly on one.
 TOLERANCE = 1e-12
+LEAST_SIMILARITY = f"(asked - {TOLERANCE}D)"
 
-TEXTS_PER_TASK = 100_000
-POSTING_BYTES = 100
+TEXTS_PER_TASK = 30_000
 
-# Buckets are cut into tiles of this many texts a side, once there are enough texts to be worth the look.
+# A bucket is cut into tiles of this many texts a side, and so of at most its square in comparisons.
 BUCKET_TILE_ROWS = 5_000
-MIN_TEXTS_TO_TILE = 400_000
 
-# Token frequencies and bucket sizes are estimated from about SAMPLE_TEXTS texts, but never from fewer
-# than one in MAX_SAMPLE_STRIDE, so that no bucket much larger than a tile goes unnoticed.
+# Token frequencies are estimated from about SAMPLE_TEXTS texts and bucket sizes from at most one in
+# MIN_SIZING_STRIDE, but neither from fewer than one in MAX_SAMPLE_STRIDE, so that no hot bucket goes unnoticed.
 SAMPLE_TEXTS = 30_000
+MIN_SIZING_STRIDE = 16
 MAX_SAMPLE_STRIDE = 256
 
-
-def similar_texts(left: DataFrame, right: DataFrame, signatures: Signatures = prefix_signatures) -> DataFrame:
-    """Pairs of a left and a right text in the same block whose similarity reaches the left one's threshold.
-
-    Both inputs have non-null ``block``, ``threshold`` (above 0) and ``text``, and may repeat rows: each
-    distinct row is compared once. A right text's threshold must not exceed any left one's in its block.
-    The result has ``block``, ``threshold``, ``left_text``, ``right_text``, how often each occurred
-    (``left_rows``, ``right_rows``), ``shared_trigrams``, ``union_trigrams`` and ``similarity``.
-    """
-    texts = _Texts.of(_side(left, is_left=True).union(_side(right, is_left=False)))
-    bucket_sizes = None
-    if texts.count >= MIN_TEXTS_TO_TILE:
-        sampled = signatures(texts.sample.repartition(texts.tasks, "id"), texts.sample)
-        bucket_sizes = key_sizes(sampled.where("is_left"), sampled.where("NOT is_left"), ["bucket"], texts.stride)
-    tiling = Tiling(["bucket"], texts.tasks, bucket_sizes, BUCKET_TILE_ROWS)
-    postings = texts.postings(signatures, texts.sample)
-    sides = tiling.left(postings.where("is_left"), "id"), tiling.right(postings.where("NOT is_left"), "id")
-    return _verified(_candidates(*sides, tiling.keys), texts, texts)
-
-
-def hashed_similar_texts(left: DataFrame, right: DataFrame) -> DataFrame:
-    """About 99% or more of :func:`similar_texts`, and no other pairs, for far fewer comparisons."""
-    return similar_texts(left, right, minhash_signatures)
-
-
-class RepeatedJoin:
-    """:func:`similar_texts` for a series of small left sides against one large right side, as in a stream.
-
-    When the same right side comes a second time, its postings are stored. From then on a join is one scan
-    of them against the left side's broadcast postings. A left side too large for that is joined in full.
-    """
-
-    def __init__(self) -> None:
-        self._right: DataFrame | None = None
-        self._index: _Index | None = None
-
-    def __call__(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        if self._right is None or not right.sameSemantics(self._right):
-            self._right, self._index = right, None
-            return similar_texts(left, right)
-        texts = _Texts.of(_side(left, is_left=True))
-        if texts.token_count * POSTING_BYTES > MAX_BROADCAST_BYTES:
-            return similar_texts(left, right)
-        index = self._index = self._index or _Index.of(right)
-        probes = F.broadcast(texts.postings(prefix_signatures, index.sample))
-        return _verified(_candidates(probes, index.postings, ["bucket"]), texts, index.texts)
+# A join is dense if it has more pairs than this per text.
+DENSE_PAIRS = 50
 
 
 @dataclass(frozen=True)
-class _Texts:
-    """Distinct texts, checkpointed with an ``id`` and their hashed trigrams as ``tokens``."""
+class Texts:
+    """Distinct texts of both sides, checkpointed with an ``id``, their ``copies`` and their ``tokens``."""
 
     rows: DataFrame
     count: int
-    token_count: int
     byte_count: int
 
     @classmethod
-    def of(cls, sides: DataFrame) -> "_Texts":
+    def of(cls, sides: DataFrame) -> "Texts":
+        """From rows as :func:`as_side` gives them."""
         spark = sides.sparkSession
         # Left to itself, Spark would size these tasks by the texts' few bytes, not by the cost of their trigrams.
         configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
         partitions = max(spark.sparkContext.defaultParallelism, configured)
         distinct = sides.groupBy(sides.columns).agg(F.expr("count(*) AS copies")).repartition(partitions)
-        rows, sizes = scratch.measure(
-            distinct.withColumn("trigrams", trigrams("text")).selectExpr(
-                "* EXCEPT (trigrams)",
-                "monotonically_increasing_id() AS id",
-                f"asked - {TOLERANCE}D AS threshold",
-                "transform(trigrams, trigram -> xxhash64(trigram)) AS tokens",
-            ),
-            tokens=F.expr("coalesce(sum(size(tokens)), 0)"),
-            bytes=F.expr("coalesce(sum(96 + octet_length(concat(string(block), text)) + 8 * size(tokens)), 0)"),
-        )
-        return cls(rows, sizes["rows"], sizes["tokens"], sizes["bytes"])
+        return cls.measured(distinct.withColumns({"id": F.monotonically_increasing_id(), "tokens": tokens_of("text")}))
+
+    @classmethod
+    def measured(cls, texts: DataFrame) -> "Texts":
+        """From texts that have all their columns already."""
+        size = F.expr("coalesce(sum(96 + octet_length(concat(string(block), text)) + 8 * size(tokens)), 0)")
+        rows, found = scratch.measure(texts, bytes=size)
+        return cls(rows, found["rows"], found["bytes"])
 
     @property
     def tasks(self) -> int:
+        """How many tasks the texts' postings are worth."""
         return task_count(self.rows.sparkSession, self.count, TEXTS_PER_TASK)
 
-    @property
-    def stride(self) -> int:
-        return min(max(1, math.ceil(self.count / SAMPLE_TEXTS)), MAX_SAMPLE_STRIDE)
+    def stride(self, least: int = 1) -> int:
+        """Of how many texts one is sampled."""
+        return min(max(least, math.ceil(self.count / SAMPLE_TEXTS)), MAX_SAMPLE_STRIDE)
 
-    @property
-    def sample(self) -> DataFrame:
-        return self.rows.where(f"pmod(xxhash64(block, text), {self.stride}) = 0")
+    def sample(self, stride: int) -> DataFrame:
+        """One text in ``stride``, the same ones in every run."""
+        return self.rows.where(f"pmod(xxhash64(is_left, block, text), {stride}) = 0")
+
+    def frequencies(self) -> DataFrame:
+        """The token frequencies by which these texts, and any that are to meet them, are listed."""
+        return schemes.token_frequencies(self.sample(self.stride()), self.stride())
+
+
+def tokens_of(text: str) -> Column:
+    """The text's trigrams as 64-bit hashes."""
+    return F.transform(trigrams(text), lambda trigram: F.xxhash64(trigram))
 
-    def postings(self, signatures: Signatures, sample: DataFrame) -> DataFrame:
-        """The texts' signatures. Two texts reach the threshold only if they share the sum of their ``need``.
 
-        ``hidden`` counts the remaining tokens that the sketch lost to collisions.
-        """
+def as_side(texts: DataFrame, is_left: bool) -> DataFrame:
+    """Rows of ``block``, ``threshold`` and ``text`` as one side of a join, with the threshold ``asked`` for."""
+    side = texts.selectExpr(f"{is_left} AS is_left", "block", "threshold AS asked", "text")
+    return side.withColumn("threshold", F.expr(LEAST_SIMILARITY))
+
+
+class TextPairs:
+    """A similarity join whose buckets have been sized, so that its cost is known before its ``rows`` are listed.
+
+    The rows have ``block``, ``threshold``, ``left_text``, ``right_text``, how often each occurred (``left_rows``,
+    ``right_rows``), ``shared_trigrams``, ``union_trigrams`` and ``similarity``. ``comparisons`` estimates how
+    often two texts meet in a bucket. ``sampled`` are the postings of one text in ``stride``.
+    """
+
+    def __init__(self, texts: Texts, postings: DataFrame, sampled: DataFrame, stride: int):
+        self._texts, self._sampled, self._stride = texts, sampled, stride
+        sizes, found = scratch.measure(
+            key_sizes(sampled.where("is_left"), sampled.where("NOT is_left"), ["bucket"], stride).where(
+                f"least(left_rows, right_rows) > 0 OR greatest(left_rows, right_rows) > {BUCKET_TILE_ROWS}"
+            ),
+            comparisons=F.expr("coalesce(sum(double(left_rows) * right_rows), 0)"),
+            largest=F.expr("coalesce(max(greatest(left_rows, right_rows)), 0)"),
+        )
+        hot_sizes = sizes if found["largest"] > BUCKET_TILE_ROWS else None
+        self._tiling = Tiling(["bucket"], texts.tasks, hot_sizes, BUCKET_TILE_ROWS)
+        self.comparisons: float = found["comparisons"]
+        self.rows = self._joined(postings)
+
+    def is_dense(self) -> bool:
+        """Whether the texts have many partners each, as the names of a chain's numbered stores do."""
+        most = DENSE_PAIRS * max(self._texts.count, self._stride**2)
+        return self.comparisons > 4 * most and self._joined(self._sampled).count() * self._stride**2 > most
+
+    def _joined(self, postings: DataFrame) -> DataFrame:
+        # Two texts need ``share`` of their summed sizes in common. Sketches lose ``hidden`` tokens to collisions.
         set_bits = " + ".join(f"bit_count({word})" for word in SKETCH)
-        return signatures(self.rows.repartition(self.tasks, "id"), sample).selectExpr(
-            "* EXCEPT (size, threshold, remaining)",
-            "coalesce(size * threshold / (1 + threshold), 0) AS need",
-            f"remaining - ({set_bits}) AS hidden",
+        postings = postings.selectExpr(
+            "* EXCEPT (asked)",
+            f"coalesce({LEAST_SIMILARITY} / (1 + {LEAST_SIMILARITY}), 0) AS share",
+            f"size - ({set_bits}) AS hidden",
         )
+        left = self._tiling.left(postings.where("is_left"), "id")
+        right = self._tiling.right(postings.where("NOT is_left"), "id")
+        return _verified(_candidates(left, right, self._tiling.keys), self._texts)
 
 
-@dataclass(frozen=True)
-class _Index:
-    """A right side's texts and postings, with the sample that fixed the order of their tokens."""
+SimilarityJoin = Callable[[DataFrame, DataFrame], TextPairs]
 
-    texts: _Texts
-    sample: DataFrame
-    postings: DataFrame
 
-    @classmethod
-    def of(cls, right: DataFrame) -> "_Index":
-        texts = _Texts.of(_side(right, is_left=False))
-        sample = scratch.checkpoint(texts.sample.select("tokens"))
-        postings, _ = scratch.spill(texts.postings(prefix_signatures, sample))
-        return cls(texts, sample, postings)
+def similar_texts(left: DataFrame, right: DataFrame, signatures: Signatures = schemes.paired_signatures) -> TextPairs:
+    """Pairs of a left and a right text in the same block whose similarity reaches the block's threshold.
+
+    Both inputs have non-null ``block``, ``threshold`` (above 0) and ``text``, and may repeat rows: each
+    distinct row is compared once. Under prefix signatures every left text may have a threshold of its own, as
+    long as no right text in its block has a higher one.
+    """
+    texts = Texts.of(as_side(left, is_left=True).union(as_side(right, is_left=False)))
+    frequencies, stride = scratch.checkpoint(texts.frequencies()), texts.stride(MIN_SIZING_STRIDE)
+    postings = signatures(texts.rows.repartition(texts.tasks, "id"), frequencies)
+    sampled = signatures(texts.sample(stride).repartition(math.ceil(texts.tasks / stride), "id"), frequencies)
+    return TextPairs(texts, postings, sampled, stride)
 
 
-def _side(texts: DataFrame, is_left: bool) -> DataFrame:
-    return texts.selectExpr(f"{is_left} AS is_left", "block", "threshold AS asked", "text")
+def hashed_similar_texts(left: DataFrame, right: DataFrame) -> TextPairs:
+    """About 99% or more of :func:`similar_texts`, and no other pairs, for fewer comparisons."""
+    return similar_texts(left, right, schemes.minhash_signatures)
 
 
 def _candidates(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -158,7 +156,7 @@ def _candidates(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame
     common_bits = " + ".join(f"bit_count(l.{word} & r.{word})" for word in SKETCH)
     may_match = [
         *(f"l.{key} = r.{key}" for key in keys),
-        f"{common_bits} + least(l.hidden, r.hidden) + least(l.spare, r.spare) >= l.need + r.need",
+        f"least({common_bits} + least(l.hidden, r.hidden), l.reach, r.reach) >= l.share * (l.size + r.size)",
     ]
     return (
         left.alias("l")
@@ -170,23 +168,23 @@ def _candidates(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame
     )
 
 
-def _verified(candidates: DataFrame, left_texts: _Texts, right_texts: _Texts) -> DataFrame:
+def _verified(candidates: DataFrame, texts: Texts) -> DataFrame:
     """The candidates that really reach their threshold, with their texts and trigram counts."""
 
     def described(side: str) -> list[str]:
         return [f"id AS {side}_id", f"text AS {side}_text", f"copies AS {side}_rows", f"tokens AS {side}_tokens"]
 
-    left = left_texts.rows.where("is_left").selectExpr("block", "asked", "threshold", *described("left"))
-    right = right_texts.rows.where("NOT is_left").selectExpr(*described("right"))
+    left = texts.rows.where("is_left").selectExpr("block", "asked", *described("left"))
+    right = texts.rows.where("NOT is_left").selectExpr(*described("right"))
     return (
-        candidates.join(by_size(left, left_texts.byte_count), "left_id")
-        .join(by_size(right, right_texts.byte_count), "right_id")
+        candidates.join(by_size(left, texts.byte_count), "left_id")
+        .join(by_size(right, texts.byte_count), "right_id")
         .selectExpr(
             "*",
             "size(array_intersect(left_tokens, right_tokens)) AS shared_trigrams",
             "size(left_tokens) + size(right_tokens) AS both_sizes",
         )
-        .where("shared_trigrams * (1 + threshold) >= threshold * both_sizes")
+        .where(f"shared_trigrams >= {LEAST_SIMILARITY} * (both_sizes - shared_trigrams)")
         .selectExpr(
             "block",
             "asked AS threshold",

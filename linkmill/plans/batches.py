@@ -1,7 +1,8 @@
 """The refresh in batches: progress can be watched, and a stopped run continues where it left off.
 
-A company's match never depends on another company, so consecutive batches are matched together in one
-distributed *pass*. Each pass adds its links to a draft table; readers see nothing until the last is done.
+A company's match never depends on another company, so a few consecutive batches are matched together in one
+distributed *pass*, against an index of the permit names that is built once. Each pass saves its links as drafts,
+together with the figures of its batches; readers see no new link until the last pass is done.
 """
 
 import logging
@@ -13,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkmill.functions.confidence import MIN_CONFIDENCE
-from linkmill.operators.links import best_matches, is_matchable, new_links, of_source
-from linkmill.operators.ranking import with_position, with_running_total
+from linkmill.operators.links import best_matches, is_matchable, new_links
+from linkmill.operators.name_index import NameIndex
+from linkmill.operators.ranking import with_position
+from linkmill.operators.similarity_join import similar_texts
 from linkmill.plans.refresh import mark_links_current, replace_links, summarise
+from linkmill.sources import scratch
 from linkmill.sources.schemas import COMPANIES, COMPANY_FIELDS, IN_SCOPE, LINKS, PERMIT_SOURCE_ID, PERMITS, SCHEMAS
 from linkmill.sources.store import TableStore
 
@@ -23,13 +27,19 @@ log = logging.getLogger(__name__)
 
 BATCHED_COMPANIES = "batched_companies"
 DRAFT_LINKS = "draft_links"
+BATCH_REPORT = "batch_report"
 
 # The notes that hold the last run's progress and, while it is unfinished, its inputs and settings.
 PROGRESS = "batched_refresh"
 UNFINISHED = "unfinished_batched_refresh"
 
-# Every pass reads all permits, so passes are large. This is the most work that a stop can lose.
-COMPANIES_PER_PASS = 100_000_000
+# A pass is the most work that a crash can lose. Each scans the index, so large tables want many more batches in one.
+BATCHES_PER_PASS = 5
+
+_REPORT = (
+    "batch_number bigint, company_count bigint, first_id string, last_id string, "
+    "batch_matches bigint, total_matches bigint"
+)
 
 
 class BatchProgress(NamedTuple):
@@ -52,12 +62,18 @@ def assign_batches(companies: DataFrame, batch_size: int) -> DataFrame:
 
 
 def refresh_in_batches(
-    store: TableStore, min_confidence: Decimal, batch_size: int, stop_after: int | None = None
+    store: TableStore,
+    min_confidence: Decimal,
+    batch_size: int,
+    stop_after: int | None = None,
+    batches_per_pass: int = BATCHES_PER_PASS,
 ) -> BatchProgress:
     """Runs or continues a batched refresh. With ``stop_after`` it does that many batches and publishes no links.
 
     An unfinished run is continued only if its settings and its input tables are still the same.
     """
+    if batches_per_pass < 1:
+        raise ValueError(f"a pass must have at least 1 batch, not {batches_per_pass}")
     settings = [store.version(COMPANIES, PERMITS), float(min_confidence), batch_size]
     if store.note(UNFINISHED) != settings:
         _start(store, batch_size, settings)
@@ -66,9 +82,8 @@ def refresh_in_batches(
     if stop_after is not None:
         goal = min(goal, progress.batches_processed + stop_after)
     while progress.batches_processed < goal:
-        last = min(goal, progress.batches_processed + math.ceil(COMPANIES_PER_PASS / batch_size))
+        last = min(goal, progress.batches_processed + batches_per_pass)
         progress = _match_through(store, progress, last, min_confidence)
-        log.info("%s", progress)
     if stop_after is None:
         _finish(store, min_confidence)
     return progress
@@ -80,6 +95,7 @@ def _start(store: TableStore, batch_size: int, settings: list) -> None:
     with store.release() as release:
         release.overwrite(BATCHED_COMPANIES, assign_batches(companies, batch_size))
         release.withdraw(DRAFT_LINKS)
+        release.withdraw(BATCH_REPORT)
         # Unnamed companies count here though no batch holds them, so the last batches may be empty.
         batch_count = math.ceil(companies.where(IN_SCOPE).count() / batch_size)
         release.set_note(PROGRESS, BatchProgress(batch_count)._asdict())
@@ -88,14 +104,40 @@ def _start(store: TableStore, batch_size: int, settings: list) -> None:
 
 def _match_through(store: TableStore, progress: BatchProgress, last: int, min_confidence: Decimal) -> BatchProgress:
     """One pass: drafts the links of the next batches, up to ``last``, together with the new progress."""
-    companies = store.read(BATCHED_COMPANIES).where(F.col("batch_number").between(progress.batches_processed + 1, last))
-    with store.release() as release:
-        found = release.append(DRAFT_LINKS, new_links(best_matches(companies, store.read(PERMITS), min_confidence)))
+    numbers = range(progress.batches_processed + 1, last + 1)
+    companies = store.read(BATCHED_COMPANIES).where(F.col("batch_number").between(numbers[0], last))
+    with scratch.temporary(store.spark), store.release() as release:
+        join = similar_texts
+        if len(numbers) < progress.batch_count:
+            index = NameIndex(PERMITS, min_confidence)
+            index.sync(release)
+            join = index.join(release)
+        links = scratch.checkpoint(new_links(best_matches(companies, store.read(PERMITS), min_confidence, join=join)))
+        report = _batch_figures(numbers, companies, links, progress.total_matches)
+        found = release.append(DRAFT_LINKS, links)
+        release.append(BATCH_REPORT, scratch.literal_table(store.spark, report, _REPORT).coalesce(1))
         progress = BatchProgress(progress.batch_count, last, progress.total_matches + found)
         release.set_note(PROGRESS, progress._asdict())
+    for batch in report:
+        log.info("Batch %d: %d companies from %s to %s, %d matches, %d so far", *batch)
     return progress
 
 
+def _batch_figures(numbers: range, companies: DataFrame, links: DataFrame, total: int) -> list[tuple]:
+    """A row of the report for each batch of one pass, given the ``total`` of matches before it."""
+    filled = (
+        companies.join(links.selectExpr("company_id AS id", "true AS is_linked"), "id", "left")
+        .groupBy("batch_number")
+        .agg(F.count("*"), F.min("id"), F.max("id"), F.count("is_linked"))
+    )
+    figures, report = {number: rest for number, *rest in filled.collect()}, []
+    for number in numbers:
+        count, first_id, last_id, matches = figures.get(number, (0, None, None, 0))
+        total += matches
+        report.append((number, count, first_id, last_id, matches, total))
+    return report
+
+
 def _finish(store: TableStore, min_confidence: Decimal) -> None:
     with store.release() as release:
         replace_links(release, [PERMIT_SOURCE_ID], store.read_or_empty(DRAFT_LINKS, SCHEMAS[LINKS]))
@@ -120,21 +162,12 @@ def refresh_batched(
     *,
     min_confidence: Decimal = MIN_CONFIDENCE,
     batch_size: int = 5_000,
+    batches_per_pass: int = BATCHES_PER_PASS,
 ) -> DataFrame:
     """Refresh the permit links in batches, continuing a stopped run if there is one, and report each batch."""
     store = TableStore(spark, data_dir, store_dir)
-    progress = refresh_in_batches(store, min_confidence, batch_size)
-    linked = of_source(store.read(LINKS)).selectExpr("company_id AS id", "true AS is_linked")
-    filled = (
-        store.read(BATCHED_COMPANIES)
-        .join(linked, "id", "left")
-        .groupBy("batch_number")
-        .agg(F.count("*"), F.min("id"), F.max("id"), F.count("is_linked"))
-        .toDF("batch_number", "company_count", "first_id", "last_id", "batch_matches")
-    )
-    numbers = spark.range(1, progress.batches_processed + 1).toDF("batch_number")
-    batches = numbers.join(filled, "batch_number", "left").fillna(0)
-    return with_running_total(batches, [], "batch_number", "batch_matches", "total_matches")
+    refresh_in_batches(store, min_confidence, batch_size, batches_per_pass=batches_per_pass)
+    return store.read_or_empty(BATCH_REPORT, _REPORT)
 
 
 def refresh_resume_after_stop(
@@ -144,13 +177,14 @@ def refresh_resume_after_stop(
     *,
     min_confidence: Decimal = MIN_CONFIDENCE,
     batch_size: int = 2_000,
+    batches_per_pass: int = BATCHES_PER_PASS,
     stop_after: int = 1,
 ) -> DataFrame:
     """Rehearse recovery: stop a batched refresh early, restart it from the store, and return all links."""
     stopped = TableStore(spark, data_dir, store_dir)
-    refresh_in_batches(stopped, min_confidence, batch_size, stop_after)
+    refresh_in_batches(stopped, min_confidence, batch_size, stop_after, batches_per_pass)
     restarted = TableStore(spark, data_dir, stopped.store_dir)
-    refresh_in_batches(restarted, min_confidence, batch_size)
+    refresh_in_batches(restarted, min_confidence, batch_size, batches_per_pass=batches_per_pass)
     return restarted.read(LINKS).selectExpr(
         "company_id",
         "source_id",

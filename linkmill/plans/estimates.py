@@ -1,6 +1,5 @@
 """Jobs that trade a small, stated error for much less work. The same input always gives the same matches."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import replace
 from decimal import Decimal
@@ -12,7 +11,7 @@ from linkmill.functions.confidence import HIGH_CONFIDENCE, MIN_CONFIDENCE
 from linkmill.functions.evaluation import computed_once
 from linkmill.functions.evidence import evidence_receipts
 from linkmill.functions.text import city_key
-from linkmill.operators.links import company_candidates
+from linkmill.operators.links import company_candidates, company_winners
 from linkmill.operators.rules import PERMIT_NAME_SPEC
 from linkmill.operators.similarity_join import hashed_similar_texts
 from linkmill.operators.thresholds import totals_by_threshold
@@ -21,8 +20,8 @@ from linkmill.sources import scratch
 from linkmill.sources.schemas import COMPANIES, FILINGS, IN_SCOPE, LINKS, MONEY, PERMITS
 from linkmill.sources.store import TableStore
 
-# The chance that any estimated match rate misses by more than the allowed error.
-RATE_RISK = 1e-5
+# An optional sample is drawn in steps of one in this many.
+SAMPLE_LOTS = 1 << 30
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -48,8 +47,8 @@ def approx_best_permit(
     """Link companies to permits from hashed candidates, missing the best permit of under 1% of them."""
     store = TableStore(spark, data_dir, store_dir)
     companies, permits = store.read(COMPANIES), store.read(PERMITS)
-    candidates = company_candidates(companies, permits, min_confidence, join=hashed_similar_texts)
-    return candidates.winners().selectExpr(*PAIR_KEYS, "confidence")
+    winners = company_winners(companies, permits, min_confidence, join=hashed_similar_texts)
+    return winners.selectExpr(*PAIR_KEYS, "confidence")
 
 
 def approx_match_rate(
@@ -58,22 +57,23 @@ def approx_match_rate(
     store_dir: str | None = None,
     *,
     thresholds: Sequence[Decimal] = (MIN_CONFIDENCE, Decimal("0.75"), HIGH_CONFIDENCE, Decimal("1.00")),
-    max_error: float = 0.02,
+    sample_share: float = 1.0,
 ) -> DataFrame:
     """Estimate the share of in-scope companies that each minimum confidence would link.
 
-    A sample drawn by hashing the id is matched exactly against all permits. Its size follows from the
-    Dvoretzky-Kiefer-Wolfowitz bound, about 15,000 by default, however many companies there are.
+    All companies are matched from hashed candidates, which miss under 1% of the links. With a ``sample_share``
+    below 1 only that share of them is, drawn by hashing the id; n companies add a standard error of 0.5 / √n at most.
     """
+    if not 0 < sample_share <= 1:
+        raise ValueError(f"the sampled share must be above 0 and at most 1, not {sample_share}")
     store = TableStore(spark, data_dir, store_dir)
     companies = store.read(COMPANIES).where(IN_SCOPE)
-    population = companies.count()
-    wanted = math.log(2 / RATE_RISK) / (2 * max_error**2)
-    sample, drawn = scratch.measure(companies.where(F.pmod(F.xxhash64("id"), F.lit(max(population, 1))) < wanted))
-    winners = company_candidates(sample, store.read(PERMITS), min(thresholds)).winners()
+    sample = companies.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLE_LOTS)) < sample_share * SAMPLE_LOTS)
+    population, drawn = companies.count(), sample.count()
+    winners = company_winners(sample, store.read(PERMITS), min(thresholds), join=hashed_similar_texts)
     linked = totals_by_threshold(winners, linked=F.lit(1)).where(F.col("min_confidence").isin(list(thresholds)))
     return linked.selectExpr(
-        "min_confidence", f"{population}L AS in_scope_companies", f"linked / {max(drawn['rows'], 1)} AS estimated_rate"
+        "min_confidence", f"{population}L AS in_scope_companies", f"linked / {max(drawn, 1)} AS estimated_rate"
     )
 
 

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkmill.functions.ordering import nulls_last
 from linkmill.functions.text import city_key, is_filled, leading_date
 from linkmill.operators.filings import PARENT
 from linkmill.operators.ranking import leading_rows, with_running_total
@@ -130,7 +131,7 @@ def filings_ordered_sample(
     """
     store = TableStore(spark, data_dir, store_dir)
     leading = ("filing_id", "record_type", "company_name")
-    order = [F.asc_nulls_last(name) for name in dict.fromkeys([*leading, *FILING_COLUMNS])]
+    order = nulls_last(*dict.fromkeys([*leading, *FILING_COLUMNS]))
     filings = store.read(FILINGS).select(*FILING_COLUMNS)
     sample, taken = scratch.measure(leading_rows(filings, order, sample_size, "sample_rank"))
     is_complete = taken["rows"] == sample_size

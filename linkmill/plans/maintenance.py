@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkmill.functions.ordering import first_by
 from linkmill.operators import changes
-from linkmill.operators.constraints import LINK_IDENTITY
+from linkmill.operators.constraints import LINK_IDENTITY, enforce, foreign_key_violations, link_checks
 from linkmill.operators.links import of_companies
 from linkmill.operators.reviews import latest_verdicts
-from linkmill.operators.skew import attach
-from linkmill.operators.summaries import add_summary_columns
+from linkmill.operators.skew import attach, salted_join
+from linkmill.operators.summaries import add_summary_columns, summarise_all_sources
 from linkmill.plans.refresh import summarise
 from linkmill.sources import scratch
 from linkmill.sources.schemas import (
@@ -19,6 +20,7 @@ from linkmill.sources.schemas import (
     PERMIT_KEY,
     PERMIT_SOURCE_ID,
     PERMITS,
+    REGISTRY,
     REVIEWS,
     SUMMARY_COLUMNS,
 )
@@ -26,6 +28,7 @@ from linkmill.sources.store import TableStore
 
 REJECTED_COMPANIES = "rejected_companies"
 DELETED_PERMITS = "deleted_permits"
+QUARANTINED_LINKS = "quarantined_links"
 
 
 def companies_append(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -47,7 +50,10 @@ def companies_append(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 
 def company_changes_merge(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Merge inserts, updates and deletes into the companies, whatever order they arrived in."""
+    """Merge inserts, updates and deletes into the companies, whatever order they arrived in.
+
+    The links of deleted companies go in the same release.
+    """
     store = TableStore(spark, data_dir, store_dir)
     merged, counts = scratch.measure(
         changes.merge_companies(store.read(COMPANIES), changes.latest_company_changes(store.read(COMPANY_CHANGES))),
@@ -57,6 +63,8 @@ def company_changes_merge(spark: SparkSession, data_dir: str, store_dir: str | N
     )
     with store.release() as release:
         release.overwrite(COMPANIES, changes.surviving(merged))
+        if counts["deleted"]:
+            release.delete(LINKS, changes.deleted_companies(merged))
         release.set_note("company_merge", {kind: counts[kind] for kind in ("inserted", "updated", "deleted")})
     return merged.where("effect != 'deleted'").drop("effect")
 
@@ -87,6 +95,7 @@ def company_delete_cascade(spark: SparkSession, data_dir: str, store_dir: str |
 def review_verdicts_apply(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Carry verdicts over to the permit links: mark confirmed ones verified, drop rejected ones, fix summaries.
 
+    Only companies that lose a link are summarised again, over their remaining links from every source.
     Returns every link that has a verdict, with the ``action`` taken: 'verified', 'removed' or 'unchanged'.
     """
     store = TableStore(spark, data_dir, store_dir)
@@ -98,13 +107,54 @@ def review_verdicts_apply(spark: SparkSession, data_dir: str, store_dir: str | N
     with store.release() as release:
         kept = judged.where("is_match IS NOT FALSE").withColumn("is_verified", F.coalesce("is_match", "is_verified"))
         release.overwrite(LINKS, kept.select(links.columns))
-        summarise(release)
+        losers = judged.where("NOT is_match").selectExpr("company_id AS id", "true AS loses_link").distinct()
+        marked = store.read(COMPANIES).join(losers, "id", "left")
+        repaired = summarise_all_sources(marked, release.read(LINKS), only=F.isnotnull("loses_link"))
+        release.overwrite(COMPANIES, repaired.drop("loses_link"))
     action = "CASE WHEN NOT is_match THEN 'removed' WHEN is_verified THEN 'unchanged' ELSE 'verified' END AS action"
     return judged.where("is_match IS NOT NULL").selectExpr(
         "id AS link_id", "company_id", "source_record_id AS permit_number", "match_confidence", action
     )
 
 
+def link_table_repair(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Make the links keep every constraint, and move those that cannot stay to a quarantine table.
+
+    Links go for a confidence out of range, an unknown company or an unknown source, in that order. Of repeats, the
+    verified one stays, then the most confident, then the lowest id. Returns every link's ``outcome``.
+    """
+    store = TableStore(spark, data_dir, store_dir)
+    links, parents = store.read(LINKS), {"company_id": store.read(COMPANIES), "source_id": store.read(REGISTRY)}
+    judged = links.select("id", *LINK_IDENTITY, "match_confidence", "is_verified")
+    for column, table in parents.items():
+        counts = links.groupBy(column).agg(F.count("*").alias("key_rows"))
+        unknown = counts.join(table.selectExpr(f"id AS {column}"), column, "left_anti")
+        judged = salted_join(judged, unknown, column, "id", "left").withColumnRenamed("key_rows", f"unknown_{column}")
+    fault = """
+        CASE WHEN match_confidence NOT BETWEEN 0 AND 1 THEN 'bad_confidence'
+             WHEN unknown_company_id > 0 THEN 'unknown_company'
+             WHEN unknown_source_id > 0 THEN 'unknown_source' END AS fault"""
+    judged = scratch.checkpoint(judged.selectExpr("*", fault, f"struct({', '.join(LINK_IDENTITY)}) AS identity"))
+    preferred = first_by([F.expr("is_verified IS NOT TRUE"), -F.col("match_confidence"), "id"], "id")["id"]
+    repeats = judged.where("fault IS NULL").groupBy("identity").agg(preferred, F.count("*"))
+    repeats = repeats.toDF("identity", "preferred", "key_rows").where("key_rows > 1")
+    outcomes = scratch.checkpoint(
+        salted_join(judged, repeats, "identity", "id", "left").selectExpr(
+            "id",
+            "coalesce(fault, if(preferred != id, 'duplicate', 'kept')) AS outcome",
+            "if(fault IS NULL, coalesce(preferred, id), NULL) AS kept_link_id",
+        )
+    )
+    set_aside = outcomes.where("outcome != 'kept'")
+    with store.release() as release:
+        release.overwrite(LINKS, links.join(set_aside, "id", "left_anti"))
+        release.append(QUARANTINED_LINKS, links.join(set_aside, "id"))
+        kept = release.read(LINKS)
+        references = {column: foreign_key_violations(kept, column, table) for column, table in parents.items()}
+        enforce(link_checks(kept) | references)
+    return outcomes.withColumnRenamed("id", "link_id")
+
+
 def summary_rebuild_from_links(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Reset and refill the companies' summaries from the stored permit links, without matching again."""
     store = TableStore(spark, data_dir, store_dir)

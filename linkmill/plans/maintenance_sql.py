@@ -83,3 +83,15 @@ SUMMARY_REBUILD_FROM_LINKS = f"""
 SELECT id AS company_id, {summary("is_non_subscriber_in_tx OR links IS NOT NULL", "1")}
 FROM companies LEFT JOIN {rollup(STORED_PERMIT_LINKS)} USING (id)
 """
+
+LINK_TABLE_REPAIR = """
+SELECT id AS link_id, coalesce(fault, if(id = preferred, 'kept', 'duplicate')) AS outcome,
+       if(fault IS NULL, preferred, NULL) AS kept_link_id
+FROM (SELECT id, fault,
+             first(id) OVER (PARTITION BY company_id, source_id, source_record_id, fault
+                             ORDER BY is_verified IS TRUE DESC, match_confidence DESC, id) AS preferred
+      FROM (SELECT *, CASE WHEN match_confidence < 0 OR match_confidence > 1 THEN 'bad_confidence'
+                           WHEN company_id NOT IN (SELECT id FROM companies) THEN 'unknown_company'
+                           WHEN source_id NOT IN (SELECT id FROM enrichment_sources) THEN 'unknown_source' END AS fault
+            FROM company_enrichments))
+"""

@@ -10,7 +10,7 @@ from linkmill.functions.confidence import HIGH_CONFIDENCE, MIN_CONFIDENCE
 from linkmill.functions.ordering import first_by
 from linkmill.functions.text import WORD, city_key, is_filled
 from linkmill.operators.candidates import Candidates
-from linkmill.operators.links import best_matches, company_candidates
+from linkmill.operators.links import best_matches, company_candidates, company_winners
 from linkmill.operators.rules import PERMIT_SPEC, with_derived_rule
 from linkmill.operators.thresholds import totals_by_threshold
 from linkmill.sources.schemas import COMPANIES, CONFIDENCE, IN_SCOPE, MONEY_TOTAL, PERMIT_KEY, PERMITS
@@ -79,7 +79,7 @@ def match_threshold_sweep(spark: SparkSession, data_dir: str, store_dir: str | N
     """Show how many links and how much revenue each minimum confidence from 0.00 to 1.00 would give."""
     store = TableStore(spark, data_dir, store_dir)
     permits = store.read(PERMITS)
-    winners = company_candidates(store.read(COMPANIES), permits).winners()
+    winners = company_winners(store.read(COMPANIES), permits)
     wins = winners.groupBy("source_key", "confidence").count().join(_receipts(permits), "source_key")
     # A permit is counted once, at its best confidence. Here it has a row per confidence, not per company.
     is_best = F.col("confidence") == F.max("confidence").over(Window.partitionBy("source_key"))
@@ -128,7 +128,7 @@ def shared_permit_revenue(
     """Find permits that several companies win, and the revenue that is counted more than once through them."""
     store = TableStore(spark, data_dir, store_dir)
     permits = store.read(PERMITS)
-    winners = company_candidates(store.read(COMPANIES), permits, min_confidence).winners()
+    winners = company_winners(store.read(COMPANIES), permits, min_confidence)
     wins = winners.groupBy("source_key").agg(
         F.count("*").alias("company_count"),
         first_by([-F.col("confidence"), "target_key"], "target_key")["target_key"].alias("best_company_id"),

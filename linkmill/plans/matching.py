@@ -2,25 +2,32 @@
 
 from dataclasses import replace
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkmill.functions.confidence import HIGH_CONFIDENCE, MIN_CONFIDENCE
 from linkmill.functions.text import without_legal_forms
+from linkmill.operators import changes
 from linkmill.operators.assignment import assign_one_to_one
-from linkmill.operators.links import best_matches, company_candidates
-from linkmill.operators.matcher import find_candidates
+from linkmill.operators.links import best_matches, company_candidates, company_winners, is_matchable
+from linkmill.operators.matcher import LEVELS, best_first, find_winners
+from linkmill.operators.name_index import NameIndex
 from linkmill.operators.ranking import top_per_group
-from linkmill.operators.rules import NAME_GATE, PERMIT_NAME_SPEC, MatchSpec, standard_rules
-from linkmill.operators.similarity_join import similar_texts
+from linkmill.operators.rules import NAME_GATE, PERMIT_NAME_SPEC, PERMIT_SPEC, MatchSpec, standard_rules
+from linkmill.operators.similarity_join import TextPairs, similar_texts
 from linkmill.operators.skew import attach
+from linkmill.sources import scratch
 from linkmill.sources.schemas import (
+    CHAIN_SITES,
     COMPANIES,
+    COMPANY_CHANGES,
     MONEY_TOTAL,
     OUTLET_FIELDS,
     OUTLET_TABLE,
     OUTLETS,
+    PERMIT_CHANGES,
     PERMIT_FIELDS,
     PERMIT_KEY,
     PERMITS,
@@ -40,6 +47,47 @@ def match_best_permit(spark: SparkSession, data_dir: str, store_dir: str | None
     return matches.selectExpr(*PAIR_KEYS, "confidence", "evidence.*")
 
 
+def chain_site_match(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Find the most likely permit of every site of a chain, where mostly city and address tell them apart.
+
+    No threshold applies, store numbers are ordinary parts of a name, and one permit may win several sites.
+    """
+    store = TableStore(spark, data_dir, store_dir)
+    permits = store.read(PERMITS)
+    winners = find_winners(store.read(CHAIN_SITES), permits, replace(PERMIT_SPEC, target_key="site_id"))
+    return winners.join(permits.withColumnRenamed(PERMIT_KEY, "source_key"), "source_key").selectExpr(
+        "target_key AS site_id", "source_key AS permit_number", "confidence", *PERMIT_SPEC.scores, "total_receipts"
+    )
+
+
+def match_against_index(store: TableStore, companies: DataFrame, min_confidence: Decimal = MIN_CONFIDENCE) -> DataFrame:
+    """:func:`best_matches` of any companies, from the store's index of permit names. The first call builds that."""
+    index = NameIndex(PERMITS, min_confidence)
+    with store.release() as release:
+        index.sync(release)
+    return best_matches(companies, store.read(PERMITS), min_confidence, join=index.join(store))
+
+
+def match_from_stored_index(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, min_confidence: Decimal = MIN_CONFIDENCE
+) -> DataFrame:
+    """Match two loads of companies against one lasting index of the permit names.
+
+    Run 1 matches the stored companies. Then the permit changes go into the permits and their index together, and
+    run 2, which opens the store afresh, matches the companies that the company changes insert or update.
+    """
+    first = TableStore(spark, data_dir, store_dir)
+    runs = [match_against_index(first, first.read(COMPANIES), min_confidence)]
+    with first.release() as release:
+        latest = changes.latest_permit_changes(first.read(PERMIT_CHANGES))
+        NameIndex(PERMITS, min_confidence).apply_changes(release, latest)
+    second = TableStore(spark, data_dir, first.store_dir)
+    load = scratch.checkpoint(changes.latest_company_changes(second.read(COMPANY_CHANGES)).where("NOT is_deleted"))
+    runs.append(match_against_index(second, load, min_confidence))
+    columns = (*PAIR_KEYS, "confidence", "evidence.source_name", "evidence.total_receipts")
+    return reduce(DataFrame.union, (run.selectExpr(f"{n} AS run_number", *columns) for n, run in enumerate(runs, 1)))
+
+
 def name_similarity_join(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, min_similarity: float = NAME_GATE
 ) -> DataFrame:
@@ -57,7 +105,7 @@ def match_without_legal_suffixes(
     store = TableStore(spark, data_dir, store_dir)
     companies = store.read(COMPANIES).withColumn("company_name", without_legal_forms("company_name"))
     permits = store.read(PERMITS).withColumn("taxpayer_name", without_legal_forms("taxpayer_name"))
-    winners = company_candidates(companies, permits, min_confidence).winners()
+    winners = company_winners(companies, permits, min_confidence)
     return winners.join(companies.selectExpr("id AS target_key", "company_name"), "target_key").selectExpr(
         "target_key AS company_id",
         "company_name AS clean_name",
@@ -72,9 +120,10 @@ def one_to_one_assignment(
 ) -> DataFrame:
     """Link companies and permits one to one, most confident pairs first, so that no receipts count twice."""
     store = TableStore(spark, data_dir, store_dir)
-    candidates = company_candidates(store.read(COMPANIES), store.read(PERMITS), min_confidence)
-    first_choices = candidates.winners().selectExpr("target_key", "source_key AS first_choice")
-    taken = assign_one_to_one(candidates).join(first_choices, "target_key")
+    sides = store.read(COMPANIES).where(is_matchable()), store.read(PERMITS)
+    winners = find_winners(*sides, PERMIT_SPEC, min_confidence)
+    taken = best_first(*sides, PERMIT_SPEC, min_confidence, lambda found, _: assign_one_to_one(found), exclusive=True)
+    taken = taken.join(winners.selectExpr("target_key", "source_key AS first_choice"), "target_key")
     return taken.selectExpr(*PAIR_KEYS, "confidence", "source_key = first_choice AS is_first_choice")
 
 
@@ -90,8 +139,7 @@ def permit_outlet_crosswalk(
     rules = standard_rules(OUTLET_FIELDS, target_fields=PERMIT_FIELDS)
     spec = MatchSpec(rules, OUTLET_TABLE.key, target_key=PERMIT_KEY, upper_source=True)
     return (
-        find_candidates(permits, outlets, spec, min_confidence)
-        .winners()
+        find_winners(permits, outlets, spec, min_confidence)
         .join(permits.selectExpr(f"{PERMIT_KEY} AS target_key", "total_receipts AS permit_receipts"), "target_key")
         .join(outlets.selectExpr("outlet_number AS source_key", "total_receipts AS outlet_receipts"), "source_key")
         .selectExpr(
@@ -114,18 +162,34 @@ def company_name_search(
 
 
 def search_names(terms: DataFrame, companies: DataFrame, hits: int, min_similarity: float = NAME_GATE) -> DataFrame:
-    """The ``hits`` companies with the most similar names for each distinct term of a one-column table."""
-    search = ("0 AS block", f"{min_similarity}D AS threshold")
-    terms = terms.toDF("text").where("text IS NOT NULL").selectExpr("text", *search)
+    """The ``hits`` companies with the most similar names for each distinct term of a one-column table.
+
+    Where terms have many similar names, they are searched at falling similarities until they have their hits.
+    """
+    terms = terms.toDF("search_name").where("search_name IS NOT NULL")
     named = companies.where("company_name IS NOT NULL").selectExpr(
-        "id AS company_id", "company_name", "upper(company_name) AS text", *search
+        "id AS company_id", "company_name", "upper(company_name) AS text"
     )
     # Among companies of one name the lowest ids win, so the others are dropped before the join.
     contenders = top_per_group(named, ["text"], ["company_id"], hits, "copy")
-    found = attach(
-        similar_texts(terms, named).selectExpr("left_text AS search_name", "right_text AS text", "similarity"),
-        contenders.select("text", "company_id", "company_name"),
-        "text",
-    )
-    ranked = top_per_group(found, ["search_name"], [F.desc("similarity"), "company_id"], hits, "hit_rank")
-    return ranked.selectExpr("search_name", "hit_rank", "company_id", "company_name", "similarity AS name_similarity")
+
+    def similar(asked: DataFrame, similarity: float) -> TextPairs:
+        search = ("0 AS block", f"{similarity}D AS threshold")
+        return similar_texts(asked.selectExpr("search_name AS text", *search), named.selectExpr("text", *search))
+
+    def ranked(pairs: TextPairs) -> DataFrame:
+        names = pairs.rows.selectExpr("left_text AS search_name", "right_text AS text", "similarity AS name_similarity")
+        order = [F.desc("name_similarity"), "company_id"]
+        found = top_per_group(attach(names, contenders, "text"), ["search_name"], order, hits, "hit_rank")
+        return found.select("search_name", "hit_rank", "company_id", "company_name", "name_similarity")
+
+    everything = similar(terms, min_similarity)
+    if not everything.is_dense():
+        return ranked(everything)
+    answered = []
+    for similarity in (level for level in LEVELS if level > min_similarity):
+        found, _ = scratch.spill(ranked(similar(terms, similarity)))
+        has_all_hits = found.where(F.col("hit_rank") == hits).select("search_name")
+        answered.append(found.join(has_all_hits, "search_name"))
+        terms, _ = scratch.spill(terms.join(has_all_hits, "search_name", "left_anti"))
+    return reduce(DataFrame.union, answered, ranked(similar(terms, min_similarity)))

@@ -3,6 +3,8 @@
 The functions here build the fragments that the other SQL modules share.
 """
 
+from linkmill.plans.maintenance_sql import CHANGED_PERMITS, COMPANY_CHANGES_MERGE
+
 
 def trigrams(text: str) -> str:
     """The list of a text's distinct trigrams."""
@@ -102,6 +104,21 @@ SELECT target_key AS company_id, source_key AS permit_number, confidence, name_s
 FROM {WINNERS}
 """
 
+CHAIN_SITE_MATCH = f"""
+SELECT target_key AS site_id, source_key AS permit_number, confidence,
+       name_similarity, city_match, address_similarity, total_receipts
+FROM {with_permit(winners(candidates(as_targets("chain_sites", "site_id"), ALL_PERMITS)))}
+"""
+
+_NEXT_LOAD = as_targets(f"(FROM ({COMPANY_CHANGES_MERGE}) WHERE is_non_subscriber_in_tx AND last_change_id NOTNULL)")
+_ACCEPTED_NEXT = with_permit(winners(candidates(_NEXT_LOAD, as_sources(CHANGED_PERMITS)), "0.60"), CHANGED_PERMITS)
+
+MATCH_FROM_STORED_INDEX = f"""
+SELECT run_number, target_key AS company_id, source_key AS permit_number, confidence,
+       taxpayer_name AS source_name, total_receipts
+FROM (SELECT 1 AS run_number, * FROM {ACCEPTED} UNION ALL SELECT 2, * FROM {_ACCEPTED_NEXT})
+"""
+
 NAME_SIMILARITY_JOIN = f"""
 SELECT target_key AS company_id, source_key AS permit_number,
        shared::INT AS shared_trigrams, united::INT AS union_trigrams, name_similarity

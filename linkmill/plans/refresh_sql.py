@@ -1,7 +1,7 @@
 """What the refreshes return, in DuckDB SQL."""
 
 from linkmill.plans.maintenance_sql import CHANGED_PERMITS, COMPANY_CHANGES_MERGE, summary
-from linkmill.plans.matching_sql import ACCEPTED, as_sources, as_targets, candidates, winners, with_permit
+from linkmill.plans.matching_sql import ACCEPTED, CANDIDATES, as_sources, as_targets, candidates, winners, with_permit
 from linkmill.plans.reports_sql import BAND_COUNTS, STORED_LINKS, STORED_PERMIT_LINKS, rollup
 
 REFRESHED_LINKS = f"""(
@@ -59,6 +59,36 @@ SELECT * FROM ({links_to_changed_permits(f"({COMPANY_CHANGES_MERGE})")})
 LEFT JOIN (SELECT target_key AS company_id, source_key AS previous_permit FROM {ACCEPTED}) USING (company_id)
 """
 
+REFRESH_RESPECT_REJECTIONS = f"""
+WITH rejected AS (
+    SELECT company_id AS target_key, tabc_permit_number AS source_key FROM match_reviews WHERE is_match NOTNULL
+    GROUP BY ALL HAVING NOT last(is_match ORDER BY reviewed_at, review_id)),
+allowed AS (SELECT * FROM {CANDIDATES} ANTI JOIN rejected USING (target_key, source_key)),
+linked AS (
+    SELECT target_key AS id, source_key AS permit_number, 1 AS links, total_receipts AS top_revenue,
+           confidence AS best_confidence
+    FROM {with_permit(winners("allowed", "0.60"))}),
+blocked AS (
+    SELECT target_key AS id, source_key AS blocked_permit FROM {ACCEPTED} JOIN rejected USING (target_key, source_key))
+SELECT id AS company_id, permit_number, {summary("is_non_subscriber_in_tx", "1")},
+       (SELECT count(*) FROM company_enrichments e WHERE e.company_id = companies.id AND source_id != 'tabc_permits')
+       + coalesce(links, 0) AS link_count,
+       blocked_permit
+FROM companies LEFT JOIN linked USING (id) LEFT JOIN blocked USING (id)
+"""
+
+NIGHTLY_ENRICHMENT_RUN = f"""
+WITH merged AS ({COMPANY_CHANGES_MERGE}),
+fresh AS ({links_to_changed_permits("merged")}),
+refreshed AS (
+    SELECT id, company_id, source_id, source_record_id, match_confidence, receipts
+    FROM {STORED_LINKS} WHERE source_id != 'tabc_permits'
+    UNION ALL SELECT NULL, company_id, 'tabc_permits', permit_number, confidence, total_receipts FROM fresh)
+SELECT id AS company_id, is_non_subscriber_in_tx, permit_number, coalesce(links, 0) AS link_count,
+       {summary("is_non_subscriber_in_tx", "links")}
+FROM merged LEFT JOIN {rollup("refreshed")} USING (id) LEFT JOIN fresh ON fresh.company_id = merged.id
+"""
+
 REFRESH_PREVIEW_DIFF = f"""
 WITH stored AS (
     SELECT company_id, first(source_record_id ORDER BY match_confidence DESC, source_record_id) AS old_permit,

@@ -1,6 +1,7 @@
 """Jobs that set up enrichment and act on the registry of sources."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime, timezone
 from decimal import Decimal
 from functools import reduce
@@ -18,6 +19,8 @@ from linkmill.sources import scratch
 from linkmill.sources.schemas import (
     COMPANIES,
     LINKS,
+    OUTLET_SOURCE_ID,
+    OUTLETS,
     PERMIT_SOURCE_ID,
     PERMITS,
     REGISTRATIONS,
@@ -121,6 +124,39 @@ def refresh_registered_sources(
     return refreshed.select("source_id", "company_id", "source_record_id", "match_confidence")
 
 
+def source_links_replace(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    source_id: str = OUTLET_SOURCE_ID,
+    source_table: str = OUTLETS,
+    cleared: Sequence[str] = ("lodging_returns",),
+    min_confidence: Decimal = MIN_CONFIDENCE,
+) -> DataFrame:
+    """Refresh one source's links by its registry rules and clear those of others, one release for each.
+
+    A source that cannot be run, or is registered with another table than ``source_table``, keeps its links. No other
+    source's files are touched, and neither are the companies. Returns all links afterwards.
+    """
+    store = TableStore(spark, data_dir, store_dir)
+    table, spec = runnable_sources(store)[0].get(source_id, (None, None))
+    no_links, replacements = scratch.literal_table(spark, [], SCHEMAS[LINKS]), {}
+    if table and table.name == source_table:
+        matches = best_matches(store.read(COMPANIES), store.read(table.name), min_confidence, spec, table)
+        replacements[source_id] = new_links(matches, source_id)
+    replacements |= dict.fromkeys(cleared, no_links)
+    with store.release() as release:
+        release.split(LINKS)
+    for replaced, links in replacements.items():
+        with store.release() as release:
+            log.info("Source %s now has %d links", replaced, replace_links(release, [replaced], links))
+    kept_id = F.when(~F.col("source_id").isin(list(replacements)), F.col("id")).alias("kept_link_id")
+    return store.read(LINKS).select(
+        "company_id", "source_id", "source_record_id", "match_confidence", "is_verified", kept_id
+    )
+
+
 def retire_inactive_sources(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Remove the links of inactive and unregistered sources, and repair and return the affected summaries."""
     store = TableStore(spark, data_dir, store_dir)

@@ -48,8 +48,8 @@ def _cells(table: str, key: str, *fields: str) -> str:
 _PERMIT_CELLS = _cells(PERMIT_TABLE.name, PERMIT_TABLE.key, *PERMIT_TABLE.fields)
 _OUTLET_CELLS = _cells(OUTLET_TABLE.name, OUTLET_TABLE.key, *OUTLET_TABLE.fields)
 
-REFRESH_REGISTERED_SOURCES = f"""
-WITH targets AS (
+_SCORED_BY_REGISTRY = f"""
+targets AS (
     SELECT key, field, upper(text) AS text, {trigrams("upper(text)")} AS grams
     FROM ({_cells(IN_SCOPE_COMPANIES, "id", "company_name", "city", "address_line_1")})),
 records AS (
@@ -84,11 +84,14 @@ points AS (
 scored AS (
     SELECT source_id, company_id, source_record_id,
            {rounded("list_reduce(list(earned ORDER BY rule_number), lambda a, b: a + b)")} AS match_confidence
-    FROM points GROUP BY source_id, company_id, source_record_id)
-SELECT * FROM scored WHERE match_confidence >= 0.60
-QUALIFY row_number() OVER (PARTITION BY source_id, company_id ORDER BY match_confidence DESC, source_record_id) = 1
+    FROM points GROUP BY source_id, company_id, source_record_id),
+accepted AS (
+    SELECT * FROM scored WHERE match_confidence >= 0.60
+    QUALIFY row_number() OVER (PARTITION BY source_id, company_id ORDER BY match_confidence DESC, source_record_id) = 1)
 """
 
+REFRESH_REGISTERED_SOURCES = f"WITH {_SCORED_BY_REGISTRY} SELECT * FROM accepted"
+
 RETIRE_INACTIVE_SOURCES = f"""
 WITH judged AS (
     SELECT *, source_id IN (SELECT id FROM enrichment_sources WHERE is_active IS NOT FALSE) AS stays
@@ -101,3 +104,14 @@ repaired AS (
 SELECT company_id, removed_links, has_revenue_data, enrichment_count, best_match_confidence, total_annual_revenue
 FROM repaired
 """
+
+SOURCE_LINKS_REPLACE = f"""
+WITH {_SCORED_BY_REGISTRY},
+refreshed AS (
+    SELECT source_id FROM rules WHERE source_id = 'sales_tax_permits' AND source_table = 'sales_tax_permits_raw')
+SELECT company_id, source_id, source_record_id, match_confidence, is_verified, id AS kept_link_id
+FROM company_enrichments ANTI JOIN refreshed USING (source_id) WHERE source_id != 'lodging_returns'
+UNION ALL
+SELECT company_id, source_id, source_record_id, match_confidence, false, NULL
+FROM accepted SEMI JOIN refreshed USING (source_id)
+"""

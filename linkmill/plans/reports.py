@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkmill.functions.confidence import band, band_counts
 from linkmill.functions.evidence import EVIDENCE_TYPES, evidence_receipts, read_evidence
+from linkmill.functions.ordering import nulls_last
 from linkmill.operators.links import is_matchable, of_companies, of_source
 from linkmill.operators.ranking import leading_rows, top_per_group
 from linkmill.operators.summaries import link_rollup
@@ -46,7 +47,7 @@ def top_matches_report(
     """Show the most confident permit links with their company and receipts."""
     store = TableStore(spark, data_dir, store_dir)
     links = of_companies(of_source(store.read(LINKS)), store.read(COMPANIES), "company_name", "city")
-    order = [F.desc("match_confidence"), F.asc_nulls_last("company_name"), "company_id", "id"]
+    order = [-F.col("match_confidence"), *nulls_last("company_name"), "company_id", "id"]
     return leading_rows(links, order, top, "report_rank").select(
         F.col("report_rank").cast("int"),
         "company_name",
@@ -63,7 +64,8 @@ def top_revenue_report(
     """Show the enriched companies with the highest revenue."""
     shown = ("company_name", "city", "total_annual_revenue", "best_match_confidence")
     enriched = TableStore(spark, data_dir, store_dir).read(COMPANIES).where("has_revenue_data").select("id", *shown)
-    ranked = leading_rows(enriched, [F.desc_nulls_last("total_annual_revenue"), "id"], top, "rank")
+    revenue = F.col("total_annual_revenue")
+    ranked = leading_rows(enriched, [revenue.isNull(), -revenue, "id"], top, "rank")
     return ranked.selectExpr("int(rank) AS report_rank", "id AS company_id", *shown)
 
 

@@ -8,7 +8,7 @@ from linkmill.functions.text import trigrams
 from linkmill.operators.changes import latest_permit_changes
 from linkmill.operators.links import company_candidates
 from linkmill.operators.rules import PERMIT_NAME_SPEC
-from linkmill.operators.skew import attach, by_size, spread, task_count
+from linkmill.operators.skew import attach, by_size, salted_lookup, spread, task_count
 from linkmill.sources import scratch
 from linkmill.sources.schemas import COMPANIES, IN_SCOPE, PERMIT_CHANGES, PERMIT_KEY, PERMITS
 from linkmill.sources.store import TableStore
@@ -103,14 +103,23 @@ def rarity_weighted_similarity(spark: SparkSession, data_dir: str, store_dir: st
 
     candidates = company_candidates(companies, permits, spec=PERMIT_NAME_SPEC)
     name_pair = ["target_text", "source_text"]
-    sets = candidates.name_pairs.withColumns({"a": trigrams("target_text"), "b": trigrams("source_text")})
+    # Each name is given its trigrams' weights once. A pair then only looks up those that it shares.
+    paired_names = candidates.name_pairs.select(F.explode(F.array(*name_pair)).alias("text")).distinct()
+    numbered = scratch.checkpoint(paired_names.withColumn("name_id", F.monotonically_increasing_id()))
+    occurrences = numbered.select("name_id", F.explode(trigrams("text")).alias("trigram"))
+    weighed = scratch.checkpoint(
+        salted_lookup(occurrences, weights, "trigram", "name_id")
+        .groupBy("name_id")
+        .agg(F.expr("struct(map_from_entries(collect_list((trigram, weight))) AS each, sum(weight) AS total) AS name"))
+        .join(numbered, "name_id")
+        .select("text", "name")
+    )
+    shared = "aggregate(array_intersect(map_keys(a.each), map_keys(b.each)), 0D, (sum, it) -> sum + a.each[it])"
     weighted = (
-        sets.selectExpr(*name_pair, "array_intersect(a, b) AS shared", "concat(a, b) AS either")
-        # The union lists the shared trigrams first, so a trigram's place tells whether it is one of them.
-        .selectExpr(*name_pair, "size(shared) AS shared", "posexplode(array_union(shared, either)) AS (place, trigram)")
-        .join(weights, "trigram")
-        .groupBy(name_pair)
-        .agg(F.expr("sum(if(place < shared, weight, 0)) / sum(weight) AS weighted_similarity"))
+        candidates.name_pairs.join(weighed.toDF("target_text", "a"), "target_text")
+        .join(weighed.toDF("source_text", "b"), "source_text")
+        .selectExpr(*name_pair, f"{shared} AS shared", "a.total + b.total AS both")
+        .selectExpr(*name_pair, "least(shared / (both - shared), 1) AS weighted_similarity")
     )
     pairs = candidates.record_pairs(attach(candidates.profile_pairs, weighted, name_pair))
     return pairs.selectExpr(

@@ -28,6 +28,19 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The paths of the folders in a folder, in order."""
+    file_system, location = _resolve(spark, path)
+    entries = file_system.listStatus(location)
+    return sorted(f"{path}/{entry.getPath().getName()}" for entry in entries if entry.isDirectory())
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Removes a folder of intermediate results that this application wrote."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """The size and modification time of a file or folder, to notice that it was replaced."""
     file_system, location = _resolve(spark, path)

@@ -14,6 +14,7 @@ FILING_CSV_LINES = "filing_csv_lines"
 COMPANY_CHANGES = "company_changes"
 PERMIT_CHANGES = "permit_changes"
 REVIEWS = "match_reviews"
+CHAIN_SITES = "chain_sites"
 
 IN_SCOPE = "is_non_subscriber_in_tx"
 PERMIT_KEY = "tabc_permit_number"
@@ -80,6 +81,7 @@ SCHEMAS = {
     REVIEWS: (
         f"review_id bigint, company_id string, {PERMIT_KEY} string, is_match boolean, reviewed_at timestamp"
     ),
+    CHAIN_SITES: f"site_id bigint, {_columns(COMPANY_FIELDS, 'string')}",
 }
 
 

@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -11,6 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from linkmill.sources import files
+
+# The folders written so far in the innermost :func:`temporary` block.
+_WRITTEN: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
@@ -28,6 +35,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary(spark: SparkSession) -> Iterator[None]:
+    """Removes the checkpoints and scratch tables that are written within the block when it ends."""
+    written: list[str] = []
+    outer = _WRITTEN.set(written)
+    try:
+        yield
+    finally:
+        _WRITTEN.reset(outer)
+        for folder in written:
+            files.remove(spark, folder)
+
+
 def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Has the next action on ``rows`` also compute their number, as ``rows``, and the given aggregates."""
     observation = Observation()
@@ -38,7 +58,10 @@ def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Computes the rows once, for several readers."""
     checkpoint_dir(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    if (written := _WRITTEN.get()) is not None:
+        written.append(saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return saved
 
 
 def measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -57,6 +80,8 @@ def store(rows: DataFrame, spark: SparkSession | None = None, **metrics: Column)
     path = new_folder(spark, "table")
     watched, observation = observed(rows, **metrics)
     watched.write.parquet(path, compression="zstd")
+    if (written := _WRITTEN.get()) is not None:
+        written.append(path)
     return spark.read.schema(rows.schema).parquet(path), observation.get
 
 

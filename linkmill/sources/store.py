@@ -9,26 +9,47 @@ import copy
 import hashlib
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkmill.sources import files, scratch
-from linkmill.sources.schemas import COMPANIES, SCHEMAS
+from linkmill.sources.schemas import COMPANIES, LINKS, SCHEMAS
 
 # This many upserts are merged into one, and a table of this many folders is rewritten as one.
 MAX_UPSERTS = 8
 MAX_FOLDERS = 256
 
+# These tables are written in one folder per value of a column, so that such a part can be read or replaced alone.
+SPLIT_BY = {LINKS: "source_id"}
+_PART = "part"
+
+# Turns a schema and some of a table's folders into rows.
+FolderReader = Callable[[StructType, list[str]], DataFrame]
+
 
 class ConcurrentPublishError(RuntimeError):
     """Another job published to the store after this one opened it."""
 
 
+def _part_of(path: str) -> str | None:
+    """The digest of the value whose rows a folder holds, or None if the folder is not split."""
+    prefix, _, digest = path.rpartition("/")[2].partition("=")
+    return digest if prefix == _PART else None
+
+
+def _parts(values: Sequence[str]) -> set[str]:
+    return {hashlib.sha256(value.encode()).hexdigest() for value in values}
+
+
+def _is_in_parts(name: str, values: Sequence[str]) -> Column:
+    return F.col(SPLIT_BY[name]).isNotNull() & F.col(SPLIT_BY[name]).isin(list(values))
+
+
 class Tables:
     """A consistent view of all tables: those of one manifest, and the inputs that it does not replace."""
 
@@ -52,10 +73,23 @@ class Tables:
         """The names of all tables that can be read."""
         return sorted(name for name in {*SCHEMAS, *self._manifest["tables"]} if self.exists(name))
 
-    def read(self, name: str) -> DataFrame:
-        """The table's current rows."""
+    def read(self, name: str, reader: FolderReader | None = None) -> DataFrame:
+        """The table's current rows, as the ``reader`` reads its folders if one is given."""
         table = self._describe(name)
-        return self._read_layers(StructType.fromJson(table["schema"]), table["layers"])
+        return self._read_layers(StructType.fromJson(table["schema"]), table["layers"], reader)
+
+    def read_parts(self, name: str, values: Sequence[str]) -> DataFrame:
+        """The rows of a split table that have one of the values. The other parts' files are not opened."""
+        table, wanted = self._describe(name), {None, *_parts(values)}
+        layers = [
+            layer | {"paths": [path for path in layer["paths"] if _part_of(path) in wanted]}
+            for layer in table["layers"]
+        ]
+        return self._read_layers(StructType.fromJson(table["schema"]), layers).where(_is_in_parts(name, values))
+
+    def folders(self, name: str) -> list[list[str]]:
+        """The table's folders of rows and of replaced keys, layer by layer. An append only adds to the last."""
+        return [[*layer.get("replaces", {}).values(), *layer["paths"]] for layer in self._describe(name)["layers"]]
 
     def read_or_empty(self, name: str, ddl: str | None = None) -> DataFrame:
         """The table's rows, or none with the given (by default the declared) schema if it does not exist."""
@@ -80,17 +114,25 @@ class Tables:
         ]
         return hashlib.sha256(json.dumps(states, sort_keys=True).encode()).hexdigest()
 
-    def _read_layers(self, schema: StructType, layers: list[dict[str, Any]]) -> DataFrame:
+    def _read_layers(
+        self, schema: StructType, layers: list[dict[str, Any]], reader: FolderReader | None = None
+    ) -> DataFrame:
         """Stacks layers of rows, each of which first removes the rows below it that have one of its keys."""
-        rows = self.spark.read.schema(schema).parquet(*layers[0]["paths"])
+        reader = reader or self._read_folders
+        rows = reader(schema, layers[0]["paths"])
         for layer in layers[1:]:
             for key, path in layer["replaces"].items():
                 keys = self._read_keys(schema, key, path)
                 same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"replaced.{name}")) for name in keys.columns]
                 rows = rows.alias("stored").join(keys.alias("replaced"), same_key, "left_anti")
-            rows = rows.unionByName(self.spark.read.schema(schema).parquet(*layer["paths"]))
+            rows = rows.unionByName(reader(schema, layer["paths"]))
         return rows
 
+    def _read_folders(self, schema: StructType, paths: list[str]) -> DataFrame:
+        if not paths:
+            return scratch.literal_table(self.spark, [], schema.toNullable().toDDL())
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def _read_keys(self, schema: StructType, key: str, *paths: str) -> DataFrame:
         return self.spark.read.schema(StructType([schema[name] for name in key.split(",")])).parquet(*paths)
 
@@ -118,8 +160,8 @@ class Release(Tables):
 
     def overwrite(self, name: str, rows: DataFrame) -> int:
         """Makes the rows the table's whole content and returns their number."""
-        path, count = self._write(name, rows)
-        self._manifest["tables"][name] = {"schema": rows.schema.jsonValue(), "layers": [{"paths": [path]}]}
+        paths, count = self._write_rows(name, rows)
+        self._manifest["tables"][name] = {"schema": rows.schema.jsonValue(), "layers": [{"paths": paths}]}
         return count
 
     def append(self, name: str, rows: DataFrame) -> int:
@@ -127,11 +169,11 @@ class Release(Tables):
         if not self.exists(name):
             return self.overwrite(name, rows)
         table = self._describe(name)
-        path, count = self._write(name, rows.to(StructType.fromJson(table["schema"]).toNullable()))
+        paths, count = self._write_rows(name, rows.to(StructType.fromJson(table["schema"]).toNullable()))
         if name not in self._manifest["tables"]:
             # An input may be partitioned into subfolders, and then cannot be read together with other paths.
             table["layers"].append({"replaces": {}, "paths": []})
-        table["layers"][-1]["paths"].append(path)
+        table["layers"][-1]["paths"] += paths
         self._manifest["tables"][name] = table
         self._compact(name, table)
         return count
@@ -143,10 +185,29 @@ class Release(Tables):
         """
         if not self.exists(name):
             return self.overwrite(name, rows)
-        table = self._describe(name)
-        replaces = {",".join(keys.columns): self._write(name, keys)[0] for keys in replaced}
-        table["layers"].append({"replaces": replaces, "paths": []})
-        self._manifest["tables"][name] = table
+        self._hide(name, replaced)
+        return self.append(name, rows)
+
+    def delete(self, name: str, keys: DataFrame) -> None:
+        """Removes the rows that agree with a row of ``keys`` in its columns, writing only the keys."""
+        if self.exists(name):
+            self._compact(name, self._hide(name, [keys]))
+
+    def split(self, name: str) -> None:
+        """Writes a table anew in its parts, unless it is stored that way already."""
+        if not self._is_split(name):
+            self.overwrite(name, self.read(name))
+
+    def replace_parts(self, name: str, values: Sequence[str], rows: DataFrame) -> int:
+        """Puts rows in place of those with one of the values in a split table, and returns their number.
+
+        The other parts are neither read nor written, except once to split a table that is still an input.
+        """
+        if not self._is_split(name):
+            self.overwrite(name, self.read(name).where(~_is_in_parts(name, values)))
+        elif self.exists(name):
+            for layer in self._describe(name)["layers"]:
+                layer["paths"] = [path for path in layer["paths"] if _part_of(path) not in _parts(values)]
         return self.append(name, rows)
 
     def withdraw(self, name: str) -> None:
@@ -157,23 +218,46 @@ class Release(Tables):
         """Publishes a JSON value along with the tables."""
         self._manifest["notes"][name] = value
 
-    def _write(self, name: str, rows: DataFrame) -> tuple[str, int]:
+    def _is_split(self, name: str) -> bool:
+        layers = self._describe(name)["layers"] if self.exists(name) else []
+        return all(_part_of(path) for layer in layers for path in layer["paths"])
+
+    def _hide(self, name: str, replaced: Sequence[DataFrame]) -> dict[str, Any]:
+        table = self._manifest["tables"][name] = self._describe(name)
+        replaces = {",".join(keys.columns): self._write(name, keys)[0] for keys in replaced}
+        table["layers"].append({"replaces": replaces, "paths": []})
+        return table
+
+    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> tuple[str, int]:
         path = self.new_folder(name)
         watched, observation = scratch.observed(rows)
-        watched.write.parquet(path)
+        watched.write.partitionBy(*partition_by).parquet(path)
         return path, observation.get["rows"]
 
+    def _write_rows(self, name: str, rows: DataFrame) -> tuple[list[str], int]:
+        if name not in SPLIT_BY:
+            path, count = self._write(name, rows)
+            return [path], count
+        path, count = self._write(name, rows.withColumn(_PART, F.sha2(SPLIT_BY[name], 256)), _PART)
+        return files.subfolders(self.spark, path), count
+
     def _compact(self, name: str, table: dict[str, Any]) -> None:
+        """Merges upserts, and folds them into the table once merging has cost as much as rewriting it would."""
         base, *upserts = table["layers"]
-        if sum(len(layer["paths"]) for layer in table["layers"]) >= MAX_FOLDERS:
+        written = {path.partition(f"/{_PART}=")[0] for layer in table["layers"] for path in layer["paths"]}
+        if len(written) >= MAX_FOLDERS:
             self.overwrite(name, self.read(name))
         elif len(upserts) >= MAX_UPSERTS:
-            schema, replaces = StructType.fromJson(table["schema"]), {}
+            schema, replaces, cost = StructType.fromJson(table["schema"]), {}, table.get("merged_rows", 0)
+            if cost >= self._read_layers(schema, [base]).count():
+                self.overwrite(name, self.read(name))
+                return
             for key in {key for layer in upserts for key in layer["replaces"]}:
                 paths = [layer["replaces"][key] for layer in upserts if key in layer["replaces"]]
-                replaces[key], _ = self._write(name, self._read_keys(schema, key, *paths).distinct())
-            path, _ = self._write(name, self._read_layers(schema, upserts))
-            table["layers"] = [base, {"replaces": replaces, "paths": [path]}]
+                replaces[key], count = self._write(name, self._read_keys(schema, key, *paths).distinct())
+                cost += count
+            paths, count = self._write_rows(name, self._read_layers(schema, upserts))
+            table.update(layers=[base, {"replaces": replaces, "paths": paths}], merged_rows=cost + count)
 
 
 class TableStore(Tables):

@@ -23,7 +23,7 @@ def stream_filings_dedup(
 ) -> DataFrame:
     """Keep one current employer row per filing, replacing it whenever a better row arrives."""
     store = TableStore(spark, data_dir, store_dir)
-    return keep_aggregate(store, CURRENT_EMPLOYERS, employers(read_stream(store, FILINGS)), ["filing_id"], interval)
+    return keep_aggregate(store, FILINGS, employers, CURRENT_EMPLOYERS, ["filing_id"], interval)
 
 
 def stream_filing_pages_ingest(

@@ -8,19 +8,11 @@ from pyspark.sql import functions as F
 from linkmill.functions.confidence import MIN_CONFIDENCE, band_counts
 from linkmill.functions.time import utc_day
 from linkmill.operators import changes
+from linkmill.operators.incremental import revise_links
 from linkmill.operators.links import best_matches, new_links
-from linkmill.operators.similarity_join import RepeatedJoin
-from linkmill.plans.refresh import mark_links_current, permit_links, refresh_unless_current, revise_permit_links
-from linkmill.sources import scratch
-from linkmill.sources.schemas import (
-    COMPANIES,
-    COMPANY_CHANGES,
-    LINKS,
-    PERMIT_CHANGES,
-    PERMIT_KEY,
-    PERMIT_SOURCE_ID,
-    PERMITS,
-)
+from linkmill.operators.name_index import NameIndex
+from linkmill.plans.refresh import mark_links_current, permit_links, refresh_unless_current
+from linkmill.sources.schemas import COMPANIES, COMPANY_CHANGES, LINKS, PERMIT_CHANGES, PERMIT_SOURCE_ID, PERMITS
 from linkmill.sources.store import Release, TableStore
 from linkmill.streaming.runner import keep_aggregate, read_stream, run_stream
 
@@ -33,22 +25,20 @@ _APPLIED_CHANGE = "company_id string, last_change_id bigint, is_deleted boolean"
 def stream_daily_link_quality(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, *, interval: str | None = None
 ) -> DataFrame:
-    """Keep link volume and confidence bands per UTC day and source; a late link counts toward its own day."""
-    store = TableStore(spark, data_dir, store_dir)
+    """Keep link volume and confidence bands per UTC day and source; a late link counts toward its own day.
+
+    The figures follow the link table as it is, whether its links landed as files or were published by a job.
+    """
     high, medium, total = band_counts("match_confidence")
-    figures = (
-        read_stream(store, LINKS)
-        .where("matched_at IS NOT NULL")
-        .groupBy(utc_day("matched_at").alias("match_day"), "source_id")
-        .agg(
-            total,
-            high,
-            medium,
-            F.count_if("is_verified").alias("verified_count"),
-            F.expr("double(sum(match_confidence)) / count(*) AS mean_confidence"),
-        )
-    )
-    return keep_aggregate(store, DAILY_QUALITY, figures, ["match_day", "source_id"], interval)
+    verified = F.count_if("is_verified").alias("verified_count")
+    mean = F.expr("double(sum(match_confidence)) / count(*) AS mean_confidence")
+
+    def figures(links: DataFrame) -> DataFrame:
+        days = links.where("matched_at IS NOT NULL").groupBy(utc_day("matched_at").alias("match_day"), "source_id")
+        return days.agg(total, high, medium, verified, mean)
+
+    store = TableStore(spark, data_dir, store_dir)
+    return keep_aggregate(store, LINKS, figures, DAILY_QUALITY, ["match_day", "source_id"], interval)
 
 
 def stream_company_link_upkeep(
@@ -64,13 +54,14 @@ def stream_company_link_upkeep(
     Returns, for each company that has changed, its deciding change, its permit link and its number of links.
     """
     store = TableStore(spark, data_dir, store_dir)
-    permits, join = store.read(PERMITS), RepeatedJoin()
+    permits, index = store.read(PERMITS), NameIndex(PERMITS, min_confidence)
 
     def relink(release: Release, latest: DataFrame) -> None:
         decisions = latest.selectExpr("id AS company_id", "change_id AS last_change_id", "is_deleted")
         changed, deleted = decisions.select("company_id"), decisions.where("is_deleted").select("company_id")
-        fresh = new_links(best_matches(latest.where("NOT is_deleted"), permits, min_confidence, join=join))
-        release.upsert(LINKS, fresh, deleted, changed.withColumn("source_id", F.lit(PERMIT_SOURCE_ID)))
+        index.sync(release)
+        matches = best_matches(latest.where("NOT is_deleted"), permits, min_confidence, join=index.join(release))
+        release.upsert(LINKS, new_links(matches), deleted, changed.withColumn("source_id", F.lit(PERMIT_SOURCE_ID)))
         release.upsert(APPLIED_COMPANY_CHANGES, decisions, changed)
 
     latest_changes = changes.latest_company_changes(read_stream(store, COMPANY_CHANGES))
@@ -98,16 +89,15 @@ def stream_permit_rematch(
 ) -> DataFrame:
     """Keep the permits and every company's permit link current while permits are issued, changed and withdrawn.
 
+    A micro-batch searches the stored name indexes for its changed permits, and for the companies that lose one.
     The company table is not rewritten per micro-batch; rebuild its summaries from the links when needed.
     """
     store = TableStore(spark, data_dir, store_dir)
     refresh_unless_current(store, min_confidence)
 
     def rematch(release: Release, latest: DataFrame) -> None:
-        permits = scratch.checkpoint(changes.merge_permits(release.read(PERMITS), latest))
-        unchanged = release.read(COMPANIES).withColumn("effect", F.lit("none"))
-        revise_permit_links(release, unchanged, permits, min_confidence)
-        release.upsert(PERMITS, latest.where("NOT is_deleted"), latest.select(PERMIT_KEY))
+        permits = NameIndex(PERMITS, min_confidence).apply_changes(release, latest)
+        revise_links(release, release.read(COMPANIES).limit(0), permits, min_confidence)
         mark_links_current(release, min_confidence)
 
     latest_changes = changes.latest_permit_changes(read_stream(store, PERMIT_CHANGES))

@@ -11,8 +11,8 @@ from linkmill.functions.time import MICROS_PER_DAY, utc_day
 from linkmill.operators.changes import INSERT, company_inserts
 from linkmill.operators.links import best_matches, is_matchable, new_links
 from linkmill.operators.matcher import find_candidates
+from linkmill.operators.name_index import NameIndex
 from linkmill.operators.rules import PERMIT_SPEC, MatchSpec, standard_rules
-from linkmill.operators.similarity_join import RepeatedJoin
 from linkmill.sources import scratch
 from linkmill.sources.schemas import (
     COMPANY_CHANGES,
@@ -49,11 +49,12 @@ def stream_new_company_match(
 ) -> DataFrame:
     """Match each company registration against the permits once, as it arrives, and store the accepted links."""
     store = TableStore(spark, data_dir, store_dir)
-    permits, join = store.read(PERMITS), RepeatedJoin()
+    permits, index = store.read(PERMITS), NameIndex(PERMITS, min_confidence)
     per_registration = replace(PERMIT_SPEC, target_key="change_id")
 
     def match(release: Release, inserts: DataFrame) -> None:
-        matches = best_matches(inserts, permits, min_confidence, per_registration, join=join)
+        index.sync(release)
+        matches = best_matches(inserts, permits, min_confidence, per_registration, join=index.join(release))
         registrations = inserts.selectExpr("change_id AS target_key", "company_id")
         outcomes = scratch.checkpoint(registrations.join(matches, "target_key", "left"))
         release.append(NEW_COMPANY_LINKS, new_links(outcomes.where("source_key IS NOT NULL"), company="company_id"))

@@ -1,11 +1,11 @@
-"""Reading input tables as streams, and applying each micro-batch to the store exactly once."""
+"""Reading tables as streams, and applying each micro-batch to the store exactly once."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from linkmill.sources import files, scratch
-from linkmill.sources.schemas import SCHEMAS
 from linkmill.sources.store import Release, TableStore
 
 # A backlog is worked off in micro-batches of at most this many files.
@@ -13,11 +13,18 @@ FILES_PER_BATCH = 10_000
 
 
 def read_stream(store: TableStore, table: str) -> DataFrame:
-    """An input table as a stream of the Parquet files that land in it."""
-    path = store.input_path(table)
-    reader = store.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", FILES_PER_BATCH)
-    # The file source takes a folder or a pattern, so a table that is a single file is named by a pattern.
-    return reader.parquet(path if files.is_folder(store.spark, path) else f"{path[:-1]}[{path[-1]}]")
+    """A table as a stream: of the files that land in the input, and of the folders that jobs have published."""
+    input_path, published = store.input_path(table), f"{store.store_dir}/{table}/"
+
+    def stream_of(schema: StructType, paths: list[str]) -> DataFrame:
+        reader = store.spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+        # The file source takes one folder or a pattern, so a single file and several folders are named by patterns.
+        if paths != [input_path]:
+            return reader.parquet(f"{published}{{{','.join(path.removeprefix(published) for path in paths) or '-'}}}")
+        is_folder = files.is_folder(store.spark, input_path)
+        return reader.parquet(input_path if is_folder else f"{input_path[:-1]}[{input_path[-1]}]")
+
+    return store.read(table, stream_of)
 
 
 def run_stream(
@@ -30,18 +37,19 @@ def run_stream(
     """Hands the new or updated rows of each micro-batch to ``apply``, and publishes what that writes.
 
     The batch's number is published in the same release as its tables. If Spark repeats a batch after a
-    crash, the number shows whether it has been applied already.
+    crash, the number shows whether it has been applied already. Intermediate results go with their batch.
     """
     last_applied = f"{name}_batch"
 
     def apply_once(batch: DataFrame, number: int) -> None:
         # Writing the batch out runs it once, as its state needs even if it is a repeat. It also moves the
         # work from the stream's session, in which adaptive execution is off, to the store's.
-        rows, count = scratch.spill(batch, store.spark)
-        if count and number > store.note(last_applied, -1):
-            with store.release() as release:
-                apply(release, rows)
-                release.set_note(last_applied, number)
+        with scratch.temporary(store.spark):
+            rows, count = scratch.spill(batch, store.spark)
+            if count and number > store.note(last_applied, -1):
+                with store.release() as release:
+                    apply(release, rows)
+                    release.set_note(last_applied, number)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
@@ -53,8 +61,32 @@ def run_stream(
 
 
 def keep_aggregate(
-    store: TableStore, table: str, aggregate: DataFrame, key: list[str], interval: str | None = None
+    store: TableStore,
+    source: str,
+    aggregate: Callable[[DataFrame], DataFrame],
+    table: str,
+    key: list[str],
+    interval: str | None = None,
 ) -> DataFrame:
-    """Mirrors a streaming aggregate in a stored table, rewriting only the groups that change, and returns it."""
-    run_stream(store, table, aggregate, lambda release, rows: release.upsert(table, rows, rows.select(key)), interval)
-    return store.read_or_empty(table, aggregate.schema.toDDL())
+    """Mirrors an aggregate of the ``source`` table in a stored table, rewriting only the groups that change.
+
+    Rows added to the source are added to the running aggregate. Rows cannot be taken out of that, so if a job has
+    replaced or removed any since the last run, the stream starts over on the source as it is now.
+    """
+    progress, folders = f"{table}_source", store.folders(source)
+    seen = store.note(progress, {"start": 0, "folders": folders})
+    has_only_grown = len(seen["folders"]) == len(folders) and all(
+        set(before) <= set(now) for before, now in zip(seen["folders"], folders)
+    )
+    start = seen["start"] if has_only_grown else seen["start"] + 1
+    with store.release() as release:
+        release.set_note(progress, {"start": start, "folders": folders})
+        if not has_only_grown:
+            release.withdraw(table)
+
+    def rewrite_groups(release: Release, groups: DataFrame) -> None:
+        release.upsert(table, groups, groups.select(key))
+
+    figures = aggregate(read_stream(store, source))
+    run_stream(store, f"{table}_{start}" if start else table, figures, rewrite_groups, interval)
+    return store.read_or_empty(table, figures.schema.toDDL())

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from linkmill import build_session
-from tests import odd_tables
+from tests import odd_tables, worked_example
 from tests.tables import Folder
 
 
@@ -28,6 +28,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The generated tables with about a thousand companies."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -51,6 +53,15 @@ def odd_dir(spark, tmp_path_factory) -> str:
     return folder.path
 
 
+@pytest.fixture(scope="session")
+def worked_dir(spark, tmp_path_factory) -> str:
+    """The tables whose results are worked out by hand."""
+    folder = Folder(tmp_path_factory.mktemp("worked"))
+    for name, rows in worked_example.TABLES.items():
+        folder.land(name, rows)
+    return folder.path
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     """All input tables, without a row."""

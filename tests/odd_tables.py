@@ -243,6 +243,8 @@ REVIEWS = [
     review(13, "L-upper", "P9", False),
 ]
 
+CHAIN_SITES = [{"site_id": number, **row} for number, row in enumerate([*COMPANIES, *COMPANIES[:3]])]
+
 TABLES = {
     schemas.COMPANIES: COMPANIES,
     schemas.PERMITS: PERMITS,
@@ -256,4 +258,5 @@ TABLES = {
     schemas.COMPANY_CHANGES: COMPANY_CHANGES,
     schemas.PERMIT_CHANGES: PERMIT_CHANGES,
     schemas.REVIEWS: REVIEWS,
+    schemas.CHAIN_SITES: CHAIN_SITES,
 }

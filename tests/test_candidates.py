@@ -7,10 +7,12 @@ from decimal import Decimal
 
 import pytest
 
-from linkmill.operators import assignment, cells, crowds, matcher
-from linkmill.operators.links import company_candidates
+from linkmill import TableStore, match_against_index
+from linkmill.operators import assignment, cells, crowds, matcher, similarity_join
+from linkmill.operators.links import company_candidates, company_winners
 from linkmill.operators.name_search import name_thresholds
 from linkmill.operators.rules import PERMIT_SPEC, Rule, score_pairs
+from linkmill.plans import matching
 from linkmill.plans.entities import duplicate_clusters
 from linkmill.sources.schemas import COMPANIES, PERMITS
 from tests import brute_force
@@ -72,7 +74,8 @@ def test_mirrored_candidates_rank_the_companies_of_each_permit(chain):
     ranked = defaultdict(list)
     for pair in expected():
         ranked[pair.permit].append((pair.permit, len(ranked[pair.permit]) + 1, pair.company, pair.confidence))
-    assert rows_of(chain().mirrored().leaders(3)) == sorted(row for rows in ranked.values() for row in rows[:3])
+    leaders = rows_of(chain().mirrored().leaders(3), "target_key", "rank", "source_key", "confidence")
+    assert leaders == sorted(row for rows in ranked.values() for row in rows[:3])
 
 
 def test_counts_and_agreement_patterns(chain):
@@ -113,6 +116,59 @@ def test_one_to_one_assignment_is_the_greedy_one(chain):
     assert rows_of(taken) == sorted(pair[:3] for pair in brute_force.one_to_one(expected(Decimal("0.60"))))
 
 
+def test_numbered_stores_find_their_winners_from_under_a_tenth_of_their_name_pairs(spark, monkeypatch):
+    listed, list_pairs = [], matcher._listed
+    monkeypatch.setattr(matcher, "_listed", lambda *args: listed.append(list_pairs(*args)) or listed[-1])
+    places = [(f"TOWN {number % 40}", f"{number * 37 % 1009} MILL ROAD") for number in range(2_000)]
+    companies = [company(f"c{n}", f"Harbor Light Grill #{n}", *place) for n, place in enumerate(places)]
+    # Every other permit carries a store number that has nothing to do with its site.
+    permits = [permit(f"p{n}", f"HARBOR LIGHT GRILL #{n * 7 ** (n % 2) % 2_000}", *places[n]) for n in range(2_000)]
+    winners = rows_of(company_winners(frame(spark, COMPANIES, companies), frame(spark, PERMITS, permits)))
+    assert sum(found.name_pairs.count() for found in listed) < 2_000**2 / 10
+    assert len(winners) == 2_000
+    assert set(brute_force.winners(brute_force.candidates(companies[::47], permits)).values()) <= set(winners)
+
+
+@pytest.fixture
+def dense_chain(spark, monkeypatch):
+    """The chain's tables, with every search taken for dense."""
+    monkeypatch.setattr(similarity_join.TextPairs, "is_dense", lambda _: True)
+    for module in (matcher, matching):
+        monkeypatch.setattr(module, "LEVELS", (0.9, 0.7))
+    return frame(spark, COMPANIES, CHAIN_COMPANIES), frame(spark, PERMITS, CHAIN_PERMITS)
+
+
+def test_leaders_found_at_falling_confidences_are_those_of_one_search(dense_chain):
+    at_once = matcher.find_candidates(*dense_chain, PERMIT_SPEC).leaders(3)
+    assert rows_of(matcher.find_leaders(*dense_chain, PERMIT_SPEC, 3)) == rows_of(at_once)
+
+
+def test_assigning_at_falling_confidences_is_still_greedy(dense_chain):
+    def assign(found, _is_last):
+        return assignment.assign_one_to_one(found)
+
+    taken = matcher.best_first(*dense_chain, PERMIT_SPEC, Decimal("0.60"), assign, exclusive=True)
+    assert rows_of(taken) == sorted(pair[:3] for pair in brute_force.one_to_one(expected(Decimal("0.60"))))
+
+
+def test_a_name_search_at_falling_similarities_finds_the_closest(dense_chain):
+    companies, permits = dense_chain
+    closest = []
+    for term in {row["taxpayer_name"] for row in CHAIN_PERMITS}:
+        ranked = sorted((-brute_force.similarity(term, row["company_name"]), row["id"]) for row in CHAIN_COMPANIES)
+        closest += [(term, rank, key) for rank, (score, key) in enumerate(ranked[:30], 1) if -score >= 0.3]
+    found = matching.search_names(permits.select("taxpayer_name"), companies, 30)
+    assert rows_of(found, "search_name", "hit_rank", "company_id") == sorted(closest)
+
+
+def test_a_stored_index_serves_every_confidence_above_its_own(spark, store_dir, dense_chain):
+    companies, permits = dense_chain
+    store = TableStore(spark, None, store_dir)
+    store.publish(PERMITS, permits)
+    found = rows_of(match_against_index(store, companies, Decimal(0)), "target_key", "source_key", "confidence")
+    assert found == sorted(pair[:3] for pair in brute_force.winners(expected()).values())
+
+
 @pytest.mark.parametrize(
     ("min_confidence", "within", "across"),
     [("0", None, 0.3), ("0.35", None, 0.3), ("0.60", 0.325, 0.7417), ("0.75", 0.575, 0.9917), ("0.76", 0.5917, None)],

@@ -31,14 +31,20 @@ def test_hashed_linking_rarely_misses_the_best_permit(spark, any_dir):
     assert len(best - found) <= 0.01 * len(best)
 
 
-def test_match_rates_from_a_sample_are_close(spark, any_dir):
+def test_match_rates_are_within_two_points(spark, any_dir):
     population = sum(row[IN_SCOPE] for row in read_rows(any_dir, COMPANIES))
     winners = brute_force.winners(brute_force.candidates_in(any_dir)).values()
-    rates = rows_of(estimates.approx_match_rate(spark, any_dir, max_error=0.1))
+    rates = rows_of(estimates.approx_match_rate(spark, any_dir))
     assert [str(row[0]) for row in rates] == ["0.60", "0.75", "0.85", "1.00"]
     for least, companies, rate in rates:
         assert companies == population
-        assert rate == pytest.approx(sum(pair.confidence >= least for pair in winners) / max(population, 1), abs=0.1)
+        assert rate == pytest.approx(sum(pair.confidence >= least for pair in winners) / max(population, 1), abs=0.02)
+
+
+def test_a_sample_for_the_match_rate_is_optional_and_adds_its_own_error(spark, sample_dir):
+    whole, half = (rows_of(estimates.approx_match_rate(spark, sample_dir, sample_share=share)) for share in (1, 0.5))
+    assert half != whole
+    assert half == [(*row[:2], pytest.approx(row[2], abs=3 * 0.5 / (row[1] / 2) ** 0.5)) for row in whole]
 
 
 def test_distinct_counts_are_close(spark, any_dir):

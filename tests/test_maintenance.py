@@ -4,9 +4,19 @@ import pytest
 
 from linkmill import TableStore
 from linkmill.operators.constraints import ConstraintError
-from linkmill.plans import audits, employers, entities, maintenance, registry, trigrams
-from linkmill.sources.schemas import COMPANIES, LINKS, PERMITS, REGISTRY
+from linkmill.plans import audits, employers, entities, maintenance, refresh, registry, trigrams
+from linkmill.sources.schemas import (
+    COMPANIES,
+    COMPANY_CHANGES,
+    LINKS,
+    PERMIT_CHANGES,
+    PERMITS,
+    REGISTRY,
+    SUMMARY_COLUMNS,
+)
+from tests import worked_example
 from tests.comparison import rows_of
+from tests.tables import at, change
 
 
 @pytest.fixture
@@ -57,6 +67,32 @@ def test_verdicts_verify_and_remove_links(run):
     assert "l04" not in links
 
 
+def test_verdicts_change_only_the_summaries_of_companies_that_lose_a_link(spark, worked_dir, store_dir):
+    before = rows_of(refresh.refresh_all_sources(spark, worked_dir, store_dir))
+    maintenance.review_verdicts_apply(spark, worked_dir, store_dir)
+    after = rows_of(TableStore(spark, worked_dir, store_dir).read(COMPANIES), "id", *SUMMARY_COLUMNS)
+    assert set(after) - set(before) == {("a", True, None, 1, 1), ("c", False, None, 0, None)}
+
+
+@pytest.mark.parametrize("job", [maintenance.company_changes_merge, refresh.refresh_incremental])
+def test_a_deleted_company_takes_its_links_from_every_source_with_it(spark, data, store_dir, job):
+    changes = {COMPANY_CHANGES: [change(1, "delete", at(), {"id": "a"})], PERMIT_CHANGES: []}
+    for name, rows in (worked_example.TABLES | changes).items():
+        data.land(name, rows)
+    job(spark, data.path, store_dir)
+    owners = {key for (key,) in rows_of(TableStore(spark, data.path, store_dir).read(LINKS), "company_id")}
+    assert "a" not in owners and owners >= set("bdei")
+
+
+def test_repaired_links_pass_the_audit_and_the_others_are_kept_whole_in_quarantine(spark, worked_dir, store_dir):
+    for _ in range(2):
+        maintenance.link_table_repair(spark, worked_dir, store_dir)
+    audits.constraint_audit(spark, worked_dir, store_dir, strict=True)
+    before, store = TableStore(spark, worked_dir).read(LINKS), TableStore(spark, worked_dir, store_dir)
+    quarantined = store.read(maintenance.QUARANTINED_LINKS).select(before.columns)
+    assert quarantined.count() == 4 and rows_of(store.read(LINKS).union(quarantined)) == rows_of(before)
+
+
 def test_rejected_registrations_have_a_reason(run):
     rejected = run(registry.registry_upsert).read(registry.REJECTED_REGISTRATIONS)
     assert dict(rows_of(rejected, "registration_id", "rejection")) == {

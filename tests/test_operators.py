@@ -37,7 +37,25 @@ def test_positions_run_on_across_partitions(unmerged):
 @pytest.mark.parametrize("merged_rows", [1, 100])
 def test_leading_rows_are_the_same_by_either_method(unmerged, monkeypatch, merged_rows):
     monkeypatch.setattr(ranking, "MAX_MERGED_ROWS", merged_rows)
-    assert rows_of(ranking.leading_rows(unmerged.range(50), [F.desc("id")], 2, "rank")) == [(48, 2), (49, 1)]
+    assert rows_of(ranking.leading_rows(unmerged.range(50), [-F.col("id")], 2, "rank")) == [(48, 2), (49, 1)]
+
+
+@pytest.mark.parametrize("partitions", [4, 200])
+def test_only_rows_up_to_a_cut_off_are_sorted_however_many_partitions_there_are(unmerged, monkeypatch, partitions):
+    sorted_rows, number = [], ranking.with_position
+    monkeypatch.setattr(ranking, "with_position", lambda *args: sorted_rows.append(args[0].count()) or number(*args))
+    rows = unmerged.range(500_000, numPartitions=partitions).selectExpr("id * 7919 % 500000 AS key")
+    leading = ranking.leading_rows(rows, ["key"], 150, "rank")
+    assert rows_of(leading) == [(key, key + 1) for key in range(150)]
+    assert max(sorted_rows) < 150 * 150 and leading.rdd.getNumPartitions() > 1
+
+
+def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row_once(unmerged):
+    rows = unmerged.range(20_000).selectExpr("if(id % 2 = 0, 0, nullif(id % 999, 7)) AS key", "id")
+    facts = rows.groupBy("key").agg(F.count("*").alias("key_rows")).where("key < 500")
+    joined = skew.salted_join(rows, facts, "key", "id", "left")
+    assert rows_of(joined) == rows_of(rows.join(facts, "key", "left"))
+    assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 5_000
 
 
 def test_running_totals_carry_over_stretches(unmerged, monkeypatch):

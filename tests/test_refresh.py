@@ -7,79 +7,82 @@ from decimal import Decimal
 import pyarrow as pa
 import pytest
 
-from linkmill import TableStore, install, refresh, refresh_in_batches
-from linkmill.operators import incremental
+from linkmill import TableStore, install, refresh, refresh_in_batches, refresh_without_rejected, source_links
+from linkmill.operators import matcher, name_index
 from linkmill.operators.constraints import ConstraintError
 from linkmill.operators.rules import PERMIT_SPEC
 from linkmill.plans import batches, registry
-from linkmill.plans.refresh import refresh_incremental, refresh_keep_verified, replace_links
+from linkmill.plans.refresh import nightly_enrichment_run, refresh_incremental, refresh_keep_verified, replace_links
 from linkmill.sources import schemas
-from linkmill.sources.schemas import COMPANIES, LINKS, PERMITS, SUMMARY_COLUMNS
-from tests import odd_tables
+from linkmill.sources.schemas import COMPANIES, COMPANY_CHANGES, LINKS, PERMIT_CHANGES, PERMITS, SUMMARY_COLUMNS
+from tests import odd_tables, worked_example
 from tests.comparison import rows_of
-from tests.tables import arrow_table, at, change, company, frame, link, permit
-
-FIRMS = [
-    company("c1", "Brightwater Welding Services", "Laredo", "41 Quarry Road"),
-    company("c2", "Red Kite Bakery LLC", "Odessa", "8 Juniper Lane"),
-    company("c3", "Nothing Alike Trust", "Temple", "3 Canal Street", summary=(True, "5.00", 2, "0.70")),
-    company("c4", "Dormant Sample", "Laredo", "9 Birch Court", in_scope=False, summary=(True, "7.00", 1, "0.65")),
-]
-FIRM_PERMITS = [
-    permit("same-place", "BRIGHTWATER WELDING SERVICE LLC", "LAREDO", "41 QUARRY ROAD", "1250000", "500000", None, "0"),
-    permit("same-name", "BRIGHTWATER WELDING SERVICES", "DENTON", "700 FERRY WAY", "650000"),
-    permit("bakery", "RED KITE BAKERY LLC", "ODESSA", "8 JUNIPER LANE"),
-    permit("dormant", "DORMANT SAMPLE", "LAREDO", "9 BIRCH COURT", "500000"),
-]
-STORED_LINKS = [
-    link("old", "c1", "tabc_permits", "same-name", "0.62", "{}", True, at()),
-    link("other", "c3", "lodging", "L1", "0.70", '{"total_receipts": 5}', False, at()),
-]
+from tests.tables import arrow_table, at, change, company, frame, link, permit, review
+
 PAIRS = ("company_id", "source_record_id", "match_confidence")
-LINKED = [("c1", "same-place", Decimal("0.88")), ("c2", "bakery", Decimal("1.00")), ("c3", "L1", Decimal("0.70"))]
+LINKED = [("a", "p1", Decimal("1.00")), ("b", "p1", Decimal("0.85")), ("c", "p3", Decimal("0.65"))]
+USUAL = Decimal("0.60")
 
 
 @pytest.fixture
 def store(spark, data, store_dir):
-    data.land_arrow(COMPANIES, arrow_table(COMPANIES, FIRMS).append_column("owner", pa.array(list("wxyz"))))
-    data.land(PERMITS, FIRM_PERMITS)
-    data.land(LINKS, STORED_LINKS)
+    companies = arrow_table(COMPANIES, worked_example.COMPANIES)
+    data.land_arrow(COMPANIES, companies.append_column("owner", pa.array(list("rstuvwxyz"))))
+    data.land(PERMITS, worked_example.PERMITS)
+    data.land(LINKS, worked_example.LINKS)
     return TableStore(spark, data.path, store_dir)
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """The companies of each pass of a batched refresh, as one string of their ids."""
+    matched, match = [], batches.best_matches
+
+    def recording(companies, *rest, **options):
+        matched.append("".join(key for (key,) in rows_of(companies, "id")))
+        return match(companies, *rest, **options)
+
+    monkeypatch.setattr(batches, "best_matches", recording)
+    return matched
+
+
 def reopened(store):
     return TableStore(store.spark, store.data_dir, store.store_dir)
 
 
 def test_a_refresh_publishes_links_with_evidence_and_summaries_in_one_release(store):
-    assert refresh(store) == 2
+    assert refresh(store) == 3
     published = reopened(store)
     assert published.release_number == 1
-    assert rows_of(published.read(LINKS), *PAIRS) == LINKED
-    assert rows_of(published.read(COMPANIES), "id", *SUMMARY_COLUMNS, "owner") == [
-        ("c1", True, Decimal(1250000), 1, Decimal("0.88"), "w"),
-        ("c2", True, None, 1, Decimal("1.00"), "x"),
-        ("c3", False, None, 0, None, "y"),
-        ("c4", True, Decimal(7), 1, Decimal("0.65"), "z"),
+    assert rows_of(source_links(published), *PAIRS) == LINKED
+    assert rows_of(published.read(COMPANIES).where("id IN ('b', 'c', 'f', 'i')"), "id", *SUMMARY_COLUMNS, "owner") == [
+        ("b", True, Decimal(100), 1, Decimal("0.85"), "s"),
+        ("c", True, None, 1, Decimal("0.65"), "t"),
+        ("f", True, Decimal(7), 3, Decimal("0.65"), "w"),
+        ("i", False, None, 0, None, "z"),
     ]
-    new = published.read(LINKS).where("company_id = 'c1'").first()
+    new = source_links(published).where("company_id = 'b'").first()
     assert uuid.UUID(new.id) and new.matched_at and new.is_verified is False
     assert json.loads(new.match_details) == {
-        "name_similarity": pytest.approx(27 / 34),
+        "name_similarity": 1,
         "city_match": True,
-        "source_name": "BRIGHTWATER WELDING SERVICE LLC",
-        "source_city": "LAREDO",
-        "total_receipts": 1250000,
-        "liquor_receipts": 500000,
+        "source_name": "ANT BEE",
+        "source_city": "WACO",
+        "total_receipts": 100,
+        "liquor_receipts": 60,
         "wine_receipts": None,
         "beer_receipts": 0,
     }
 
 
-def test_a_refresh_that_accepts_nothing_still_removes_the_old_links(store):
-    store.publish(PERMITS, store.read(PERMITS).where("tabc_permit_number != 'bakery'"))
+def test_a_refresh_that_accepts_nothing_clears_its_source_and_touches_no_other_file(store):
+    others = rows_of(store.read(LINKS).where("source_id != 'tabc_permits'"))
+    refresh(store)
+    own_files, all_files = set(source_links(store).inputFiles()), set(store.read(LINKS).inputFiles())
+    store.publish(PERMITS, store.read(PERMITS).where("taxpayer_name != 'ANT BEE'"))
     assert refresh(store, Decimal("1.00")) == 0
-    assert rows_of(store.read(LINKS), "id") == [("other",)]
+    assert own_files and set(store.read(LINKS).inputFiles()) == all_files - own_files
+    assert rows_of(store.read(LINKS)) == others
 
 
 @pytest.mark.parametrize(
@@ -97,35 +100,47 @@ def test_invalid_links_are_not_published(spark, store, second, constraint):
     assert reopened(store).release_number == 0
 
 
-def test_a_stopped_batched_refresh_is_invisible_and_continues_without_redoing_work(store, monkeypatch):
-    matched, match = [], batches.best_matches
-
-    def recording(companies, *rest):
-        matched.append([key for (key,) in rows_of(companies, "id")])
-        return match(companies, *rest)
-
-    monkeypatch.setattr(batches, "best_matches", recording)
-    assert refresh_in_batches(store, Decimal("0.60"), 2, stop_after=1) == batches.BatchProgress(2, 1, 2)
+def test_a_stopped_batched_refresh_is_invisible_and_continues_without_redoing_work(store, passes):
+    before = [rows_of(store.read(name)) for name in (LINKS, COMPANIES)]
+    assert refresh_in_batches(store, USUAL, 2, stop_after=1) == batches.BatchProgress(4, 1, 2)
+    restarted = reopened(store)
+    assert [rows_of(restarted.read(name)) for name in (LINKS, COMPANIES)] == before
+    assert refresh_in_batches(restarted, USUAL, 2) == batches.BatchProgress(4, 4, 3)
+    assert passes == ["ab", "cdehi"]
+    assert rows_of(source_links(reopened(store)), *PAIRS) == LINKED
+
+
+def test_a_crash_in_the_second_pass_loses_neither_the_first_nor_the_index(store, passes, monkeypatch, caplog):
+    figures = batches._batch_figures
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError), caplog.at_level("INFO", "linkmill"):
+        patch.setattr(batches, "_batch_figures", lambda *rest: figures(*rest) if len(passes) == 1 else 1 / 0)
+        refresh_in_batches(store, USUAL, 2, batches_per_pass=2)
+    assert caplog.messages[-1] == "Batch 2: 2 companies from c to d, 1 matches, 3 so far"
     restarted = reopened(store)
-    assert rows_of(restarted.read(LINKS), "id") == [("old",), ("other",)]
-    assert rows_of(restarted.read(COMPANIES).where("has_revenue_data"), "id") == [("c3",), ("c4",)]
-    assert refresh_in_batches(restarted, Decimal("0.60"), 2) == batches.BatchProgress(2, 2, 2)
-    assert matched == [["c1", "c2"], ["c3"]]
-    assert rows_of(reopened(store).read(LINKS), *PAIRS) == LINKED
+    index = restarted.folders("permit_name_index_postings")
+    refresh_in_batches(restarted, USUAL, 2, batches_per_pass=2)
+    assert passes == ["abcd", "ehi", "ehi"] and restarted.folders("permit_name_index_postings") == index
+    assert rows_of(restarted.read(batches.BATCH_REPORT)) == [
+        (1, 2, "a", "b", 2, 2),
+        (2, 2, "c", "d", 1, 3),
+        (3, 2, "e", "h", 0, 3),
+        (4, 1, "i", "i", 0, 3),
+    ]
+    assert rows_of(source_links(restarted), *PAIRS) == LINKED
 
 
 def test_a_stopped_run_starts_over_if_its_input_changed(store):
-    refresh_in_batches(store, Decimal("0.60"), 2, stop_after=1)
-    store.publish(PERMITS, store.read(PERMITS).where("tabc_permit_number != 'same-place'"))
-    refresh_in_batches(store, Decimal("0.60"), 2)
-    assert rows_of(store.read(LINKS), *PAIRS) == [("c1", "same-name", Decimal("0.61")), *LINKED[1:]]
+    refresh_in_batches(store, USUAL, 4, stop_after=1)
+    store.publish(PERMITS, store.read(PERMITS).replace("CAT DOG HEN", "YAK").where("tabc_permit_number != 'p1'"))
+    refresh_in_batches(store, USUAL, 4, batches_per_pass=1)
+    assert rows_of(source_links(store), *PAIRS[:2]) == [("a", "p2"), ("b", "p2"), ("i", "p3")]
 
 
 def test_unnamed_companies_count_toward_the_number_of_batches(spark, data):
-    data.land(COMPANIES, [FIRMS[1], company("c5", ""), company("c6", None)])
-    data.land(PERMITS, FIRM_PERMITS)
+    data.land(COMPANIES, [worked_example.COMPANIES[0], company("x", ""), company("y", None)])
+    data.land(PERMITS, worked_example.PERMITS)
     report = batches.refresh_batched(spark, data.path, batch_size=1)
-    assert rows_of(report) == [(1, 1, "c2", "c2", 1, 1), (2, 0, None, None, 0, 1), (3, 0, None, None, 0, 1)]
+    assert rows_of(report) == [(1, 1, "a", "a", 1, 1), (2, 0, None, None, 0, 1), (3, 0, None, None, 0, 1)]
 
 
 def test_a_batch_size_below_one_is_refused(store):
@@ -140,7 +155,25 @@ def test_a_confidence_given_in_percent_is_refused_instead_of_removing_every_link
 
 def test_a_verified_link_keeps_its_id_time_and_evidence(spark, store):
     refresh_keep_verified(spark, store.data_dir, store.store_dir)
-    assert rows_of(reopened(store).read(LINKS).where("company_id != 'c2'")) == rows_of(store.read(LINKS))
+    before, after = (rows_of(tables.read(LINKS).where("company_id = 'b'")) for tables in (store, reopened(store)))
+    assert before == after != []
+
+
+def test_a_company_gets_its_best_permit_beyond_any_number_of_rejected_ones(spark, data):
+    data.land(COMPANIES, [company("choosy", "Owl"), company("other", "Owl")])
+    data.land(PERMITS, [permit(f"p{number:02}", "OWL") for number in range(12)])
+    data.land(schemas.REVIEWS, [review(number, "choosy", f"p{number:02}", False) for number in range(10)])
+    store = TableStore(spark, data.path)
+    assert refresh_without_rejected(store) == 2
+    assert rows_of(store.read(LINKS), *PAIRS[:2]) == [("choosy", "p10"), ("other", "p00")]
+
+
+def test_the_nightly_run_is_one_release_with_its_counts_and_can_be_repeated(spark, worked_dir, store_dir):
+    first = rows_of(nightly_enrichment_run(spark, worked_dir, store_dir))
+    store = TableStore(spark, worked_dir, store_dir)
+    assert store.release_number == 1
+    assert store.note("nightly_run") == {"deleted_companies": 1, "removed_links": 2, "inserted_links": 4}
+    assert rows_of(nightly_enrichment_run(spark, worked_dir, store_dir)) == first
 
 
 def test_an_incremental_refresh_stores_what_a_full_one_would(spark, odd_dir, store_dir):
@@ -151,29 +184,38 @@ def test_an_incremental_refresh_stores_what_a_full_one_would(spark, odd_dir, sto
     assert revised == [rows_of(store.read(name).drop("matched_at")) for name in (LINKS, COMPANIES)]
 
 
-def test_an_incremental_refresh_scores_only_what_a_change_can_affect(spark, data, store, monkeypatch):
-    refresh(store)
-    data.land(schemas.COMPANY_CHANGES, [])
-    data.land(schemas.PERMIT_CHANGES, [change(1, "insert", at(), permit("new", "NOTHING ALIKE TRUST"))])
-    searches, search = [], incremental.company_candidates
-    monkeypatch.setattr(incremental, "company_candidates", lambda *args: searches.append(search(*args)) or searches[-1])
+def test_an_incremental_refresh_lists_and_scores_only_what_a_change_can_affect(spark, data, store, monkeypatch):
+    data.land(COMPANY_CHANGES, [])
+    data.land(PERMIT_CHANGES, [])
+    refresh_incremental(spark, data.path, store.store_dir)
+    listed, searches, sign, search = set(), [], name_index.paired_signatures, matcher._listed
+    monkeypatch.setattr(
+        name_index, "paired_signatures", lambda texts, rest: listed.update(rows_of(texts, "text")) or sign(texts, rest)
+    )
+    monkeypatch.setattr(matcher, "_listed", lambda *args: searches.append(search(*args)) or searches[-1])
+
+    data.land(PERMIT_CHANGES, [change(1, "update", at(), permit("p3", "CAT DOG HEN", total=12))])
+    links = refresh_incremental(spark, data.path, store.store_dir)
+    assert ("c", "p3", Decimal("0.65"), 12, "p3") in rows_of(links)
+    assert not listed and not searches
+
+    data.land(PERMIT_CHANGES, [change(2, "insert", at(), permit("new", "YAK"))])
     refresh_incremental(spark, data.path, store.store_dir)
-    assert [rows_of(found.record_pairs(), "target_key", "source_key") for found in searches] == [[("c3", "new")]]
-    assert reopened(store).release_number == 2
+    assert listed == {("YAK",)}
+    assert [rows_of(found.record_pairs(), "target_key", "source_key") for found in searches] == [[("i", "new")]]
 
 
 def test_installing_adds_what_is_missing_and_a_second_time_nothing(spark, data):
-    data.land_arrow(COMPANIES, arrow_table(COMPANIES, FIRMS[2:]).drop_columns(["has_revenue_data", "enrichment_count"]))
-    data.land(PERMITS, FIRM_PERMITS)
+    companies = arrow_table(COMPANIES, worked_example.COMPANIES[5:7])
+    data.land_arrow(COMPANIES, companies.drop_columns(["has_revenue_data", "enrichment_count"]))
+    data.land(PERMITS, worked_example.PERMITS)
     store = TableStore(spark, data.path)
     install(store)
     install(store)
     assert store.release_number == 1
     assert store.read(LINKS).isEmpty()
-    assert rows_of(store.read(COMPANIES), *SUMMARY_COLUMNS) == [
-        (False, Decimal(5), 0, Decimal("0.70")),
-        (False, Decimal(7), 0, Decimal("0.65")),
-    ]
+    summaries = rows_of(store.read(COMPANIES), *SUMMARY_COLUMNS)
+    assert summaries == [(False, None, 0, None), (False, Decimal(7), 0, Decimal("0.65"))]
     assert registry.runnable_sources(store) == ({"tabc_permits": (schemas.PERMIT_TABLE, PERMIT_SPEC)}, {})
 
 

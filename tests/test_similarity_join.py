@@ -2,12 +2,20 @@
 
 import random
 import string
+from decimal import Decimal
 from fractions import Fraction
+from functools import partial
 
+import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
-from linkmill.operators import similarity_join
+from linkmill import TableStore
+from linkmill.operators import signatures, similarity_join
+from linkmill.operators.links import is_matchable
+from linkmill.operators.name_search import NameSearch
+from linkmill.operators.rules import PERMIT_SPEC
+from linkmill.sources.schemas import COMPANIES, PERMITS
 from linkmill.sources.scratch import literal_table
 from tests.brute_force import trigrams
 from tests.comparison import rows_of
@@ -15,13 +23,15 @@ from tests.comparison import rows_of
 SCHEMA = "block int, threshold double, text string"
 THRESHOLDS = (0.1, 0.3, 0.5, 0.75, 1.0)
 
+by_single_trigrams = partial(similarity_join.similar_texts, signatures=signatures.prefix_signatures)
+
 
 def in_every_block(texts):
     return [(block, threshold, text) for block, threshold in enumerate(THRESHOLDS) for text in texts]
 
 
 def joined(spark, left, right, join=similarity_join.similar_texts):
-    pairs = join(literal_table(spark, left, SCHEMA), literal_table(spark, right, SCHEMA))
+    pairs = join(literal_table(spark, left, SCHEMA), literal_table(spark, right, SCHEMA)).rows
     return rows_of(pairs, "block", "threshold", "left_text", "right_text", "shared_trigrams", "union_trigrams")
 
 
@@ -45,7 +55,9 @@ def random_texts(seed, count):
     return [" ".join(draw.choices(vocabulary[: 8 + 2 * length], k=length)) for length in lengths]
 
 
-def test_no_pair_is_lost_at_any_threshold_or_length(spark):
+@pytest.mark.parametrize("heavy_texts", [0, 6, 1_000])
+def test_no_pair_is_lost_at_any_threshold_or_length(spark, monkeypatch, heavy_texts):
+    monkeypatch.setattr(signatures, "HEAVY_TEXTS", heavy_texts)
     left, right = in_every_block(random_texts(1, 200)), in_every_block(random_texts(2, 200))
     assert joined(spark, left, right) == all_similar(left, right)
 
@@ -63,25 +75,27 @@ def test_arbitrary_texts(spark, left, right):
 def test_each_left_text_may_have_its_own_threshold(spark):
     left = [(0, threshold, text) for _, threshold, text in in_every_block(random_texts(3, 80))]
     right = [(0, min(THRESHOLDS), text) for text in random_texts(4, 150)]
-    assert joined(spark, left, right) == all_similar(left, right)
+    assert joined(spark, left, right, by_single_trigrams) == all_similar(left, right)
 
 
 def test_sampling_and_tiling_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(similarity_join, "SAMPLE_TEXTS", 300)
-    monkeypatch.setattr(similarity_join, "MIN_TEXTS_TO_TILE", 1)
     monkeypatch.setattr(similarity_join, "BUCKET_TILE_ROWS", 4)
     left, right = in_every_block(random_texts(5, 150)), in_every_block(random_texts(6, 150))
     assert joined(spark, left, right) == all_similar(left, right)
 
 
-def test_a_repeated_join_indexes_its_right_side_once_and_notices_another(spark, monkeypatch):
-    indexed, build = [], similarity_join._Index.of
-    monkeypatch.setattr(similarity_join._Index, "of", lambda right: indexed.append(right) or build(right))
-    join = similarity_join.RepeatedJoin()
-    for left_seed, right_seed in [(1, 8), (2, 8), (3, 8), (4, 9)]:
-        left, right = in_every_block(random_texts(left_seed, 30)), in_every_block(random_texts(right_seed, 120))
-        assert joined(spark, left, right, join) == all_similar(left, right)
-    assert len(indexed) == 1
+def test_pairs_of_heavy_trigrams_cut_the_comparisons_and_their_growth(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(similarity_join, "MAX_SAMPLE_STRIDE", 1)
+
+    def comparisons(data_dir, confidence, join=similarity_join.similar_texts):
+        store = TableStore(spark, data_dir)
+        sides = store.read(COMPANIES).where(is_matchable()), store.read(PERMITS)
+        return NameSearch.plan(*sides, PERMIT_SPEC, Decimal(confidence), join).pairs.comparisons
+
+    tenfold_dir = sample_dir.replace("sf0.01", "sf0.1")
+    assert comparisons(tenfold_dir, "0") < comparisons(tenfold_dir, "0", by_single_trigrams) / 5
+    assert comparisons(tenfold_dir, "0.60") < 25 * comparisons(sample_dir, "0.60")
 
 
 def test_minhash_finds_nearly_all_pairs_and_every_equal_one(spark):
@@ -96,7 +110,7 @@ def test_minhash_finds_nearly_all_pairs_and_every_equal_one(spark):
 
 def test_the_exact_join_is_made_of_equi_joins_in_the_jvm(spark, capsys):
     texts = literal_table(spark, in_every_block(["one", "two"]), SCHEMA)
-    similarity_join.similar_texts(texts, texts).explain()
+    similarity_join.similar_texts(texts, texts).rows.explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin [bucket" in plan
     assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"))

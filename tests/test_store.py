@@ -63,6 +63,18 @@ def test_upserts_and_appends_apply_in_order_however_they_are_compacted(
     assert len({path.rpartition("/")[0] for path in store.read("t").inputFiles()}) == folders
 
 
+def test_upserts_are_folded_into_the_table_once_merging_them_has_cost_as_much(spark, store_dir, table, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_UPSERTS", 2)
+    layers = []
+    with TableStore(spark, None, store_dir).release() as release:
+        release.overwrite("t", table(*((key, 0) for key in "abcde")))
+        for key in "abcd":
+            release.upsert("t", table((key, 1)), table((key, 1)).select("key"))
+            layers.append(len(release.folders("t")))
+        assert rows_of(release.read("t")) == [("a", 1), ("b", 1), ("c", 1), ("d", 1), ("e", 0)]
+    assert layers == [2, 2, 2, 1]
+
+
 def test_company_columns_that_the_library_does_not_know_are_kept(spark, data):
     companies = arrow_table(COMPANIES, [company("c", "Name")])
     data.land_arrow(COMPANIES, companies.append_column("owner", pa.array(["sales"])))

@@ -1,17 +1,18 @@
 """Streams end with the same result however their input is cut up, ordered and interrupted."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from linkmill import TableStore
-from linkmill.operators import similarity_join
-from linkmill.sources import files
+from linkmill import TableStore, refresh
+from linkmill.sources import files, scratch
 from linkmill.sources.schemas import COMPANY_CHANGES, FILING_PAGES, FILINGS, LINKS, PERMIT_CHANGES, PERMITS
 from linkmill.streaming import filings, links, new_companies, runner
 from tests import odd_tables
 from tests.comparison import assert_matches_sql, rows_of, sql_of
+from tests.tables import at, filing, frame, link
 
 STREAMED_TABLES = {
     filings.stream_filings_dedup: [FILINGS],
@@ -46,16 +47,39 @@ def test_a_stream_restarted_for_each_delivery_ends_like_one_batch(spark, data, s
 
 
 @pytest.mark.parametrize("job", [links.stream_company_link_upkeep, new_companies.stream_new_company_match])
-def test_later_batches_of_one_run_are_matched_against_the_indexed_permits(spark, data, monkeypatch, job):
+def test_the_batches_of_a_run_share_one_index_and_leave_no_scratch_behind(spark, data, store_dir, monkeypatch, job):
     monkeypatch.setattr(runner, "FILES_PER_BATCH", 1)
-    full_joins, join = [], similarity_join.similar_texts
-    monkeypatch.setattr(similarity_join, "similar_texts", lambda *sides: full_joins.append(sides) or join(*sides))
     for name in (PERMITS, LINKS):
         data.land(name, odd_tables.TABLES[name])
     for delivery in thirds(odd_tables.COMPANY_CHANGES):
         data.land(COMPANY_CHANGES, delivery)
-    assert_matches_sql(job(spark, data.path), sql_of(job), data.path)
-    assert len(full_joins) == 1
+    scratch_dir = Path(scratch.checkpoint_dir(spark).removeprefix("file:"))
+    before = set(scratch_dir.iterdir())
+    assert_matches_sql(job(spark, data.path, store_dir), sql_of(job), data.path)
+    assert len(list(Path(store_dir, "permit_name_index_postings").iterdir())) == 1
+    assert set(scratch_dir.iterdir()) <= before
+
+
+def test_daily_figures_follow_the_links_that_jobs_replace_add_and_delete(spark, worked_dir, store_dir):
+    def links_per_source():
+        figures = links.stream_daily_link_quality(spark, worked_dir, store_dir)
+        return dict(rows_of(figures.groupBy("source_id").sum("total_matches")))
+
+    assert links_per_source() == {"tabc_permits": 1, "lodging_returns": 1}
+    refresh(TableStore(spark, worked_dir, store_dir))
+    assert links_per_source() == {"tabc_permits": 3, "lodging_returns": 1}
+    with TableStore(spark, worked_dir, store_dir).release() as release:
+        release.append(LINKS, frame(spark, LINKS, [link("added", "d", "other", "x", "0.70", matched_at=at())]))
+    assert links_per_source() == {"tabc_permits": 3, "lodging_returns": 1, "other": 1}
+    assert TableStore(spark, worked_dir, store_dir).note("daily_link_quality_source")["start"] == 1
+    with TableStore(spark, worked_dir, store_dir).release() as release:
+        release.delete(LINKS, spark.sql("SELECT 'a' AS company_id"))
+    assert links_per_source() == {"tabc_permits": 2, "other": 1}
+
+
+def test_the_employers_follow_the_filings_that_a_load_has_staged(spark, worked_dir, store_dir):
+    TableStore(spark, worked_dir, store_dir).publish(FILINGS, frame(spark, FILINGS, [filing("7", "Parent", "Ram")]))
+    assert rows_of(filings.stream_filings_dedup(spark, worked_dir, store_dir), "company_name") == [("Ram",)]
 
 
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
