@@ -36,7 +36,7 @@ _BREAK = r"(?:\s|\\[nr])"
 # Encoded data: lines of at least 32 characters, broken by white space or by an escaped line end, and a last one.
 _BLOB = re.compile(rf"(?:\\[nr])?(?:{_DIGIT}{{32,}}+{_BREAK}*+)++{_DIGIT}*+", re.ASCII)
 _LINE = re.compile(rf"{_BREAK}*+({_DIGIT}*)", re.ASCII)
-_TOKEN = re.compile(r"(?<![\w-])(?=(e[wy][\w-]{10,}+)\.([\w-]*+)\.([\w-]{43,}))", re.ASCII)
+_TOKEN = re.compile(r"(?:\\[nr]|(?<![\w-]))(?=(e[wy][\w-]{10,}+)\.([\w-]*+)\.([\w-]{43,}))", re.ASCII)
 _HEX_BYTES = re.compile(r"(?:0x)?((?:[0-9A-Fa-f]{2})*+)")
 _PADDING = re.compile("={0,2}")
 
@@ -86,7 +86,7 @@ def _scan_batch(docs: pa.RecordBatch) -> list:
 def _confirmed(text: str, nesting: int) -> Iterator[Finding]:
     for token in _TOKEN.finditer(text):
         if is_signed_token(*token.groups()):
-            yield Finding("signed_token", token.start(), token.end(3))
+            yield Finding("signed_token", token.start(1), token.end(3))
     for blob in _BLOB.finditer(text):
         lines = [line.span(1) for line in _LINE.finditer(text, *blob.span()) if line[1]]
         yield from _keys_in_blob(text, lines, nesting)

@@ -89,7 +89,8 @@ def test_what_only_looks_like_a_key_is_not_confirmed(name):
 def test_a_token_needs_a_header_whose_algorithm_fits_its_signature():
     good = token({"alg": "HS256"}, 32), token({"typ": "JWT", "alg": "RS512"}, 256)
     bad = token({"alg": "HS512"}, 32), token({"typ": "JWT"}, 32), token({"alg": ["HS256"]}, 32), "eyJ" + good[0]
-    assert confirmed(" ".join((*bad, *good)) + ".") == [("signed_token", text) for text in good]
+    for separator in (" ", "\\n"):
+        assert confirmed(separator.join((*bad, *good)) + ".") == [("signed_token", text) for text in good]
 
 
 def test_a_key_is_found_inside_an_encoded_file():
