@@ -1,41 +1,36 @@
 """Scoring documents with a stupid-backoff language model (Brants et al., EMNLP 2007), as a join.
 
-The model is never held in one place. It is a table of n-gram counts per order, partitioned by hash into shards:
+The model is never held in one place. It is a table of n-gram counts per order, partitioned by hash:
 
 1. The documents are dealt into blocks, whose texts are exploded into n-grams of every order and counted.
-2. The blocks' counts go to the shards. Each sums them into its count table and joins that back to the blocks.
+2. These counts are summed into the tables, which are joined back to the blocks' n-grams (:mod:`count_tables`).
 3. Each block lets every word back off to its longest n-gram with a count, and sums the scores per document.
 
-A row per n-gram would be a dozen times the size of the text. So the n-grams that one block has for one shard travel
-as one row, sorted and delta-coded. However frequent an n-gram is, a block sends it once.
+However frequent an n-gram is, a block sends it once.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkmill.llm import varints
 from linkmill.llm.arrays import owners, positions, ranks, rolling_hashes, run_bounds, tally, window_starts
-from linkmill.llm.batches import arrow_schema, as_batch, ship_package
+from linkmill.llm.batches import apply_to_groups, apply_to_paired_groups
+from linkmill.llm.count_tables import CELLS, Sharding, join_totals, totals_in
 from linkmill.llm.documents import texts_of
 from linkmill.llm.words import Words
 
-# A block holds about this much text, a document counting DOCUMENT_BYTES more than it has.
+# A block holds about this much text, a document counting DOCUMENT_BYTES more than it has. Each table has a shard
+# per block, and so shards of one size whatever the size of the corpus.
 BLOCK_BYTES = 8 << 20
 DOCUMENT_BYTES = 16
-
-# An n-gram is known by its shard and a fingerprint of this many bits. As there are at least as many shards per order
-# as blocks, about one n-gram in a million shares its count with another, whatever the size of the corpus.
-FINGERPRINT_BITS = 40
 MIN_SHARDS = 64
 
-_CELLS = "block bigint, order int, shard bigint, gaps binary, counts binary"
-_TOTALS = "block bigint, order int, shard bigint, totals binary"
 _SCORES = "doc_id bigint, n_words bigint, log10_score double, matched array<bigint>"
 
 
@@ -57,27 +52,19 @@ def score_documents(
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("the order must be at least 1, and the backoff factor above 0 and at most 1")
-    ship_package(docs.sparkSession)
     blocks, block_count = _in_blocks(texts_of(docs))
-    if corpus is None:
-        model = _Model(order, backoff, max(MIN_SHARDS, block_count), leaves_own_out=True)
-        cells = _exploded(blocks, model, is_scored=True, is_counted=True)
-    else:
-        counted, corpus_blocks = _in_blocks(texts_of(corpus))
-        model = _Model(order, backoff, max(MIN_SHARDS, block_count + corpus_blocks), leaves_own_out=False)
-        cells = _exploded(blocks, model, is_scored=True, is_counted=False)
-        cells = cells.union(_exploded(counted, model, is_scored=False, is_counted=True))
-
-    totals_schema, scores_schema = arrow_schema(_TOTALS), arrow_schema(_SCORES)
-
-    def join_counts(shard: pa.Table) -> pa.Table:
-        return pa.table(as_batch(_join_counts(shard), totals_schema))
-
-    def sum_scores(block: pa.Table, totals: pa.Table) -> pa.Table:
-        return pa.table(as_batch(model.scores(block, totals), scores_schema))
-
-    totals = cells.groupBy("order", "shard").applyInArrow(join_counts, _TOTALS)
-    scores = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(sum_scores, _SCORES)
+    counted, corpus_blocks = (None, 0) if corpus is None else _in_blocks(texts_of(corpus))
+    model = _Model(order, backoff, Sharding.at_least(max(MIN_SHARDS, block_count + corpus_blocks)), corpus is None)
+
+    def exploded(texts: DataFrame, is_scored: bool, is_counted: bool) -> DataFrame:
+        cells = apply_to_groups(texts.groupBy("block"), partial(model.cells, is_counted=is_counted), CELLS)
+        return cells.withColumn("asks", F.lit(is_scored))
+
+    ngrams = exploded(blocks, is_scored=True, is_counted=corpus is None)
+    if corpus is not None:
+        ngrams = ngrams.union(exploded(counted, is_scored=False, is_counted=True))
+    totals = join_totals(ngrams, model.sharding)
+    scores = apply_to_paired_groups(blocks.groupBy("block"), totals.groupBy("sender"), model.scores, _SCORES)
     return scores.withColumn("perplexity", F.pow(10, F.try_divide(-F.col("log10_score"), "n_words")))
 
 
@@ -85,15 +72,11 @@ def score_documents(
 class _Model:
     order: int
     backoff: float
-    shards: int
+    sharding: Sharding
     leaves_own_out: bool
 
-    @property
-    def fingerprint_bits(self) -> int:
-        return min(FINGERPRINT_BITS, 63 - self.shards.bit_length())
-
     def ngrams(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per order from 0 on: the words at which its n-grams end, and their keys, each a shard and fingerprint.
+        """Per order from 0 on: the words at which its n-grams end, and their keys.
 
         The one n-gram of order 0 occurs once per word, so its count is the size of the corpus.
         """
@@ -101,31 +84,25 @@ class _Model:
         yield np.arange(len(hashes)), np.zeros(len(hashes), np.int64)
         for order in range(1, self.order + 1):
             starts, _ = window_starts(words.bounds, order)
-            keys = rolling_hashes(hashes, order)[starts] % np.uint64(self.shards << self.fingerprint_bits)
-            yield starts + order - 1, keys.view(np.int64)
+            yield starts + order - 1, self.sharding.keys(rolling_hashes(hashes, order)[starts])
 
-    def cells(self, block: pa.Table, is_counted: bool) -> Iterator[list]:
-        """Per order, a row for each shard with the block's distinct n-grams there and how often it has them."""
+    def cells(self, block: pa.Table, is_counted: bool) -> list:
+        """The block's distinct n-grams of every order, with how often it has them if that is to be counted."""
+        per_order = []
         for order, (_, keys) in enumerate(self.ngrams(Words.split(block["text"].combine_chunks()))):
             keys, counts = tally(keys)
-            shards, fingerprints = keys >> self.fingerprint_bits, keys & ((1 << self.fingerprint_bits) - 1)
-            bounds = run_bounds(shards)
-            gaps = np.diff(fingerprints, prepend=0)
-            gaps[bounds[:-1]] = fingerprints[bounds[:-1]]
-            names = [np.full(len(bounds) - 1, name) for name in (block["block"][0].as_py(), order)]
-            yield [*names, shards[bounds[:-1]], varints.pack(gaps, bounds), varints.pack(counts * is_counted, bounds)]
+            per_order.append(self.sharding.cells(block["block"][0].as_py(), order, keys, counts * is_counted))
+        return [pa.concat_arrays(list(map(pa.array, parts))) for parts in zip(*per_order)]
 
     def scores(self, block: pa.Table, totals: pa.Table) -> list:
         """The block's documents with their scores, given the counts of its n-grams in the whole corpus."""
         words = Words.split(block["text"].combine_chunks())
         doc = owners(words.bounds)
-        totals = totals.sort_by("shard")
         matched, shares, context_counts = np.zeros(len(doc), np.int64), None, None
         for order, (ends, keys) in enumerate(self.ngrams(words)):
-            # Shard by shard, the totals come in the order in which the block sent its distinct keys.
             places = ranks(keys)
             counts = np.zeros(len(doc), np.int64)
-            counts[ends] = varints.unpack(totals["totals"].filter(totals["order"].to_numpy() == order))[0][places]
+            counts[ends] = totals_in(totals.filter(totals["order"].to_numpy() == order))[places]
             if self.leaves_own_out:
                 counts[ends] -= _repeats_in_document(places, doc[ends])
             if order == 0:
@@ -149,28 +126,6 @@ def _in_blocks(texts: DataFrame) -> tuple[DataFrame, int]:
     return texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))).repartition("block"), count
 
 
-def _exploded(blocks: DataFrame, model: _Model, is_scored: bool, is_counted: bool) -> DataFrame:
-    """The blocks' n-grams. Those of scored blocks get their totals back, those of counted blocks add to them."""
-    schema = arrow_schema(_CELLS)
-
-    def explode(block: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([as_batch(cells, schema) for cells in model.cells(block, is_counted)])
-
-    return blocks.groupBy("block").applyInArrow(explode, _CELLS).withColumn("is_scored", F.lit(is_scored))
-
-
-def _join_counts(shard: pa.Table) -> list:
-    """Sums one shard's cells into its count table, and looks the n-grams of the scored cells up in that."""
-    (gaps, bounds), (counts, _) = varints.unpack(shard["gaps"]), varints.unpack(shard["counts"])
-    running = np.cumsum(gaps)
-    fingerprints = running - np.repeat((running - gaps)[bounds[:-1]], np.diff(bounds))
-    places = ranks(fingerprints)
-    count_table = np.zeros(len(places), np.int64)
-    np.add.at(count_table, places, counts)
-    *names, is_scored = (shard[name].combine_chunks() for name in ("block", "order", "shard", "is_scored"))
-    return [column.filter(is_scored) for column in (*names, varints.pack(count_table[places], bounds))]
-
-
 def _repeats_in_document(places: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """For each occurrence of an n-gram, how often its document holds that n-gram."""
     ordered = np.sort((places << 32) | np.arange(len(places)))

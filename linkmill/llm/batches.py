@@ -8,7 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -75,6 +75,30 @@ def map_groups(rows: DataFrame, key: str, step: Step, ddl: str, max_bytes: int =
     return _mapped(together, step, ddl, lambda batches: _whole_groups(bounded(batches, max_bytes), key))
 
 
+def apply_to_groups(groups: GroupedData, step: Callable[[pa.Table], Sequence], ddl: str) -> DataFrame:
+    """Applies the step to each group on its own, for groups that are large but bounded."""
+    ship_package(groups.session)
+    schema = arrow_schema(ddl)
+
+    def run(group: pa.Table) -> pa.Table:
+        return pa.table(as_batch(step(group), schema))
+
+    return groups.applyInArrow(run, ddl)
+
+
+def apply_to_paired_groups(
+    left: GroupedData, right: GroupedData, step: Callable[[pa.Table, pa.Table], Sequence], ddl: str
+) -> DataFrame:
+    """:func:`apply_to_groups` for each two groups with the same key."""
+    ship_package(left.session)
+    schema = arrow_schema(ddl)
+
+    def run(group: pa.Table, other: pa.Table) -> pa.Table:
+        return pa.table(as_batch(step(group, other), schema))
+
+    return left.cogroup(right).applyInArrow(run, ddl)
+
+
 def _mapped(rows: DataFrame, step: Step, ddl: str, rebatch: Callable) -> DataFrame:
     ship_package(rows.sparkSession)
     schema = arrow_schema(ddl)

@@ -75,7 +75,7 @@ tokens AS (
         unnest(list_transform(range(1, len(w) - 48), lambda i: array_to_string(w[i:i + 49], ' '))) AS passage
     FROM words
 ),
-repeats AS (SELECT *, passage IS NOT NULL AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS is_repeat FROM tokens),
+repeats AS (SELECT *, passage NOTNULL AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS is_repeat FROM tokens),
 covered AS (SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY i ROWS 49 PRECEDING) AS goes FROM repeats)
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (goes) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY i) FILTER (NOT goes), '')) AS kept_sha256

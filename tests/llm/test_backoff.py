@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from linkmill.llm import backoff
+from linkmill.llm import backoff, count_tables
 from tests.llm.corpora import odd_rows, prose, table, words_of
 
 
@@ -16,7 +16,9 @@ def ngram_counts(texts, order):
     return counts
 
 
-def brute_force(text, counts, own, order):
+def brute_force(text, counts, order):
+    own = ngram_counts([text], order)
+
     def score(gram):
         if not gram:
             return 1 / max(counts[()] - own[()], 1)
@@ -37,15 +39,16 @@ def test_a_text_is_scored_by_hand_against_a_corpus(spark):
     assert row.perplexity == pytest.approx(math.prod(shares) ** (-1 / 6))
 
 
-@pytest.mark.parametrize("order", [1, 3, 5])
-def test_each_document_is_scored_against_all_the_others_across_many_blocks(spark, monkeypatch, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 100), (5, 100), (3, 4)])
+def test_each_document_is_scored_against_all_the_others_across_many_blocks(spark, monkeypatch, order, fan_out):
+    monkeypatch.setattr(count_tables, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(backoff, "BLOCK_BYTES", 20_000)
     rng, vocabulary = random.Random(0), prose(0, 300)
     weights = [1 / rank**1.5 for rank in range(1, 301)]
     texts = [" ".join(rng.choices(vocabulary, weights, k=size)) for size in (*range(100), 20_000)]
     rows = [*enumerate(texts), *[(50, texts[50])] * 40, (None, texts[7]), *odd_rows(1_000)]
     counts = ngram_counts([text for _, text in rows], order)
-    expected = [(n, len(words_of(text)), brute_force(text, counts, ngram_counts([text], order), order)) for n, text in rows]
+    expected = [(n, len(words_of(text)), brute_force(text, counts, order)) for n, text in rows]
     found = [row[:3] for row in backoff.score_documents(table(spark, rows), order=order).collect()]
     assert sorted(found, key=str) == [pytest.approx(row) for row in sorted(expected, key=str)]
 

@@ -30,7 +30,7 @@ def corpus():
     hot, long, exact, short = prose("hot", 60), prose("long", 20_000), prose("exact", 50), prose("short", 49)
     texts = [
         *(prose(n, n % 55) + hot[n % 7 :] + prose(n // 2 + 500, 20) for n in range(300)),
-        *(prose(n + 1_000, 9) + passage + prose(n + 2_000, 9) for n, passage in enumerate([exact, exact, short, short])),
+        *(prose(n + 1_000, 9) + passage + prose(n + 2_000, 9) for n, passage in enumerate([exact, short] * 2)),
         *(rng.choices("ab", [30, 1], k=rng.randint(40, 200)) for _ in range(30)),
         prose("within", 60) * 3,
         long,
@@ -53,7 +53,8 @@ def test_removed_words_are_those_of_comparing_all_windows(spark, monkeypatch, le
 def test_windows_are_counted_exactly_across_the_parts_of_a_bucket(spark, monkeypatch):
     monkeypatch.setattr(substring_dedup, "BUCKET_ROWS", 4)
     rows = corpus()
-    expected = ((window, len(ids), min(ids)) for window, ids in holders_of_windows(rows, 50).items() if len(set(ids)) > 1)
+    holders = holders_of_windows(rows, 50)
+    expected = ((window, len(ids), min(ids)) for window, ids in holders.items() if len(set(ids)) > 1)
     assert bag(substring_dedup.shared_windows(table(spark, rows))) == bag(expected)
 
 
