@@ -45,12 +45,6 @@ class Candidates:
         swapped = self.name_pairs.toDF(*(_MIRRORED.get(name, name) for name in self.name_pairs.columns))
         return replace(self, search=self.search.mirrored(), name_pairs=swapped)
 
-    def reweighted(self, spec: MatchSpec) -> Self:
-        """The same pairs under the first rule and any of the others, with new weights."""
-        if self.min_confidence:
-            raise ValueError("pairs found for a minimum confidence are not complete under other weights")
-        return replace(self, search=replace(self.search, spec=spec))
-
     @cached_property
     def profile_pairs(self) -> DataFrame:
         """A row per pair of profiles, with the score columns, ``confidence`` and the columns of its name pair.

@@ -91,13 +91,13 @@ def best_first(
     settle: Callable[[Candidates, bool], DataFrame],
     join: SimilarityJoin = similar_texts,
     *,
-    exclusive: bool = False,
+    retires: tuple[str, ...] = ("target",),
 ) -> DataFrame:
     """The pairs that ``settle`` picks from the candidates, if the less confident never affect the more confident.
 
     Where names have many similar ones each, the candidates are searched at falling confidences. A high one needs
-    nearly equal names, of which there are few. The targets of the pairs picked there leave the search, and with
-    ``exclusive`` their sources too. ``settle`` is also told whether this is the last search.
+    nearly equal names, of which there are few. The records of the pairs picked there leave the search, on the
+    sides named in ``retires``. ``settle`` is also told whether this is the last search.
     """
     min_confidence = _checked(min_confidence)
     search = NameSearch.plan(targets, sources, spec, min_confidence, join)
@@ -105,22 +105,18 @@ def best_first(
         return settle(_listed(search, min_confidence), True)
     highest = sum(rule.weight for rule in spec.rules)
     levels = [level for share in LEVELS if (level := Decimal(f"{share * highest:.2f}")) > min_confidence]
-    picked = []
+    picked, free = [], {"target": targets, "source": sources}
     for level in (*levels, min_confidence):
-        pairs, _ = scratch.spill(settle(find_candidates(targets, sources, spec, level, join), level == min_confidence))
+        pairs, _ = scratch.spill(settle(find_candidates(*free.values(), spec, level, join), level == min_confidence))
         picked.append(pairs)
-        targets, left = scratch.spill(_without(targets, spec.target_key, pairs.select("target_key")))
-        if exclusive:
-            sources, _ = scratch.spill(_without(sources, spec.source_key, pairs.select("source_key")))
-        if not left:
+        for side in retires:
+            key = spec.target_key if side == "target" else spec.source_key
+            free[side], _ = scratch.spill(free[side].join(pairs.select(f"{side}_key").toDF(key), key, "left_anti"))
+        if any(free[side].isEmpty() for side in retires):
             break
     return reduce(DataFrame.unionByName, picked)
 
 
-def _without(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
-    return rows.join(keys.toDF(key), key, "left_anti")
-
-
 def _checked(min_confidence: Decimal | None) -> Decimal:
     min_confidence = Decimal(str(min_confidence or 0))
     if not 0 <= min_confidence <= 1:

@@ -36,7 +36,6 @@ from linkmill.sources.store import Release, Tables
 KEY_BYTES = 32
 
 _ENTRY = ["is_left", "block", "asked", "text", "threshold"]
-_SWAPPED = {"left_text": "right_text", "right_text": "left_text", "left_rows": "right_rows", "right_rows": "left_rows"}
 
 
 @dataclass(frozen=True)
@@ -86,15 +85,7 @@ class NameIndex:
         state = tables.note(self._name())
         if state is None or state["version"] != tables.version(self.table):
             raise ValueError(f"the name index of {self.table} is missing or out of date; sync it first")
-
-        def join(targets: DataFrame, sources: DataFrame) -> TextPairs:
-            if self.table == PERMITS:
-                return self._probe(tables, targets)
-            pairs = self._probe(tables, sources)
-            pairs.rows = pairs.rows.toDF(*(_SWAPPED.get(name, name) for name in pairs.rows.columns))
-            return pairs
-
-        return join
+        return lambda targets, sources: self._probe(tables, targets if self.table == PERMITS else sources)
 
     def _probe(self, tables: Tables, names: DataFrame) -> TextPairs:
         """Narrows the index to the postings and texts that the names can meet, and joins them with these."""
@@ -108,7 +99,8 @@ class NameIndex:
         ids = by_size(met.select("id").distinct(), count * KEY_BYTES)
         texts = Texts.measured(texts.rows.unionByName(tables.read(self._name("texts")).join(ids, "id", "left_semi")))
         postings, stride = probes.unionByName(met), texts.stride(MIN_SIZING_STRIDE)
-        return TextPairs(texts, postings, postings.where(f"pmod(xxhash64(is_left, id), {stride}) = 0"), stride)
+        sampled = postings.where(f"pmod(xxhash64(is_left, id), {stride}) = 0")
+        return TextPairs(texts, postings, lambda: sampled, stride, is_swapped=self.table != PERMITS)
 
     def _add(self, release: Release, entries: DataFrame) -> None:
         """Adds the entries' ``copies``, which may be negative. A name is listed while it has any."""

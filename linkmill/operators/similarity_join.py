@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from linkmill.functions.text import trigrams
 from linkmill.operators import signatures as schemes
 from linkmill.operators.signatures import SKETCH, Signatures
-from linkmill.operators.skew import Tiling, by_size, key_sizes, task_count
+from linkmill.operators.skew import Tiling, by_size, task_count
 from linkmill.sources import scratch
 
 # Thresholds are lowered by this much, so that floating point cannot lose a pair that lies exactly on one.
@@ -28,8 +29,11 @@ SAMPLE_TEXTS = 30_000
 MIN_SIZING_STRIDE = 16
 MAX_SAMPLE_STRIDE = 256
 
-# A join is dense if it has more pairs than this per text.
+# A join is dense if it has more pairs than this per text. Similar texts meet in several buckets.
 DENSE_PAIRS = 50
+MEETINGS_PER_PAIR = 4
+
+_SWAPPED = {"left_text": "right_text", "right_text": "left_text", "left_rows": "right_rows", "right_rows": "left_rows"}
 
 
 @dataclass(frozen=True)
@@ -86,32 +90,57 @@ def as_side(texts: DataFrame, is_left: bool) -> DataFrame:
     return side.withColumn("threshold", F.expr(LEAST_SIMILARITY))
 
 
+@dataclass(frozen=True)
 class TextPairs:
-    """A similarity join whose buckets have been sized, so that its cost is known before its ``rows`` are listed.
+    """A similarity join whose cost can be told before its rows are listed.
 
-    The rows have ``block``, ``threshold``, ``left_text``, ``right_text``, how often each occurred (``left_rows``,
-    ``right_rows``), ``shared_trigrams``, ``union_trigrams`` and ``similarity``. ``comparisons`` estimates how
-    often two texts meet in a bucket. ``sampled`` are the postings of one text in ``stride``.
+    ``sampled`` are the postings of one text in ``stride``. With ``is_swapped`` the sides change places in the rows.
     """
 
-    def __init__(self, texts: Texts, postings: DataFrame, sampled: DataFrame, stride: int):
-        self._texts, self._sampled, self._stride = texts, sampled, stride
-        sizes, found = scratch.measure(
-            key_sizes(sampled.where("is_left"), sampled.where("NOT is_left"), ["bucket"], stride).where(
-                f"least(left_rows, right_rows) > 0 OR greatest(left_rows, right_rows) > {BUCKET_TILE_ROWS}"
-            ),
+    texts: Texts
+    postings: DataFrame
+    sampled: Callable[[], DataFrame]
+    stride: int
+    is_swapped: bool = False
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The pairs: ``block``, ``threshold``, ``left_text``, ``right_text``, how often each occurred
+        (``left_rows``, ``right_rows``), ``shared_trigrams``, ``union_trigrams`` and ``similarity``.
+        """
+        pairs = self._joined(self.postings)
+        return pairs.toDF(*(_SWAPPED.get(name, name) for name in pairs.columns)) if self.is_swapped else pairs
+
+    @property
+    def comparisons(self) -> float:
+        """An estimate of how often two texts meet in a bucket."""
+        return self._buckets[1]["comparisons"]
+
+    def is_dense(self) -> bool:
+        """Whether the texts have many partners each, as the names of a chain's numbered stores do."""
+        most = DENSE_PAIRS * max(self.texts.count, self.stride**2)
+        if (self.texts.count / 2) ** 2 <= most or self.comparisons <= MEETINGS_PER_PAIR * most:
+            return False
+        return self._joined(self.sampled()).count() * self.stride**2 > most
+
+    @cached_property
+    def _buckets(self) -> tuple[DataFrame, dict[str, float]]:
+        sampled = self.sampled().selectExpr("xxhash64(bucket) AS key", "is_left")
+        sizes = sampled.groupBy("key").agg(
+            F.expr(f"count_if(is_left) * {self.stride} AS left_rows"),
+            F.expr(f"count_if(NOT is_left) * {self.stride} AS right_rows"),
+        )
+        return scratch.measure(
+            sizes.where(f"least(left_rows, right_rows) > 0 OR greatest(left_rows, right_rows) > {BUCKET_TILE_ROWS}"),
             comparisons=F.expr("coalesce(sum(double(left_rows) * right_rows), 0)"),
             largest=F.expr("coalesce(max(greatest(left_rows, right_rows)), 0)"),
         )
-        hot_sizes = sizes if found["largest"] > BUCKET_TILE_ROWS else None
-        self._tiling = Tiling(["bucket"], texts.tasks, hot_sizes, BUCKET_TILE_ROWS)
-        self.comparisons: float = found["comparisons"]
-        self.rows = self._joined(postings)
 
-    def is_dense(self) -> bool:
-        """Whether the texts have many partners each, as the names of a chain's numbered stores do."""
-        most = DENSE_PAIRS * max(self._texts.count, self._stride**2)
-        return self.comparisons > 4 * most and self._joined(self._sampled).count() * self._stride**2 > most
+    @cached_property
+    def _tiling(self) -> Tiling:
+        # No bucket holds more texts than there are.
+        is_hot = self.texts.count > BUCKET_TILE_ROWS and self._buckets[1]["largest"] > BUCKET_TILE_ROWS
+        return Tiling(["bucket"], self.texts.tasks, self._buckets[0] if is_hot else None, BUCKET_TILE_ROWS)
 
     def _joined(self, postings: DataFrame) -> DataFrame:
         # Two texts need ``share`` of their summed sizes in common. Sketches lose ``hidden`` tokens to collisions.
@@ -123,7 +152,7 @@ class TextPairs:
         )
         left = self._tiling.left(postings.where("is_left"), "id")
         right = self._tiling.right(postings.where("NOT is_left"), "id")
-        return _verified(_candidates(left, right, self._tiling.keys), self._texts)
+        return _verified(_candidates(left, right, self._tiling.keys), self.texts)
 
 
 SimilarityJoin = Callable[[DataFrame, DataFrame], TextPairs]
@@ -138,9 +167,11 @@ def similar_texts(left: DataFrame, right: DataFrame, signatures: Signatures = sc
     """
     texts = Texts.of(as_side(left, is_left=True).union(as_side(right, is_left=False)))
     frequencies, stride = scratch.checkpoint(texts.frequencies()), texts.stride(MIN_SIZING_STRIDE)
-    postings = signatures(texts.rows.repartition(texts.tasks, "id"), frequencies)
-    sampled = signatures(texts.sample(stride).repartition(math.ceil(texts.tasks / stride), "id"), frequencies)
-    return TextPairs(texts, postings, sampled, stride)
+
+    def sampled() -> DataFrame:
+        return signatures(texts.sample(stride).repartition(texts.tasks, "id"), frequencies)
+
+    return TextPairs(texts, signatures(texts.rows.repartition(texts.tasks, "id"), frequencies), sampled, stride)
 
 
 def hashed_similar_texts(left: DataFrame, right: DataFrame) -> TextPairs:

@@ -10,9 +10,11 @@ from linkmill.functions.confidence import HIGH_CONFIDENCE, MIN_CONFIDENCE
 from linkmill.functions.ordering import first_by
 from linkmill.functions.text import WORD, city_key, is_filled
 from linkmill.operators.candidates import Candidates
-from linkmill.operators.links import best_matches, company_candidates, company_winners
-from linkmill.operators.rules import PERMIT_SPEC, with_derived_rule
+from linkmill.operators.links import best_matches, company_candidates, company_winners, is_matchable
+from linkmill.operators.matcher import best_first
+from linkmill.operators.rules import PERMIT_SPEC, MatchSpec, with_derived_rule
 from linkmill.operators.thresholds import totals_by_threshold
+from linkmill.sources import scratch
 from linkmill.sources.schemas import COMPANIES, CONFIDENCE, IN_SCOPE, MONEY_TOTAL, PERMIT_KEY, PERMITS
 from linkmill.sources.store import TableStore
 
@@ -96,26 +98,22 @@ def match_threshold_sweep(spark: SparkSession, data_dir: str, store_dir: str | N
 
 
 def match_city_rule_impact(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Show which best matches change if cities ignore case and padding, and missing cities earn nothing.
-
-    The revised comparison rides along as a rule without weight, so both scorings share one search.
-    """
+    """Show which best matches change if cities ignore case and padding, and missing cities earn nothing."""
     store = TableStore(spark, data_dir, store_dir)
     name, city, address = PERMIT_SPEC.rules
     companies, permits, spec = with_derived_rule(
         store.read(COMPANIES), store.read(PERMITS), PERMIT_SPEC, city, "same_city", city_key
     )
-    standard = company_candidates(companies, permits, spec=spec)
-    revised = standard.reweighted(replace(spec, rules=(name, replace(spec.rules[-1], weight=city.weight), address)))
+    revised = replace(spec, rules=(name, replace(spec.rules[-1], weight=city.weight), address))
 
-    def winners(candidates: Candidates, scoring: str) -> DataFrame:
-        return candidates.winners().selectExpr(
+    def winners(rules: MatchSpec, scoring: str) -> DataFrame:
+        return company_winners(companies, permits, spec=rules).selectExpr(
             "target_key AS company_id", f"source_key AS {scoring}_permit", f"confidence AS {scoring}_confidence"
         )
 
     flips = f"(standard_confidence >= {MIN_CONFIDENCE}) != (revised_confidence >= {MIN_CONFIDENCE})"
     return (
-        winners(standard, "standard")
+        winners(PERMIT_SPEC, "standard")
         .join(winners(revised, "revised"), "company_id")
         .where("standard_permit != revised_permit OR standard_confidence != revised_confidence")
         .selectExpr("*", f"{flips} AS acceptance_changes")
@@ -146,19 +144,22 @@ def unclaimed_permits(
     """List the permits whose receipts reach no company, each with the company that comes closest and why."""
     store = TableStore(spark, data_dir, store_dir)
     permits = store.read(PERMITS)
-    candidates = company_candidates(store.read(COMPANIES), permits)
-    claimed = candidates.winners().where(F.col("confidence") >= min_confidence).select("source_key").distinct()
-    closest = candidates.mirrored().winners().selectExpr(
-        "target_key AS source_key", "source_key AS closest_company_id", "confidence"
-    )
+    companies = store.read(COMPANIES).where(is_matchable())
+    claimed = company_winners(companies, permits, min_confidence).select("source_key").distinct()
+    unclaimed = scratch.checkpoint(permits.join(claimed.toDF(PERMIT_KEY), PERMIT_KEY, "left_anti"))
+
+    def closest_companies(candidates: Candidates, _is_last: bool) -> DataFrame:
+        winners = candidates.mirrored().winners()
+        return winners.selectExpr("target_key AS source_key", "source_key AS closest_company_id", "confidence")
+
+    closest = best_first(companies, unclaimed, PERMIT_SPEC, None, closest_companies, retires=("source",))
     reason = (
         F.when(F.isnull("confidence"), "no_candidate")
         .when(F.col("confidence") < min_confidence, "below_threshold")
         .otherwise("outranked")
     )
     return (
-        permits.withColumnRenamed(PERMIT_KEY, "source_key")
-        .join(claimed, "source_key", "left_anti")
+        unclaimed.withColumnRenamed(PERMIT_KEY, "source_key")
         .join(closest, "source_key", "left")
         .select(
             F.col("source_key").alias("permit_number"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linkmill.functions.confidence import HIGH_CONFIDENCE, MIN_CONFIDENCE
 from linkmill.functions.text import without_legal_forms
 from linkmill.operators import changes
-from linkmill.operators.assignment import assign_one_to_one
+from linkmill.operators.assignment import SIDES, assign_one_to_one
 from linkmill.operators.links import best_matches, company_candidates, company_winners, is_matchable
 from linkmill.operators.matcher import LEVELS, best_first, find_winners
 from linkmill.operators.name_index import NameIndex
@@ -122,7 +122,7 @@ def one_to_one_assignment(
     store = TableStore(spark, data_dir, store_dir)
     sides = store.read(COMPANIES).where(is_matchable()), store.read(PERMITS)
     winners = find_winners(*sides, PERMIT_SPEC, min_confidence)
-    taken = best_first(*sides, PERMIT_SPEC, min_confidence, lambda found, _: assign_one_to_one(found), exclusive=True)
+    taken = best_first(*sides, PERMIT_SPEC, min_confidence, lambda found, _: assign_one_to_one(found), retires=SIDES)
     taken = taken.join(winners.selectExpr("target_key", "source_key AS first_choice"), "target_key")
     return taken.selectExpr(*PAIR_KEYS, "confidence", "source_key = first_choice AS is_first_choice")
 

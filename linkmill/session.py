@@ -2,11 +2,13 @@
 
 from pyspark.sql import SparkSession
 
+# Split a skewed join even where a later step then has to shuffle again.
+SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Split a skewed join even where a later step then has to shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SPLIT_SKEWED_JOINS: "true",
     # One match compiles more than the 100 classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Adaptive execution describes the whole plan anew after every stage.
@@ -16,6 +18,12 @@ SETTINGS = {
 }
 
 
+def split_skewed_joins(spark: SparkSession) -> None:
+    """Has a caller's own session split the hot keys of many-to-one joins too, unless it says otherwise."""
+    if spark.conf.get(SPLIT_SKEWED_JOINS, None) is None:
+        spark.conf.set(SPLIT_SKEWED_JOINS, "true")
+
+
 def build_session(name: str = "linkmill", settings: dict[str, str] | None = None) -> SparkSession:
     """Starts or returns the session. The master, memory and checkpoint directory come from the deployment."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linkmill.session import split_skewed_joins
 from linkmill.sources import files, scratch
 from linkmill.sources.schemas import COMPANIES, LINKS, SCHEMAS
 
@@ -267,6 +268,7 @@ class TableStore(Tables):
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None, store_dir: str | None = None):
+        split_skewed_joins(spark)
         folder = files.absolute(spark, str(store_dir)) if store_dir else scratch.new_folder(spark, "store")
         inputs = files.absolute(spark, str(data_dir)) if data_dir else None
         super().__init__(spark, inputs, folder, {"tables": {}, "notes": {}})

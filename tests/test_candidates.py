@@ -14,9 +14,10 @@ from linkmill.operators.name_search import name_thresholds
 from linkmill.operators.rules import PERMIT_SPEC, Rule, score_pairs
 from linkmill.plans import matching
 from linkmill.plans.entities import duplicate_clusters
+from linkmill.plans.match_quality import unclaimed_permits
 from linkmill.sources.schemas import COMPANIES, PERMITS
 from tests import brute_force
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_sql, rows_of, sql_of
 from tests.tables import company, frame, permit
 
 NAMES = ["Harbor Light Grill"] * 6 + ["Harbor Light Grill LLC", "Harbour Lights Grill", "Light Grill", "---", None]
@@ -147,10 +148,16 @@ def test_assigning_at_falling_confidences_is_still_greedy(dense_chain):
     def assign(found, _is_last):
         return assignment.assign_one_to_one(found)
 
-    taken = matcher.best_first(*dense_chain, PERMIT_SPEC, Decimal("0.60"), assign, exclusive=True)
+    taken = matcher.best_first(*dense_chain, PERMIT_SPEC, Decimal("0.60"), assign, retires=assignment.SIDES)
     assert rows_of(taken) == sorted(pair[:3] for pair in brute_force.one_to_one(expected(Decimal("0.60"))))
 
 
+def test_unclaimed_permits_find_their_closest_company_at_falling_confidences(spark, data, dense_chain):
+    data.land(COMPANIES, CHAIN_COMPANIES)
+    data.land(PERMITS, CHAIN_PERMITS)
+    assert_matches_sql(unclaimed_permits(spark, data.path), sql_of(unclaimed_permits), data.path)
+
+
 def test_a_name_search_at_falling_similarities_finds_the_closest(dense_chain):
     companies, permits = dense_chain
     closest = []
