@@ -6,9 +6,11 @@
    Members with too many shingles of their own to be like any other are proved single and spared this.
 
 Every candidate is judged by its sketches first, and every link is confirmed on the full sets. So a crowd of edited
-copies costs work in proportion to its size, and yet no two members of a bucket that are alike end up apart.
+copies costs work in proportion to its size, and yet no two members of a bucket that are alike end up apart. Only
+members that just miss the crowd, and have hardly a shingle of their own, cost a comparison with all of it.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -18,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkmill.llm.arrays import run_bounds
+from linkmill.llm.arrays import ranks, run_bounds
 from linkmill.llm.batches import map_batches, map_groups
 from linkmill.llm.documents import texts_of
 from linkmill.llm.odd_sketch import Scheme
@@ -31,6 +33,9 @@ from linkmill.sources import scratch
 TILE_WEIGHT = 250_000
 DOCUMENT_WEIGHT = 1_000
 
+# Sets are intersected as bitmaps, this many 64-bit words at a time.
+WORDS_AT_ONCE = 1 << 20
+
 _SIGNATURES = "doc_id bigint, n_shingles bigint, set_id binary, buckets array<bigint>, sketch array<bigint>"
 
 
@@ -210,23 +215,49 @@ def _tiled(members: DataFrame) -> DataFrame:
 
 
 def _compare_tiles(members: pa.RecordBatch, scheme: Scheme) -> list:
-    """A forest of links between groups. Two groups that it already joins are not compared again."""
-    labels, sizes, sharable = (members[name].to_numpy().copy() for name in ("component", "n_shingles", "sharable"))
-    is_probe = members["is_probe"].to_numpy(zero_copy_only=False)
-    sketches = members["sketch"].flatten().to_numpy().view(np.uint64).reshape(members.num_rows, -1)
-    sets = members["shingles"].to_numpy(zero_copy_only=False)
-    links = []
+    """A forest of links between groups: of the confirmed pairs, only those that join two groups not yet joined."""
+    parents: dict[int, int] = {}
+
+    def root(group: int) -> int:
+        while (parent := parents.get(group, group)) != group:
+            parents[group] = parents.get(parent, parent)
+            group = parents[group]
+        return group
+
     for first, end in pairwise(run_bounds(members["tile"].to_numpy())):
-        tile = np.arange(first, end)
-        others = tile[~is_probe[tile]]
-        for probe in tile[is_probe[tile]]:
-            distances = np.bitwise_count(sketches[others] ^ sketches[probe]).sum(axis=1)
-            may_reach = scheme.reaches(np.minimum(sharable[others], sharable[probe]), sizes[others] + sizes[probe])
-            for other in others[may_reach & (distances <= scheme.max_distance) & (labels[others] != labels[probe])]:
-                if labels[other] == labels[probe]:
-                    continue
-                shared = len(np.intersect1d(sets[probe], sets[other], assume_unique=True))
-                if scheme.reaches(shared, sizes[probe] + sizes[other]):
-                    links.append((labels[probe], labels[other]))
-                    labels[labels == labels[probe]] = labels[other]
-    return list(zip(*links))
+        for pair in _alike_groups(members[first:end], scheme):
+            low, high = sorted(map(root, pair))
+            if low != high:
+                parents[high] = low
+    return [list(parents), list(parents.values())]
+
+
+def _alike_groups(tile: pa.RecordBatch, scheme: Scheme) -> Iterator[tuple[int, int]]:
+    """The different groups of a probe and another member whose sketches are close and whose sets are alike."""
+    groups, sizes, sharable = (tile[name].to_numpy() for name in ("component", "n_shingles", "sharable"))
+    is_probe = tile["is_probe"].to_numpy(zero_copy_only=False)
+    probes, others = np.flatnonzero(is_probe)[:, None], np.flatnonzero(~is_probe)
+    sketches = tile["sketch"].flatten().to_numpy().view(np.uint64).reshape(len(tile), -1)
+    rows, columns = np.nonzero(
+        (groups[probes] != groups[others])
+        & (np.bitwise_count(sketches[probes] ^ sketches[others]).sum(axis=2) <= scheme.max_distance)
+        & scheme.reaches(np.minimum(sharable[probes], sharable[others]), sizes[probes] + sizes[others])
+    )
+    if not len(rows):
+        return
+    bitmaps = _as_bitmaps(tile["shingles"])
+    step = max(1, WORDS_AT_ONCE // bitmaps.shape[1])
+    for first in range(0, len(rows), step):
+        a, b = probes[rows[first : first + step], 0], others[columns[first : first + step]]
+        shared = np.bitwise_count(bitmaps[a] & bitmaps[b]).sum(axis=1, dtype=np.int64)
+        is_alike = scheme.reaches(shared, sizes[a] + sizes[b])
+        yield from set(zip(groups[a[is_alike]].tolist(), groups[b[is_alike]].tolist()))
+
+
+def _as_bitmaps(sets: pa.Array) -> np.ndarray:
+    """The sets as rows of 64-bit words, with a bit for each shingle that any of them has."""
+    bits = ranks(sets.flatten().to_numpy())
+    bitmaps = np.zeros((len(sets), bits.max() // 64 + 1), np.uint64)
+    words = np.repeat(np.arange(len(sets)) * bitmaps.shape[1], sets.value_lengths()) + bits // 64
+    np.add.at(bitmaps.ravel(), words, np.uint64(1) << (bits % 64).astype(np.uint64))
+    return bitmaps

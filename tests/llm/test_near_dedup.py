@@ -32,6 +32,7 @@ def corpus():
     base, chain, shared, long = prose("base", 120), prose("chain", 300), prose("shared", 70), prose("long", 30_000)
     texts = [
         *(edited(base, *rng.sample(range(120), rng.randint(1, 4))) for _ in range(330)),
+        *([word for word in base if rng.random() > 0.05] for _ in range(120)),
         *(chain[start : start + 100] for start in range(0, 200, 7)),
         *(shared + prose(n, 25) for n in range(60)),
         *[prose("copy", 30)] * 300,
