@@ -12,7 +12,7 @@ from linkmill.functions.ordering import first_by
 from linkmill.operators.name_search import NameSearch
 from linkmill.operators.rules import MatchSpec
 from linkmill.operators.scoring import SOURCE_NAME, TARGET_NAME, as_side, best_pairs, prepared, scored
-from linkmill.operators.skew import by_size, task_count
+from linkmill.operators.skew import MAX_BROADCAST_BYTES, by_size, task_count
 
 PAIRS_PER_TASK = 100_000
 
@@ -55,6 +55,9 @@ class Candidates:
             as_side(side, self.search.records[side].selectExpr("*", "1L AS copies"), self.search)
             for side in ("target", "source")
         )
+        if self.name_bytes <= MAX_BROADCAST_BYTES:
+            # A few targets then move only the source records that they need.
+            sources = sources.join(F.broadcast(self.name_pairs.select(SOURCE_NAME)), SOURCE_NAME, "left_semi")
         pairs = targets.join(by_size(self.name_pairs, self.name_bytes), TARGET_NAME)
         tasks = task_count(pairs.sparkSession, self.record_pair_count, PAIRS_PER_TASK)
         pairs = pairs.join(sources, SOURCE_NAME).repartition(tasks)

@@ -64,7 +64,9 @@ def _challenges(release: Release, permits: DataFrame, held: DataFrame, min_confi
     """Each company's best among the permits, where that beats the link that it holds."""
     index = NameIndex(COMPANIES, min_confidence)
     index.sync(release)
-    winners = company_candidates(release.read(COMPANIES), permits, min_confidence, join=index.join(release)).winners()
+    candidates = company_candidates(release.read(COMPANIES), permits, min_confidence, join=index.join(release))
+    winners, _ = scratch.spill(candidates.winners())
+    held = held.join(winners, "target_key", "left_semi")
     holders = held.selectExpr("target_key", "source_key AS held_permit", "confidence AS held_confidence")
     return winners.join(holders, "target_key", "left").where(
         "held_permit IS NULL OR confidence > held_confidence "

@@ -54,7 +54,7 @@ class NameIndex:
             release.overwrite(self._name("frequencies"), texts.frequencies())
             release.overwrite(self._name("postings"), self._postings(release, texts))
             release.set_note(self._name(), {"thresholds": wanted, "added": 0})
-        elif state["version"] != release.version(self.table):
+        elif not self._is_current(release):
             stored = release.read(self._name("texts")).selectExpr(*_ENTRY, "-copies AS copies")
             self._add(release, stored.union(self._counted(release, release.read(self.table), 1)))
         self.mark_current(release)
@@ -64,16 +64,18 @@ class NameIndex:
 
         Only these rows and their names are written. No name that the index holds is cut into trigrams again.
         """
-        self.sync(release)
+        was_current = self._is_current(release)
         key, merge = (PERMIT_KEY, changes.merge_permits) if self.table == PERMITS else ("id", changes.merge_companies)
         latest, _ = scratch.spill(latest)
         before = scratch.checkpoint(release.read(self.table).join(latest, key, "left_semi"))
         changed, count = scratch.spill(merge(before, latest).where("effect != 'none'"))
         if count:
+            release.upsert(self.table, changes.surviving(changed), changed.select(key))
+        if count and was_current:
             gone, come = before.join(changed, key, "left_semi"), changes.surviving(changed)
-            release.upsert(self.table, come, changed.select(key))
             self._add(release, self._counted(release, gone, -1).union(self._counted(release, come, 1)))
             self.mark_current(release)
+        self.sync(release)
         return changed
 
     def mark_current(self, release: Release) -> None:
@@ -82,11 +84,13 @@ class NameIndex:
 
     def join(self, tables: Tables) -> SimilarityJoin:
         """A similarity join for the matcher that takes the indexed side's names from the index."""
-        state = tables.note(self._name())
-        if state is None or state["version"] != tables.version(self.table):
+        if not self._is_current(tables):
             raise ValueError(f"the name index of {self.table} is missing or out of date; sync it first")
         return lambda targets, sources: self._probe(tables, targets if self.table == PERMITS else sources)
 
+    def _is_current(self, tables: Tables) -> bool:
+        return tables.note(self._name(), {}).get("version") == tables.version(self.table)
+
     def _probe(self, tables: Tables, names: DataFrame) -> TextPairs:
         """Narrows the index to the postings and texts that the names can meet, and joins them with these."""
         within, across = (f"{threshold or 1}D - {TOLERANCE}D" for threshold in tables.note(self._name())["thresholds"])

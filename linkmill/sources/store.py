@@ -90,7 +90,8 @@ class Tables:
 
     def folders(self, name: str) -> list[list[str]]:
         """The table's folders of rows and of replaced keys, layer by layer. An append only adds to the last."""
-        return [[*layer.get("replaces", {}).values(), *layer["paths"]] for layer in self._describe(name)["layers"]]
+        layers = self._manifest["tables"].get(name, {}).get("layers", [{"paths": [self.input_path(name)]}])
+        return [[*layer.get("replaces", {}).values(), *layer["paths"]] for layer in layers]
 
     def read_or_empty(self, name: str, ddl: str | None = None) -> DataFrame:
         """The table's rows, or none with the given (by default the declared) schema if it does not exist."""
@@ -109,11 +110,11 @@ class Tables:
 
     def version(self, *names: str) -> str:
         """A token that changes whenever one of the tables does."""
-        states = [
-            self._manifest["tables"].get(name) or files.fingerprint(self.spark, self.input_path(name))
-            for name in names
-        ]
-        return hashlib.sha256(json.dumps(states, sort_keys=True).encode()).hexdigest()
+        states = []
+        for name in names:
+            folders, path = self.folders(name), self.input_path(name)
+            states.append([folders, files.fingerprint(self.spark, path) if path in folders[0] else None])
+        return hashlib.sha256(json.dumps(states).encode()).hexdigest()
 
     def _read_layers(
         self, schema: StructType, layers: list[dict[str, Any]], reader: FolderReader | None = None

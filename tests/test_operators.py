@@ -7,6 +7,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from linkmill.functions.ordering import nulls_last
 from linkmill.operators import assignment, matcher, ranking, skew
 from linkmill.operators.components import clusters
 from linkmill.operators.links import company_candidates
@@ -45,7 +46,7 @@ def test_only_rows_up_to_a_cut_off_are_sorted_however_many_partitions_there_are(
     sorted_rows, number = [], ranking.with_position
     monkeypatch.setattr(ranking, "with_position", lambda *args: sorted_rows.append(args[0].count()) or number(*args))
     rows = unmerged.range(500_000, numPartitions=partitions).selectExpr("id * 7919 % 500000 AS key")
-    leading = ranking.leading_rows(rows, ["key"], 150, "rank")
+    leading = ranking.leading_rows(rows, nulls_last("key"), 150, "rank")
     assert rows_of(leading) == [(key, key + 1) for key in range(150)]
     assert max(sorted_rows) < 150 * 150 and leading.rdd.getNumPartitions() > 1
 

@@ -93,6 +93,16 @@ def test_rows_can_be_appended_to_a_partitioned_input(spark, data):
     assert rows_of(store.read(COMPANIES), "id", "city") == [("a", "Waco"), ("b", "Tyler")]
 
 
+def test_a_table_published_on_top_of_its_input_changes_its_version_with_that(spark, data):
+    data.land(COMPANIES, [company("a", "A")])
+    store = TableStore(spark, data.path)
+    with store.release() as release:
+        release.append(COMPANIES, frame(spark, COMPANIES, [company("b", "B")]))
+    before = store.version(COMPANIES)
+    data.land(COMPANIES, [company("c", "C")])
+    assert store.version(COMPANIES) != before
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
