@@ -48,7 +48,7 @@ class NameIndex:
     def sync(self, release: Release) -> None:
         """Builds the index if there is none that serves, or catches up with what other jobs did to its table."""
         state, wanted = release.note(self._name()), self._wanted_thresholds()
-        if state is None or any(new and (old or 2) > new for old, new in zip(state["thresholds"], wanted)):
+        if state is None or any(new and (old is None or old > new) for old, new in zip(state["thresholds"], wanted)):
             texts = Texts.of(self._entries(release.read(self.table), wanted))
             release.overwrite(self._name("texts"), texts.rows)
             release.overwrite(self._name("frequencies"), texts.frequencies())
