@@ -50,15 +50,41 @@ def patience_blocks(ours: Sequence[Hashable], theirs: Sequence[Hashable]) -> lis
     return blocks
 
 
+def moved_blocks(ours: Sequence[Hashable], theirs: Sequence[Hashable], aligned: list[Block]) -> list[Block]:
+    """The common blocks outside the ``aligned`` ones, which a diff misses because they were moved or repeated.
+
+    Each grows in both directions from an element that occurs once in ``theirs`` (Heckel, CACM 1978).
+    """
+    free = set(range(len(ours))).difference(*(range(start, start + length) for start, _, length in aligned))
+    others = _single_places(theirs, range(len(theirs)))
+
+    def agree(position: int, other: int) -> bool:
+        return position in free and 0 <= other < len(theirs) and ours[position] == theirs[other]
+
+    blocks = []
+    for anchor, value in enumerate(ours):
+        if anchor in free and others.get(value) is not None:
+            start, end, shift = anchor, anchor + 1, others[value] - anchor
+            while agree(start - 1, start - 1 + shift):
+                start -= 1
+            while agree(end, end + shift):
+                end += 1
+            free.difference_update(range(start, end))
+            blocks.append(Block(start, start + shift, end - start))
+    return blocks
+
+
+def _single_places(sequence: Sequence, within: range) -> dict:
+    """Each element's position, or None if it has several."""
+    found = {}
+    for position in within:
+        found[sequence[position]] = None if sequence[position] in found else position
+    return found
+
+
 def _unique_in_both(ours: Sequence, span: range, theirs: Sequence, other_span: range) -> list[tuple[int, int]]:
-    def places(sequence: Sequence, within: range) -> dict:
-        found = {}
-        for position in within:
-            found[sequence[position]] = None if sequence[position] in found else position
-        return found
-
-    others = places(theirs, other_span)
-    pairs = ((position, others.get(value)) for value, position in places(ours, span).items())
+    others = _single_places(theirs, other_span)
+    pairs = ((position, others.get(value)) for value, position in _single_places(ours, span).items())
     return [pair for pair in pairs if None not in pair]
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkmill.llm.alignment import patience_blocks
+from linkmill.llm.alignment import Block, moved_blocks, patience_blocks
 from linkmill.llm.batches import map_batches
 from linkmill.llm.documents import TEXT_KEY, versions_of, with_findings
 from linkmill.operators.skew import salted_join, salted_lookup
@@ -32,7 +32,10 @@ def common_blocks(
     A line is rare if at most ``rare_documents`` documents hold it, and one rare line is reason enough to align
     a document with its earliest holder. More frequent lines are too, once those that lead to the same holder
     add up to ``min_frequent_bytes`` or to the whole document. So a text copied a million times is found, whereas
-    a lone line of boilerplate pairs nothing. Aligned blocks under ``min_block_bytes`` are chance and stay.
+    a lone line of boilerplate pairs nothing.
+
+    Blocks that the later document has in another order, or more often, are found too. Blocks under
+    ``min_block_bytes`` are chance and stay.
     """
     lines = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
     outlines, _ = scratch.spill(
@@ -108,12 +111,19 @@ def _align(pairs: pa.RecordBatch, min_block_bytes: int) -> list:
     rows = [
         (pair["doc_id"], pair["version"], start, length, pair["source_id"], source_start)
         for pair in pairs.to_pylist()
-        for start, source_start, length in patience_blocks(pair["hashes"], pair["source_hashes"])
-        if sum(pair["sizes"][start : start + length]) >= min_block_bytes
+        for start, source_start, length in _blocks_of(pair, min_block_bytes)
     ]
     return list(zip(*rows))
 
 
+def _blocks_of(pair: dict, min_block_bytes: int) -> list[Block]:
+    def large(blocks: list[Block]) -> list[Block]:
+        return [it for it in blocks if sum(pair["sizes"][it.start : it.start + it.length]) >= min_block_bytes]
+
+    in_order = large(patience_blocks(pair["hashes"], pair["source_hashes"]))
+    return in_order + large(moved_blocks(pair["hashes"], pair["source_hashes"], in_order))
+
+
 def _without_lines(lines: Column, removed: Column) -> Column:
     def rejoined(split: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), removed)

@@ -4,7 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linkmill.llm.alignment import patience_blocks, smith_waterman
+from linkmill.llm.alignment import moved_blocks, patience_blocks, smith_waterman
 
 SEQUENCES = st.lists(st.integers(0, 5), max_size=14)
 
@@ -22,6 +22,20 @@ def test_unique_lines_anchor_a_patience_diff_even_where_repeated_ones_would_matc
     assert patience_blocks("---ab", "ab---") == [(3, 0, 2)]
 
 
+def test_moved_and_repeated_blocks_grow_from_unique_lines_over_repeated_ones():
+    assert moved_blocks("cde-ab-x-ab", "-ab-cde", patience_blocks("cde-ab-x-ab", "-ab-cde")) == [(3, 0, 4), (8, 0, 3)]
+
+
+@given(SEQUENCES, SEQUENCES)
+def test_moved_blocks_agree_overlap_nothing_and_leave_no_unique_line_out(ours, theirs):
+    aligned = patience_blocks(ours, theirs)
+    blocks = aligned + moved_blocks(ours, theirs, aligned)
+    covered = [start + offset for start, _, length in blocks for offset in range(length)]
+    assert all(ours[start : start + length] == theirs[other : other + length] for start, other, length in blocks)
+    assert len(covered) == len(set(covered))
+    assert {position for position, value in enumerate(ours) if theirs.count(value) == 1} <= set(covered)
+
+
 def test_repeated_lines_are_matched_from_the_anchors_outward_and_between_them():
     assert patience_blocks("x--a--y", "z--a--w") == [(1, 1, 5)]
     assert patience_blocks("1r2a3r4", "5r6a7r8") == [(1, 1, 1), (3, 3, 1), (5, 5, 1)]

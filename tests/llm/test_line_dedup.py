@@ -29,6 +29,10 @@ CASES = [
     (10, lines("n"), lines("n")),
     (11, lines(LONG), lines(LONG)),
     (12, lines(LONG.replace("long1500 ", "changed ")), lines("changed")),
+    (13, lines("e f - g h i"), lines("e f - g h i")),
+    (14, lines("g h i between e f -"), lines("between")),
+    (15, lines("e f again e f"), lines("again")),
+    (16, lines(" ".join(reversed(LONG.split()))), ""),
     *((n, lines(f"boilerplate own{n}"), lines(f"boilerplate own{n}")) for n in range(100, 400)),
     (400, lines("k l m"), lines("k l m")),
     *((n, lines(f"own{n} k l m"), lines(f"own{n}")) for n in range(401, 700)),
