@@ -2,22 +2,27 @@
 
 Shared lines pair the documents up, a patience diff aligns each pair, and the later document loses the aligned
 blocks. Each line pairs its holders with the earliest one only, so pairs grow with the lines, not with the square
-of a group of copies. Until the very last join only hashes of lines are moved.
+of a group of copies. The earliest holder of a short line may lack the rest of its block, so such a line is also
+looked up together with its neighbours. Until the very last join only hashes of lines are moved.
 """
 
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkmill.llm.alignment import Block, moved_blocks, patience_blocks
+from linkmill.llm.arrays import bounds_of, owners
 from linkmill.llm.batches import map_batches
 from linkmill.llm.documents import TEXT_KEY, versions_of, with_findings
 from linkmill.operators.skew import salted_join, salted_lookup
 from linkmill.sources import scratch
 
 _PADDING = " \t\r\v\f"
+_RUNS = "doc_id bigint, version bigint, text_bytes bigint, line bigint"
 _BLOCKS = "doc_id bigint, version bigint, start int, length int, source_id bigint, source_start int"
 
 
@@ -32,7 +37,8 @@ def common_blocks(
     A line is rare if at most ``rare_documents`` documents hold it, and one rare line is reason enough to align
     a document with its earliest holder. More frequent lines are too, once those that lead to the same holder
     add up to ``min_frequent_bytes`` or to the whole document. So a text copied a million times is found, whereas
-    a lone line of boilerplate pairs nothing.
+    a lone line of boilerplate pairs nothing. Short lines that together just reach ``min_block_bytes`` count
+    like a rare line if that run of them is as rare.
 
     Blocks that the later document has in another order, or more often, are found too. Blocks under
     ``min_block_bytes`` are chance and stay.
@@ -49,10 +55,12 @@ def common_blocks(
         )
         .distinct()
     )
-    pairs, _ = scratch.spill(_overlapping_pairs(outlines, rare_documents, min_frequent_bytes).join(outlines, TEXT_KEY))
+    min_block_bytes = max(1, min_block_bytes)
+    overlapping = _overlapping_pairs(_postings(outlines, min_block_bytes), rare_documents, min_frequent_bytes)
+    pairs, _ = scratch.spill(overlapping.join(outlines, TEXT_KEY))
     sources = outlines.selectExpr("doc_id AS source_id", "hashes AS source_hashes")
     both_sides = salted_lookup(pairs, sources, "source_id", "doc_id")
-    return map_batches(both_sides, partial(_align, min_block_bytes=max(1, min_block_bytes)), _BLOCKS)
+    return map_batches(both_sides, partial(_align, min_block_bytes=min_block_bytes), _BLOCKS)
 
 
 def delete_blocks(
@@ -87,15 +95,38 @@ def delete_blocks(
     return joined.select(*(column.alias(name) for name, column in columns.items()))
 
 
-def _overlapping_pairs(outlines: DataFrame, rare_documents: int, min_frequent_bytes: int) -> DataFrame:
-    """Each text with the earlier documents, ``source_id``, that are worth aligning it with."""
-    postings = (
-        outlines.withColumn("text_bytes", F.expr("aggregate(sizes, 0L, (total, size) -> total + size)"))
-        .selectExpr(*TEXT_KEY, "text_bytes", "inline(arrays_zip(hashes, sizes)) AS (line, size)")
+def _postings(outlines: DataFrame, min_block_bytes: int) -> DataFrame:
+    """Each text's distinct lines with the ``size`` that they fill, and its short runs as lines that fill none."""
+    sized = outlines.withColumn("text_bytes", F.expr("aggregate(sizes, 0L, (total, size) -> total + size)"))
+    with_short_lines = sized.where(f"exists(sizes, size -> size > 0 AND size < {min_block_bytes})")
+    runs, _ = scratch.spill(map_batches(with_short_lines, partial(_short_runs, run_bytes=min_block_bytes), _RUNS))
+    return (
+        sized.selectExpr(*TEXT_KEY, "text_bytes", "inline(arrays_zip(hashes, sizes)) AS (line, size)")
         .where("size > 0")
+        .unionByName(runs.withColumn("size", F.lit(0)))
         .groupBy(*TEXT_KEY, "text_bytes", "line")
         .agg(F.sum("size").alias("size"))
     )
+
+
+def _short_runs(outlines: pa.RecordBatch, run_bytes: int) -> list:
+    """Hashes of the shortest runs with ``run_bytes`` that begin or end in each line, if all their lines have fewer."""
+    hashes, sizes = (outlines[name].flatten().to_numpy() for name in ("hashes", "sizes"))
+    bounds = bounds_of(outlines["sizes"].value_lengths().to_numpy())
+    bytes_before, long_before = bounds_of(sizes), bounds_of(sizes >= run_bytes)
+    short = np.flatnonzero((sizes > 0) & (sizes < run_bytes))
+    starts = np.append(short, np.searchsorted(bytes_before, bytes_before[short + 1] - run_bytes, side="right") - 1)
+    ends = np.append(np.searchsorted(bytes_before, bytes_before[short] + run_bytes), short + 1)
+    doc = np.tile(owners(bounds)[short], 2)
+    inside = np.flatnonzero((starts >= bounds[doc]) & (ends <= bounds[doc + 1]))
+    kept = inside[long_before[starts[inside]] == long_before[ends[inside]]]
+    runs = [xxhash.xxh3_64_intdigest(hashes[start:end]) for start, end in zip(starts[kept], ends[kept])]
+    texts = outlines.select([*TEXT_KEY, "text_bytes"]).take(doc[kept])
+    return [*texts.columns, np.array(runs, np.uint64).view(np.int64)]
+
+
+def _overlapping_pairs(postings: DataFrame, rare_documents: int, min_frequent_bytes: int) -> DataFrame:
+    """Each text with the earlier documents, ``source_id``, that are worth aligning it with."""
     shared = postings.groupBy("line").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("key_rows"))
     return (
         salted_join(postings, shared.where("key_rows > 1"), "line", "doc_id")

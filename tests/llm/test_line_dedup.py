@@ -11,6 +11,7 @@ def lines(names):
 
 
 LONG = " ".join(f"long{n}" for n in range(3_000))
+VERSE = ["over the low hill", "down to the mill", "", "the water is still", "and chill"]
 
 # Each document with its text before and after.
 CASES = [
@@ -33,6 +34,10 @@ CASES = [
     (14, lines("g h i between e f -"), lines("between")),
     (15, lines("e f again e f"), lines("again")),
     (16, lines(" ".join(reversed(LONG.split()))), ""),
+    *((20 + n, f"{line}\n{lines(f'own{n}')}", f"{line}\n{lines(f'own{n}')}") for n, line in enumerate(VERSE)),
+    (30, "\n".join([lines("first"), *VERSE]), "\n".join([lines("first"), *VERSE])),
+    (31, "\n".join([*VERSE, lines("second")]), lines("second")),
+    (32, "\n".join(VERSE[:2]), "\n".join(VERSE[:2])),
     *((n, lines(f"boilerplate own{n}"), lines(f"boilerplate own{n}")) for n in range(100, 400)),
     (400, lines("k l m"), lines("k l m")),
     *((n, lines(f"own{n} k l m"), lines(f"own{n}")) for n in range(401, 700)),
