@@ -1,6 +1,7 @@
 """Approximate nearest neighbours: multiprobe cross-polytope tables find candidates, exact distances rank them.
 
-The tables are partitioned by bucket, and a query travels only to the buckets that it probes. How many it has to
+The tables are partitioned into cells of neighbouring buckets. A query's probes mostly differ in their last hash
+only, so it travels once to each cell that it probes, with a byte for each bucket there. How many buckets it has to
 probe depends on the data, so that is fitted against brute force on a sample.
 
 Vectors that are null or zero, hold a null or non-finite component, or have no id take no part. Shorter vectors
@@ -8,9 +9,9 @@ count as padded with zeros. Rows with the same id are one vector if equal, and a
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,11 @@ from linkmill.operators.ranking import top_per_group
 from linkmill.operators.skew import Tiling, key_sizes
 from linkmill.sources import scratch
 
-# A bucket with more queries or vectors than this is cut into tiles.
+# A cell has up to 2 ** CELL_BITS buckets that agree in their first hash. It is cut into tiles if it has more than
+# TILE_ROWS queries or vectors for every TILE_BUCKETS of them.
+CELL_BITS = 6
 TILE_ROWS = 512
+TILE_BUCKETS = 3
 RERANK_BATCH_BYTES = 16 << 20
 
 # A task holds about this many probes, or differences of components, at a time.
@@ -90,7 +94,7 @@ def search(index: Index, queries: DataFrame, count: int = 10) -> DataFrame:
     pending, probes, finished = _usable(queries), index.probes, []
     while True:
         probing, _ = scratch.spill(_with_buckets(pending, index.hasher, probes))
-        found, _ = scratch.spill(_ranked(_candidates(probing, entries, count), count))
+        found, _ = scratch.spill(_ranked(_candidates(probing, entries, index.hasher, count), count))
         complete = found.where(F.col("rank") == count).select("query_id")
         pending = probing.join(complete.toDF("vec_id"), "vec_id", "left_anti").drop("buckets")
         if probes >= 1 << index.hasher.bits or pending.isEmpty():
@@ -165,23 +169,57 @@ def _fit_probes(hasher: CrossPolytopeHash, sample: pa.Table, wanted: list, recal
     return probes, float((needed <= probes).mean())
 
 
-def _candidates(probing: DataFrame, entries: DataFrame, count: int) -> DataFrame:
+def _candidates(probing: DataFrame, entries: DataFrame, hasher: CrossPolytopeHash, count: int) -> DataFrame:
     """Scored pairs, among which are each query's nearest in the buckets that it probes."""
-    probes = probing.selectExpr("vec_id", "embedding", "true AS is_query", "explode(buckets) AS bucket")
-    postings = entries.selectExpr("vec_id", "embedding", "false AS is_query", "explode(buckets) AS bucket")
-    tiling = Tiling(["bucket"], 1, key_sizes(probes, postings, ["bucket"]), TILE_ROWS)
-    tiled = tiling.left_tiles(probes, "vec_id").union(tiling.right_tiles(postings, "vec_id"))
-    tiles = tiled.select("vec_id", "embedding", "is_query", F.xxhash64(*tiling.keys).alias("tile"))
+    size = 1 << min(CELL_BITS, hasher.bits - hasher.dimension.bit_length())
+    embedding = probing.schema["embedding"].dataType.simpleString()
+    ddl = f"vec_id bigint, embedding {embedding}, cell bigint, slots array<tinyint>"
+    probes = map_batches(probing, partial(_by_cell, size=size), ddl, 8 * VALUES_AT_ONCE // hasher.dimension)
+    postings = entries.withColumn("bucket", F.explode("buckets")).selectExpr(
+        "vec_id", "embedding", f"bucket div {size} AS cell", f"array(tinyint(bucket % {size})) AS slots"
+    )
+    tiling = Tiling(["cell"], 1, key_sizes(probes, postings, ["cell"]), TILE_ROWS * math.ceil(size / TILE_BUCKETS))
+    asking = tiling.left_tiles(probes, "vec_id").withColumn("is_query", F.lit(True))
+    held = tiling.right_tiles(postings, "vec_id").withColumn("is_query", F.lit(False))
+    tiles = asking.union(held).withColumn("tile", F.xxhash64(*tiling.keys)).drop("cell")
     return map_groups(tiles, "tile", partial(_rerank, count=count), _PAIRS, RERANK_BATCH_BYTES)
 
 
+def _by_cell(probing: pa.RecordBatch, size: int) -> list:
+    """Each query once per cell of ``size`` buckets that it probes, with the probed buckets' ``slots`` in it."""
+    buckets = np.sort(probing["buckets"].flatten().to_numpy().reshape(len(probing), -1))
+    rows = np.repeat(np.arange(len(buckets)), buckets.shape[1])
+    cells, slots = np.divmod(buckets.ravel(), size)
+    bounds = run_bounds(rows, cells)
+    lists = pa.ListArray.from_arrays(bounds.astype(np.int32), slots.astype(np.int8))
+    return [*probing.select(["vec_id", "embedding"]).take(rows[bounds[:-1]]).columns, cells[bounds[:-1]], lists]
+
+
 def _rerank(tiles: pa.RecordBatch, count: int) -> tuple:
-    ids, is_query = tiles["vec_id"].to_numpy(), tiles["is_query"].to_numpy(zero_copy_only=False)
-    width, found = _longest(tiles["embedding"]), []
-    for first, end in pairwise(run_bounds(tiles["tile"].to_numpy())):
-        vectors, asks = _matrix(tiles["embedding"][first:end], width), is_query[first:end]
-        found.append(_nearest(ids[first:end][asks], ids[first:end][~asks], vectors[asks], vectors[~asks], count))
-    return _leading(*map(np.concatenate, zip(*found)), count)
+    ids, vectors = tiles["vec_id"].to_numpy(), _matrix(tiles["embedding"], _longest(tiles["embedding"]))
+    found, added = [(ids[:0], ids[:0], np.empty(0))], 0
+
+    def best_found() -> tuple:
+        return _leading(*map(np.concatenate, zip(*found)), count)
+
+    for asking, held in _meetings(tiles):
+        found.append(_nearest(ids[asking], ids[held], vectors[asking], vectors[held], count))
+        added += len(asking) * count
+        if added > VALUES_AT_ONCE:
+            found, added = [best_found()], 0
+    return best_found()
+
+
+def _meetings(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of the queries and of the vectors in each bucket of each tile, about VALUES_AT_ONCE pairs at most."""
+    rows = owners(bounds_of(tiles["slots"].value_lengths().to_numpy()))
+    buckets = (owners(run_bounds(tiles["tile"].to_numpy()))[rows] << CELL_BITS) | tiles["slots"].flatten().to_numpy()
+    order, is_query = np.argsort(buckets), tiles["is_query"].to_numpy(zero_copy_only=False)
+    for members in np.split(rows[order], run_bounds(buckets[order])[1:-1]):
+        asking, held = members[is_query[members]], members[~is_query[members]]
+        if len(held):
+            step = max(1, VALUES_AT_ONCE // len(held))
+            yield from ((asking[first : first + step], held) for first in range(0, len(asking), step))
 
 
 def _nearest(query_ids: np.ndarray, ids: np.ndarray, queries: np.ndarray, vectors: np.ndarray, count: int) -> tuple:

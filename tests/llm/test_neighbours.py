@@ -53,6 +53,21 @@ def test_recall_is_reached_from_a_share_of_the_buckets_and_ties_go_to_smaller_id
     assert [row for row in found if row.query_id % 3 == 0] == [row for row in truth if row[0] % 3 == 0]
 
 
+def test_the_result_is_the_nearest_of_exactly_the_probed_buckets(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TILE_ROWS", 2)
+    points = np.random.default_rng(2).normal(size=(2_100, 8))
+    rows = table(spark, list(enumerate(points.tolist())), VECTORS)
+    index = replace(neighbours.build_index(rows, tables=2, bucket_rows=1), probes=12)
+    found = sorted(neighbours.search(index, rows.where("vec_id % 50 = 0"), count=5).collect())
+
+    own, probed = index.hasher.probes(points, 1), index.hasher.probes(points, index.probes)
+    expected = []
+    for query in range(0, len(points), 50):
+        reached = np.flatnonzero(np.isin(own, probed[query]).any(axis=(1, 2)))
+        expected += brute_force(dict(zip(reached.tolist(), points[reached])), [query], count=5)
+    assert found == [pytest.approx(row) for row in expected]
+
+
 def test_queries_probe_on_until_they_have_all_of_too_few_candidates(spark):
     vectors = {0: [1.0, 0.0, 0.0], 1: [-1.0, 0.0, 0.0], 2: [0.0, 50.0, 0.0], 3: [0.0, 0.0, -1e-3]}
     rows = table(spark, [(0, [1.0]), *list(vectors.items())[1:] * 2, (None, [1.0]), *UNUSABLE], VECTORS)
