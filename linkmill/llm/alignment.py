@@ -1,7 +1,7 @@
 """Aligning two sequences: patience diff for lines, Smith-Waterman for words."""
 
 from bisect import bisect_left
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterable
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -19,7 +19,22 @@ class Block(NamedTuple):
     length: int
 
 
-def patience_blocks(ours: Sequence[Hashable], theirs: Sequence[Hashable]) -> list[Block]:
+class Indexed(tuple):
+    """A sequence that knows the ``places`` of its elements, so that a diff has to walk the shorter side only."""
+
+    def __init__(self, _elements: Iterable[Hashable]):
+        self.places: dict[Hashable, list[int]] = {}
+        for position, value in enumerate(self):
+            self.places.setdefault(value, []).append(position)
+
+    def only_place(self, value: Hashable, within: range) -> int | None:
+        """The value's position in a stretch, or None if it has none or several there."""
+        places = self.places.get(value, ())
+        first = bisect_left(places, within.start)
+        return places[first] if bisect_left(places, within.stop) == first + 1 else None
+
+
+def patience_blocks(ours: Indexed, theirs: Indexed) -> list[Block]:
     """The common blocks of a patience diff, in order.
 
     Elements that occur once on each side anchor the alignment; the longest chain of them that is in order on
@@ -50,42 +65,36 @@ def patience_blocks(ours: Sequence[Hashable], theirs: Sequence[Hashable]) -> lis
     return blocks
 
 
-def moved_blocks(ours: Sequence[Hashable], theirs: Sequence[Hashable], aligned: list[Block]) -> list[Block]:
+def moved_blocks(ours: Indexed, theirs: Indexed, aligned: list[Block]) -> list[Block]:
     """The common blocks outside the ``aligned`` ones, which a diff misses because they were moved or repeated.
 
     Each grows in both directions from an element that occurs once in ``theirs`` (Heckel, CACM 1978).
     """
-    free = set(range(len(ours))).difference(*(range(start, start + length) for start, _, length in aligned))
-    others = _single_places(theirs, range(len(theirs)))
+    taken = {position for start, _, length in aligned for position in range(start, start + length)}
+    singles = (value for value in ours.places.keys() & theirs.places.keys() if len(theirs.places[value]) == 1)
 
     def agree(position: int, other: int) -> bool:
-        return position in free and 0 <= other < len(theirs) and ours[position] == theirs[other]
+        is_inside = 0 <= position < len(ours) and 0 <= other < len(theirs)
+        return is_inside and position not in taken and ours[position] == theirs[other]
 
     blocks = []
-    for anchor, value in enumerate(ours):
-        if anchor in free and others.get(value) is not None:
-            start, end, shift = anchor, anchor + 1, others[value] - anchor
+    for anchor in sorted(position for value in singles for position in ours.places[value]):
+        if anchor not in taken:
+            start, end, shift = anchor, anchor + 1, theirs.places[ours[anchor]][0] - anchor
             while agree(start - 1, start - 1 + shift):
                 start -= 1
             while agree(end, end + shift):
                 end += 1
-            free.difference_update(range(start, end))
+            taken.update(range(start, end))
             blocks.append(Block(start, start + shift, end - start))
     return blocks
 
 
-def _single_places(sequence: Sequence, within: range) -> dict:
-    """Each element's position, or None if it has several."""
-    found = {}
-    for position in within:
-        found[sequence[position]] = None if sequence[position] in found else position
-    return found
-
-
-def _unique_in_both(ours: Sequence, span: range, theirs: Sequence, other_span: range) -> list[tuple[int, int]]:
-    others = _single_places(theirs, other_span)
-    pairs = ((position, others.get(value)) for value, position in _single_places(ours, span).items())
-    return [pair for pair in pairs if None not in pair]
+def _unique_in_both(ours: Indexed, span: range, theirs: Indexed, other_span: range) -> list[tuple[int, int]]:
+    shorter, stretch = (ours, span) if len(span) <= len(other_span) else (theirs, other_span)
+    values = shorter[stretch.start : stretch.stop]
+    pairs = ((ours.only_place(value, span), theirs.only_place(value, other_span)) for value in values)
+    return sorted(pair for pair in pairs if None not in pair)
 
 
 def _rising_chain(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -3,10 +3,15 @@
 Shared lines pair the documents up, a patience diff aligns each pair, and the later document loses the aligned
 blocks. Each line pairs its holders with the earliest one only, so pairs grow with the lines, not with the square
 of a group of copies. The earliest holder of a short line may lack the rest of its block, so such a line is also
-looked up together with its neighbours. Until the very last join only hashes of lines are moved.
+looked up together with its neighbours. Until the very last join only outlines, the hashes of lines, are moved.
+
+The shorter outline of a pair travels to the longer one, which is indexed once for many such guests. A pair thus costs
+what its shorter side does, even where a huge document quotes, or is quoted by, as many others as it has lines.
 """
 
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +19,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkmill.llm.alignment import Block, moved_blocks, patience_blocks
+from linkmill.llm.alignment import Block, Indexed, moved_blocks, patience_blocks
 from linkmill.llm.arrays import bounds_of, owners
-from linkmill.llm.batches import map_batches
+from linkmill.llm.batches import map_batches, map_groups
 from linkmill.llm.documents import TEXT_KEY, versions_of, with_findings
 from linkmill.operators.skew import salted_join, salted_lookup
 from linkmill.sources import scratch
 
+# The guests of one meeting have about this many lines in all, or as many as their host if that is more.
+MEETING_LINES = 10_000
+
 _PADDING = " \t\r\v\f"
 _RUNS = "doc_id bigint, version bigint, text_bytes bigint, line bigint"
 _BLOCKS = "doc_id bigint, version bigint, start int, length int, source_id bigint, source_start int"
@@ -56,11 +64,8 @@ def common_blocks(
         .distinct()
     )
     min_block_bytes = max(1, min_block_bytes)
-    overlapping = _overlapping_pairs(_postings(outlines, min_block_bytes), rare_documents, min_frequent_bytes)
-    pairs, _ = scratch.spill(overlapping.join(outlines, TEXT_KEY))
-    sources = outlines.selectExpr("doc_id AS source_id", "hashes AS source_hashes")
-    both_sides = salted_lookup(pairs, sources, "source_id", "doc_id")
-    return map_batches(both_sides, partial(_align, min_block_bytes=min_block_bytes), _BLOCKS)
+    pairs = _overlapping_pairs(_postings(outlines, min_block_bytes), rare_documents, min_frequent_bytes)
+    return map_groups(_meetings(pairs, outlines), "meeting", partial(_align, min_block_bytes=min_block_bytes), _BLOCKS)
 
 
 def delete_blocks(
@@ -138,21 +143,47 @@ def _overlapping_pairs(postings: DataFrame, rare_documents: int, min_frequent_by
     )
 
 
-def _align(pairs: pa.RecordBatch, min_block_bytes: int) -> list:
-    rows = [
-        (pair["doc_id"], pair["version"], start, length, pair["source_id"], source_start)
-        for pair in pairs.to_pylist()
-        for start, source_start, length in _blocks_of(pair, min_block_bytes)
-    ]
+def _meetings(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The outlines in each ``meeting``: one that ``is_host``, and a share of the shorter ones paired with it."""
+    outlines = outlines.withColumn("outline", F.struct(F.size("hashes").alias("n_lines"), *TEXT_KEY))
+    later, _ = scratch.spill(pairs.join(outlines, TEXT_KEY).selectExpr("source_id", "outline AS later"))
+    earlier = outlines.selectExpr("doc_id AS source_id", "outline AS earlier")
+    visits = salted_lookup(later, earlier, "source_id", "later").selectExpr(
+        "greatest(later, earlier) AS host", "least(later, earlier) AS guest"
+    )
+    hosts = visits.groupBy("host").agg(
+        F.expr(f"ceil(sum(guest.n_lines) / greatest(host.n_lines, {MEETING_LINES})) AS meetings"),
+        F.count("*").alias("key_rows"),
+    )
+    seats, _ = scratch.spill(
+        salted_join(visits, hosts, "host", "guest")
+        .selectExpr(
+            "xxhash64(host, pmod(xxhash64(guest), meetings)) AS meeting",
+            "inline(array(struct(host AS outline, true AS is_host), struct(guest AS outline, false AS is_host)))",
+        )
+        .distinct()
+    )
+    return salted_lookup(seats, outlines, "outline", "meeting").drop("outline")
+
+
+def _align(meetings: pa.RecordBatch, min_block_bytes: int) -> list:
+    rows = []
+    outlines = (outline | {"hashes": Indexed(outline["hashes"])} for outline in meetings.to_pylist())
+    for _, met in groupby(outlines, itemgetter("meeting")):
+        *guests, host = sorted(met, key=itemgetter("is_host"))
+        for guest in guests:
+            source, later = sorted((host, guest), key=itemgetter("doc_id"))
+            for start, source_start, length in _blocks_of(later, source, min_block_bytes):
+                rows.append((later["doc_id"], later["version"], start, length, source["doc_id"], source_start))
     return list(zip(*rows))
 
 
-def _blocks_of(pair: dict, min_block_bytes: int) -> list[Block]:
+def _blocks_of(later: dict, source: dict, min_block_bytes: int) -> list[Block]:
     def large(blocks: list[Block]) -> list[Block]:
-        return [it for it in blocks if sum(pair["sizes"][it.start : it.start + it.length]) >= min_block_bytes]
+        return [it for it in blocks if sum(later["sizes"][it.start : it.start + it.length]) >= min_block_bytes]
 
-    in_order = large(patience_blocks(pair["hashes"], pair["source_hashes"]))
-    return in_order + large(moved_blocks(pair["hashes"], pair["source_hashes"], in_order))
+    in_order = large(patience_blocks(later["hashes"], source["hashes"]))
+    return in_order + large(moved_blocks(later["hashes"], source["hashes"], in_order))
 
 
 def _without_lines(lines: Column, removed: Column) -> Column:

@@ -4,11 +4,20 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linkmill.llm.alignment import moved_blocks, patience_blocks, smith_waterman
+from linkmill.llm import alignment
+from linkmill.llm.alignment import Indexed, smith_waterman
 
 SEQUENCES = st.lists(st.integers(0, 5), max_size=14)
 
 
+def patience_blocks(ours, theirs):
+    return alignment.patience_blocks(Indexed(ours), Indexed(theirs))
+
+
+def moved_blocks(ours, theirs, aligned):
+    return alignment.moved_blocks(Indexed(ours), Indexed(theirs), aligned)
+
+
 def textbook_score(query, passage):
     cells = np.zeros((len(query) + 1, len(passage) + 1), int)
     for i, word in enumerate(query):

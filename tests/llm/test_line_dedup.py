@@ -1,5 +1,7 @@
 import pytest
 
+from linkmill.llm import line_dedup
+from linkmill.llm.batches import map_groups
 from linkmill.llm.line_dedup import common_blocks, delete_blocks
 from linkmill.sources import scratch
 from tests.llm.corpora import CLASHING, bag, odd_rows, prose, table
@@ -75,6 +77,22 @@ def test_only_documents_that_lose_everything_are_dropped(docs, blocks):
     assert bag(kept) == bag((doc_id,) for doc_id, before, after in CASES if after or before == after)
 
 
+def test_long_documents_are_not_moved_once_for_each_of_their_many_partners(spark, monkeypatch):
+    count, moved = 6_000, []
+    quoted, collected = ([lines(f"{kind}{n}") for n in range(count)] for kind in ("quoted", "collected"))
+    short = [(n + 1, f"{quoted[n]}\n{collected[n]}") for n in range(count)]
+    docs = table(spark, [(0, "\n".join(quoted)), *short, (count + 1, "\n".join(collected))])
+
+    def counting(outlines, *arguments):
+        moved.append(outlines.selectExpr("sum(size(hashes))").first()[0])
+        return map_groups(outlines, *arguments)
+
+    monkeypatch.setattr(line_dedup, "map_groups", counting)
+    expected = [block for n in range(count) for block in ((n + 1, 0, 1, 0, n), (count + 1, n, 1, n + 1, 1))]
+    assert bag(common_blocks(docs).drop("version")) == bag(expected)
+    assert moved[0] <= 2 * (4 * count)
+
+
 def test_an_empty_table_stays_empty(spark):
     docs = table(spark, [])
     assert delete_blocks(docs, common_blocks(docs)).collect() == []
