@@ -112,7 +112,12 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.25) -> DataFrame:
-    """The rows, with all their columns, that :func:`identify` gives a language with at least ``min_score``."""
+    """The rows, with all their columns, that :func:`identify` gives a language with at least ``min_score``.
+
+    A model that knows no language has no grounds to judge by, and rejects only the texts without a letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
     prediction = _prediction(docs, model)
     return docs.where((prediction.lang_pred != UNDETERMINED) & (prediction.score >= min_score))
 

@@ -61,6 +61,12 @@ def test_texts_in_no_known_language_are_rejected(spark, model):
     assert bag(language_id.keep_identified(docs, model)) == bag((*row, *CLASHING) for row in known)
 
 
+def test_without_any_label_only_texts_without_a_letter_are_rejected(spark):
+    worded = [(1, text_in("l3", 0), None), (None, "αβγ 12", None)]
+    docs = table(spark, [*worded, (3, "123 ²", None), (4, None, None), (5, "", None)], LABELLED)
+    assert bag(language_id.keep_identified(docs, language_id.train(docs))) == bag((*row, *CLASHING) for row in worded)
+
+
 def test_an_empty_table_teaches_no_language(spark):
     model = language_id.train(table(spark, [], LABELLED))
     assert language_id.identify(table(spark, []), model).collect() == []
