@@ -1,7 +1,7 @@
 """From raw documents to training sequences, in five stages.
 
 A stage takes the session, the documents that its predecessor kept and the data folder. All but the last return the
-columns that they were given.
+columns that they were given, whatever their names. Texts are read whole, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,28 +13,45 @@ from linkmill.sources import scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learns the languages from the labelled documents, and drops the documents that are in none of them."""
+    """Learns the languages from the labelled documents, and drops the documents that are in none of them.
+
+    Texts that are null or have no letter go. A row whose ``lang`` is null teaches nothing but is judged like any
+    other; if no row has a label, all texts with a letter stay. Ids play no part, and repeated rows fare alike.
+    """
     return language_id.keep_identified(docs, language_id.train(docs))
 
 
 def delete_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deletes the blocks of lines that an earlier document has, and drops the documents left with nothing."""
+    """Deletes the blocks of lines that an earlier document has, and drops the documents left with nothing.
+
+    Null and blank texts and rows without an id stay as they are, and rows with the same id delete nothing from each
+    other. ``n_chars`` is counted anew.
+    """
     cleaned = line_dedup.delete_blocks(docs, line_dedup.common_blocks(docs), drop_emptied=True)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cleaned
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the earliest of each group of documents whose five-word shingles are at least 80% alike."""
+    """Keeps the earliest of each group of documents whose five-word shingles are at least 80% alike.
+
+    Null and blank texts and rows without an id are like no other. Of several rows with one id, at most one stays.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that hold an item of the folder's benchmark."""
+    """Drops the documents that hold an item of the folder's benchmark.
+
+    Each row is judged by its own text, even if its id is null or repeated. Null and empty texts stay.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turns the documents into sequences of token ids whose lengths are powers of two."""
+    """Turns the documents into sequences of token ids whose lengths are powers of two.
+
+    Every row is packed, even if its id is null or repeated. A null or empty text is just the closing id.
+    """
     return packing.bucket(packing.decompose(docs))
 
 
