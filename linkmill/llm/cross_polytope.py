@@ -1,7 +1,7 @@
 """Cross-polytope hashing (Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, NIPS 2015).
 
-A hash turns a vector by a pseudo-random rotation and names the signed axis nearest to it. Only the direction
-counts, so this is the hash of the vector scaled to unit length. A table's bucket joins several such hashes.
+A hash turns a vector by a pseudo-random rotation and names the signed axis nearest to it. Only the direction from
+a centre counts, so this is the hash of that unit vector. A table's bucket joins several such hashes.
 """
 
 from collections.abc import Iterator
@@ -26,17 +26,19 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
 class CrossPolytopeHash:
     """``tables`` tables of ``2 ** bits`` buckets for vectors whose ``dimension`` is a power of two.
 
-    Buckets are numbered through all the tables, so a number also says which table it is in.
+    Buckets are numbered through all the tables, so a number also says which table it is in. Directions are
+    taken from ``centre``.
     """
 
     dimension: int
     tables: int
     bits: int
     seed: int = 0
+    centre: tuple[float, ...] | float = 0.0
 
     def probes(self, vectors: np.ndarray, count: int) -> np.ndarray:
         """For each vector and table, the ``count`` buckets whose axes lie closest to it, its own first."""
-        per_table = []
+        vectors, per_table = vectors - np.asarray(self.centre), []
         for table in range(self.tables):
             buckets, closeness = np.full((len(vectors), 1), table), np.zeros((len(vectors), 1))
             for axes in self._projections(vectors, table):

@@ -4,6 +4,9 @@ The tables are partitioned into cells of neighbouring buckets. A query's probes
 only, so it travels once to each cell that it probes, with a byte for each bucket there. How many buckets it has to
 probe depends on the data, so that is fitted against brute force on a sample.
 
+Learned embeddings often lie in a narrow cone, which would fill only a few buckets. Directions are therefore taken
+from the middle of the data and not from the origin, a shift that changes no distance.
+
 Vectors that are null or zero, hold a null or non-finite component, or have no id take no part. Shorter vectors
 count as padded with zeros. Rows with the same id are one vector if equal, and alternatives for that id if not.
 """
@@ -64,19 +67,19 @@ def build_index(
     """Indexes every usable row of ``vectors`` (``vec_id``, ``embedding``) in buckets of about ``bucket_rows``.
 
     The number of probes is the smallest with which at most ``sample_rows`` vectors, drawn by hash, find the
-    share ``recall`` of their true ``neighbours`` nearest among all rows. Only that sample and its neighbours
-    are collected.
+    share ``recall`` of their true ``neighbours`` nearest among all rows. The same sample gives the centre. Only
+    that sample and its neighbours are collected.
     """
     usable = _usable(vectors)
-    count, longest = usable.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
+    count, longest = usable.agg(F.count_distinct("vec_id"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
     dimension = 1 << (longest - 1).bit_length()
     bits = max(dimension.bit_length(), int(math.log2(max(count / bucket_rows, 1))))
-    hasher = CrossPolytopeHash(dimension, tables, bits, seed)
-    rows, count = scratch.spill(_with_buckets(usable.distinct(), hasher, 1))
-
     lot = F.xxhash64(F.lit(seed), "vec_id")
-    drawn = rows.where(F.pmod(lot, F.lit(max(1, count // (2 * sample_rows)))) == 0)
-    sample = drawn.orderBy(lot).limit(sample_rows).select("vec_id", "embedding").toArrow()
+    drawn = usable.where(F.pmod(lot, F.lit(max(1, count // (2 * sample_rows)))) == 0).distinct()
+    sample = drawn.orderBy(lot).limit(sample_rows).toArrow()
+
+    hasher = CrossPolytopeHash(dimension, tables, bits, seed, _centre(sample, dimension))
+    rows, _ = scratch.spill(_with_buckets(usable.distinct(), hasher, 1))
     truth = exact_neighbours(rows, sample, neighbours)
     wanted = rows.join(F.broadcast(truth), "vec_id").select("query_id", "buckets").collect()
     return Index(rows, hasher, *_fit_probes(hasher, sample, wanted, min(recall, 1)))
@@ -136,6 +139,14 @@ def _matrix(lists: pa.Array, width: int) -> np.ndarray:
     return matrix[:, :width]
 
 
+def _centre(sample: pa.Table, dimension: int) -> tuple[float, ...] | float:
+    """The median of the different vectors in each component, which neither outliers nor copies pull away."""
+    if not len(sample):
+        return 0.0
+    vectors = np.unique(_matrix(sample["embedding"].combine_chunks(), dimension), axis=0)
+    return tuple(np.median(vectors, axis=0).tolist())
+
+
 def _with_buckets(vectors: DataFrame, hasher: CrossPolytopeHash, probes: int) -> DataFrame:
     """Adds ``buckets``: each vector's first ``probes`` buckets in every table."""
 

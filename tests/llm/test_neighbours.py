@@ -53,6 +53,22 @@ def test_recall_is_reached_from_a_share_of_the_buckets_and_ties_go_to_smaller_id
     assert [row for row in found if row.query_id % 3 == 0] == [row for row in truth if row[0] % 3 == 0]
 
 
+def test_vectors_in_a_narrow_cone_are_spread_over_the_buckets_despite_an_outlier(spark):
+    points = 50 + np.random.default_rng(3).normal(size=(2_000, 16))
+    points[1] = -1e9
+    vectors = dict(enumerate(points.tolist()))
+    rows = table(spark, list(vectors.items()), VECTORS)
+    index = neighbours.build_index(rows, bucket_rows=8, sample_rows=2_000)
+    found = neighbours.search(index, rows.where("vec_id % 20 = 0")).collect()
+
+    def fullest_share(hasher):
+        return np.unique(hasher.probes(points, 1), return_counts=True)[1].max() / len(points)
+
+    truth = brute_force(vectors, range(0, 2_000, 20))
+    assert fullest_share(index.hasher) < 0.03 and fullest_share(replace(index.hasher, centre=0.0)) > 0.9
+    assert len({(q, n) for q, _, n, _ in found} & {(q, n) for q, _, n, _ in truth}) >= 0.9 * len(truth)
+
+
 def test_the_result_is_the_nearest_of_exactly_the_probed_buckets(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "TILE_ROWS", 2)
     points = np.random.default_rng(2).normal(size=(2_100, 8))
