@@ -15,12 +15,11 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkmill.llm.alignment import Block, Indexed, moved_blocks, patience_blocks
-from linkmill.llm.arrays import bounds_of, owners
+from linkmill.llm.arrays import GOLDEN, bounds_of, owners
 from linkmill.llm.batches import map_batches, map_groups
 from linkmill.llm.documents import TEXT_KEY, versions_of, with_findings
 from linkmill.operators.skew import salted_join, salted_lookup
@@ -30,23 +29,19 @@ from linkmill.sources import scratch
 MEETING_LINES = 10_000
 
 _PADDING = " \t\r\v\f"
-_RUNS = "doc_id bigint, version bigint, text_bytes bigint, line bigint"
+_RUNS = "doc_id bigint, version bigint, line bigint"
 _BLOCKS = "doc_id bigint, version bigint, start int, length int, source_id bigint, source_start int"
 
 
-def common_blocks(
-    docs: DataFrame, *, rare_documents: int = 20, min_frequent_bytes: int = 200, min_block_bytes: int = 50
-) -> DataFrame:
+def common_blocks(docs: DataFrame, *, min_block_bytes: int = 50) -> DataFrame:
     """The blocks to delete: ``length`` lines from ``start`` (from 0) of the text ``doc_id``, ``version``.
 
     The same lines stand from ``source_start`` in the earlier document ``source_id``. Lines end at line feeds
     and are compared by a 64-bit hash, without the white space around them.
 
-    A line is rare if at most ``rare_documents`` documents hold it, and one rare line is reason enough to align
-    a document with its earliest holder. More frequent lines are too, once those that lead to the same holder
-    add up to ``min_frequent_bytes`` or to the whole document. So a text copied a million times is found, whereas
-    a lone line of boilerplate pairs nothing. Short lines that together just reach ``min_block_bytes`` count
-    like a rare line if that run of them is as rare.
+    A text is aligned with the earliest holder of each of its lines, of each run of lines that just reaches
+    ``min_block_bytes``, and of the text as a whole. How many documents hold them plays no part, so the millionth
+    copy of a passage loses the same lines as the second.
 
     Blocks that the later document has in another order, or more often, are found too. Blocks under
     ``min_block_bytes`` are chance and stay.
@@ -64,7 +59,7 @@ def common_blocks(
         .distinct()
     )
     min_block_bytes = max(1, min_block_bytes)
-    pairs = _overlapping_pairs(_postings(outlines, min_block_bytes), rare_documents, min_frequent_bytes)
+    pairs = _overlapping_pairs(_postings(outlines, min_block_bytes))
     return map_groups(_meetings(pairs, outlines), "meeting", partial(_align, min_block_bytes=min_block_bytes), _BLOCKS)
 
 
@@ -101,45 +96,51 @@ def delete_blocks(
 
 
 def _postings(outlines: DataFrame, min_block_bytes: int) -> DataFrame:
-    """Each text's distinct lines with the ``size`` that they fill, and its short runs as lines that fill none."""
-    sized = outlines.withColumn("text_bytes", F.expr("aggregate(sizes, 0L, (total, size) -> total + size)"))
-    with_short_lines = sized.where(f"exists(sizes, size -> size > 0 AND size < {min_block_bytes})")
+    """Each text's distinct hashes, as ``line``: of its lines that are not blank, of its short runs, and of it all."""
+    with_short_lines = outlines.where(f"exists(sizes, size -> size < {min_block_bytes})")
     runs, _ = scratch.spill(map_batches(with_short_lines, partial(_short_runs, run_bytes=min_block_bytes), _RUNS))
+    lines = "array_append(filter(hashes, (line, number) -> sizes[number] > 0), xxhash64(hashes))"
     return (
-        sized.selectExpr(*TEXT_KEY, "text_bytes", "inline(arrays_zip(hashes, sizes)) AS (line, size)")
-        .where("size > 0")
-        .unionByName(runs.withColumn("size", F.lit(0)))
-        .groupBy(*TEXT_KEY, "text_bytes", "line")
-        .agg(F.sum("size").alias("size"))
+        outlines.where(f"aggregate(sizes, 0L, (total, size) -> total + size) >= {min_block_bytes}")
+        .selectExpr(*TEXT_KEY, f"explode({lines}) AS line")
+        .unionByName(runs)
+        .distinct()
     )
 
 
 def _short_runs(outlines: pa.RecordBatch, run_bytes: int) -> list:
-    """Hashes of the shortest runs with ``run_bytes`` that begin or end in each line, if all their lines have fewer."""
+    """Hashes of the shortest runs with ``run_bytes`` that begin or end in each line that has fewer.
+
+    Any block of that size is covered by its long lines and the runs that lie within it.
+    """
     hashes, sizes = (outlines[name].flatten().to_numpy() for name in ("hashes", "sizes"))
     bounds = bounds_of(outlines["sizes"].value_lengths().to_numpy())
-    bytes_before, long_before = bounds_of(sizes), bounds_of(sizes >= run_bytes)
-    short = np.flatnonzero((sizes > 0) & (sizes < run_bytes))
+    bytes_before = bounds_of(sizes)
+    short = np.flatnonzero(sizes < run_bytes)
     starts = np.append(short, np.searchsorted(bytes_before, bytes_before[short + 1] - run_bytes, side="right") - 1)
     ends = np.append(np.searchsorted(bytes_before, bytes_before[short] + run_bytes), short + 1)
     doc = np.tile(owners(bounds)[short], 2)
     inside = np.flatnonzero((starts >= bounds[doc]) & (ends <= bounds[doc + 1]))
-    kept = inside[long_before[starts[inside]] == long_before[ends[inside]]]
-    runs = [xxhash.xxh3_64_intdigest(hashes[start:end]) for start, end in zip(starts[kept], ends[kept])]
-    texts = outlines.select([*TEXT_KEY, "text_bytes"]).take(doc[kept])
-    return [*texts.columns, np.array(runs, np.uint64).view(np.int64)]
+    texts = outlines.select(TEXT_KEY).take(doc[inside])
+    return [*texts.columns, _run_hashes(hashes, starts[inside], ends[inside])]
 
 
-def _overlapping_pairs(postings: DataFrame, rare_documents: int, min_frequent_bytes: int) -> DataFrame:
-    """Each text with the earlier documents, ``source_id``, that are worth aligning it with."""
+def _run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Polynomial hashes from prefix sums, so that a run across many blank lines costs no more than any other."""
+    inverse = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
+    powers, inverse_powers = (np.cumprod(np.full(len(hashes), base)) for base in (GOLDEN, inverse))
+    sums = np.append(np.uint64(0), np.cumsum(hashes.view(np.uint64) * powers))
+    return ((sums[ends] - sums[starts]) * inverse_powers[starts]).view(np.int64)
+
+
+def _overlapping_pairs(postings: DataFrame) -> DataFrame:
+    """Each text with the earlier documents, ``source_id``, that are the first to hold one of its postings."""
     shared = postings.groupBy("line").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("key_rows"))
     return (
         salted_join(postings, shared.where("key_rows > 1"), "line", "doc_id")
         .where("source_id < doc_id")
-        .groupBy(*TEXT_KEY, "text_bytes", "source_id")
-        .agg(F.min("key_rows").alias("rarest"), F.sum("size").alias("shared_bytes"))
-        .where(f"rarest <= {rare_documents} OR shared_bytes >= least({min_frequent_bytes}, text_bytes)")
         .select(*TEXT_KEY, "source_id")
+        .distinct()
     )
 
 

@@ -40,7 +40,8 @@ CASES = [
     (30, "\n".join([lines("first"), *VERSE]), "\n".join([lines("first"), *VERSE])),
     (31, "\n".join([*VERSE, lines("second")]), lines("second")),
     (32, "\n".join(VERSE[:2]), "\n".join(VERSE[:2])),
-    *((n, lines(f"boilerplate own{n}"), lines(f"boilerplate own{n}")) for n in range(100, 400)),
+    (100, lines("boilerplate own100"), lines("boilerplate own100")),
+    *((n, lines(f"boilerplate own{n}"), lines(f"own{n}")) for n in range(101, 400)),
     (400, lines("k l m"), lines("k l m")),
     *((n, lines(f"own{n} k l m"), lines(f"own{n}")) for n in range(401, 700)),
     (700, lines("alone"), lines("alone")),
@@ -77,6 +78,28 @@ def test_only_documents_that_lose_everything_are_dropped(docs, blocks):
     assert bag(kept) == bag((doc_id,) for doc_id, before, after in CASES if after or before == after)
 
 
+def assert_cleaned(spark, texts):
+    """Checks pairs of a text before and after, which are numbered in the order given."""
+    docs = table(spark, [(n, before) for n, (before, _) in enumerate(texts)])
+    cleaned = delete_blocks(docs, common_blocks(docs)).select("doc_id", "text")
+    assert bag(cleaned) == bag((n, after) for n, (_, after) in enumerate(texts))
+
+
+@pytest.mark.parametrize("copies", [20, 21, 1_000])
+def test_copies_lose_the_same_lines_however_many_there_are(spark, copies):
+    older, copied = lines("boilerplate older"), lines("a boilerplate")
+    quoting = ["\n".join([*VERSE, lines(f"own{n}")]) for n in range(copies)]
+    earliest = [(older, older), (copied, lines("a")), (quoting[0], quoting[0])]
+    later = [pair for n in range(1, copies) for pair in ((copied, ""), (quoting[n], lines(f"own{n}")))]
+    assert_cleaned(spark, earliest + later)
+
+
+def test_a_block_goes_whole_even_if_each_of_its_lines_first_occurs_elsewhere(spark):
+    earliest = [(names, names) for names in ("a", "b", "x - y")]
+    passages = [("a - b", "-"), ("v a - b w", "v w"), ("s a _ b t", "s _ t"), ("m a _ b n", "m n")]
+    assert_cleaned(spark, [(lines(before), lines(after)) for before, after in earliest + passages])
+
+
 def test_long_documents_are_not_moved_once_for_each_of_their_many_partners(spark, monkeypatch):
     count, moved = 6_000, []
     quoted, collected = ([lines(f"{kind}{n}") for n in range(count)] for kind in ("quoted", "collected"))
