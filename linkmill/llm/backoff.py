@@ -16,20 +16,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from linkmill.llm.arrays import owners, positions, ranks, rolling_hashes, run_bounds, tally, window_starts
+from linkmill.llm.arrays import owners, positions, rolling_hashes, run_bounds, tally, window_starts
 from linkmill.llm.batches import apply_to_groups, apply_to_paired_groups
-from linkmill.llm.count_tables import CELLS, Sharding, join_totals, totals_in
+from linkmill.llm.count_tables import COUNTS, corpus_totals, shared_totals
 from linkmill.llm.documents import texts_of
 from linkmill.llm.words import Words
 
-# A block holds about this much text, a document counting DOCUMENT_BYTES more than it has. Each table has a shard
-# per block, and so shards of one size whatever the size of the corpus.
+# A block holds about this much text, a document counting DOCUMENT_BYTES more than it has.
 BLOCK_BYTES = 8 << 20
 DOCUMENT_BYTES = 16
-MIN_SHARDS = 64
 
 _SCORES = "doc_id bigint, n_words bigint, log10_score double, matched array<bigint>"
 
@@ -52,19 +50,14 @@ def score_documents(
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("the order must be at least 1, and the backoff factor above 0 and at most 1")
-    blocks, block_count = _in_blocks(texts_of(docs))
-    counted, corpus_blocks = (None, 0) if corpus is None else _in_blocks(texts_of(corpus))
-    model = _Model(order, backoff, Sharding.at_least(max(MIN_SHARDS, block_count + corpus_blocks)), corpus is None)
-
-    def exploded(texts: DataFrame, is_scored: bool, is_counted: bool) -> DataFrame:
-        cells = apply_to_groups(texts.groupBy("block"), partial(model.cells, is_counted=is_counted), CELLS)
-        return cells.withColumn("asks", F.lit(is_scored))
-
-    ngrams = exploded(blocks, is_scored=True, is_counted=corpus is None)
-    if corpus is not None:
-        ngrams = ngrams.union(exploded(counted, is_scored=False, is_counted=True))
-    totals = join_totals(ngrams, model.sharding)
-    scores = apply_to_paired_groups(blocks.groupBy("block"), totals.groupBy("sender"), model.scores, _SCORES)
+    model = _Model(order, backoff, leaves_own_out=corpus is None)
+    blocks = _in_blocks(texts_of(docs))
+    counts = apply_to_groups(blocks, model.counts, COUNTS)
+    if corpus is None:
+        totals = shared_totals(counts)
+    else:
+        totals = corpus_totals(counts, apply_to_groups(_in_blocks(texts_of(corpus)), model.counts, COUNTS))
+    scores = apply_to_paired_groups(blocks, totals.groupBy("block"), model.scores, _SCORES)
     return scores.withColumn("perplexity", F.pow(10, F.try_divide(-F.col("log10_score"), "n_words")))
 
 
@@ -72,7 +65,6 @@ def score_documents(
 class _Model:
     order: int
     backoff: float
-    sharding: Sharding
     leaves_own_out: bool
 
     def ngrams(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -84,25 +76,28 @@ class _Model:
         yield np.arange(len(hashes)), np.zeros(len(hashes), np.int64)
         for order in range(1, self.order + 1):
             starts, _ = window_starts(words.bounds, order)
-            yield starts + order - 1, self.sharding.keys(rolling_hashes(hashes, order)[starts])
+            yield starts + order - 1, rolling_hashes(hashes, order)[starts].view(np.int64)
 
-    def cells(self, block: pa.Table, is_counted: bool) -> list:
-        """The block's distinct n-grams of every order, with how often it has them if that is to be counted."""
+    def counts(self, block: pa.Table) -> list:
+        """The block's distinct n-grams of every order, with how often it has them."""
         per_order = []
         for order, (_, keys) in enumerate(self.ngrams(Words.split(block["text"].combine_chunks()))):
             keys, counts = tally(keys)
-            per_order.append(self.sharding.cells(block["block"][0].as_py(), order, keys, counts * is_counted))
+            per_order.append([np.full(len(keys), block["block"][0].as_py()), np.full(len(keys), order), keys, counts])
         return [pa.concat_arrays(list(map(pa.array, parts))) for parts in zip(*per_order)]
 
     def scores(self, block: pa.Table, totals: pa.Table) -> list:
-        """The block's documents with their scores, given the counts of its n-grams in the whole corpus."""
+        """The block's documents with their scores, given how often the rest of the corpus has its n-grams."""
         words = Words.split(block["text"].combine_chunks())
         doc = owners(words.bounds)
         matched, shares, context_counts = np.zeros(len(doc), np.int64), None, None
         for order, (ends, keys) in enumerate(self.ngrams(words)):
-            places = ranks(keys)
+            distinct, places, own = np.unique(keys, return_inverse=True, return_counts=True)
+            found = totals.filter(totals["order"].to_numpy() == order)
+            in_corpus = own * self.leaves_own_out
+            in_corpus[np.searchsorted(distinct, found["key"].to_numpy())] += found["total"].to_numpy()
             counts = np.zeros(len(doc), np.int64)
-            counts[ends] = totals_in(totals.filter(totals["order"].to_numpy() == order))[places]
+            counts[ends] = in_corpus[places]
             if self.leaves_own_out:
                 counts[ends] -= _repeats_in_document(places, doc[ends])
             if order == 0:
@@ -119,11 +114,12 @@ class _Model:
         return [block["doc_id"].combine_chunks(), words.counts, logs, usage]
 
 
-def _in_blocks(texts: DataFrame) -> tuple[DataFrame, int]:
-    """The texts, partitioned by their ``block``, and the number of blocks."""
+def _in_blocks(texts: DataFrame) -> GroupedData:
+    """The texts, grouped by their ``block``."""
     [size] = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + DOCUMENT_BYTES)).first()
     count = (size or 0) // BLOCK_BYTES + 1
-    return texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))).repartition("block"), count
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
+    return texts.withColumn("block", block).repartition("block").groupBy("block")
 
 
 def _repeats_in_document(places: np.ndarray, doc: np.ndarray) -> np.ndarray:

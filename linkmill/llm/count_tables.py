@@ -1,108 +1,27 @@
-"""N-gram count tables, partitioned by hash, and the join that looks n-grams up in them.
+"""N-gram count tables, and the join that looks n-grams up in them.
 
-An n-gram is known by a *key*: its shard, followed by a fingerprint. A row per n-gram would be many times the size
-of the text. So the keys that one ``sender`` has for one ``shard`` of the table of one ``order`` travel as one row,
-a *cell*, sorted and delta-coded, with the sender's counts.
-
-With very many senders and shards, cells would shrink to single keys, and the shard of a frequent n-gram would hear
-from every sender. The senders are then pooled on the way, like the levels of a merge sort, so that no task ever
-takes more than MAX_FAN_OUT cells.
+An n-gram is known by its ``order`` and its ``key``, a 64-bit hash. Each ``block`` of documents has one row for each
+of its distinct n-grams, with their ``count`` there, so even the most frequent n-gram has only a row per block.
 """
 
-import math
-from dataclasses import dataclass, replace
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkmill.llm import varints
-from linkmill.llm.arrays import ranks, run_bounds
-from linkmill.llm.batches import apply_to_groups, apply_to_paired_groups
-
-MAX_FAN_OUT = 20_000
-
-# With a shard for every million or so n-grams, about one in a million shares its key, and its count, with another.
-FINGERPRINT_BITS = 40
-
-CELLS = "sender bigint, order int, shard bigint, gaps binary, counts binary"
-_TOTALS = "sender bigint, order int, shard bigint, totals binary"
-
-
-@dataclass(frozen=True)
-class Sharding:
-    """``fan_out ** hops`` shards. Until its last hop, a cell's ``shard`` stands for a range of them."""
-
-    fan_out: int
-    hops: int
-    fingerprint_bits: int
-
-    @classmethod
-    def at_least(cls, shards: int) -> "Sharding":
-        """So many shards, reached in as few hops as possible."""
-        hops = max(1, math.ceil(math.log(shards, MAX_FAN_OUT)))
-        fan_out = math.ceil(shards ** (1 / hops))
-        return cls(fan_out, hops, min(FINGERPRINT_BITS, 63 - (fan_out**hops).bit_length()))
-
-    def keys(self, hashes: np.ndarray) -> np.ndarray:
-        """The keys of n-grams with these unsigned 64-bit hashes."""
-        return (hashes % np.uint64(self.fan_out**self.hops << self.fingerprint_bits)).view(np.int64)
-
-    def cells(self, sender: int, order: int, keys: np.ndarray, counts: np.ndarray) -> list:
-        """The columns of the cells for a sender's distinct keys, which must be in order."""
-        shards = keys // (self.fan_out ** (self.hops - 1) << self.fingerprint_bits)
-        bounds = run_bounds(shards)
-        gaps = np.diff(keys, prepend=0)
-        gaps[bounds[:-1]] = keys[bounds[:-1]]
-        names = [np.full(len(bounds) - 1, name) for name in (sender, order)]
-        return [*names, shards[bounds[:-1]], varints.pack(gaps, bounds), varints.pack(counts, bounds)]
-
-
-def join_totals(cells: DataFrame, sharding: Sharding) -> DataFrame:
-    """Sums all cells into the count tables, and gives each cell that ``asks`` the ``totals`` of its keys there."""
-    if sharding.hops == 1:
-        return apply_to_groups(cells.groupBy("order", "shard"), _join_shard, _TOTALS)
-
-    onward, pool = replace(sharding, hops=sharding.hops - 1), ["order", "shard", "pool"]
-
-    def send_on(pooled: pa.Table) -> list:
-        keys, counts, _, _ = _count_table(pooled)
-        return onward.cells(pooled["pool"][0].as_py(), pooled["order"][0].as_py(), keys, counts)
-
-    def hand_back(pooled: pa.Table, answers: pa.Table) -> list:
-        _, _, places, bounds = _count_table(pooled)
-        return _answers(pooled, totals_in(answers, by="part")[places], bounds)
-
-    pools = cells.withColumn("pool", F.expr(f"sender div {sharding.fan_out}")).repartition(*pool).groupBy(pool)
-    totals = join_totals(apply_to_groups(pools, send_on, CELLS).withColumn("asks", F.lit(True)), onward).selectExpr(
-        "order", f"shard div {sharding.fan_out} AS shard", "sender AS pool", "shard AS part", "totals"
-    )
-    return apply_to_paired_groups(pools, totals.groupBy(pool), hand_back, _TOTALS)
-
-
-def totals_in(answers: pa.Table, by: str = "shard") -> np.ndarray:
-    """The totals in the answers to one sender's cells of one order, in the order of the keys that it sent."""
-    return varints.unpack(answers.sort_by(by)["totals"])[0]
-
+COUNTS = "block bigint, order int, key bigint, count bigint"
 
-def _count_table(cells: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The cells' distinct keys and summed counts; and each cell's keys as places in that table, with their bounds."""
-    (gaps, bounds), (counts, _) = varints.unpack(cells["gaps"]), varints.unpack(cells["counts"])
-    running = np.cumsum(gaps)
-    keys = running - np.repeat((running - gaps)[bounds[:-1]], np.diff(bounds))
-    places = ranks(keys)
-    distinct, sums = np.zeros((2, places.max() + 1), np.int64)
-    distinct[places] = keys
-    np.add.at(sums, places, counts)
-    return distinct, sums, places, bounds
+_NGRAM = ["order", "key"]
 
 
-def _join_shard(cells: pa.Table) -> list:
-    _, counts, places, bounds = _count_table(cells)
-    return _answers(cells, counts[places], bounds)
+def corpus_totals(counts: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Each block's n-grams that the ``corpus`` has counts for, with the ``total`` of these."""
+    totals = corpus.groupBy(_NGRAM).agg(F.sum("count").alias("total"))
+    return counts.join(totals.hint("merge"), _NGRAM).select("block", *_NGRAM, "total")
 
 
-def _answers(cells: pa.Table, totals: np.ndarray, bounds: np.ndarray) -> list:
-    *names, asks = (cells[name].combine_chunks() for name in ("sender", "order", "shard", "asks"))
-    return [column.filter(asks) for column in (*names, varints.pack(totals, bounds))]
+def shared_totals(counts: DataFrame) -> DataFrame:
+    """Each block's n-grams that other blocks have too, with the ``total`` of their counts there."""
+    # The sum and the join read the same columns, and so share this one shuffle.
+    counts = counts.repartition(*_NGRAM)
+    totals = counts.groupBy(_NGRAM).agg(F.sum("count").alias("total"), F.expr("min(block) < max(block) AS is_shared"))
+    shared = counts.join(totals.where("is_shared").hint("merge"), _NGRAM)
+    return shared.select("block", *_NGRAM, (F.col("total") - F.col("count")).alias("total"))

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from linkmill.llm import backoff, count_tables
+from linkmill.llm import backoff
 from tests.llm.corpora import odd_rows, prose, table, words_of
 
 
@@ -39,9 +39,8 @@ def test_a_text_is_scored_by_hand_against_a_corpus(spark):
     assert row.perplexity == pytest.approx(math.prod(shares) ** (-1 / 6))
 
 
-@pytest.mark.parametrize(("order", "fan_out"), [(1, 100), (5, 100), (3, 4)])
-def test_each_document_is_scored_against_all_the_others_across_many_blocks(spark, monkeypatch, order, fan_out):
-    monkeypatch.setattr(count_tables, "MAX_FAN_OUT", fan_out)
+@pytest.mark.parametrize("order", [1, 5, 3])
+def test_each_document_is_scored_against_all_the_others_across_many_blocks(spark, monkeypatch, order):
     monkeypatch.setattr(backoff, "BLOCK_BYTES", 20_000)
     rng, vocabulary = random.Random(0), prose(0, 300)
     weights = [1 / rank**1.5 for rank in range(1, 301)]
@@ -53,6 +52,13 @@ def test_each_document_is_scored_against_all_the_others_across_many_blocks(spark
     assert sorted(found, key=str) == [pytest.approx(row) for row in sorted(expected, key=str)]
 
 
+def test_ngrams_with_similar_hashes_do_not_share_a_count(spark):
+    # Made up for the test: the hashes of these two word pairs agree in their lowest 46 bits.
+    docs = table(spark, [(1, "w3750 w966")])
+    corpus = table(spark, [(1, "w4665 w3728"), (2, "w966 w3750")])
+    assert backoff.score_documents(docs, corpus, order=2).first().matched == [0, 2, 0]
+
+
 def test_empty_tables_and_texts(spark):
     assert backoff.score_documents(table(spark, [])).collect() == []
     scores = backoff.score_documents(table(spark, [(1, None), (2, "word")]), corpus=table(spark, []))

@@ -3,8 +3,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linkmill.llm import batches, varints
-from linkmill.llm.arrays import bounds_of
+from linkmill.llm import batches
 from linkmill.llm.words import Words
 from tests.llm.corpora import ODD_TEXTS, bag, words_of
 
@@ -29,14 +28,6 @@ def test_normalised_words_ignore_case_and_punctuation_and_keep_their_places():
     assert (words.starts[:2] - words.offsets[0]).tolist() == [1, 7]
 
 
-@settings(deadline=None)
-@given(st.lists(st.lists(st.integers(0, 2**63 - 1) | st.integers(0, 300))))
-def test_packed_integers_come_back(lists):
-    values, bounds = np.array(sum(lists, []), np.int64), bounds_of(np.array(list(map(len, lists)), np.int64))
-    unpacked, unpacked_bounds = varints.unpack(varints.pack(values, bounds))
-    assert (unpacked.tolist(), unpacked_bounds.tolist()) == (values.tolist(), bounds.tolist())
-
-
 def test_a_group_is_never_split_between_batches(spark):
     def sizes(batch):
         return np.unique(batch["key"], return_counts=True)
