@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from linkmill.llm.arrays import owners, positions, rolling_hashes, run_bounds, tally, window_starts
 from linkmill.llm.batches import apply_to_groups, apply_to_paired_groups
-from linkmill.llm.count_tables import COUNTS, corpus_totals, shared_totals
+from linkmill.llm.count_tables import COUNTS, by_shard, totals_elsewhere
 from linkmill.llm.documents import texts_of
 from linkmill.llm.words import Words
 
@@ -50,13 +50,16 @@ def score_documents(
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("the order must be at least 1, and the backoff factor above 0 and at most 1")
-    model = _Model(order, backoff, leaves_own_out=corpus is None)
-    blocks = _in_blocks(texts_of(docs))
+    blocks, count = _in_blocks(texts_of(docs))
+    corpus_blocks, corpus_count = (None, 0) if corpus is None else _in_blocks(texts_of(corpus))
+    model = _Model(order, backoff, leaves_own_out=corpus is None, shards=count + corpus_count)
     counts = apply_to_groups(blocks, model.counts, COUNTS)
-    if corpus is None:
-        totals = shared_totals(counts)
-    else:
-        totals = corpus_totals(counts, apply_to_groups(_in_blocks(texts_of(corpus)), model.counts, COUNTS))
+    if corpus is not None:
+        # The documents only ask, and the corpus only answers.
+        known = apply_to_groups(corpus_blocks, model.counts, COUNTS).withColumn("block", F.lit(None))
+        counts = counts.withColumn("counts", F.expr("array_repeat(0, size(keys))")).union(known)
+    # Single words are few, and each longer order has up to a key per word. So a pass moves about a key per word.
+    totals = totals_elsewhere(counts, model.shards, passes=max(order - 1, 1)).repartitionById(count, "block")
     scores = apply_to_paired_groups(blocks, totals.groupBy("block"), model.scores, _SCORES)
     return scores.withColumn("perplexity", F.pow(10, F.try_divide(-F.col("log10_score"), "n_words")))
 
@@ -66,6 +69,7 @@ class _Model:
     order: int
     backoff: float
     leaves_own_out: bool
+    shards: int
 
     def ngrams(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per order from 0 on: the words at which its n-grams end, and their keys.
@@ -82,9 +86,10 @@ class _Model:
         """The block's distinct n-grams of every order, with how often it has them."""
         per_order = []
         for order, (_, keys) in enumerate(self.ngrams(Words.split(block["text"].combine_chunks()))):
-            keys, counts = tally(keys)
-            per_order.append([np.full(len(keys), block["block"][0].as_py()), np.full(len(keys), order), keys, counts])
-        return [pa.concat_arrays(list(map(pa.array, parts))) for parts in zip(*per_order)]
+            lists = by_shard(*tally(keys), self.shards)
+            names = (pa.array(np.full(len(lists[0]), name)) for name in (block["block"][0].as_py(), order))
+            per_order.append([*names, *lists])
+        return [pa.concat_arrays(parts) for parts in zip(*per_order)]
 
     def scores(self, block: pa.Table, totals: pa.Table) -> list:
         """The block's documents with their scores, given how often the rest of the corpus has its n-grams."""
@@ -92,10 +97,9 @@ class _Model:
         doc = owners(words.bounds)
         matched, shares, context_counts = np.zeros(len(doc), np.int64), None, None
         for order, (ends, keys) in enumerate(self.ngrams(words)):
-            distinct, places, own = np.unique(keys, return_inverse=True, return_counts=True)
-            found = totals.filter(totals["order"].to_numpy() == order)
-            in_corpus = own * self.leaves_own_out
-            in_corpus[np.searchsorted(distinct, found["key"].to_numpy())] += found["total"].to_numpy()
+            _, places, own = np.unique(keys, return_inverse=True, return_counts=True)
+            found = totals.filter(totals["order"].to_numpy() == order).sort_by("shard")
+            in_corpus = own * self.leaves_own_out + found["totals"].combine_chunks().flatten().to_numpy()
             counts = np.zeros(len(doc), np.int64)
             counts[ends] = in_corpus[places]
             if self.leaves_own_out:
@@ -114,12 +118,12 @@ class _Model:
         return [block["doc_id"].combine_chunks(), words.counts, logs, usage]
 
 
-def _in_blocks(texts: DataFrame) -> GroupedData:
-    """The texts, grouped by their ``block``."""
+def _in_blocks(texts: DataFrame) -> tuple[GroupedData, int]:
+    """The texts, grouped by their ``block``, and the number of blocks. Each has a task of its own."""
     [size] = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + DOCUMENT_BYTES)).first()
     count = (size or 0) // BLOCK_BYTES + 1
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
-    return texts.withColumn("block", block).repartition("block").groupBy("block")
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
+    return texts.withColumn("block", block).repartitionById(count, "block").groupBy("block"), count
 
 
 def _repeats_in_document(places: np.ndarray, doc: np.ndarray) -> np.ndarray:

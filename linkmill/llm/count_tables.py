@@ -1,27 +1,53 @@
-"""N-gram count tables, and the join that looks n-grams up in them.
+"""N-gram count tables, partitioned by hash, and the join that looks n-grams up in them.
 
-An n-gram is known by its ``order`` and its ``key``, a 64-bit hash. Each ``block`` of documents has one row for each
-of its distinct n-grams, with their ``count`` there, so even the most frequent n-gram has only a row per block.
+An n-gram is known by its ``order`` and its key, a 64-bit hash, and a ``shard`` of a table is a range of keys. A row
+per n-gram would be many times the size of the text. So the distinct ``keys`` that a ``block`` of documents has in one
+shard are one row, with their ``counts``. Their ``totals`` come back in the same order, without the keys.
 """
 
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-COUNTS = "block bigint, order int, key bigint, count bigint"
-
-_NGRAM = ["order", "key"]
-
-
-def corpus_totals(counts: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Each block's n-grams that the ``corpus`` has counts for, with the ``total`` of these."""
-    totals = corpus.groupBy(_NGRAM).agg(F.sum("count").alias("total"))
-    return counts.join(totals.hint("merge"), _NGRAM).select("block", *_NGRAM, "total")
-
-
-def shared_totals(counts: DataFrame) -> DataFrame:
-    """Each block's n-grams that other blocks have too, with the ``total`` of their counts there."""
-    # The sum and the join read the same columns, and so share this one shuffle.
-    counts = counts.repartition(*_NGRAM)
-    totals = counts.groupBy(_NGRAM).agg(F.sum("count").alias("total"), F.expr("min(block) < max(block) AS is_shared"))
-    shared = counts.join(totals.where("is_shared").hint("merge"), _NGRAM)
-    return shared.select("block", *_NGRAM, (F.col("total") - F.col("count")).alias("total"))
+from linkmill.llm.arrays import run_bounds
+from linkmill.llm.batches import apply_to_groups
+from linkmill.sources import scratch
+
+COUNTS = "block int, order int, shard int, keys array<bigint>, counts array<int>"
+_TOTALS = "block int, order int, shard int, totals array<bigint>"
+
+
+def by_shard(keys: np.ndarray, counts: np.ndarray, shards: int) -> list[pa.Array]:
+    """The columns ``shard``, ``keys`` and ``counts`` for distinct keys in rising order."""
+    shard = ((keys >> 32) + (1 << 31)) * shards >> 32
+    bounds = run_bounds(shard)
+    return [pa.array(shard[bounds[:-1]]), *(pa.ListArray.from_arrays(bounds, values) for values in (keys, counts))]
+
+
+def totals_elsewhere(counts: DataFrame, shards: int, passes: int) -> DataFrame:
+    """For each row that has a block, the ``totals`` of the counts that all other rows have for its keys.
+
+    The shards are summed in several passes, so that only a share of the keys is on disk at any time.
+    """
+    found = []
+    for first in range(min(passes, shards)):
+        share = counts.where(f"shard % {passes} = {first}").withColumn("task", F.expr(f"int(shard DIV {passes})"))
+        tables = share.repartitionById(len(range(first, shards, passes)), "task").groupBy("task", "order")
+        with scratch.shuffles_released(counts.sparkSession):
+            totals, _ = scratch.spill(apply_to_groups(tables, _totals, _TOTALS).where("block IS NOT NULL"))
+        found.append(totals)
+    return reduce(DataFrame.union, found)
+
+
+def _totals(shard: pa.Table) -> list:
+    lists = shard["keys"].combine_chunks()
+    keys, counts = lists.flatten().to_numpy(), shard["counts"].combine_chunks().flatten().to_numpy()
+    by_key = np.argsort(keys)
+    runs = run_bounds(keys[by_key])
+    totals = np.empty(len(keys), np.int64)
+    totals[by_key] = np.repeat(np.add.reduceat(counts[by_key], runs[:-1], dtype=np.int64), np.diff(runs))
+    names = (shard[name].combine_chunks() for name in ("block", "order", "shard"))
+    return [*names, pa.ListArray.from_arrays(lists.offsets, totals - counts)]

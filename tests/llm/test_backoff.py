@@ -59,6 +59,21 @@ def test_ngrams_with_similar_hashes_do_not_share_a_count(spark):
     assert backoff.score_documents(docs, corpus, order=2).first().matched == [0, 2, 0]
 
 
+def test_counts_travel_as_a_row_per_block_order_and_shard(spark, monkeypatch):
+    sent, apply = [], backoff.apply_to_groups
+    monkeypatch.setattr(backoff, "apply_to_groups", lambda *args: sent.append(apply(*args)) or sent[-1])
+    docs = table(spark, [(n, " ".join(prose(n, 500))) for n in range(20)])
+    assert backoff.score_documents(docs).count() == 20
+    assert [counts.count() for counts in sent] == [4]
+
+
+def test_a_corpus_of_many_blocks_gives_the_scores_of_one(spark, monkeypatch):
+    docs, corpus = (table(spark, [(n, " ".join(prose(n, 200))) for n in ids]) for ids in (range(6), range(3, 12)))
+    at_once = sorted(backoff.score_documents(docs, corpus).collect())
+    monkeypatch.setattr(backoff, "BLOCK_BYTES", 2_000)
+    assert sorted(backoff.score_documents(docs, corpus).collect()) == at_once
+
+
 def test_empty_tables_and_texts(spark):
     assert backoff.score_documents(table(spark, [])).collect() == []
     scores = backoff.score_documents(table(spark, [(1, None), (2, "word")]), corpus=table(spark, []))
