@@ -19,14 +19,15 @@ from linkmill.operators.ranking import with_position
 from linkmill.operators.rules import PERMIT_SPEC
 from linkmill.operators.signatures import paired_signatures
 from linkmill.operators.similarity_join import (
-    LEAST_SIMILARITY,
     MIN_SIZING_STRIDE,
     TOLERANCE,
     SimilarityJoin,
     TextPairs,
     Texts,
     as_side,
+    needed_buckets,
     tokens_of,
+    with_tokens,
 )
 from linkmill.operators.skew import by_size
 from linkmill.sources import scratch
@@ -35,6 +36,12 @@ from linkmill.sources.store import Release, Tables
 
 KEY_BYTES = 32
 
+# An index whose postings have another layout is built anew.
+LAYOUT = 2
+
+# More names than this meet so much of the index that narrowing it first costs more than it saves.
+MAX_NARROWING_TEXTS = 10_000
+
 _ENTRY = ["is_left", "block", "asked", "text", "threshold"]
 
 
@@ -47,13 +54,13 @@ class NameIndex:
 
     def sync(self, release: Release) -> None:
         """Builds the index if there is none that serves, or catches up with what other jobs did to its table."""
-        state, wanted = release.note(self._name()), self._wanted_thresholds()
-        if state is None or any(new and (old is None or old > new) for old, new in zip(state["thresholds"], wanted)):
+        state, wanted = self._state(release), self._wanted_thresholds()
+        if not state or any(new and (old is None or old > new) for old, new in zip(state["thresholds"], wanted)):
             texts = Texts.of(self._entries(release.read(self.table), wanted))
-            release.overwrite(self._name("texts"), texts.rows)
+            release.overwrite(self._name("texts"), with_tokens(texts.rows))
             release.overwrite(self._name("frequencies"), texts.frequencies())
             release.overwrite(self._name("postings"), self._postings(release, texts))
-            release.set_note(self._name(), {"thresholds": wanted, "added": 0})
+            release.set_note(self._name(), {"thresholds": wanted, "added": 0, "layout": LAYOUT})
         elif not self._is_current(release):
             stored = release.read(self._name("texts")).selectExpr(*_ENTRY, "-copies AS copies")
             self._add(release, stored.union(self._counted(release, release.read(self.table), 1)))
@@ -88,20 +95,30 @@ class NameIndex:
             raise ValueError(f"the name index of {self.table} is missing or out of date; sync it first")
         return lambda targets, sources: self._probe(tables, targets if self.table == PERMITS else sources)
 
+    def _state(self, tables: Tables) -> dict:
+        state = tables.note(self._name(), {})
+        return state if state.get("layout") == LAYOUT else {}
+
     def _is_current(self, tables: Tables) -> bool:
-        return tables.note(self._name(), {}).get("version") == tables.version(self.table)
+        return self._state(tables).get("version") == tables.version(self.table)
 
     def _probe(self, tables: Tables, names: DataFrame) -> TextPairs:
-        """Narrows the index to the postings and texts that the names can meet, and joins them with these."""
+        """Joins the names with the index, narrowed to the postings and texts that they can meet if they are few."""
         within, across = (f"{threshold or 1}D - {TOLERANCE}D" for threshold in tables.note(self._name())["thresholds"])
         # Names meet only if they are listed under the same threshold, whatever similarity is asked of them.
         listed_under = F.expr(f"if({IS_WITHIN}, {within}, {across})")
         texts = Texts.of(as_side(names, is_left=True).withColumn("threshold", listed_under))
-        probes, count = scratch.spill(self._postings(tables, texts).where(f"reach >= {LEAST_SIMILARITY} * size"))
-        buckets = by_size(probes.select("bucket").distinct(), count * KEY_BYTES)
-        met, count = scratch.spill(tables.read(self._name("postings")).join(buckets, "bucket", "left_semi"))
-        ids = by_size(met.select("id").distinct(), count * KEY_BYTES)
-        texts = Texts.measured(texts.rows.unionByName(tables.read(self._name("texts")).join(ids, "id", "left_semi")))
+        probes = self._postings(tables, texts)
+        met, met_texts = tables.read(self._name("postings")), tables.read(self._name("texts"))
+        if texts.count <= MAX_NARROWING_TEXTS:
+            probes, _ = scratch.spill(probes)
+            buckets, count = scratch.spill(needed_buckets(probes).select("bucket").distinct())
+            wanted = needed_buckets(met).join(by_size(buckets, count * KEY_BYTES), "bucket", "left_semi")
+            met, count = scratch.spill(wanted.select(met.columns).distinct())
+            ids = by_size(met.select("id").distinct(), count * KEY_BYTES)
+            texts = Texts.measured(texts.rows.unionByName(met_texts.join(ids, "id", "left_semi")))
+        else:
+            texts = texts.including(met_texts)
         postings, stride = probes.unionByName(met), texts.stride(MIN_SIZING_STRIDE)
         sampled = postings.where(f"pmod(xxhash64(is_left, id), {stride}) = 0")
         return TextPairs(texts, postings, lambda: sampled, stride, is_swapped=self.table != PERMITS)
@@ -128,7 +145,7 @@ class NameIndex:
         release.set_note(self._name(), state | {"added": state["added"] + new.count})
 
     def _postings(self, tables: Tables, texts: Texts) -> DataFrame:
-        return paired_signatures(texts.rows.repartition(texts.tasks, "id"), tables.read(self._name("frequencies")))
+        return paired_signatures(texts.dealt(), tables.read(self._name("frequencies")))
 
     def _counted(self, tables: Tables, rows: DataFrame, copies: int) -> DataFrame:
         return self._entries(rows, tables.note(self._name())["thresholds"]).withColumn("copies", F.lit(copies))

@@ -98,6 +98,24 @@ def test_pairs_of_heavy_trigrams_cut_the_comparisons_and_their_growth(spark, sam
     assert comparisons(tenfold_dir, "0.60") < 25 * comparisons(sample_dir, "0.60")
 
 
+def test_a_text_travels_at_most_once_per_token_however_many_pairs_it_forms(spark, monkeypatch):
+    monkeypatch.setattr(signatures, "HEAVY_TEXTS", 0)
+    texts = literal_table(spark, in_every_block(random_texts(9, 50)), SCHEMA)
+    postings = similarity_join.similar_texts(texts, texts).postings
+    assert all(count <= size for _, size, count in postings.groupBy("id", "size").count().collect())
+
+
+def test_texts_too_many_to_broadcast_give_the_same_pairs_without_a_shuffle_of_buckets(spark, monkeypatch, capsys):
+    monkeypatch.setattr(similarity_join, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(similarity_join, "BUCKET_TILE_ROWS", 100)
+    monkeypatch.setattr(similarity_join, "BUCKET_ROWS_PER_TASK", 5_000)
+    left, right = in_every_block(random_texts(10, 80)), in_every_block(random_texts(11, 80))
+    pairs = similarity_join.similar_texts(literal_table(spark, left, SCHEMA), literal_table(spark, right, SCHEMA))
+    pairs.rows.explain()
+    assert "hashpartitioning(bucket" not in capsys.readouterr().out
+    assert joined(spark, left, right, lambda *_: pairs) == all_similar(left, right)
+
+
 def test_minhash_finds_nearly_all_pairs_and_every_equal_one(spark):
     left, right = in_every_block(random_texts(7, 200)), in_every_block(random_texts(8, 200))
     found = set(joined(spark, left, right, similarity_join.hashed_similar_texts))
