@@ -1,6 +1,6 @@
 """The refresh in batches: progress can be watched, and a stopped run continues where it left off.
 
-A company's match never depends on another company, so a few consecutive batches are matched together in one
+A company's match never depends on another company, so consecutive batches are matched together in one
 distributed *pass*, against an index of the permit names that is built once. Each pass saves its links as drafts,
 together with the figures of its batches; readers see no new link until the last pass is done.
 """
@@ -33,8 +33,10 @@ BATCH_REPORT = "batch_report"
 PROGRESS = "batched_refresh"
 UNFINISHED = "unfinished_batched_refresh"
 
-# A pass is the most work that a crash can lose. Each scans the index, so large tables want many more batches in one.
+# A pass is the most work that a crash can lose, but each reads the whole index. By default a pass therefore has
+# BATCHES_PER_PASS batches, or as many more as it takes to finish in MAX_PASSES.
 BATCHES_PER_PASS = 5
+MAX_PASSES = 3
 
 _REPORT = (
     "batch_number bigint, company_count bigint, first_id string, last_id string, "
@@ -66,18 +68,19 @@ def refresh_in_batches(
     min_confidence: Decimal,
     batch_size: int,
     stop_after: int | None = None,
-    batches_per_pass: int = BATCHES_PER_PASS,
+    batches_per_pass: int | None = None,
 ) -> BatchProgress:
     """Runs or continues a batched refresh. With ``stop_after`` it does that many batches and publishes no links.
 
     An unfinished run is continued only if its settings and its input tables are still the same.
     """
-    if batches_per_pass < 1:
+    if batches_per_pass is not None and batches_per_pass < 1:
         raise ValueError(f"a pass must have at least 1 batch, not {batches_per_pass}")
     settings = [store.version(COMPANIES, PERMITS), float(min_confidence), batch_size]
     if store.note(UNFINISHED) != settings:
         _start(store, batch_size, settings)
     progress = BatchProgress(**store.note(PROGRESS))
+    batches_per_pass = batches_per_pass or max(BATCHES_PER_PASS, math.ceil(progress.batch_count / MAX_PASSES))
     goal = progress.batch_count
     if stop_after is not None:
         goal = min(goal, progress.batches_processed + stop_after)
@@ -162,7 +165,7 @@ def refresh_batched(
     *,
     min_confidence: Decimal = MIN_CONFIDENCE,
     batch_size: int = 5_000,
-    batches_per_pass: int = BATCHES_PER_PASS,
+    batches_per_pass: int | None = None,
 ) -> DataFrame:
     """Refresh the permit links in batches, continuing a stopped run if there is one, and report each batch."""
     store = TableStore(spark, data_dir, store_dir)
@@ -177,7 +180,7 @@ def refresh_resume_after_stop(
     *,
     min_confidence: Decimal = MIN_CONFIDENCE,
     batch_size: int = 2_000,
-    batches_per_pass: int = BATCHES_PER_PASS,
+    batches_per_pass: int | None = None,
     stop_after: int = 1,
 ) -> DataFrame:
     """Rehearse recovery: stop a batched refresh early, restart it from the store, and return all links."""

@@ -129,6 +129,21 @@ def test_a_crash_in_the_second_pass_loses_neither_the_first_nor_the_index(store,
     assert rows_of(source_links(restarted), *PAIRS) == LINKED
 
 
+@pytest.mark.parametrize("count", [60, 600])
+def test_the_number_of_passes_does_not_grow_with_the_batches(spark, data, monkeypatch, count):
+    data.land(COMPANIES, [company(f"c{number}", "Owl") for number in range(count)])
+    data.land(PERMITS, worked_example.PERMITS)
+    ends = []
+
+    def skipping(_store, progress, last, _min_confidence):
+        ends.append(last)
+        return progress._replace(batches_processed=last)
+
+    monkeypatch.setattr(batches, "_match_through", skipping)
+    refresh_in_batches(TableStore(spark, data.path), USUAL, 1, stop_after=count)
+    assert ends == [count // 3, 2 * count // 3, count]
+
+
 def test_a_stopped_run_starts_over_if_its_input_changed(store):
     refresh_in_batches(store, USUAL, 4, stop_after=1)
     store.publish(PERMITS, store.read(PERMITS).replace("CAT DOG HEN", "YAK").where("tabc_permit_number != 'p1'"))
