@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from linkmill import TableStore, match_against_index
-from linkmill.operators import assignment, cells, crowds, matcher, similarity_join
+from linkmill.operators import assignment, cells, crowds, matcher, name_index, similarity_join
 from linkmill.operators.links import company_candidates, company_winners
 from linkmill.operators.name_search import name_thresholds
 from linkmill.operators.rules import PERMIT_SPEC, Rule, score_pairs
@@ -176,6 +176,18 @@ def test_a_stored_index_serves_every_confidence_above_its_own(spark, store_dir,
     assert found == sorted(pair[:3] for pair in brute_force.winners(expected()).values())
 
 
+def test_a_large_load_is_matched_without_narrowing_the_index(spark, store_dir, monkeypatch):
+    monkeypatch.setattr(name_index, "MAX_NARROWING_TEXTS", 0)
+    monkeypatch.setattr(name_index, "needed_buckets", lambda _: pytest.fail("the index was narrowed"))
+    monkeypatch.setattr(similarity_join, "BUCKET_TILE_ROWS", 20)
+    monkeypatch.setattr(similarity_join, "MAX_BROADCAST_BYTES", 0)
+    store = TableStore(spark, None, store_dir)
+    store.publish(PERMITS, frame(spark, PERMITS, CHAIN_PERMITS))
+    found = match_against_index(store, frame(spark, COMPANIES, CHAIN_COMPANIES))
+    best = brute_force.winners(expected(Decimal("0.60"))).values()
+    assert rows_of(found, "target_key", "source_key", "confidence") == sorted(pair[:3] for pair in best)
+
+
 @pytest.mark.parametrize(
     ("min_confidence", "within", "across"),
     [("0", None, 0.3), ("0.35", None, 0.3), ("0.60", 0.325, 0.7417), ("0.75", 0.575, 0.9917), ("0.76", 0.5917, None)],
