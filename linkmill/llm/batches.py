@@ -1,44 +1,21 @@
 """Running NumPy code inside Spark tasks, on Arrow batches of bounded size."""
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from linkmill.sources import files, scratch
+from linkmill.sources.package import ship_package
 
 BATCH_BYTES = 1 << 20
 
-_PACKAGE = Path(__file__).resolve().parents[1]
-_ARCHIVE = f"{_PACKAGE.name}.zip"
-_SHIPPING = threading.Lock()
-
 # A task step turns one batch into the columns of its result, in the order of the result's schema.
 Step = Callable[[pa.RecordBatch], Sequence]
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Makes this package importable on the executors, once per application."""
-    context = spark.sparkContext
-    with _SHIPPING:
-        if not _PACKAGE.is_dir() or any(name.endswith(f"/{_ARCHIVE}") for name in context.listFiles):
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in sorted(_PACKAGE.rglob("*.py")):
-                archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-        path = f"{scratch.new_folder(spark, 'code')}/{_ARCHIVE}"
-        files.create(spark, path, content.getvalue())
-        context.addPyFile(path)
-
-
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow form of a Spark schema."""
     return to_arrow_schema(StructType.fromDDL(ddl))

@@ -21,6 +21,7 @@ from linkmill.operators.signatures import paired_signatures
 from linkmill.operators.similarity_join import (
     MIN_SIZING_STRIDE,
     TOLERANCE,
+    SignedPairs,
     SimilarityJoin,
     TextPairs,
     Texts,
@@ -121,7 +122,7 @@ class NameIndex:
             texts = texts.including(met_texts)
         postings, stride = probes.unionByName(met), texts.stride(MIN_SIZING_STRIDE)
         sampled = postings.where(f"pmod(xxhash64(is_left, id), {stride}) = 0")
-        return TextPairs(texts, postings, lambda: sampled, stride, is_swapped=self.table != PERMITS)
+        return SignedPairs(texts, postings, lambda: sampled, stride, is_swapped=self.table != PERMITS)
 
     def _add(self, release: Release, entries: DataFrame) -> None:
         """Adds the entries' ``copies``, which may be negative. A name is listed while it has any."""
