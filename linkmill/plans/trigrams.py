@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkmill.functions.evaluation import computed_once
+from linkmill.functions.evaluation import computed_once, with_computed_once
 from linkmill.functions.text import trigrams
+from linkmill.operators.candidates import Candidates
 from linkmill.operators.changes import latest_permit_changes
 from linkmill.operators.links import company_candidates
 from linkmill.operators.rules import PERMIT_NAME_SPEC
-from linkmill.operators.skew import attach, by_size, salted_lookup, spread, task_count
+from linkmill.operators.skew import MAX_BROADCAST_BYTES, attach, by_size, salted_lookup, spread, task_count
 from linkmill.sources import scratch
 from linkmill.sources.schemas import COMPANIES, IN_SCOPE, PERMIT_CHANGES, PERMIT_KEY, PERMITS
 from linkmill.sources.store import TableStore
@@ -18,6 +19,7 @@ PERMIT_POSTINGS = "permit_trigram_postings"
 WEIGHTS = "trigram_weights"
 
 POSTINGS_PER_TASK = 2_000_000
+WEIGHT_BYTES = 64
 
 
 def _names(companies: DataFrame, permits: DataFrame) -> DataFrame:
@@ -102,6 +104,29 @@ def rarity_weighted_similarity(spark: SparkSession, data_dir: str, store_dir: st
     weights = store.publish(WEIGHTS, _occurrences(spread(names)).groupBy("trigram").agg(rarity))
 
     candidates = company_candidates(companies, permits, spec=PERMIT_NAME_SPEC)
+    weigh = _weighed_in_place if weights.count() * WEIGHT_BYTES <= MAX_BROADCAST_BYTES else _weighed_by_name
+    return candidates.record_pairs(weigh(candidates, weights)).selectExpr(
+        "target_key AS company_id", "source_key AS permit_number", "name_similarity", "weighted_similarity"
+    )
+
+
+def _weighed_in_place(candidates: Candidates, weights: DataFrame) -> DataFrame:
+    """The profile pairs with their ``weighted_similarity``. The weights go to the pairs, and only sums are shuffled."""
+    pair = ["target_key", "source_key", "target_copies", "source_copies", "name_similarity"]
+    sets = candidates.profile_pairs.withColumns({"a": trigrams("target_text"), "b": trigrams("source_text")})
+    # The union is listed with its shared trigrams first.
+    sets = with_computed_once(sets, "array_intersect(a, b) AS shared")
+    each = "posexplode(array_union(shared, concat(a, b))) AS (place, trigram)"
+    return (
+        sets.selectExpr(*pair, "size(shared) AS shared", each)
+        .join(F.broadcast(weights), "trigram")
+        .groupBy(pair)
+        .agg(F.expr("sum(if(place < shared, weight, 0)) / sum(weight) AS weighted_similarity"))
+    )
+
+
+def _weighed_by_name(candidates: Candidates, weights: DataFrame) -> DataFrame:
+    """:func:`_weighed_in_place` for more weights than can be broadcast."""
     name_pair = ["target_text", "source_text"]
     # Each name is given its trigrams' weights once. A pair then only looks up those that it shares.
     paired_names = candidates.name_pairs.select(F.explode(F.array(*name_pair)).alias("text")).distinct()
@@ -121,7 +146,4 @@ def rarity_weighted_similarity(spark: SparkSession, data_dir: str, store_dir: st
         .selectExpr(*name_pair, f"{shared} AS shared", "a.total + b.total AS both")
         .selectExpr(*name_pair, "least(shared / (both - shared), 1) AS weighted_similarity")
     )
-    pairs = candidates.record_pairs(attach(candidates.profile_pairs, weighted, name_pair))
-    return pairs.selectExpr(
-        "target_key AS company_id", "source_key AS permit_number", "name_similarity", "weighted_similarity"
-    )
+    return attach(candidates.profile_pairs, weighted, name_pair)
