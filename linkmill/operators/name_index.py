@@ -3,11 +3,16 @@
 It is three tables of the store: the distinct names of each block with their trigrams, their postings, and the
 trigram frequencies of the day it was built. The frequencies only decide in which buckets names meet, so they can
 stay as they are while names come and go; a trigram that they do not know simply counts as rare.
+
+An index that is built from many names is searched in shards instead. It lists each name's anchors in the name's own
+row, and has no table of postings.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from decimal import Decimal
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,16 +22,20 @@ from linkmill.operators.links import is_matchable
 from linkmill.operators.name_search import IS_WITHIN, in_blocks, name_thresholds, records_of
 from linkmill.operators.ranking import with_position
 from linkmill.operators.rules import PERMIT_SPEC
+from linkmill.operators.shards import anchor_buckets, trigram_frequencies, trigram_order, with_anchors
 from linkmill.operators.signatures import paired_signatures
 from linkmill.operators.similarity_join import (
+    MAX_SIGNED_TEXTS,
     MIN_SIZING_STRIDE,
     TOLERANCE,
+    ShardedPairs,
     SignedPairs,
     SimilarityJoin,
     TextPairs,
     Texts,
     as_side,
     needed_buckets,
+    sample_of,
     tokens_of,
     with_tokens,
 )
@@ -58,10 +67,9 @@ class NameIndex:
         state, wanted = self._state(release), self._wanted_thresholds()
         if not state or any(new and (old is None or old > new) for old, new in zip(state["thresholds"], wanted)):
             texts = Texts.of(self._entries(release.read(self.table), wanted))
-            release.overwrite(self._name("texts"), with_tokens(texts.rows))
-            release.overwrite(self._name("frequencies"), texts.frequencies())
-            release.overwrite(self._name("postings"), self._postings(release, texts))
-            release.set_note(self._name(), {"thresholds": wanted, "added": 0, "layout": LAYOUT})
+            is_sharded = texts.count > MAX_SIGNED_TEXTS
+            (self._build_sharded if is_sharded else self._build_signed)(release, texts)
+            release.set_note(self._name(), {"thresholds": wanted, "added": 0, "layout": LAYOUT, "sharded": is_sharded})
         elif not self._is_current(release):
             stored = release.read(self._name("texts")).selectExpr(*_ENTRY, "-copies AS copies")
             self._add(release, stored.union(self._counted(release, release.read(self.table), 1)))
@@ -94,7 +102,21 @@ class NameIndex:
         """A similarity join for the matcher that takes the indexed side's names from the index."""
         if not self._is_current(tables):
             raise ValueError(f"the name index of {self.table} is missing or out of date; sync it first")
-        return lambda targets, sources: self._probe(tables, targets if self.table == PERMITS else sources)
+        probe = self._probe_shards if self._state(tables).get("sharded") else self._probe
+        return lambda targets, sources: probe(tables, targets if self.table == PERMITS else sources)
+
+    def _build_signed(self, release: Release, texts: Texts) -> None:
+        release.overwrite(self._name("texts"), with_tokens(texts.rows))
+        release.overwrite(self._name("frequencies"), texts.frequencies())
+        release.overwrite(self._name("postings"), self._postings(release, texts))
+
+    def _build_sharded(self, release: Release, texts: Texts) -> None:
+        release.overwrite(self._name("frequencies"), trigram_frequencies(texts.sample(texts.stride())))
+        release.overwrite(self._name("texts"), with_anchors(texts.rows, self._order(release)))
+        release.withdraw(self._name("postings"))
+
+    def _order(self, tables: Tables) -> np.ndarray:
+        return trigram_order(tables.read(self._name("frequencies")))
 
     def _state(self, tables: Tables) -> dict:
         state = tables.note(self._name(), {})
@@ -113,9 +135,7 @@ class NameIndex:
         met, met_texts = tables.read(self._name("postings")), tables.read(self._name("texts"))
         if texts.count <= MAX_NARROWING_TEXTS:
             probes, _ = scratch.spill(probes)
-            buckets, count = scratch.spill(needed_buckets(probes).select("bucket").distinct())
-            wanted = needed_buckets(met).join(by_size(buckets, count * KEY_BYTES), "bucket", "left_semi")
-            met, count = scratch.spill(wanted.select(met.columns).distinct())
+            met, count = _narrowed(met, probes, needed_buckets)
             ids = by_size(met.select("id").distinct(), count * KEY_BYTES)
             texts = Texts.measured(texts.rows.unionByName(met_texts.join(ids, "id", "left_semi")))
         else:
@@ -124,6 +144,17 @@ class NameIndex:
         sampled = postings.where(f"pmod(xxhash64(is_left, id), {stride}) = 0")
         return SignedPairs(texts, postings, lambda: sampled, stride, is_swapped=self.table != PERMITS)
 
+    def _probe_shards(self, tables: Tables, names: DataFrame) -> TextPairs:
+        """:meth:`_probe` for an index whose names go to the shards of their stored anchors."""
+        texts, order = Texts.of(as_side(names, is_left=True)), self._order(tables)
+        probes, met = with_anchors(texts.rows, order), tables.read(self._name("texts"))
+        if texts.count <= MAX_NARROWING_TEXTS:
+            met, _ = _narrowed(met, probes, anchor_buckets)
+        both = texts.including(met.drop("anchors"))
+        stride = both.stride(MIN_SIZING_STRIDE)
+        sampled = with_anchors(texts.sample(stride), order).unionByName(sample_of(met, stride))
+        return ShardedPairs(both.count, probes.unionByName(met), sampled, stride, order, self.table != PERMITS)
+
     def _add(self, release: Release, entries: DataFrame) -> None:
         """Adds the entries' ``copies``, which may be negative. A name is listed while it has any."""
         net = entries.groupBy(_ENTRY).agg(F.sum("copies").alias("gained")).where("gained != 0")
@@ -132,17 +163,22 @@ class NameIndex:
             return
         known = scratch.checkpoint(release.read(self._name("texts")).join(net, "text", "left_semi"))
         counted = net.join(known, _ENTRY).withColumn("copies", F.col("copies") + F.col("gained")).drop("gained")
-        known_tokens = known.groupBy("text").agg(F.first("tokens").alias("tokens"))
         state = release.note(self._name())
         # Names from the first build have ids from 0 up, later ones from -1 down.
-        new = Texts.measured(
+        arrivals = (
             with_position(net.join(known, _ENTRY, "left_anti"), ["block", "text"], "id")
-            .join(known_tokens, "text", "left")
-            .withColumns({"id": -F.col("id") - state["added"], "tokens": F.coalesce("tokens", tokens_of("text"))})
+            .withColumn("id", -F.col("id") - state["added"])
             .withColumnRenamed("gained", "copies")
         )
-        release.upsert(self._name("texts"), counted.where("copies > 0").unionByName(new.rows), counted.select("id"))
-        release.upsert(self._name("postings"), self._postings(release, new), counted.where("copies = 0").select("id"))
+        if state.get("sharded"):
+            new = Texts.measured(arrivals.withColumn("tokens", F.lit(None).cast("array<bigint>")))
+            listed = with_anchors(new.rows, self._order(release))
+        else:
+            arrivals = arrivals.join(known.groupBy("text").agg(F.first("tokens").alias("tokens")), "text", "left")
+            new = Texts.measured(arrivals.withColumn("tokens", F.coalesce("tokens", tokens_of("text"))))
+            listed, gone = new.rows, counted.where("copies = 0").select("id")
+            release.upsert(self._name("postings"), self._postings(release, new), gone)
+        release.upsert(self._name("texts"), counted.where("copies > 0").unionByName(listed), counted.select("id"))
         release.set_note(self._name(), state | {"added": state["added"] + new.count})
 
     def _postings(self, tables: Tables, texts: Texts) -> DataFrame:
@@ -162,3 +198,10 @@ class NameIndex:
 
     def _name(self, *part: str) -> str:
         return "_".join(["permit" if self.table == PERMITS else "company", "name_index", *part])
+
+
+def _narrowed(index: DataFrame, probes: DataFrame, listed: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int]:
+    """The rows of the index that are ``listed`` in some ``bucket`` of the probes, and their number."""
+    buckets, count = scratch.spill(listed(probes).select("bucket").distinct())
+    wanted = listed(index).join(by_size(buckets, count * KEY_BYTES), "bucket", "left_semi")
+    return scratch.spill(wanted.select(index.columns).distinct())

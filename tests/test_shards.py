@@ -2,20 +2,28 @@
 
 import random
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
-from linkmill.operators import overlaps, shards, similarity_join
+from linkmill import TableStore
+from linkmill.operators import name_index, overlaps, shards, similarity_join
+from linkmill.plans.batches import refresh_batched
 from linkmill.plans.match_quality import unclaimed_permits
+from linkmill.plans.refresh import permit_links, refresh_incremental
+from linkmill.sources.schemas import COMPANIES, LINKS, PERMITS
 from linkmill.sources.scratch import literal_table
+from tests import brute_force
 from tests.brute_force import trigrams
 from tests.comparison import assert_matches_sql, rows_of, sql_of
+from tests.test_candidates import CHAIN_COMPANIES, CHAIN_PERMITS, expected
 from tests.test_similarity_join import SCHEMA, THRESHOLDS, all_similar, in_every_block, joined, random_texts
 
 
 @pytest.fixture(autouse=True)
 def sharded(monkeypatch):
-    monkeypatch.setattr(similarity_join, "MAX_SIGNED_TEXTS", -1)
+    for module in (similarity_join, name_index):
+        monkeypatch.setattr(module, "MAX_SIGNED_TEXTS", -1)
     monkeypatch.setattr(similarity_join.SignedPairs, "_joined", lambda *_: pytest.fail("signatures were shuffled"))
 
 
@@ -61,3 +69,18 @@ def test_a_text_travels_at_most_once_per_trigram_however_many_parts_there_are(sp
 
 def test_unclaimed_permits_are_found_without_signatures(spark, odd_dir):
     assert_matches_sql(unclaimed_permits(spark, odd_dir), sql_of(unclaimed_permits), odd_dir)
+
+
+def test_a_batched_refresh_searches_an_index_without_postings(spark, data, store_dir):
+    data.land(COMPANIES, CHAIN_COMPANIES)
+    data.land(PERMITS, CHAIN_PERMITS)
+    data.land(LINKS, [])
+    refresh_batched(spark, data.path, store_dir, batch_size=100, batches_per_pass=1)
+    store = TableStore(spark, data.path, store_dir)
+    best = brute_force.winners(expected(Decimal("0.60"))).values()
+    assert rows_of(permit_links(store).drop("total_receipts")) == sorted(pair[:3] for pair in best)
+    assert not store.exists("permit_name_index_postings")
+
+
+def test_sharded_indexes_of_both_tables_follow_their_changes(spark, odd_dir):
+    assert_matches_sql(refresh_incremental(spark, odd_dir), sql_of(refresh_incremental), odd_dir)
