@@ -7,7 +7,8 @@ from decimal import Decimal
 import pytest
 
 from linkmill import TableStore
-from linkmill.operators import name_index, overlaps, shards, similarity_join
+from linkmill.operators import cells, matcher, name_index, overlaps, shards, similarity_join
+from linkmill.operators.links import company_candidates
 from linkmill.plans.batches import refresh_batched
 from linkmill.plans.match_quality import unclaimed_permits
 from linkmill.plans.refresh import permit_links, refresh_incremental
@@ -16,6 +17,7 @@ from linkmill.sources.scratch import literal_table
 from tests import brute_force
 from tests.brute_force import trigrams
 from tests.comparison import assert_matches_sql, rows_of, sql_of
+from tests.tables import frame
 from tests.test_candidates import CHAIN_COMPANIES, CHAIN_PERMITS, expected
 from tests.test_similarity_join import SCHEMA, THRESHOLDS, all_similar, in_every_block, joined, random_texts
 
@@ -84,3 +86,13 @@ def test_a_batched_refresh_searches_an_index_without_postings(spark, data, store
 
 def test_sharded_indexes_of_both_tables_follow_their_changes(spark, odd_dir):
     assert_matches_sql(refresh_incremental(spark, odd_dir), sql_of(refresh_incremental), odd_dir)
+
+
+def test_the_addresses_of_a_chain_are_searched_in_shards_too(spark, monkeypatch):
+    monkeypatch.setattr(matcher, "CROWD_PAIRS", 10)
+    monkeypatch.setattr(cells, "MAX_COMPARED_PAIRS", 10)
+    monkeypatch.setattr(cells, "MAX_COMPARED_SOURCES", 3)
+    tables = frame(spark, COMPANIES, CHAIN_COMPANIES), frame(spark, PERMITS, CHAIN_PERMITS)
+    pairs = company_candidates(*tables, Decimal("0.66")).record_pairs()
+    found = rows_of(pairs, "target_key", "source_key", "confidence")
+    assert found == sorted(pair[:3] for pair in expected(Decimal("0.66")))
