@@ -96,3 +96,29 @@ def test_the_addresses_of_a_chain_are_searched_in_shards_too(spark, monkeypatch)
     pairs = company_candidates(*tables, Decimal("0.66")).record_pairs()
     found = rows_of(pairs, "target_key", "source_key", "confidence")
     assert found == sorted(pair[:3] for pair in expected(Decimal("0.66")))
+
+
+def long_texts(seed, count, length):
+    draw = random.Random(seed)
+    return ["".join(draw.choices("abcdefghijklmnopqrstuvwxyzé  ", k=length)) for _ in range(count)]
+
+
+def test_a_long_text_travels_to_one_part_of_a_block_of_many(spark, monkeypatch):
+    monkeypatch.setattr(shards, "SHARD_CHARACTERS", 10_000)
+    monkeypatch.setattr(similarity_join, "MIN_SIZING_STRIDE", 1)
+    texts = literal_table(spark, [(0, 0.3, text) for text in long_texts(1, 500, 30) + long_texts(2, 10, 600)], SCHEMA)
+    pairs = similarity_join.similar_texts(texts, texts)
+    copies = Counter(rows_of(pairs._shards._in_parts(pairs.postings), "id", "text"))
+    assert max(copies.values()) > 10
+    assert {count for (_, text), count in copies.items() if len(text) == 600} == {1}
+
+
+@pytest.mark.parametrize(("long", "characters"), [(200, 5_000), (12, 60)])
+def test_pairs_of_long_and_shorter_texts_are_found_once(spark, monkeypatch, long, characters):
+    monkeypatch.setattr(shards, "LONG_TRIGRAMS", long)
+    monkeypatch.setattr(shards, "SHARD_CHARACTERS", characters)
+    monkeypatch.setattr(shards, "task_count", lambda *_: 3)
+    monkeypatch.setattr(similarity_join, "MIN_SIZING_STRIDE", 1)
+    starts = [text[: long * step // 10] for text in long_texts(3, 3, 2 * long) for step in range(1, 21)]
+    texts = [(block, threshold, text) for block, threshold in enumerate((0.3, 0.75, 1.0)) for text in starts]
+    assert joined(spark, texts, texts) == all_similar(texts, texts)
