@@ -12,6 +12,7 @@ from linkmill.operators.links import company_candidates
 from linkmill.plans.batches import refresh_batched
 from linkmill.plans.match_quality import unclaimed_permits
 from linkmill.plans.refresh import permit_links, refresh_incremental
+from linkmill.sources import scratch
 from linkmill.sources.schemas import COMPANIES, LINKS, PERMITS
 from linkmill.sources.scratch import literal_table
 from tests import brute_force
@@ -122,3 +123,12 @@ def test_pairs_of_long_and_shorter_texts_are_found_once(spark, monkeypatch, long
     starts = [text[: long * step // 10] for text in long_texts(3, 3, 2 * long) for step in range(1, 21)]
     texts = [(block, threshold, text) for block, threshold in enumerate((0.3, 0.75, 1.0)) for text in starts]
     assert joined(spark, texts, texts) == all_similar(texts, texts)
+
+
+def test_name_pairs_are_kept_compressed_and_without_their_shuffle(spark, monkeypatch):
+    releases, released = [], scratch.shuffles_released
+    monkeypatch.setattr(scratch, "shuffles_released", lambda session: releases.append(session) or released(session))
+    found = company_candidates(frame(spark, COMPANIES, CHAIN_COMPANIES), frame(spark, PERMITS, CHAIN_PERMITS))
+    assert len(releases) == 1
+    assert {name.endswith(".zstd.parquet") for name in found.name_pairs.inputFiles()} == {True}
+    assert rows_of(found.winners()) == sorted(brute_force.winners(expected()).values())
