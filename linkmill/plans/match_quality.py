@@ -11,8 +11,8 @@ from linkmill.functions.ordering import first_by
 from linkmill.functions.text import WORD, city_key, is_filled
 from linkmill.operators.candidates import Candidates
 from linkmill.operators.links import best_matches, company_candidates, company_winners, is_matchable
-from linkmill.operators.matcher import best_first
-from linkmill.operators.rules import PERMIT_SPEC, MatchSpec, with_derived_rule
+from linkmill.operators.matcher import best_first, find_winners_under
+from linkmill.operators.rules import PERMIT_SPEC, with_derived_rule
 from linkmill.operators.thresholds import totals_by_threshold
 from linkmill.sources import scratch
 from linkmill.sources.schemas import COMPANIES, CONFIDENCE, IN_SCOPE, MONEY_TOTAL, PERMIT_KEY, PERMITS
@@ -105,16 +105,17 @@ def match_city_rule_impact(spark: SparkSession, data_dir: str, store_dir: str |
         store.read(COMPANIES), store.read(PERMITS), PERMIT_SPEC, city, "same_city", city_key
     )
     revised = replace(spec, rules=(name, replace(spec.rules[-1], weight=city.weight), address))
+    by_standard, by_revised = find_winners_under(companies.where(is_matchable()), permits, PERMIT_SPEC, revised)
 
-    def winners(rules: MatchSpec, scoring: str) -> DataFrame:
-        return company_winners(companies, permits, spec=rules).selectExpr(
+    def named(winners: DataFrame, scoring: str) -> DataFrame:
+        return winners.selectExpr(
             "target_key AS company_id", f"source_key AS {scoring}_permit", f"confidence AS {scoring}_confidence"
         )
 
     flips = f"(standard_confidence >= {MIN_CONFIDENCE}) != (revised_confidence >= {MIN_CONFIDENCE})"
     return (
-        winners(PERMIT_SPEC, "standard")
-        .join(winners(revised, "revised"), "company_id")
+        named(by_standard, "standard")
+        .join(named(by_revised, "revised"), "company_id")
         .where("standard_permit != revised_permit OR standard_confidence != revised_confidence")
         .selectExpr("*", f"{flips} AS acceptance_changes")
     )

@@ -2,10 +2,11 @@
 
 import pytest
 
-from linkmill.operators import candidates
+from linkmill.operators import candidates, matcher
 from linkmill.operators.links import company_candidates
+from linkmill.plans import match_quality
 from linkmill.sources.schemas import COMPANIES, PERMITS
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_sql, rows_of, sql_of
 from tests.tables import frame
 from tests.test_candidates import CHAIN_COMPANIES, CHAIN_PERMITS, expected
 
@@ -15,6 +16,14 @@ def tables(spark):
     return frame(spark, COMPANIES, CHAIN_COMPANIES), frame(spark, PERMITS, CHAIN_PERMITS)
 
 
+@pytest.fixture
+def searches(monkeypatch):
+    """The name searches that have been run to their end."""
+    run, listed = [], matcher._listed
+    monkeypatch.setattr(matcher, "_listed", lambda search, least: run.append(search) or listed(search, least))
+    return run
+
+
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -24,3 +33,9 @@ def test_many_pairs_are_scored_where_they_are_joined(tables, monkeypatch):
     pairs = company_candidates(*tables).record_pairs()
     assert "RoundRobinPartitioning" not in plan_of(pairs)
     assert rows_of(pairs, "target_key", "source_key", "confidence") == sorted(pair[:3] for pair in expected())
+
+
+def test_both_city_rules_share_one_name_search(spark, odd_dir, searches):
+    job = match_quality.match_city_rule_impact
+    assert_matches_sql(job(spark, odd_dir), sql_of(job), odd_dir)
+    assert len(searches) == 1
