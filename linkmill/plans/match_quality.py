@@ -30,8 +30,7 @@ def match_outcome_reasons(
     store = TableStore(spark, data_dir, store_dir)
     companies = store.read(COMPANIES)
     candidates = company_candidates(companies, store.read(PERMITS))
-    best = candidates.winners().selectExpr("target_key", "confidence AS best_confidence")
-    counts = candidates.counts(candidates=Decimal(0), acceptable=min_confidence).join(best, "target_key")
+    counts = candidates.summary(candidates=Decimal(0), acceptable=min_confidence)
     outcome = (
         F.when(~F.col(IN_SCOPE), "out_of_scope")
         .when(~is_filled("company_name"), "no_name")

@@ -1,8 +1,10 @@
 """Matching jobs search, move and score their pairs no more often than their answers need."""
 
+from decimal import Decimal
+
 import pytest
 
-from linkmill.operators import candidates, matcher
+from linkmill.operators import candidates, crowds, matcher
 from linkmill.operators.links import company_candidates
 from linkmill.plans import match_quality
 from linkmill.sources.schemas import COMPANIES, PERMITS
@@ -39,3 +41,16 @@ def test_both_city_rules_share_one_name_search(spark, odd_dir, searches):
     job = match_quality.match_city_rule_impact
     assert_matches_sql(job(spark, odd_dir), sql_of(job), odd_dir)
     assert len(searches) == 1
+
+
+def test_outcome_reasons_score_each_pair_once(spark, odd_dir):
+    assert plan_of(match_quality.match_outcome_reasons(spark, odd_dir)).count("decimal(16,15)") == 1
+
+
+def test_plain_and_crowded_summaries_are_those_of_a_full_comparison(tables):
+    pairs, least = expected(), Decimal("0.95")
+    scores = {key: [pair.confidence for pair in pairs if pair.company == key] for key in {pair[0] for pair in pairs}}
+    wanted = sorted((key, sum(score >= least for score in found), max(found)) for key, found in scores.items())
+    plain = company_candidates(*tables)
+    for found in (plain, crowds.CrowdedCandidates(**vars(plain))):
+        assert rows_of(found.summary(strong=least)) == wanted
