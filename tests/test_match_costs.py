@@ -1,5 +1,6 @@
 """Matching jobs search, move and score their pairs no more often than their answers need."""
 
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -54,3 +55,9 @@ def test_plain_and_crowded_summaries_are_those_of_a_full_comparison(tables):
     plain = company_candidates(*tables)
     for found in (plain, crowds.CrowdedCandidates(**vars(plain))):
         assert rows_of(found.summary(strong=least)) == wanted
+
+
+def test_all_candidates_are_counted_without_scoring_them(tables):
+    counts = company_candidates(*tables).counts(every=Decimal(0))
+    assert "array_intersect" not in plan_of(counts)
+    assert rows_of(counts) == sorted(Counter(pair.company for pair in expected()).items())
