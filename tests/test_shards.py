@@ -132,3 +132,9 @@ def test_name_pairs_are_kept_compressed_and_without_their_shuffle(spark, monkeyp
     assert len(releases) == 1
     assert {name.endswith(".zstd.parquet") for name in found.name_pairs.inputFiles()} == {True}
     assert rows_of(found.winners()) == sorted(brute_force.winners(expected()).values())
+
+
+def test_distinct_texts_get_their_anchors_without_another_shuffle(spark, capsys):
+    texts = literal_table(spark, in_every_block(random_texts(9, 50)), SCHEMA)
+    similarity_join.similar_texts(texts, texts).postings.explain()
+    assert "Exchange" not in capsys.readouterr().out
