@@ -7,6 +7,7 @@ import pytest
 
 from linkmill.operators import candidates, crowds, matcher
 from linkmill.operators.links import company_candidates
+from linkmill.operators.rules import PERMIT_NAME_SPEC
 from linkmill.plans import match_quality
 from linkmill.sources.schemas import COMPANIES, PERMITS
 from tests.comparison import assert_matches_sql, rows_of, sql_of
@@ -61,3 +62,9 @@ def test_all_candidates_are_counted_without_scoring_them(tables):
     counts = company_candidates(*tables).counts(every=Decimal(0))
     assert "array_intersect" not in plan_of(counts)
     assert rows_of(counts) == sorted(Counter(pair.company for pair in expected()).items())
+
+
+def test_pairs_with_nothing_left_to_score_are_not_dealt_out_again(tables):
+    pairs = company_candidates(*tables, spec=PERMIT_NAME_SPEC).record_pairs()
+    assert "RoundRobinPartitioning" not in plan_of(pairs)
+    assert rows_of(pairs, "target_key", "source_key") == sorted(pair[:2] for pair in expected())
