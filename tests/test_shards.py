@@ -138,3 +138,10 @@ def test_distinct_texts_get_their_anchors_without_another_shuffle(spark, capsys)
     texts = literal_table(spark, in_every_block(random_texts(9, 50)), SCHEMA)
     similarity_join.similar_texts(texts, texts).postings.explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_texts_are_made_distinct_in_one_shuffle(spark, monkeypatch, capsys):
+    monkeypatch.setattr(similarity_join.Texts, "measured", lambda texts: texts.explain())
+    texts = literal_table(spark, in_every_block(random_texts(9, 50)), SCHEMA)
+    similarity_join.Texts.of(similarity_join.as_side(texts, is_left=True))
+    assert capsys.readouterr().out.count("Exchange") == 1
