@@ -161,7 +161,7 @@ class NameIndex:
         net, count = scratch.spill(net)
         if not count:
             return
-        known = scratch.checkpoint(release.read(self._name("texts")).join(net, "text", "left_semi"))
+        known = scratch.checkpoint(_namesakes(release.read(self._name("texts")), net, count))
         counted = net.join(known, _ENTRY).withColumn("copies", F.col("copies") + F.col("gained")).drop("gained")
         state = release.note(self._name())
         # Names from the first build have ids from 0 up, later ones from -1 down.
@@ -200,6 +200,12 @@ class NameIndex:
         return "_".join(["permit" if self.table == PERMITS else "company", "name_index", *part])
 
 
+def _namesakes(index: DataFrame, entries: DataFrame, count: int) -> DataFrame:
+    """The rows of the index whose text hashes like that of one of ``count`` entries. Only the hashes travel."""
+    hashes = by_size(entries.selectExpr("xxhash64(text) AS text_hash"), count * KEY_BYTES)
+    return index.join(hashes, F.xxhash64("text") == F.col("text_hash"), "left_semi")
+
+
 def _narrowed(index: DataFrame, probes: DataFrame, listed: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int]:
     """The rows of the index that are ``listed`` in some ``bucket`` of the probes, and their number."""
     buckets, count = scratch.spill(listed(probes).select("bucket").distinct())

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from linkmill.operators import candidates, crowds, matcher
+from linkmill.operators import candidates, crowds, matcher, name_index
 from linkmill.operators.links import company_candidates
 from linkmill.operators.rules import PERMIT_NAME_SPEC
 from linkmill.plans import match_quality
@@ -68,3 +68,10 @@ def test_pairs_with_nothing_left_to_score_are_not_dealt_out_again(tables):
     pairs = company_candidates(*tables, spec=PERMIT_NAME_SPEC).record_pairs()
     assert "RoundRobinPartitioning" not in plan_of(pairs)
     assert rows_of(pairs, "target_key", "source_key") == sorted(pair[:2] for pair in expected())
+
+
+def test_changed_names_are_looked_up_without_shuffling_the_index(spark):
+    names = spark.range(2_000_000).selectExpr("id", "string(id) AS text")
+    found = name_index._namesakes(names, names.where("id % 1000000 = 7"), 2)
+    assert "Exchange hashpartitioning" not in plan_of(found)
+    assert rows_of(found, "text") == [("1000007",), ("7",)]
