@@ -5,13 +5,13 @@ from decimal import Decimal
 
 import pytest
 
-from linkmill.operators import candidates, crowds, matcher, name_index
+from linkmill.operators import candidates, cells, crowds, matcher, name_index, skew
 from linkmill.operators.links import company_candidates
 from linkmill.operators.rules import PERMIT_NAME_SPEC
 from linkmill.plans import match_quality
 from linkmill.sources.schemas import COMPANIES, PERMITS
 from tests.comparison import assert_matches_sql, rows_of, sql_of
-from tests.tables import frame
+from tests.tables import company, frame, permit
 from tests.test_candidates import CHAIN_COMPANIES, CHAIN_PERMITS, expected
 
 
@@ -75,3 +75,22 @@ def test_changed_names_are_looked_up_without_shuffling_the_index(spark):
     found = name_index._namesakes(names, names.where("id % 1000000 = 7"), 2)
     assert "Exchange hashpartitioning" not in plan_of(found)
     assert rows_of(found, "text") == [("1000007",), ("7",)]
+
+
+def test_a_site_with_its_chain_in_town_looks_into_no_cell_elsewhere(spark, monkeypatch):
+    opened, requests = [], cells.Cells._requests
+    monkeypatch.setattr(matcher, "CROWD_PAIRS", 0)
+    monkeypatch.setattr(cells.Cells, "_requests", lambda self, rows: opened.append(rows) or requests(self, rows))
+    sites = [company(f"c{n}", f"Harbor Light Grill #{n}", "Waco", "1 Mill Road") for n in range(5)]
+    permits = [permit(city, "HARBOR LIGHT GRILL", city, "1 MILL ROAD") for city in ("TYLER", "WACO")]
+    winners = company_candidates(frame(spark, COMPANIES, sites), frame(spark, PERMITS, permits)).winners()
+    assert rows_of(winners, "source_key") == [("WACO",)] * 5
+    assert rows_of(opened[0], "block") == [("=0:WACO",)] * 5
+
+
+def test_a_tiled_join_moves_no_rows_without_a_partner(spark, monkeypatch):
+    moved, deal = [], skew.Tiling.right
+    monkeypatch.setattr(skew.Tiling, "right", lambda self, rows, key: moved.append(rows) or deal(self, rows, key))
+    few, many = spark.range(3).selectExpr("id AS k", "id AS a"), spark.range(200_000).selectExpr("id AS k", "id AS b")
+    assert rows_of(skew.tiled_join(few, many, ["k"], "a", "b", 10)) == [(n, n, n) for n in range(3)]
+    assert moved[0].count() == 3

@@ -145,3 +145,15 @@ def test_texts_are_made_distinct_in_one_shuffle(spark, monkeypatch, capsys):
     texts = literal_table(spark, in_every_block(random_texts(9, 50)), SCHEMA)
     similarity_join.Texts.of(similarity_join.as_side(texts, is_left=True))
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("count", [1, 3])
+def test_a_search_for_leading_pairs_keeps_near_ties_and_drops_the_rest(spark, count):
+    left, right = ([(0, 0.1, f"{step * number} Mill Road") for number in range(300)] for step in (7, 11))
+    lead, wanted = overlaps.Lead(count, 0.0667), []
+    for *_, text in left:
+        ranked = sorted(((brute_force.similarity(text, other), other) for *_, other in right), reverse=True)
+        wanted += [(text, other) for score, other in ranked if score >= ranked[count - 1][0] - lead.margin]
+    found = similarity_join.leading_texts(literal_table(spark, left, SCHEMA), literal_table(spark, right, SCHEMA), lead)
+    assert rows_of(found.rows, "left_text", "right_text") == sorted(wanted)
+    assert len(wanted) < len(left) * len(right) / 10
