@@ -157,3 +157,12 @@ def test_a_search_for_leading_pairs_keeps_near_ties_and_drops_the_rest(spark, co
     found = similarity_join.leading_texts(literal_table(spark, left, SCHEMA), literal_table(spark, right, SCHEMA), lead)
     assert rows_of(found.rows, "left_text", "right_text") == sorted(wanted)
     assert len(wanted) < len(left) * len(right) / 10
+
+
+def test_a_large_side_travels_once_to_meet_a_load_that_fits_a_tile(spark, monkeypatch):
+    monkeypatch.setattr(shards, "SHARD_CHARACTERS", 2_000)
+    monkeypatch.setattr(similarity_join, "MIN_SIZING_STRIDE", 1)
+    stored = [(0, 0.3, text) for text in long_texts(1, 300, 30)]
+    pairs = similarity_join.similar_texts(*(literal_table(spark, side, SCHEMA) for side in (stored[:50], stored)))
+    assert pairs._shards._in_parts(pairs.postings).count() == 350
+    assert rows_of(pairs.rows, "left_text", "right_text") == sorted((text, text) for *_, text in stored[:50])
