@@ -12,7 +12,7 @@ from linkmill.functions.text import without_legal_forms
 from linkmill.operators import changes
 from linkmill.operators.assignment import SIDES, assign_one_to_one
 from linkmill.operators.links import best_matches, company_candidates, company_winners, is_matchable
-from linkmill.operators.matcher import LEVELS, best_first, find_winners
+from linkmill.operators.matcher import LEVELS, find_winners, winners_and_best_first
 from linkmill.operators.name_index import NameIndex
 from linkmill.operators.ranking import top_per_group
 from linkmill.operators.rules import NAME_GATE, PERMIT_NAME_SPEC, PERMIT_SPEC, MatchSpec, standard_rules
@@ -121,8 +121,9 @@ def one_to_one_assignment(
     """Link companies and permits one to one, most confident pairs first, so that no receipts count twice."""
     store = TableStore(spark, data_dir, store_dir)
     sides = store.read(COMPANIES).where(is_matchable()), store.read(PERMITS)
-    winners = find_winners(*sides, PERMIT_SPEC, min_confidence)
-    taken = best_first(*sides, PERMIT_SPEC, min_confidence, lambda found, _: assign_one_to_one(found), retires=SIDES)
+    winners, taken = winners_and_best_first(
+        *sides, PERMIT_SPEC, min_confidence, lambda found, _: assign_one_to_one(found), retires=SIDES
+    )
     taken = taken.join(winners.selectExpr("target_key", "source_key AS first_choice"), "target_key")
     return taken.selectExpr(*PAIR_KEYS, "confidence", "source_key = first_choice AS is_first_choice")
 

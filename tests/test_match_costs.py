@@ -8,8 +8,9 @@ import pytest
 from linkmill.operators import candidates, cells, crowds, matcher, name_index, skew
 from linkmill.operators.links import company_candidates
 from linkmill.operators.rules import PERMIT_NAME_SPEC
-from linkmill.plans import match_quality
+from linkmill.plans import match_quality, matching
 from linkmill.sources.schemas import COMPANIES, PERMITS
+from tests import brute_force
 from tests.comparison import assert_matches_sql, rows_of, sql_of
 from tests.tables import company, frame, permit
 from tests.test_candidates import CHAIN_COMPANIES, CHAIN_PERMITS, expected
@@ -94,3 +95,11 @@ def test_a_tiled_join_moves_no_rows_without_a_partner(spark, monkeypatch):
     few, many = spark.range(3).selectExpr("id AS k", "id AS a"), spark.range(200_000).selectExpr("id AS k", "id AS b")
     assert rows_of(skew.tiled_join(few, many, ["k"], "a", "b", 10)) == [(n, n, n) for n in range(3)]
     assert moved[0].count() == 3
+
+
+def test_an_assignment_and_its_first_choices_share_one_name_search(spark, data, searches):
+    data.land(COMPANIES, CHAIN_COMPANIES)
+    data.land(PERMITS, CHAIN_PERMITS)
+    taken = rows_of(matching.one_to_one_assignment(spark, data.path).drop("is_first_choice"))
+    assert taken == sorted(pair[:3] for pair in brute_force.one_to_one(expected(Decimal("0.60"))))
+    assert len(searches) == 1
