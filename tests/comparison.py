@@ -38,6 +38,22 @@ def rows_of(frame, *columns):
     return _sorted(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def shuffled_rows(frame):
+    """Computes the frame and counts the rows that its own plan has shuffled."""
+
+    def below(plan):
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(plan.plan())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(plan.children().apply(place)) for place in range(plan.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def _sorted(rows):
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 

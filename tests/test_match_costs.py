@@ -11,7 +11,7 @@ from linkmill.operators.rules import PERMIT_NAME_SPEC
 from linkmill.plans import match_quality, matching
 from linkmill.sources.schemas import COMPANIES, PERMITS
 from tests import brute_force
-from tests.comparison import assert_matches_sql, rows_of, sql_of
+from tests.comparison import assert_matches_sql, rows_of, shuffled_rows, sql_of
 from tests.tables import company, frame, permit
 from tests.test_candidates import CHAIN_COMPANIES, CHAIN_PERMITS, expected
 
@@ -103,3 +103,21 @@ def test_an_assignment_and_its_first_choices_share_one_name_search(spark, data,
     taken = rows_of(matching.one_to_one_assignment(spark, data.path).drop("is_first_choice"))
     assert taken == sorted(pair[:3] for pair in brute_force.one_to_one(expected(Decimal("0.60"))))
     assert len(searches) == 1
+
+
+def test_records_without_a_similar_name_are_not_shuffled_to_meet_many_pairs(spark, monkeypatch):
+    monkeypatch.setattr(candidates, "MAX_BROADCAST_BYTES", 0)
+    companies = [company("c", "Harbor Light", "Waco"), *(company(f"c{n}", f"Q{n}X", "Waco") for n in range(1_000))]
+    permits = [permit("p", "HARBOR LIGHT", "WACO"), *(permit(f"p{n}", f"Z{n}W", "WACO") for n in range(1_000))]
+    found = company_candidates(frame(spark, COMPANIES, companies), frame(spark, PERMITS, permits), Decimal("0.60"))
+    assert rows_of(found.winners(), "target_key", "source_key") == [("c", "p")]
+    assert 0 < shuffled_rows(found.winners()) < 100
+
+
+@pytest.mark.parametrize(("words", "most"), [(1, 20_000), (1 << 20, 1_300)])
+def test_a_sieve_of_any_size_keeps_every_row_with_a_partner(spark, monkeypatch, words, most):
+    monkeypatch.setattr(skew, "MAX_SIEVE_WORDS", words)
+    rows, partners = spark.range(20_000).selectExpr("id DIV 2 AS k"), spark.range(0, 10_000, 20).toDF("k")
+    kept = skew.sifted(rows, partners.union(partners), ["k"], 1_000)
+    assert rows_of(kept.where("k % 20 = 0")) == rows_of(rows.where("k % 20 = 0"))
+    assert kept.count() <= most
