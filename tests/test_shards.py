@@ -166,3 +166,14 @@ def test_a_large_side_travels_once_to_meet_a_load_that_fits_a_tile(spark, monkey
     pairs = similarity_join.similar_texts(*(literal_table(spark, side, SCHEMA) for side in (stored[:50], stored)))
     assert pairs._shards._in_parts(pairs.postings).count() == 350
     assert rows_of(pairs.rows, "left_text", "right_text") == sorted((text, text) for *_, text in stored[:50])
+
+
+@pytest.mark.parametrize("characters", [1_000, 2_000])
+def test_a_large_block_among_many_is_tiled_instead_of_copied_per_anchor(spark, monkeypatch, characters):
+    monkeypatch.setattr(shards, "SHARD_CHARACTERS", characters)
+    monkeypatch.setattr(shards, "task_count", lambda *_: 3)
+    monkeypatch.setattr(similarity_join, "MIN_SIZING_STRIDE", 1)
+    texts = [(city, 0.3, text[cut:]) for city in range(6) for text in long_texts(city, 25, 34) for cut in (0, 9)]
+    pairs = similarity_join.similar_texts(*[literal_table(spark, texts, SCHEMA)] * 2)
+    assert pairs._shards._in_parts(pairs.postings).count() == 2 * len(texts)
+    assert joined(spark, texts, texts) == all_similar(texts, texts)
