@@ -1,25 +1,33 @@
 """Periods of validity from the moments at which a state changes. Times are microseconds, as bigints."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkmill.operators.ranking import with_position
+from linkmill.sources import scratch
 
 # The open ends of time.
 EVER, FOREVER = -(2**63) + 1, 2**63 - 1
 
+# A key with more events than this is too busy for one task. Such keys are told from one event in BUSY_STRIDE.
+BUSY_EVENTS = 10_000
+BUSY_STRIDE = 100
+
 
 def periods(events: DataFrame) -> DataFrame:
     """The longest periods from ``valid_from`` up to ``valid_to`` in which a ``key`` has one ``state``.
 
     ``events`` has at most one row per ``key`` and time ``at``, with the state from then on, or null for none.
     """
-    changes = _with_neighbour(events, -1, "state").where("NOT state <=> neighbour").drop("neighbour")
-    return (
-        _with_neighbour(changes, 1, "at")
-        .where("state IS NOT NULL")
-        .selectExpr("key", "at AS valid_from", f"coalesce(neighbour, {FOREVER}L) AS valid_to", "state")
-    )
+    events = scratch.checkpoint(events)
+    sampled = events.where(f"pmod(xxhash64(key, at), {BUSY_STRIDE}) = 0").groupBy("key").count()
+    busy, found = scratch.measure(sampled.where(f"count * {BUSY_STRIDE} > {BUSY_EVENTS}").selectExpr("key AS busy_key"))
+    if not found["rows"]:
+        return _periods(events, _with_neighbour)
+    quiet, crowded = (events.join(F.broadcast(busy), F.expr("key <=> busy_key"), how) for how in ("anti", "semi"))
+    return _periods(quiet, _with_neighbour).union(_periods(crowded, _with_neighbour_across_tasks))
 
 
 def merged_periods(pieces: DataFrame) -> DataFrame:
@@ -33,8 +41,23 @@ def as_timestamp(time: str) -> Column:
     return F.when(~F.col(time).isin(EVER, FOREVER), F.timestamp_micros(time)).alias(time)
 
 
+def _periods(events: DataFrame, with_neighbour: Callable[[DataFrame, int, str], DataFrame]) -> DataFrame:
+    changes = with_neighbour(events, -1, "state").where("NOT state <=> neighbour").drop("neighbour")
+    return (
+        with_neighbour(changes, 1, "at")
+        .where("state IS NOT NULL")
+        .selectExpr("key", "at AS valid_from", f"coalesce(neighbour, {FOREVER}L) AS valid_to", "state")
+    )
+
+
 def _with_neighbour(events: DataFrame, step: int, column: str) -> DataFrame:
-    """Adds a column of the key's previous or next event. A window would put a busy key's events in one task."""
+    """Adds a column of the key's previous or next event. An event without a key has no neighbour."""
+    neighbour = (F.lead if step > 0 else F.lag)(column).over(Window.partitionBy("key").orderBy("at"))
+    return events.withColumn("neighbour", F.when(F.isnotnull("key"), neighbour))
+
+
+def _with_neighbour_across_tasks(events: DataFrame, step: int, column: str) -> DataFrame:
+    """:func:`_with_neighbour` for busy keys, whose events a window would put in one task."""
     numbered = with_position(events, ["key", "at"], "position")
     neighbours = numbered.selectExpr("key", f"position - ({step}) AS position", f"{column} AS neighbour")
     return numbered.join(neighbours, ["key", "position"], "left").drop("position")
