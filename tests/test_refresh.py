@@ -241,3 +241,8 @@ def test_every_skipped_source_has_a_reason(spark, odd_dir):
     assert skipped["undecided"] == "the source is not active"
     assert skipped["overweight"] == "weights must total at most 1"
     assert skipped["not_text"] == "total_receipts is not a text column of sales_tax_permits_raw"
+
+
+def test_the_nightly_run_writes_the_companies_once(spark, worked_dir, tmp_path):
+    nightly_enrichment_run(spark, worked_dir, str(tmp_path))
+    assert len(list((tmp_path / COMPANIES).iterdir())) == 1
