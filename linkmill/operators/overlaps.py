rarity_weighted_similarity: weigh each pair in a single row

Symptom: Candidate pairs grow faster than the tables, and each was blown up to a row per trigram and then shuffled to be weighed.
Evidence: On 120,000 companies the join with the weights made 4,607,188 rows for 118,214 pairs (235,430 rows on 12,000 companies); its stage took 8 task seconds and had the largest task.
Fix: Weights are summed per batch where the pairs lie, and a name is cut into trigrams once per batch. Pairs are regrouped only if a table repeats a key.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1627 -> 1183 s, shuffle 2.61 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.43 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 25543 -> 16416 s, shuffle 44.59 -> 31.95 GB, spill 13.47 -> 12.94 GB, read 2.94 -> 3.45 GB, longest task 79 -> 106 s, peak JVM execution memory of a task 1711 -> 2382 MB; with hot keys, at 1 GB of input CPU 1563 -> 1186 s, shuffle 2.61 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.43 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -6,7 +6,7 @@ Srikant, WWW 2007). Texts with a common anchor are sifted by bitmaps (Sandes, Te
 never differ in more bits than their texts do in trigrams. What is left is counted exactly.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -131,6 +131,24 @@ def leading_pairs(steps: Iterator[tuple[np.ndarray, ...]], thresholds: np.ndarra
     yield thinned(held)
 
 
+def weighed_overlaps(lefts: pa.Array, rights: pa.Array, weigh: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Two sums per pair of texts: the weight of the trigrams that both have, and of those that either has.
+
+    ``weigh`` turns trigram codes into weights. These are added in one order, so equal sets give equal sums.
+    """
+    sums = np.zeros((2, len(lefts)))
+    for step in _steps(pc.utf8_length(lefts).to_numpy() + pc.utf8_length(rights).to_numpy(), STEP_TRIGRAMS):
+        texts = pa.concat_arrays([lefts.take(step), rights.take(step)]).dictionary_encode()
+        sets, both = TrigramSets.of(texts.dictionary, np.empty(0, np.int64)), texts.indices.to_numpy()
+        sizes = sets.sizes[both]
+        keys = np.repeat(np.tile(np.arange(len(step)) * len(sets.vocabulary), 2), sizes)
+        keys = np.sort(keys + sets.ranks[_ranges(sets.ends[both] - sizes, sizes)], kind="stable")
+        pairs, ranks = np.divmod(keys, len(sets.vocabulary))
+        weights, is_second = weigh(sets.vocabulary)[ranks], np.diff(keys, prepend=-1) == 0
+        sums[:, step] = [np.bincount(pairs, weights * counted, len(step)) for counted in (is_second, ~is_second)]
+    return sums
+
+
 def _meetings(
     sets: TrigramSets, anchors: np.ndarray, lanes: np.ndarray, is_left: np.ndarray, shares: np.ndarray
 ) -> Iterator[np.ndarray]:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkmill.functions.evaluation import computed_once, with_computed_once
+from linkmill.functions.evaluation import computed_once
 from linkmill.functions.text import trigrams
 from linkmill.operators.candidates import Candidates
 from linkmill.operators.changes import latest_permit_changes
 from linkmill.operators.links import company_candidates
+from linkmill.operators.pair_overlaps import with_overlap
 from linkmill.operators.rules import PERMIT_NAME_SPEC
 from linkmill.operators.skew import MAX_BROADCAST_BYTES, attach, by_size, salted_lookup, spread, task_count
 from linkmill.sources import scratch
@@ -111,18 +112,17 @@ def rarity_weighted_similarity(spark: SparkSession, data_dir: str, store_dir: st
 
 
 def _weighed_in_place(candidates: Candidates, weights: DataFrame) -> DataFrame:
-    """The profile pairs with their ``weighted_similarity``. The weights go to the pairs, and only sums are shuffled."""
+    """The profile pairs with their ``weighted_similarity``. The weights go to the pairs, which stay where they are."""
     pair = ["target_key", "source_key", "target_copies", "source_copies", "name_similarity"]
-    sets = candidates.profile_pairs.withColumns({"a": trigrams("target_text"), "b": trigrams("source_text")})
-    # The union is listed with its shared trigrams first.
-    sets = with_computed_once(sets, "array_intersect(a, b) AS shared")
-    each = "posexplode(array_union(shared, concat(a, b))) AS (place, trigram)"
-    return (
-        sets.selectExpr(*pair, "size(shared) AS shared", each)
-        .join(F.broadcast(weights), "trigram")
-        .groupBy(pair)
-        .agg(F.expr("sum(if(place < shared, weight, 0)) / sum(weight) AS weighted_similarity"))
-    )
+    pairs = with_overlap(candidates.profile_pairs, "target_text", "source_text", weights)
+    if any(map(_repeats_a_key, candidates.search.records.values())):
+        return pairs.groupBy(pair).agg(F.expr("sum(overlap.in_both) / sum(overlap.in_either) AS weighted_similarity"))
+    return pairs.selectExpr(*pair, "overlap.in_both / overlap.in_either AS weighted_similarity")
+
+
+def _repeats_a_key(records: DataFrame) -> bool:
+    """Whether a key may occur twice. It is far cheaper to ask the records than to shuffle all their pairs in case."""
+    return not records.groupBy(F.xxhash64("key")).count().where("count > 1").isEmpty()
 
 
 def _weighed_by_name(candidates: Candidates, weights: DataFrame) -> DataFrame:

@@ -1,10 +1,19 @@
 """Both ways of weighing candidate pairs by the rarity of their trigrams."""
 
+import math
+import random
+
 import pytest
 
+from linkmill.operators import matcher
+from linkmill.operators.pair_overlaps import with_overlap
 from linkmill.plans import trigrams
 from linkmill.plans.trigrams import rarity_weighted_similarity
-from tests.comparison import assert_matches_sql, sql_of
+from linkmill.sources.schemas import COMPANIES, PERMITS
+from linkmill.sources.scratch import literal_table
+from tests import brute_force
+from tests.comparison import assert_matches_sql, rows_of, shuffled_rows, sql_of
+from tests.tables import company, permit
 
 
 def test_few_weights_are_not_shuffled_with_the_names(spark, odd_dir, monkeypatch):
@@ -15,3 +24,37 @@ def test_few_weights_are_not_shuffled_with_the_names(spark, odd_dir, monkeypatch
 def test_weights_too_many_to_broadcast_give_the_same_scores(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(trigrams, "MAX_BROADCAST_BYTES", 0)
     assert_matches_sql(rarity_weighted_similarity(spark, odd_dir), sql_of(rarity_weighted_similarity), odd_dir)
+
+
+def test_pairs_are_weighed_without_being_shuffled(spark, data):
+    data.land(COMPANIES, [company(f"c{n}", f"Harbor Light Grill {n}") for n in range(40)])
+    data.land(PERMITS, [permit(f"p{n}", f"GRILL, {n} HARBOR LIGHT") for n in range(40)])
+    pairs = rarity_weighted_similarity(spark, data.path)
+    assert shuffled_rows(pairs) < pairs.count() == 1_600
+    assert pairs.where("weighted_similarity = 1").count() == 40
+    assert_matches_sql(pairs, sql_of(rarity_weighted_similarity), data.path)
+
+
+@pytest.mark.parametrize("key", ["c", None])
+def test_repeated_and_null_keys_give_one_row_per_pair_and_similarity(spark, data, key):
+    data.land(COMPANIES, [company(key, name) for name in ("Café A", "Café A", "Café B", None, "--")])
+    data.land(PERMITS, [permit("p", "CAFÉ"), permit(None, None)])
+    shared, a, b = 5 * math.log1p(7 / 4), 2 * math.log1p(7 / 2), 2 * math.log1p(7)
+    assert rows_of(rarity_weighted_similarity(spark, data.path)) == [
+        (key, "p", pytest.approx(5 / 7), pytest.approx(3 * shared / (3 * shared + 2 * a + b)))
+    ]
+
+
+def test_crowded_names_give_the_same_scores(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(matcher, "CROWD_PAIRS", 0)
+    assert_matches_sql(rarity_weighted_similarity(spark, odd_dir), sql_of(rarity_weighted_similarity), odd_dir)
+
+
+def test_overlaps_of_null_wordless_foreign_and_very_long_texts(spark):
+    # Made-up strings of awkward characters. The long ones fill more than one step.
+    draw = random.Random(5)
+    texts = ["".join(draw.choices("abC1É𐐀—\0 _'\n", k=size)) for size in [*range(12)] * 20 + [150_000] * 4]
+    pairs = list(zip([None, *texts], [*texts, None]))
+    found = with_overlap(literal_table(spark, pairs, "a string, b string").coalesce(1), "a", "b")
+    sets = [(brute_force.trigrams(a or ""), brute_force.trigrams(b or "")) for a, b in pairs]
+    assert rows_of(found, "overlap.*") == sorted((len(a & b), len(a | b)) for a, b in sets)
