match_city_rule_impact: search only companies the rule can affect

Symptom: Every company was searched among all permits and every pair scored twice, though few companies can have two different winners.
Evidence: On 120,000 companies the name search shuffled 2,926,202 rows (113 MB) and took 26 of 46 task seconds, for 2,777 rows of result.
Fix: The rules can disagree only within one city, and only where it is missing or oddly spelled. A small search within cities finds those companies first, and only they enter the full search.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1560 -> 625 s, shuffle 3.24 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 21 -> 5 s, peak JVM execution memory of a task 537 -> 106 MB; at 6 GB of input CPU 23706 -> 5628 s, shuffle 61.63 -> 13.32 GB, spill 13.47 -> 2.65 GB, read 3.60 -> 3.43 GB, longest task 75 -> 14 s, peak JVM execution memory of a task 1711 -> 738 MB; with hot keys, at 1 GB of input CPU 1600 -> 551 s, shuffle 3.23 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.44 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 537 -> 105 MB.

@@ -3,7 +3,7 @@
 from dataclasses import replace
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkmill.functions.confidence import HIGH_CONFIDENCE, MIN_CONFIDENCE
@@ -12,7 +12,10 @@ from linkmill.functions.text import WORD, city_key, is_filled
 from linkmill.operators.candidates import Candidates
 from linkmill.operators.links import best_matches, company_candidates, company_winners, is_matchable
 from linkmill.operators.matcher import best_first, find_winners_under
+from linkmill.operators.overlaps import Lead
 from linkmill.operators.rules import PERMIT_SPEC, with_derived_rule
+from linkmill.operators.similarity_join import leading_texts
+from linkmill.operators.skew import sifted
 from linkmill.operators.thresholds import totals_by_threshold
 from linkmill.sources import scratch
 from linkmill.sources.schemas import COMPANIES, CONFIDENCE, IN_SCOPE, MONEY_TOTAL, PERMIT_KEY, PERMITS
@@ -96,6 +99,27 @@ def match_threshold_sweep(spark: SparkSession, data_dir: str, store_dir: str | N
     )
 
 
+def _affected_by_city_rule(companies: DataFrame, permits: DataFrame) -> DataFrame:
+    """All companies with a candidate on whose city the two rules disagree, and some others. The rest win alike.
+
+    The rules can disagree only within one ``city_key``, and there only if a city is missing or not spelled as its key.
+    """
+    name, city, _ = PERMIT_SPEC.rules
+
+    def by_city(records: DataFrame, field: str, text: Column) -> DataFrame:
+        return records.withColumns({"block": city_key(field), "threshold": F.lit(PERMIT_SPEC.gate), "text": text})
+
+    targets = by_city(companies, city.target_field, PERMIT_SPEC.target_value(name))
+    sources = by_city(permits, city.source_field, PERMIT_SPEC.source_value(name))
+    untidy_targets = targets.where(PERMIT_SPEC.target_value(city) != F.upper("block"))
+    untidy_sources = sources.where((PERMIT_SPEC.source_value(city) != F.col("block")) | ~is_filled("block"))
+    similar = leading_texts(targets, untidy_sources, Lead(count=1, margin=0)).rows
+    names, found = scratch.store_alone(similar.selectExpr("block", "left_text AS text"))
+    affected = sifted(targets, names, ["block", "text"], found["rows"]).union(untidy_targets)
+    ids, count = scratch.spill(affected.select("id"))
+    return scratch.checkpoint(sifted(companies, ids, ["id"], count))
+
+
 def match_city_rule_impact(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Show which best matches change if cities ignore case and padding, and missing cities earn nothing."""
     store = TableStore(spark, data_dir, store_dir)
@@ -104,7 +128,8 @@ def match_city_rule_impact(spark: SparkSession, data_dir: str, store_dir: str |
         store.read(COMPANIES), store.read(PERMITS), PERMIT_SPEC, city, "same_city", city_key
     )
     revised = replace(spec, rules=(name, replace(spec.rules[-1], weight=city.weight), address))
-    by_standard, by_revised = find_winners_under(companies.where(is_matchable()), permits, PERMIT_SPEC, revised)
+    affected = _affected_by_city_rule(companies.where(is_matchable()), permits)
+    by_standard, by_revised = find_winners_under(affected, permits, PERMIT_SPEC, revised)
 
     def named(winners: DataFrame, scoring: str) -> DataFrame:
         return winners.selectExpr(
