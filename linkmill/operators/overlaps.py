unclaimed_permits: take a tile's anchors in steps

Symptom: A name search with uneven sides runs in tiles, which need far more memory than the parts of an even one.
Evidence: A tile sorted all anchors (rare trigrams) of its names at once, where a part has one or two per name.
Fix: Anchors are sorted a few whole buckets at a time, still the rarest first. The pairs are the same.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1833 -> 1416 s, shuffle 3.11 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.58 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 16712 -> 13246 s, shuffle 35.51 -> 29.82 GB, spill 13.86 -> 12.47 GB, read 4.03 -> 3.90 GB, longest task 62 -> 49 s, peak JVM execution memory of a task 1980 -> 1745 MB; with hot keys, at 1 GB of input CPU 1459 -> 1251 s, shuffle 3.08 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.59 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 503 -> 235 MB.

@@ -17,6 +17,9 @@ import pyarrow.compute as pc
 STEP_PAIRS = 1 << 16
 STEP_TRIGRAMS = 1 << 19
 
+# A tile uses all anchors of its texts, not just one or two. They are sorted into buckets about this many at a time.
+STEP_ANCHORS = 1 << 18
+
 # No more pairs than this wait for better ones that may rule them out.
 HELD_PAIRS = 1 << 20
 
@@ -94,6 +97,7 @@ def similar_pairs(
     wide = np.zeros((len(sets.sizes), WIDE_WORDS), np.uint64)
     words = sets.owners.astype(np.int64) * WIDE_WORDS + (sets.ranks & WIDE_WORDS - 1)
     np.bitwise_or.at(wide.reshape(-1), words, _bit(np.arange(len(sets.vocabulary)) // WIDE_WORDS).take(sets.ranks))
+    del words
     narrow = np.bitwise_or.reduce(wide.reshape(len(wide), -1, NARROW_WORDS), axis=1)
     for places in _in_steps(_meetings(sets, anchors, lanes, is_left, thresholds / (1 + thresholds))):
         texts = sets.owners.take(places)
@@ -153,12 +157,28 @@ def _meetings(
     sets: TrigramSets, anchors: np.ndarray, lanes: np.ndarray, is_left: np.ndarray, shares: np.ndarray
 ) -> Iterator[np.ndarray]:
     """Places of a left and a right anchor from which on both texts may have their share of trigrams in common."""
+    slots, ranks = np.arange(len(sets.vocabulary)) % TAIL_BITS, sets.ranks[anchors]
+    parities = [(_bit(slots) * (slots // 64 == word)).take(sets.ranks) for word in range(2)]
+    for word in parities:
+        np.bitwise_xor.accumulate(word, out=word)
+    for step in filter(len, _steps(np.bincount(ranks), STEP_ANCHORS)):
+        yield from _bucket_meetings(
+            sets, anchors[(ranks >= step[0]) & (ranks <= step[-1])], parities, lanes, is_left, shares
+        )
+
+
+def _bucket_meetings(
+    sets: TrigramSets,
+    anchors: np.ndarray,
+    parities: list[np.ndarray],
+    lanes: np.ndarray,
+    is_left: np.ndarray,
+    shares: np.ndarray,
+) -> Iterator[np.ndarray]:
+    """:func:`_meetings` in some whole buckets. ``parities`` are running bitmaps, whose differences are the tails."""
     texts = sets.owners[anchors]
     sizes, reaches, shares = sets.sizes[texts], sets.ends[texts] - anchors, shares[texts]
-    slots, tails = np.arange(len(sets.vocabulary)) % TAIL_BITS, []
-    for word in range(2):
-        parities = np.bitwise_xor.accumulate((_bit(slots) * (slots // 64 == word)).take(sets.ranks))
-        tails.append(parities[sets.ends[texts] - 1] ^ parities[anchors])
+    tails = [word[sets.ends[texts] - 1] ^ word[anchors] for word in parities]
     # Two tails may differ by the sum of their slacks, and a partner may have as many trigrams as there is room for.
     slacks = np.floor(reaches - 2 * shares * sizes + 0.5).clip(0, TAIL_BITS).astype(np.uint8)
     rooms = (reaches / shares.clip(1e-9) - sizes).clip(0, 255).astype(np.uint8)

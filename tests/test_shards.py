@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from linkmill import TableStore
@@ -177,3 +179,18 @@ def test_a_large_block_among_many_is_tiled_instead_of_copied_per_anchor(spark, m
     pairs = similarity_join.similar_texts(*[literal_table(spark, texts, SCHEMA)] * 2)
     assert pairs._shards._in_parts(pairs.postings).count() == 2 * len(texts)
     assert joined(spark, texts, texts) == all_similar(texts, texts)
+
+
+def test_a_tile_sorts_only_some_of_its_anchors_at_a_time(monkeypatch):
+    held, meet = [], overlaps._bucket_meetings
+    monkeypatch.setattr(overlaps, "STEP_ANCHORS", 200)
+    monkeypatch.setattr(overlaps, "_bucket_meetings", lambda *given: held.append(len(given[1])) or meet(*given))
+    left = ["", "--", *long_texts(1, 100, 40)]
+    right = ["", *(text[cut:] for text in left[2:] for cut in (5, 25))]
+    texts, thresholds = left + right, np.full(len(left + right), 0.3 - shards.TOLERANCE)
+    sets = overlaps.TrigramSets.of(pa.array(texts), np.empty(0, np.int64))
+    lanes, is_left = np.zeros(len(texts), int), np.arange(len(texts)) < len(left)
+    steps = overlaps.similar_pairs(sets, sets.anchors(thresholds)[1], lanes, is_left, thresholds)
+    found = sorted((0, 0.3, texts[a], texts[b], *counts) for step in steps for a, b, *counts in zip(*step))
+    assert found == all_similar(*([(0, 0.3, text) for text in side] for side in (left, right)))
+    assert max(held) < 400 < sum(held) / 10
