unclaimed_permits: do not search outranked permits again

Symptom: All unclaimed permits went through the costly search at the lowest similarity, even those whose closest company the search for winners had already scored.
Evidence: On 120,000 companies that second search shuffled 2,557,109 rows (98 MB), took 25 of 65 task seconds and listed 60,960 name pairs.
Fix: The first search's pairs are scored once and ranked both ways. Only permits without a pair there are searched again, and so few can be met in tiles.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1833 -> 1416 s, shuffle 3.11 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.58 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 16712 -> 13246 s, shuffle 35.51 -> 29.82 GB, spill 13.86 -> 12.47 GB, read 4.03 -> 3.90 GB, longest task 62 -> 49 s, peak JVM execution memory of a task 1980 -> 1745 MB; with hot keys, at 1 GB of input CPU 1459 -> 1251 s, shuffle 3.08 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.59 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 503 -> 235 MB.

@@ -1,6 +1,6 @@
 """The second half of a match: scoring, ranking and counting the record pairs behind similar names."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 from decimal import Decimal
 from functools import cached_property
 from typing import Self
@@ -13,10 +13,11 @@ from linkmill.operators.name_search import NameSearch
 from linkmill.operators.rules import MatchSpec
 from linkmill.operators.scoring import SOURCE_NAME, TARGET_NAME, as_side, best_pairs, prepared, scored
 from linkmill.operators.skew import MAX_BROADCAST_BYTES, attach, sifted, task_count
+from linkmill.sources import scratch
 
 PAIRS_PER_TASK = 100_000
 
-_MIRRORED = {"target_text": "source_text", "target_rows": "source_rows"}
+_MIRRORED = {f"target_{name}": f"source_{name}" for name in ("text", "rows", "key", "copies")}
 _MIRRORED |= {source: target for target, source in _MIRRORED.items()}
 
 
@@ -42,8 +43,13 @@ class Candidates:
 
     def mirrored(self) -> Self:
         """The same pairs with the sides swapped, to rank the targets of each source record."""
-        swapped = self.name_pairs.toDF(*(_MIRRORED.get(name, name) for name in self.name_pairs.columns))
-        return replace(self, search=self.search.mirrored(), name_pairs=swapped)
+        return replace(self, search=self.search.mirrored(), name_pairs=_swapped(self.name_pairs))
+
+    def scored_once(self) -> "Candidates":
+        """The same pairs for several questions, scored now instead of for each."""
+        keys = ("target_key", "source_key", "target_copies", "source_copies")
+        table, _ = scratch.spill(self.profile_pairs.select(*keys, "confidence", *self.spec.scores))
+        return ScoredCandidates(*(getattr(self, field.name) for field in fields(Candidates)), table)
 
     @cached_property
     def profile_pairs(self) -> DataFrame:
@@ -128,3 +134,21 @@ class Candidates:
     def _contenders(self, count: int) -> DataFrame:
         """Pairs of a target profile and a source record, among which are each target's ``count`` best."""
         return self.profile_pairs
+
+
+@dataclass(frozen=True)
+class ScoredCandidates(Candidates):
+    """Candidates whose profile pairs lie in a ``table``, without the columns of their name pairs."""
+
+    table: DataFrame
+
+    @property
+    def profile_pairs(self) -> DataFrame:
+        return self.table
+
+    def mirrored(self) -> Self:
+        return replace(super().mirrored(), table=_swapped(self.table))
+
+
+def _swapped(pairs: DataFrame) -> DataFrame:
+    return pairs.toDF(*(_MIRRORED.get(name, name) for name in pairs.columns))

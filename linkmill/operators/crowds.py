@@ -30,6 +30,10 @@ class CrowdedCandidates(Candidates):
     def profile_pairs(self) -> DataFrame:
         return self._cells.pairs_reaching(self.min_confidence)
 
+    def scored_once(self) -> Candidates:
+        # Each question scores its own few of these pairs, which is less than scoring them all.
+        return self
+
     def members(self, side: str) -> DataFrame:
         return self._cells.members(side)
 

@@ -51,9 +51,10 @@ def company_winners(
     min_confidence: Decimal | None = None,
     spec: MatchSpec = PERMIT_SPEC,
     join: SimilarityJoin = similar_texts,
+    first_search: list[Candidates] | None = None,
 ) -> DataFrame:
-    """Just the best of :func:`company_candidates` for each company."""
-    return find_winners(companies.where(is_matchable()), sources, spec, min_confidence, join)
+    """Just the best of :func:`company_candidates` for each company, by :func:`find_winners`."""
+    return find_winners(companies.where(is_matchable()), sources, spec, min_confidence, join, first_search)
 
 
 def best_matches(

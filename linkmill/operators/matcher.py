@@ -45,9 +45,21 @@ def find_winners(
     spec: MatchSpec,
     min_confidence: Decimal | None = None,
     join: SimilarityJoin = similar_texts,
+    first_search: list[Candidates] | None = None,
 ) -> DataFrame:
-    """:meth:`Candidates.winners`, without listing all similar names where these are many."""
-    return best_first(targets, sources, spec, min_confidence, _winners, join)
+    """:meth:`Candidates.winners`, without listing all similar names where these are many.
+
+    An empty list given as ``first_search`` receives that search's candidates, for further questions. They are all
+    pairs of both tables from some confidence on, which is higher than ``min_confidence`` if similar names are many.
+    """
+
+    def settled(candidates: Candidates, is_last: bool) -> DataFrame:
+        if first_search == []:
+            candidates = candidates.scored_once()
+            first_search.append(candidates)
+        return _winners(candidates, is_last)
+
+    return best_first(targets, sources, spec, min_confidence, settled, join)
 
 
 def find_winners_under(targets: DataFrame, sources: DataFrame, *specs: MatchSpec) -> list[DataFrame]:

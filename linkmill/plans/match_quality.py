@@ -18,7 +18,7 @@ from linkmill.operators.similarity_join import leading_texts
 from linkmill.operators.skew import sifted
 from linkmill.operators.thresholds import totals_by_threshold
 from linkmill.sources import scratch
-from linkmill.sources.schemas import COMPANIES, CONFIDENCE, IN_SCOPE, MONEY_TOTAL, PERMIT_KEY, PERMITS
+from linkmill.sources.schemas import COMPANIES, CONFIDENCE, IN_SCOPE, MONEY_TOTAL, PERMIT_FIELDS, PERMIT_KEY, PERMITS
 from linkmill.sources.store import TableStore
 
 
@@ -170,24 +170,33 @@ def unclaimed_permits(
     store = TableStore(spark, data_dir, store_dir)
     permits = store.read(PERMITS)
     companies = store.read(COMPANIES).where(is_matchable())
-    claimed = company_winners(companies, permits, min_confidence).select("source_key").distinct()
-    unclaimed = scratch.checkpoint(permits.join(claimed.toDF(PERMIT_KEY), PERMIT_KEY, "left_anti"))
+    first_search: list[Candidates] = []
+    won = company_winners(companies, permits, min_confidence, first_search=first_search)
+    claimed = won.select("source_key").distinct().withColumn("is_claimed", F.lit(True))
 
     def closest_companies(candidates: Candidates, _is_last: bool) -> DataFrame:
         winners = candidates.mirrored().winners()
         return winners.selectExpr("target_key AS source_key", "source_key AS closest_company_id", "confidence")
 
-    closest = best_first(companies, unclaimed, PERMIT_SPEC, None, closest_companies, retires=("source",))
+    # No pair that the first search left out can beat or tie one that it found, so its permits need no second search.
+    known, _ = scratch.spill(closest_companies(first_search[0], False).join(claimed, "source_key", "full"))
+    described = permits.select(PERMIT_KEY, *PERMIT_FIELDS, "total_receipts").join(
+        known.withColumnRenamed("source_key", PERMIT_KEY), PERMIT_KEY, "left"
+    )
+    unclaimed = scratch.checkpoint(described.where(F.isnull("is_claimed")))
+    outranked = unclaimed.where(F.isnotnull("confidence"))
+    unmet = unclaimed.where(F.isnull("confidence")).drop("closest_company_id", "confidence")
+    closest = best_first(companies, unmet, PERMIT_SPEC, None, closest_companies, retires=("source",))
     reason = (
         F.when(F.isnull("confidence"), "no_candidate")
         .when(F.col("confidence") < min_confidence, "below_threshold")
         .otherwise("outranked")
     )
     return (
-        unclaimed.withColumnRenamed(PERMIT_KEY, "source_key")
-        .join(closest, "source_key", "left")
+        unmet.join(closest.withColumnRenamed("source_key", PERMIT_KEY), PERMIT_KEY, "left")
+        .unionByName(outranked)
         .select(
-            F.col("source_key").alias("permit_number"),
+            F.col(PERMIT_KEY).alias("permit_number"),
             "taxpayer_name",
             "total_receipts",
             "closest_company_id",
