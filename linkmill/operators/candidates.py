unclaimed_permits: score the addresses of many pairs in batches

Symptom: Candidate pairs grow faster than the tables, and on large ones scoring them is the costliest step after the name searches.
Evidence: The plan cut both addresses into trigrams by regular expression anew for every pair.
Fix: Where name pairs are too many to broadcast, an address is cut once per batch. The scores are the same.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1833 -> 1416 s, shuffle 3.11 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.58 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 16712 -> 13246 s, shuffle 35.51 -> 29.82 GB, spill 13.86 -> 12.47 GB, read 4.03 -> 3.90 GB, longest task 62 -> 49 s, peak JVM execution memory of a task 1980 -> 1745 MB; with hot keys, at 1 GB of input CPU 1459 -> 1251 s, shuffle 3.08 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.59 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 503 -> 235 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from linkmill.functions.ordering import first_by
 from linkmill.operators.name_search import NameSearch
+from linkmill.operators.pair_overlaps import with_similarity
 from linkmill.operators.rules import MatchSpec
 from linkmill.operators.scoring import SOURCE_NAME, TARGET_NAME, as_side, best_pairs, prepared, scored
 from linkmill.operators.skew import MAX_BROADCAST_BYTES, attach, sifted, task_count
@@ -70,6 +71,9 @@ class Candidates:
             sources = sifted(sources, self.name_pairs, SOURCE_NAME, self.record_pair_count)
             # So many pairs fill the tasks of a merge join, and are scored there without being moved again.
             pairs = targets.join(self.name_pairs.hint("merge"), TARGET_NAME).join(sources.hint("merge"), SOURCE_NAME)
+            # They are also enough to repay scoring in batches. The scores that they have then are not computed below.
+            for score in (rule.score for rule in self.spec.rules[1:] if rule.fuzzy):
+                pairs = with_similarity(pairs, score, f"target_{score}", f"source_{score}")
         pairs = prepared("target", prepared("source", pairs, self.spec), self.spec)
         return scored(pairs, self.search).where(f"confidence >= {self.min_confidence}")
 

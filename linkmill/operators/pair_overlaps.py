@@ -31,6 +31,12 @@ def with_overlap(pairs: DataFrame, left: str, right: str, weights: DataFrame | N
     return pairs.withColumn("overlap", overlap(_spelled(left), _spelled(right)))
 
 
+def with_similarity(pairs: DataFrame, name: str, left: str, right: str) -> DataFrame:
+    """Adds the column ``name``: what :func:`linkmill.functions.text.set_similarity` gives for the texts' trigrams."""
+    similarity = F.expr("float(overlap.in_both / greatest(overlap.in_either, 1))")
+    return with_overlap(pairs, left, right).withColumn(name, similarity).drop("overlap")
+
+
 def _weigher(weights: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     table = weights.toArrow()
     codes = np.array([trigram_code(trigram) for trigram in table["trigram"].to_pylist()], np.int64)

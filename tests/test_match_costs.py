@@ -121,3 +121,17 @@ def test_a_sieve_of_any_size_keeps_every_row_with_a_partner(spark, monkeypatch,
     kept = skew.sifted(rows, partners.union(partners), ["k"], 1_000)
     assert rows_of(kept.where("k % 20 = 0")) == rows_of(rows.where("k % 20 = 0"))
     assert kept.count() <= most
+
+
+def test_many_pairs_get_the_same_address_scores_in_batches(spark, monkeypatch):
+    addresses = (None, "", "--", "1 Mill Road", "1 MILL RD.", "1 Große Straße", "İ1 Мельничная")
+    companies = [company(f"c{n}", "Harbor Light", "Waco", address) for n, address in enumerate(addresses)]
+    permits = [permit(address, "HARBOR LIGHT", "WACO", address) for address in addresses]
+    sides = frame(spark, COMPANIES, companies * 2), frame(spark, PERMITS, permits)
+    columns = ("target_key", "source_key", "address_similarity", "confidence")
+    one_by_one = rows_of(company_candidates(*sides, Decimal("0.60")).record_pairs(), *columns)
+    monkeypatch.setattr(candidates, "MAX_BROADCAST_BYTES", 0)
+    pairs = company_candidates(*sides, Decimal("0.60")).record_pairs()
+    assert "array_intersect" not in plan_of(pairs)
+    assert plan_of(pairs).count("ArrowEvalPython") == 1
+    assert rows_of(pairs, *columns) == one_by_one
